@@ -1,0 +1,124 @@
+"""Made-up users, products and actions of any size, for demonstrations and load tests.
+
+Every value is a hash of the seed, the field and the row's key. So the tables are generated in
+parallel, and come out the same whatever the partitioning and however often a task is retried.
+"""
+
+from collections.abc import Callable, Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shoptrail import schemas
+from shoptrail.functions.columns import hash_below
+from shoptrail.schemas import NO_ID
+
+DEFAULT_SEED = 42
+
+# The values that generated rows draw from.
+SEXES = ("male", "female")
+ACTION_KINDS = ("search", "click", "order", "pay")
+KEYWORDS = ("phone", "laptop", "desk lamp", "green tea", "Kettle", "雨伞", "书包", "耳机", "台灯", "绿茶")
+
+# How many different values a generated field takes; they count from 0.
+AGES = 60
+PROFESSIONS = 100
+HOME_CITIES = 50
+REQUEST_CITIES = 10
+PAGES = 10
+CATEGORIES = 100
+STATUSES = 2
+MAX_STEPS = 100
+
+
+def _dice(seed: int, *key: str) -> Callable[[str, int], Column]:
+    """A function that draws a row's number for a field, below a given bound."""
+    return lambda field, bound: hash_below(bound, F.lit(seed), F.lit(field), *key)
+
+
+def _pick(values: Sequence[str], index: Column) -> Column:
+    return F.get(F.lit(list(values)), index.cast("int"))
+
+
+def generate_users(ids: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """A user table with a made-up profile for each ``user_id``."""
+    draw = _dice(seed, "user_id")
+    return ids.select(
+        "user_id",
+        F.format_string("user_%s", "user_id").alias("username"),
+        F.format_string("name_%s", "user_id").alias("name"),
+        draw("age", AGES).cast("int").alias("age"),
+        F.format_string("professional_%s", draw("professional", PROFESSIONS)).alias("professional"),
+        F.format_string("city_%s", draw("city", HOME_CITIES)).alias("city"),
+        _pick(SEXES, draw("sex", len(SEXES))).alias("sex"),
+    )
+
+
+def generate_products(ids: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """A product table with a made-up name and status for each ``product_id``."""
+    status = _dice(seed, "product_id")("status", STATUSES)
+    return ids.select(
+        "product_id",
+        F.format_string("product_%s", "product_id").alias("product_name"),
+        F.to_json(F.struct(status.alias("product_status"))).alias("extend_info"),
+    )
+
+
+def generate_actions(sessions: DataFrame, products: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """A raw log with 1 to 100 actions for each ``session_id``, on its ``day``, by its ``user_id``.
+
+    A session stays within one hour. Each action is a search, a click, an order or a payment with
+    equal chance, and product ids are drawn from 0 to ``products - 1``.
+    """
+    session_draw, draw = _dice(seed, "session_id"), _dice(seed, "session_id", "step")
+    day = F.col("day").cast("string")
+    minute, second = (F.lpad(draw(unit, 60).cast("string"), 2, "0") for unit in ("minute", "second"))
+    time = F.concat_ws(" ", day, F.concat_ws(":", session_draw("hour", 24), minute, second))
+    category, product = draw("category", CATEGORIES), draw("product", products)
+
+    def on(kind: str, value: Column) -> Column:
+        return F.when(F.col("kind") == kind, value)
+
+    return (
+        sessions.withColumn("step", F.explode(F.sequence(F.lit(0), session_draw("n", MAX_STEPS))))
+        .withColumn("kind", _pick(ACTION_KINDS, draw("kind", len(ACTION_KINDS))))
+        .select(
+            day.alias("date"),
+            F.coalesce("user_id", F.lit(NO_ID)).alias("user_id"),
+            "session_id",
+            draw("page", PAGES).alias("page_id"),
+            time.alias("action_time"),
+            on("search", _pick(KEYWORDS, draw("keyword", len(KEYWORDS)))).alias("search_keyword"),
+            on("click", category).otherwise(NO_ID).alias("click_category_id"),
+            on("click", product).otherwise(NO_ID).alias("click_product_id"),
+            on("order", category.cast("string")).alias("order_category_ids"),
+            on("order", product.cast("string")).alias("order_product_ids"),
+            on("pay", category.cast("string")).alias("pay_category_ids"),
+            on("pay", product.cast("string")).alias("pay_product_ids"),
+            draw("city", REQUEST_CITIES).alias("city_id"),
+        )
+    )
+
+
+def generate_shop(
+    spark: SparkSession,
+    first_day: date,
+    days: int = 1,
+    users: int = 100,
+    products: int = 100,
+    sessions: int = 1_000,
+    seed: int = DEFAULT_SEED,
+) -> dict[str, DataFrame]:
+    """The log, user and product tables of a made-up shop, by table name."""
+    draw = _dice(seed, "id")
+    session_keys = spark.range(sessions).select(
+        F.md5(F.concat_ws(":", F.lit(seed), "id")).alias("session_id"),
+        draw("user", users).alias("user_id"),
+        F.date_add(F.lit(first_day), draw("day", days).cast("int")).alias("day"),
+    )
+    return {
+        schemas.LOG: generate_actions(session_keys, products, seed),
+        schemas.USERS: generate_users(spark.range(users).toDF("user_id"), seed),
+        schemas.PRODUCTS: generate_products(spark.range(products).toDF("product_id"), seed),
+    }
