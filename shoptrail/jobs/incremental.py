@@ -9,6 +9,11 @@ from shoptrail.functions.columns import sums
 from shoptrail.functions.times import day_of, parse_day
 from shoptrail.operators.actions import EVENT_COUNTS, normalize_actions, timed_rows
 from shoptrail.operators.categories import category_counts
+from shoptrail.operators.estimates import (
+    daily_visitor_sketches,
+    merged_visitor_sketches,
+    unique_visitors,
+)
 from shoptrail.operators.sessions import ROLLUP_SCHEMA, merge_rollups, session_rollup
 from shoptrail.runtime import materialize
 from shoptrail.sources import sinks
@@ -91,3 +96,26 @@ class DailyCategoryTable:
         reader = self._spark.read.schema(f"{self._COUNTS}, refreshed boolean, day date")
         counts = reader.parquet(self.counts_path)
         return counts.select("day", "category_id", *EVENT_COUNTS, "refreshed")
+
+
+class VisitorSketchTable:
+    """One summary of bounded size per day, stored at ``path``, to count distinct visitors from."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        schema = "day date, views bigint, users binary, sessions binary"
+        self._days = UpsertTable(spark, path, schema, ["day"])
+
+    def merge(self, batch: BatchId, log: DataFrame) -> None:
+        """Fold a batch into the summaries of its days. A batch merged before is ignored."""
+        if self._days.has(batch):
+            return
+        arrived = daily_visitor_sketches(normalize_actions(log))
+        if not self._days.is_new():
+            arrived = materialize(arrived)
+            stored = self._days.read().join(arrived, "day", "left_semi")
+            arrived = arrived.unionByName(stored).groupBy("day").agg(*merged_visitor_sketches())
+        self._days.upsert(batch, arrived)
+
+    def read(self) -> DataFrame:
+        """Views and estimated users and sessions per day, week and overall, without the log."""
+        return unique_visitors(self._days.read())

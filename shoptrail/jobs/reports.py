@@ -34,16 +34,11 @@ TOP_SESSIONS_TABLE = "top10_session_0308"
 PAGE_CONVERSION_TABLE = "page_split_convert_rate_0308"
 
 
-def new_run_id() -> str:
-    """An id that no other run has."""
-    return str(uuid.uuid4())
-
-
 def publish(
     store: ReportStore, table: str, run_id: str | None, compute: Callable[[], DataFrame]
 ) -> DataFrame:
     """Store what ``compute`` gives as a run of ``table``, unless it is there, and read it back."""
-    run_id = new_run_id() if run_id is None else run_id
+    run_id = str(uuid.uuid4()) if run_id is None else run_id
     if store.is_finished(table, run_id):
         logger.info("Run %s of %s is already stored.", run_id, table)
     else:

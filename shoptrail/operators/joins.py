@@ -38,8 +38,8 @@ def tiled_self_join(
     groups first.
     """
     keys = list(keys)
-    tile_counts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / tile_side).alias("_tiles"))
-    sized = join_aggregate(rows, tile_counts, keys)
+    tiles = rows.groupBy(*keys).agg(F.ceil(F.count("*") / tile_side).alias("_tiles"))
+    sized = join_aggregate(rows, tiles, keys) if keys else rows.withColumn("_tiles", tiles.scalar())
     own_tile = hash_below(F.col("_tiles"), member)
     every_tile = F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1))
     payload = [name for name in rows.columns if name not in keys]

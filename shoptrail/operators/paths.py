@@ -48,9 +48,9 @@ def page_moves(steps: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return moves.where(F.col("moves") > 0)
 
 
-def page_hops(actions: DataFrame) -> DataFrame:
-    """Every pair of neighbours in a path, numbered by ``step`` from 1 within the session."""
-    placed = timeline(["session_id"], "page_id").sum_before(page_views(actions), "copies", "before")
+def page_hops(views: DataFrame) -> DataFrame:
+    """From :func:`page_views`: every pair of neighbours in a path, with its ``step`` from 1."""
+    placed = timeline(["session_id"], "page_id").sum_before(views, "copies", "before")
     hop_count = F.col("copies") - F.isnull("next_page").cast("int")
     hops = repeat_rows(with_next_view(placed).withColumn("hops", hop_count), "hops", "copy")
     stays = F.col("copy") < F.col("copies")

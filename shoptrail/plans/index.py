@@ -5,11 +5,33 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.plans import merchandise, pages, reports, sessions, shoppers, streams, warehouse
+from shoptrail.plans import (
+    estimates,
+    merchandise,
+    pages,
+    patterns,
+    predictions,
+    reports,
+    sessions,
+    shoppers,
+    streams,
+    warehouse,
+)
 
 Analysis = Callable[[SparkSession, str], DataFrame]
 
-AREAS = (reports, warehouse, sessions, merchandise, pages, shoppers, streams)
+AREAS = (
+    reports,
+    warehouse,
+    sessions,
+    merchandise,
+    pages,
+    shoppers,
+    streams,
+    patterns,
+    estimates,
+    predictions,
+)
 
 
 def analyses() -> dict[str, Analysis]:

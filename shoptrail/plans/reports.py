@@ -9,45 +9,45 @@ from shoptrail.jobs import reports, task_reports
 from shoptrail.operators import categories, export, multitask
 from shoptrail.operators.actions import EVENT_COUNTS
 from shoptrail.operators.requests import validate_requests
-from shoptrail.plans.standard import NAMED_WEEKLY_RUN, SAMPLE_SEED, SAMPLE_SIZE, TASK
+from shoptrail.plans.standard import NAMED_WEEKLY_RUN, RUN, SAMPLE_SEED, SAMPLE_SIZE, TASK
 from shoptrail.sources.report_store import scratch_store
 from shoptrail.sources.tables import read_actions, read_log, read_requests, read_users
 
 
 def report_session_stats(spark: SparkSession, source: str) -> DataFrame:
     """How long and how deep the standard audience's sessions run."""
-    return reports.session_stats(spark, source, scratch_store(spark), TASK)
+    return reports.session_stats(spark, source, scratch_store(spark), TASK, RUN)
 
 
 def report_session_sample(spark: SparkSession, source: str) -> DataFrame:
     """A sample of the standard audience's sessions, stratified by day and hour."""
     store = scratch_store(spark)
-    return reports.session_sample(spark, source, store, TASK, size=SAMPLE_SIZE, seed=SAMPLE_SEED)
+    return reports.session_sample(spark, source, store, TASK, RUN, SAMPLE_SIZE, SAMPLE_SEED)
 
 
 def report_top_categories(spark: SparkSession, source: str) -> DataFrame:
     """The ten most popular categories of the whole log."""
-    return reports.top_categories(spark, source, scratch_store(spark))
+    return reports.top_categories(spark, source, scratch_store(spark), RUN)
 
 
 def report_top_sessions(spark: SparkSession, source: str) -> DataFrame:
     """The ten most active sessions of each category of a stored top-category run."""
-    store, category_run = scratch_store(spark), reports.new_run_id()
-    reports.top_categories(spark, source, store, category_run)
-    return reports.top_sessions(spark, source, store, category_run)
+    store = scratch_store(spark)
+    reports.top_categories(spark, source, store, RUN)
+    return reports.top_sessions(spark, source, store, category_run_id=RUN, run_id=RUN)
 
 
 def report_page_conversion(spark: SparkSession, source: str) -> DataFrame:
     """Single-hop conversion from the home page to the receipt, as one line of text."""
-    return reports.page_conversion(spark, source, scratch_store(spark), TASK)
+    return reports.page_conversion(spark, source, scratch_store(spark), TASK, RUN)
 
 
 def run_all_reports(spark: SparkSession, source: str) -> DataFrame:
     """The rows stored by each of the five reports, in a run that is resumed after the third."""
-    store, run_id = scratch_store(spark), reports.new_run_id()
-    steps = reports.report_steps(spark, source, store, TASK, run_id, SAMPLE_SIZE, SAMPLE_SEED)
+    store = scratch_store(spark)
+    steps = reports.report_steps(spark, source, store, TASK, RUN, SAMPLE_SIZE, SAMPLE_SEED)
     list(itertools.islice(steps, 3))
-    return reports.all_reports(spark, source, store, TASK, run_id, SAMPLE_SIZE, SAMPLE_SEED)
+    return reports.all_reports(spark, source, store, TASK, RUN, SAMPLE_SIZE, SAMPLE_SEED)
 
 
 def stored_top_categories(spark: SparkSession, source: str) -> DataFrame:
@@ -69,15 +69,15 @@ def _category_counts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def stamp_task(spark: SparkSession, source: str) -> DataFrame:
-    """Every category's counts in the layout of the report tables, under the run id 'nightly'."""
-    return export.stamp_run(_category_counts(spark, source), "nightly")
+    """Every category's counts in the layout of the report tables, under one run id."""
+    return export.stamp_run(_category_counts(spark, source), RUN)
 
 
 def jdbc_read(spark: SparkSession, source: str) -> DataFrame:
-    """Every category's counts, stored as the run 'nightly' and loaded from the database."""
+    """Every category's counts, stored as one run and loaded from the database."""
     store = scratch_store(spark)
-    store.append("category_counts", "nightly", _category_counts(spark, source))
-    return store.read_run("category_counts", "nightly")
+    store.append("category_counts", RUN, _category_counts(spark, source))
+    return store.read_run("category_counts", RUN)
 
 
 def jdbc_append(spark: SparkSession, source: str) -> DataFrame:

@@ -23,6 +23,7 @@ SEX = "female"
 KEYWORDS = ("ledreve", "tithozor", "zilelzi", "棠屿棠绮")
 CATEGORY_IDS = (22, 44, 62, 67)
 
+RUN = "nightly"
 NAMED_WEEKLY_RUN = "week_2019-09-02"
 SECOND_LOAD_FROM = date(2019, 9, 16)
 
