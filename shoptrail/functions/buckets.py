@@ -21,8 +21,8 @@ class Bucket(NamedTuple):
 
     def holds(self) -> Column:
         """Whether a session falls into the bucket."""
-        value = F.col(self.measure)
-        return value >= self.low if self.high is None else value.between(self.low, self.high)
+        bounds = f">= {self.low}" if self.high is None else f"BETWEEN {self.low} AND {self.high}"
+        return F.expr(f"{self.measure} {bounds}")
 
 
 # Seconds from a session's start to its end. A session of zero seconds is in none of them.

@@ -37,7 +37,7 @@ def sum_if(condition: ColumnOrName, value: ColumnOrName) -> Column:
 
 def sums(*names: str) -> list[Column]:
     """Aggregates: the sum of each named column, under its own name."""
-    return [F.sum(name).alias(name) for name in names]
+    return [F.expr(f"sum(`{name}`) AS `{name}`") for name in names]
 
 
 def sorted_set(value: ColumnOrName) -> Column:

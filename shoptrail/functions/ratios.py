@@ -1,19 +1,13 @@
 """Ratios of counts, rounded exactly."""
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shoptrail.functions.columns import ColumnOrName, as_column
-
 
-def rounded_ratio(part: ColumnOrName, whole: ColumnOrName, places: int) -> Column:
-    """``part / whole`` as a decimal, rounded half-up to ``places``; null if ``whole`` is 0.
+def rounded_ratio(part: str, whole: str, places: int) -> Column:
+    """One count column over another, as a decimal rounded half-up; null if ``whole`` is 0.
 
     The division is done on integers, as a double can fall on the wrong side of a half.
     """
-    part = as_column(part).cast("decimal(19, 0)")
-    whole = F.nullif(as_column(whole), F.lit(0))
-    units = F.call_function("div", part * (2 * 10**places) + whole, whole * 2)
-    return units * F.lit(Decimal(1).scaleb(-places))
+    doubled = f"cast({part} AS decimal(19, 0)) * {2 * 10**places} + {whole}"
+    return F.expr(f"(({doubled}) DIV nullif(2 * {whole}, 0)) * {10**-places:.{places}f}")

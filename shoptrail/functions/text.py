@@ -17,10 +17,10 @@ def null_if_empty(text: ColumnOrName) -> Column:
     return F.nullif(as_column(text), F.lit(""))
 
 
-def parse_ids(comma_list: ColumnOrName) -> Column:
+def parse_ids(column: str) -> Column:
     """The ids of a comma list, in order and with repeats. Other entries are skipped; never null."""
-    entries = F.regexp_extract_all(comma_list, F.lit(_ID_ENTRY), 1)
-    return F.coalesce(entries, F.array()).cast("array<bigint>")
+    entries = f"regexp_extract_all({column}, r'{_ID_ENTRY}', 1)"
+    return F.expr(f"cast(coalesce({entries}, array()) AS array<bigint>)")
 
 
 def has_malformed_id(comma_list: ColumnOrName) -> Column:

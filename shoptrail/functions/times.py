@@ -12,28 +12,30 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 WEEK = 7 * DAY
 
-# A cast alone is too lenient about layout, so these fix the layout and the cast checks the calendar.
+# A cast alone is too lenient, so these fix the layout and the cast checks the calendar.
 _DAY_LAYOUT = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 _TIME_LAYOUT = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d?:\d\d:\d\d\z"
 
 _EPOCH = datetime(1970, 1, 1)
 
 
-def parse_day(text: ColumnOrName) -> Column:
+def _cast_if_laid_out(column: str, layout: str, data_type: str) -> Column:
+    return F.expr(f"if({column} RLIKE r'{layout}', try_cast({column} AS {data_type}), NULL)")
+
+
+def parse_day(column: str) -> Column:
     """The date of a real day written exactly ``yyyy-MM-dd``, else null."""
-    text = as_column(text)
-    return F.when(text.rlike(_DAY_LAYOUT), text.try_cast("date"))
+    return _cast_if_laid_out(column, _DAY_LAYOUT, "date")
 
 
-def parse_time(text: ColumnOrName) -> Column:
+def parse_time(column: str) -> Column:
     """The time of a real ``yyyy-MM-dd H:mm:ss``, with or without a padded hour, else null."""
-    text = as_column(text)
-    return F.when(text.rlike(_TIME_LAYOUT), text.try_cast("timestamp_ntz"))
+    return _cast_if_laid_out(column, _TIME_LAYOUT, "timestamp_ntz")
 
 
 def time_literal(moment: date | datetime) -> Column:
     """A zoneless time as a constant. A date stands for its midnight."""
-    return F.lit(moment.isoformat()).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat()}'")
 
 
 def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:

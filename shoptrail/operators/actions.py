@@ -33,7 +33,7 @@ def normalize_actions(log: DataFrame) -> DataFrame:
             "date": parse_day("date"),
             "action_time": parse_time("action_time"),
             "search_keyword": null_if_empty("search_keyword"),
-            **{name: F.nullif(name, F.lit(NO_ID)) for name in optional_ids},
+            **{name: F.expr(f"nullif({name}, {NO_ID})") for name in optional_ids},
             **{name: parse_ids(name) for name in ID_LIST_COLUMNS},
         }
     )

@@ -38,26 +38,24 @@ def counter_names(flow: Sequence[int]) -> list[str]:
 
 def flow_counters(flow: Sequence[int]) -> list[Column]:
     """Aggregates over page moves: the views of the first page, then the hops along each leg."""
-    leaves, enters = F.col("from_page"), F.col("to_page")
-    counted = [leaves == flow[0], *[(leaves == a) & (enters == b) for a, b in flow_legs(flow)]]
-    return [sum_if(move, "moves").alias(name) for move, name in zip(counted, counter_names(flow))]
+    legs = [f"from_page = {start:d} AND to_page = {end:d}" for start, end in flow_legs(flow)]
+    counted = [f"from_page = {flow[0]:d}", *legs]
+    return [
+        F.expr(f"coalesce(sum(moves) FILTER (WHERE {condition}), 0)").alias(name)
+        for condition, name in zip(counted, counter_names(flow))
+    ]
 
 
 def conversion_rates(counters: DataFrame, flow: Sequence[int], by: Sequence[str] = ()) -> DataFrame:
     """Unfold each row of :func:`flow_counters` into one per step; a zero base gives a null rate."""
-    counted_legs = zip(flow_legs(flow), itertools.pairwise(counter_names(flow)))
+    names = counter_names(flow)
     steps = [
-        F.struct(
-            F.lit(step).alias("step"),
-            F.lit(from_page).cast("long").alias("from_page"),
-            F.lit(to_page).cast("long").alias("to_page"),
-            F.col(hops).alias("hop_count"),
-            F.col(base).alias("base_count"),
-            F.try_divide(hops, base).alias("rate"),
-        )
-        for step, ((from_page, to_page), (base, hops)) in enumerate(counted_legs, start=1)
+        f"{step}, {from_page:d}L, {to_page:d}L, {names[step]}, {names[step - 1]}"
+        for step, (from_page, to_page) in enumerate(flow_legs(flow), start=1)
     ]
-    return counters.select(*by, F.inline(F.array(*steps)))
+    columns = "step, from_page, to_page, hop_count, base_count"
+    unfolded = counters.selectExpr(*by, f"stack({len(steps)}, {', '.join(steps)}) AS ({columns})")
+    return unfolded.withColumn("rate", F.try_divide("hop_count", "base_count"))
 
 
 def flow_conversion(actions: DataFrame, flow: Sequence[int]) -> DataFrame:

@@ -20,26 +20,22 @@ def bucket_counts(sessions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def bucket_ratios(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Turn :func:`bucket_counts` into shares, rounded half-up to two places; 0 without sessions."""
-    shares = [
-        or_zero(rounded_ratio(bucket.name, "session_count", 2))
-        .cast("double")
-        .alias(f"{bucket.name}_ratio")
+    shares = {
+        f"{bucket.name}_ratio": rounded_ratio(bucket.name, "session_count", 2).cast("double")
         for bucket in ALL_BUCKETS
-    ]
-    return counts.select(*by, or_zero("session_count").alias("session_count"), *shares)
+    }
+    figures = ["session_count", *shares]
+    return counts.withColumns(shares).select(*by, *figures).fillna(0, figures)
 
 
 def histogram(
     sessions: DataFrame, buckets: Sequence[Bucket] = ALL_BUCKETS, by: Sequence[str] = ()
 ) -> DataFrame:
     """One row per group and bucket, empty ones too, with its sessions and their unrounded share."""
-    bars = [
-        F.struct(
-            F.lit(bucket.measure).alias("measure"),
-            F.lit(bucket.label).alias("bucket"),
-            F.col(bucket.name).alias("sessions"),
-            F.try_divide(bucket.name, "session_count").alias("share"),
-        )
-        for bucket in buckets
-    ]
-    return bucket_counts(sessions, by).select(*by, F.inline(F.array(*bars)))
+    bars = ", ".join(f"'{bucket.measure}', '{bucket.label}', {bucket.name}" for bucket in buckets)
+    return (
+        bucket_counts(sessions, by)
+        .selectExpr("*", f"stack({len(buckets)}, {bars}) AS (measure, bucket, sessions)")
+        .withColumn("share", F.try_divide("sessions", "session_count"))
+        .select(*by, "measure", "bucket", "sessions", "share")
+    )

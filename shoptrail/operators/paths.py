@@ -51,16 +51,21 @@ def page_moves(steps: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 def page_hops(views: DataFrame) -> DataFrame:
     """From :func:`page_views`: every pair of neighbours in a path, with its ``step`` from 1."""
     placed = timeline(["session_id"], "page_id").sum_before(views, "copies", "before")
-    hop_count = F.col("copies") - F.isnull("next_page").cast("int")
-    hops = repeat_rows(with_next_view(placed).withColumn("hops", hop_count), "hops", "copy")
-    stays = F.col("copy") < F.col("copies")
-    return hops.select(
-        "session_id",
-        (F.col("before") + F.col("copy")).alias("step"),
-        F.col("page_id").alias("from_page"),
-        F.when(stays, F.col("page_id")).otherwise(F.col("next_page")).alias("to_page"),
-        F.col("action_time").alias("from_time"),
-        F.when(stays, 0).otherwise(seconds_between("action_time", "next_time")).alias("seconds"),
+    onward = with_next_view(placed).where(F.isnotnull("next_page"))
+    in_place = repeat_rows(placed.withColumn("stays", F.col("copies") - 1), "stays", "copy")
+
+    def hops(rows: DataFrame, copy: str, to_page: str, to_time: str) -> DataFrame:
+        return rows.select(
+            "session_id",
+            (F.col("before") + F.col(copy)).alias("step"),
+            F.col("page_id").alias("from_page"),
+            F.col(to_page).alias("to_page"),
+            F.col("action_time").alias("from_time"),
+            seconds_between("action_time", to_time).alias("seconds"),
+        )
+
+    return hops(onward, "copies", "next_page", "next_time").union(
+        hops(in_place, "copy", "page_id", "action_time")
     )
 
 

@@ -56,7 +56,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     parsed = requests.select(
         "task_id", json_fields("task_param", PARAMETER_KEYS, unquoted_keys=True).alias("given")
     )
-    start_date, end_date = parse_day(given["startDate"]), parse_day(given["endDate"])
+    start_date, end_date = parse_day("given.startDate"), parse_day("given.endDate")
     start_age, end_age = null_if_empty(given["startAge"]), null_if_empty(given["endAge"])
     category_ids, page_flow = split_list(given["categoryIds"]), split_list(given["targetPageFlow"])
 

@@ -62,7 +62,7 @@ def search_attribution(actions: DataFrame) -> DataFrame:
         search_term("search_keyword").alias("term"),
         *[happened.alias(name) for name, happened in outcomes.items()],
     )
-    newest_first = F.struct(-epoch_seconds("action_time"), "term", "copies")
+    newest_first = F.struct(-epoch_seconds("action_time"), "term")
     credited = timeline(["session_id"]).running_min(
         events, F.when(F.isnotnull("term"), newest_first), "latest"
     )

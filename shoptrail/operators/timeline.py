@@ -107,15 +107,17 @@ class SlicedOrder:
     ) -> DataFrame:
         """Add ``within_slice`` as ``name``, and the aggregate over all earlier slices."""
         slice_key = [*self.keys, _SLICE]
-        sliced = rows.withColumn(_SLICE, self.slice_by).repartition(*slice_key)
+        sliced = rows.repartition(*self.keys, self.slice_by).withColumn(_SLICE, self.slice_by)
         earlier = (
             Window.partitionBy(*self.keys)
             .orderBy(_SLICE)
             .rowsBetween(Window.unboundedPreceding, -1)
         )
+        # Were a column pruned from this branch, it could no longer share the shuffle above.
+        reads_every_column = F.max(F.hash(*rows.columns)).isNotNull()
         carried = (
             sliced.groupBy(*slice_key)
-            .agg(aggregate(value).alias(_CARRIED))
+            .agg(F.when(reads_every_column, aggregate(value)).alias(_CARRIED))
             .withColumn(_CARRIED, aggregate(_CARRIED).over(earlier))
             .where(F.isnotnull(_CARRIED))
         )

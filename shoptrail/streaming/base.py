@@ -62,12 +62,12 @@ class StreamJob(ABC):
             for name, writer in self.writers(log).items()
         ]
 
-    def catch_up(self, log: DataFrame) -> None:
-        """Work off everything that has arrived since the last run, then stop."""
-        queries = self.start(log)
+    def run(self, log: DataFrame, every: str | None = None) -> None:
+        """Like :meth:`start`, but wait for the end. If one query fails, all are stopped."""
+        queries = self.start(log, every)
         try:
-            for query in queries:
-                query.awaitTermination()
+            while not all([query.awaitTermination(timeout=1) for query in queries]):
+                pass
         finally:
             for query in queries:
                 query.stop()
@@ -110,5 +110,5 @@ def replay(job: StreamJob, log: DataFrame, batches: int = 3) -> DataFrame:
     inbox = scratch_path(job.spark, "inbox")
     for delivery in split_by_date(log, batches):
         delivery.write.mode("append").parquet(inbox)
-        job.catch_up(read_log_stream(job.spark, inbox))
+        job.run(read_log_stream(job.spark, inbox))
     return job.result()
