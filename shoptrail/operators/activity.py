@@ -69,9 +69,10 @@ def inactivity_visits(actions: DataFrame, pause: int = DEFAULT_PAUSE) -> DataFra
     """
     pieces = activity_spans(actions, pause, by=["session_id"])
     period = ["user_id", "period"]
-    numbered = number_visits(pieces.groupBy(*period).agg(*joined_span()), pause)
+    # Always true; by reading all of the pieces' columns, both sides of the join share one scan.
+    periods = pieces.groupBy(*period).agg(*joined_span()).where(F.col("actions") > 0)
     return (
-        pieces.join(numbered.select(*period, "visit_no"), period)
+        pieces.join(number_visits(periods, pause).select(*period, "visit_no"), period)
         .groupBy("user_id", "visit_no")
         .agg(*joined_span(), F.count_distinct(null_if_empty("session_id")).alias("session_ids"))
     )

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shoptrail.functions.columns import ColumnOrName, or_zero
+from shoptrail.functions.columns import ColumnOrName, all_of, or_zero
 from shoptrail.functions.times import HOUR, epoch_seconds, period_number
 
 _SLICE = "_slice"
@@ -107,14 +107,16 @@ class SlicedOrder:
     ) -> DataFrame:
         """Add ``within_slice`` as ``name``, and the aggregate over all earlier slices."""
         slice_key = [*self.keys, _SLICE]
-        sliced = rows.repartition(*self.keys, self.slice_by).withColumn(_SLICE, self.slice_by)
+        # The summaries share this shuffle only if Spark can neither filter nor prune their side of
+        # it any further. So the keys are known to be present, and the summaries read every column.
+        keyed = rows.where(all_of(map(F.isnotnull, self.keys)))
+        sliced = keyed.repartition(*self.keys, self.slice_by).withColumn(_SLICE, self.slice_by)
+        reads_every_column = F.max(F.hash(*rows.columns)).isNotNull()
         earlier = (
             Window.partitionBy(*self.keys)
             .orderBy(_SLICE)
             .rowsBetween(Window.unboundedPreceding, -1)
         )
-        # Were a column pruned from this branch, it could no longer share the shuffle above.
-        reads_every_column = F.max(F.hash(*rows.columns)).isNotNull()
         carried = (
             sliced.groupBy(*slice_key)
             .agg(F.when(reads_every_column, aggregate(value)).alias(_CARRIED))

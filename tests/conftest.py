@@ -22,7 +22,8 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             # The tests are many and short, so quick compilation beats thorough compilation.
             "spark.driver.extraJavaOptions": (
-                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
+                "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
             ),
         },
     )
