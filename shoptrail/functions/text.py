@@ -11,6 +11,8 @@ from shoptrail.functions.columns import ColumnOrName, as_column
 _ID_ENTRY = r"(?:\A|,) *+([0-9]{1,18}) *+(?=,|\z)"
 _MALFORMED_ENTRY = r"(?:\A|,)(?! *+[0-9]{0,18} *+(?:,|\z))"
 
+_WHITE_SPACE = r" \t\r\n"
+
 
 def null_if_empty(text: ColumnOrName) -> Column:
     """Null in place of empty text."""
@@ -20,7 +22,7 @@ def null_if_empty(text: ColumnOrName) -> Column:
 def parse_ids(column: str) -> Column:
     """The ids of a comma list, in order and with repeats. Other entries are skipped; never null."""
     entries = f"regexp_extract_all({column}, r'{_ID_ENTRY}', 1)"
-    return F.expr(f"cast(coalesce({entries}, array()) AS array<bigint>)")
+    return F.expr(f"coalesce(cast({entries} AS array<bigint>), array())")
 
 
 def has_malformed_id(comma_list: ColumnOrName) -> Column:
@@ -35,7 +37,8 @@ def split_list(comma_list: ColumnOrName) -> Column:
 
 def search_term(keyword: ColumnOrName) -> Column:
     """A keyword in lower case with its white space tidied; null if nothing is left."""
-    return null_if_empty(F.trim(F.regexp_replace(F.lower(keyword), r"[ \t\r\n]+", " ")))
+    tidied = F.trim(F.regexp_replace(F.lower(keyword), f"[{_WHITE_SPACE}]+", " "))
+    return F.when(as_column(keyword).rlike(f"[^{_WHITE_SPACE}]"), tidied)
 
 
 def json_fields(text: ColumnOrName, keys: Sequence[str], unquoted_keys: bool = False) -> Column:

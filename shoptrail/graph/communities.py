@@ -54,7 +54,7 @@ def find_communities(
 
 
 def _sweep(placed: DataFrame, ties: DataFrame, total: int, seed: int) -> DataFrame:
-    """Move most nodes to their best community; ``fit_before`` is their part of the old modularity."""
+    """Move most nodes to their best community; ``fit_before`` adds up to the old modularity."""
     is_loop = F.col("src") == F.col("dst")
     options = (
         ties.join(placed, F.col("dst") == F.col("node"))

@@ -53,7 +53,7 @@ def _relax(known: DataFrame, frontier: DataFrame, edges: DataFrame) -> DataFrame
 
 
 def _shortcut(edges: DataFrame, known: DataFrame) -> DataFrame:
-    """Let the edges out of a node with one way in, unless it is a source, start one node earlier."""
+    """Start the edges out of a node one node earlier, if it has one way in and is no source."""
     sources = known.where(F.col("distance") == 0).select(F.col("node").alias("src"))
     only_way_in = (
         edges.groupBy("dst")

@@ -18,6 +18,7 @@ from shoptrail.runtime import materialize
 MAX_PAGES_TO_INVERT = 500
 
 _NEGLIGIBLE = 1e-15
+_ROUNDING_NOISE = 1e-12
 
 
 def journey_moves(actions: DataFrame) -> DataFrame:
@@ -80,12 +81,13 @@ def solve_chain(moves: DataFrame, max_pages_to_invert: int = MAX_PAGES_TO_INVERT
     journeys, ``start_share`` begin on it and ``reach`` ever get to it.
     """
     moves = materialize(moves)
-    entered = moves.groupBy(F.col("to_page").alias("from_page")).agg(F.sum("moves").alias("entered"))
+    entered = moves.groupBy(F.col("to_page").alias("from_page")).agg(*sums("moves"))
     pages = materialize(
         moves.groupBy("from_page")
         .agg(F.sum("moves").alias("views"), *sums("paid"))
         .join(entered, "from_page", "left")
-        .withColumn("starts", F.col("views") - or_zero("entered"))
+        .withColumn("starts", F.col("views") - or_zero("moves"))
+        .drop("moves")
     )
     transitions = (
         moves.where(F.isnotnull("to_page"))
@@ -129,14 +131,15 @@ def payment_probability(actions: DataFrame) -> DataFrame:
 
 
 def removal_effect(actions: DataFrame) -> DataFrame:
-    """Per page: the site's conversion, and what would be left if reaching the page lost the visitor.
+    """Per page: the site's conversion, and what is left if reaching the page loses the visitor.
 
     What a page takes with it is the chance to reach it times the chance to pay from there, so the
     chain is solved once, not once per page.
     """
     chain = materialize(solve_chain(journey_moves(actions)))
     pays, conversion = F.col("pay_probability"), F.col("conversion")
-    without = F.greatest(conversion - F.col("reach") * pays, F.lit(0.0))
+    left = conversion - F.col("reach") * pays
+    without = F.when(left > conversion * _ROUNDING_NOISE, left).otherwise(0.0)
     return (
         chain.withColumn("conversion", chain.agg(F.sum(F.col("start_share") * pays)).scalar())
         .select("page_id", conversion, without.alias("conversion_without"))

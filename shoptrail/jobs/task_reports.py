@@ -1,7 +1,7 @@
 """Reports for every request in the task table.
 
 Invalid requests are skipped, with a warning that says why. The others are answered in batches, one
-pass over the log per batch. In the stored rows ``task_id`` names the request and ``taskid`` the run.
+pass over the log per batch. In the stored rows, ``task_id`` is the request and ``taskid`` the run.
 """
 
 import functools
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptrail.jobs.reports import publish
 from shoptrail.operators import multitask, sampling
 from shoptrail.operators.requests import valid_task_batches
+from shoptrail.runtime import materialize
 from shoptrail.sources.report_store import ReportStore
 from shoptrail.sources.tables import read_log, read_requests, read_users
 
@@ -24,7 +25,10 @@ def answer_requests(
     requests: DataFrame, answer: Callable[[multitask.Tasks], DataFrame]
 ) -> DataFrame:
     """What ``answer`` gives for all the valid requests, asked a batch at a time."""
-    return functools.reduce(DataFrame.union, map(answer, valid_task_batches(requests)))
+    answers = map(answer, valid_task_batches(requests))
+    # Further batches are computed as they come, so that the plan stays small.
+    first = next(answers)
+    return functools.reduce(DataFrame.union, map(materialize, answers), first)
 
 
 def _publish(

@@ -69,7 +69,7 @@ def _describe_products(met: DataFrame) -> DataFrame:
 
 
 def _leading(rows: DataFrame, group: str, amount: str, count: int) -> DataFrame:
-    """Each group's ``count`` rows with the largest ``amount``, which becomes a share of its total."""
+    """Each group's ``count`` rows with the largest ``amount``, given as a share of the group."""
     ties = [name for name in rows.columns if name not in (group, amount)]
     totals = rows.groupBy(group).agg(F.sum(amount).alias("total"))
     return (

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.columns import sum_if, sums
-from shoptrail.functions.text import null_if_empty
 from shoptrail.functions.times import (
     HOUR,
     MINUTE,
@@ -15,7 +14,7 @@ from shoptrail.functions.times import (
     period_number,
     seconds_between,
 )
-from shoptrail.operators.actions import session_rows, user_rows
+from shoptrail.operators.actions import has_session, session_rows, user_rows
 from shoptrail.operators.timeline import over_next_seconds
 
 DEFAULT_PAUSE = 30 * MINUTE
@@ -64,17 +63,24 @@ def number_visits(spans: DataFrame, pause: int) -> DataFrame:
 def inactivity_visits(actions: DataFrame, pause: int = DEFAULT_PAUSE) -> DataFrame:
     """Cut each user's actions into visits wherever more than ``pause`` seconds pass.
 
-    ``session_ids`` counts the distinct session ids in a visit. The window that numbers the visits
-    sees one row per user and period, however many actions and sessions the user has.
+    ``session_ids`` counts the distinct session ids in a visit. A session is counted in the period
+    in which it wasn't yet seen during the visit. So the window over a user gets counts per period,
+    however many actions and sessions the user has.
     """
-    pieces = activity_spans(actions, pause, by=["session_id"])
-    period = ["user_id", "period"]
-    # Always true; by reading all of the pieces' columns, both sides of the join share one scan.
-    periods = pieces.groupBy(*period).agg(*joined_span()).where(F.col("actions") > 0)
+    same_session = Window.partitionBy("user_id", "session_id").orderBy("period")
+    spans = (
+        activity_spans(actions, pause, by=["session_id"])
+        .withColumn("last_seen", F.lag("period").over(same_session))
+        .groupBy("user_id", "period", "last_seen")
+        .agg(*joined_span(), F.count_if(has_session()).alias("sessions"))
+    )
+    visit = ["user_id", "visit_no"]
+    seen_in_visit = F.col("last_seen") >= F.min("period").over(Window.partitionBy(*visit))
     return (
-        pieces.join(number_visits(periods, pause).select(*period, "visit_no"), period)
-        .groupBy("user_id", "visit_no")
-        .agg(*joined_span(), F.count_distinct(null_if_empty("session_id")).alias("session_ids"))
+        number_visits(spans, pause)
+        .withColumn("session_ids", F.when(seen_in_visit, 0).otherwise(F.col("sessions")))
+        .groupBy(*visit)
+        .agg(*joined_span(), *sums("session_ids"))
     )
 
 

@@ -11,11 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.columns import sorted_set, sum_if, sums
-from shoptrail.functions.times import HOUR, day_of, period_number
+from shoptrail.functions.columns import sorted_set, sums
+from shoptrail.functions.times import day_of
 from shoptrail.operators.actions import session_rows
 from shoptrail.operators.audience import demographic_segment, with_profiles
 from shoptrail.operators.paths import page_moves, page_views, with_next_view
+from shoptrail.operators.timeline import time_slice
 
 
 def flow_legs(flow: Sequence[int]) -> list[tuple[int, int]]:
@@ -94,8 +95,8 @@ def segment_conversion(actions: DataFrame, users: DataFrame, flow: Sequence[int]
 def _steps_reached(actions: DataFrame, flow: Sequence[int]) -> DataFrame:
     """For each session on a flow page, how many steps of the flow it ``reached`` in order.
 
-    No whole path is gathered. Each hour of a session is boiled down to a table that says, for every
-    step it might be entered at, which step it is left at. Chaining the hours' tables is exact.
+    No whole path is gathered. Each time slice of a session is boiled down to a table that says, for
+    every step it might be entered at, which step it is left at. Chaining these tables is exact.
     """
     pages = F.lit(list(flow)).cast("array<bigint>")
 
@@ -105,15 +106,15 @@ def _steps_reached(actions: DataFrame, flow: Sequence[int]) -> DataFrame:
     left_at = F.transform(
         F.lit(list(range(len(flow) + 1))), lambda entered: F.aggregate("views", entered, advance)
     )
-    hours = (
+    slices = (
         session_rows(actions.where(F.col("page_id").isin(*flow)))
-        .groupBy("session_id", period_number("action_time", HOUR).alias("hour"))
+        .groupBy("session_id", time_slice().alias("slice"))
         .agg(sorted_set(F.struct("action_time", "page_id")).alias("views"))
         .withColumn("left_at", left_at)
     )
-    in_order = F.sort_array(F.collect_list(F.struct("hour", "left_at")))
-    chained = F.aggregate(in_order, F.lit(0), lambda reached, hour: hour["left_at"][reached])
-    return hours.groupBy("session_id").agg(chained.alias("reached"))
+    in_order = F.sort_array(F.collect_list(F.struct("slice", "left_at")))
+    chained = F.aggregate(in_order, F.lit(0), lambda reached, part: part["left_at"][reached])
+    return slices.groupBy("session_id").agg(chained.alias("reached"))
 
 
 def ordered_funnel(actions: DataFrame, flow: Sequence[int]) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.buckets import ALL_BUCKETS, Bucket
-from shoptrail.functions.columns import or_zero
 from shoptrail.functions.ratios import rounded_ratio
 
 

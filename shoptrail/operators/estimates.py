@@ -83,7 +83,7 @@ def audience_overlap(actions: DataFrame) -> DataFrame:
 
 
 def session_quantiles(sessions: DataFrame) -> DataFrame:
-    """Per week of their start: the sessions' exact maximum and estimated percentiles of each length."""
+    """Per starting week: the exact maximum and estimated percentiles of both session lengths."""
     measured = sessions.withColumn("week", week_of("start_time")).unpivot(
         "week", ["visit_length", "step_length"], "measure", "value"
     )
@@ -98,7 +98,7 @@ def session_quantiles(sessions: DataFrame) -> DataFrame:
 def heavy_search_terms(
     actions: DataFrame, min_share: float = 0.005, max_error: float = 0.001
 ) -> DataFrame:
-    """The terms with at least ``min_share`` of all searches, counted to within ``max_error`` of all.
+    """The terms with ``min_share`` or more of all searches; shares are off by up to ``max_error``.
 
     Frequent-item sketches forget the long tail on the map side, so it is never shuffled. Terms are
     hashed to several sketches, which are merged in parallel. A sketch's count never falls short of

@@ -1,15 +1,14 @@
 """Frequent patterns: sets of categories in orders, and sequences of pages in sessions."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from fractions import Fraction
 
 from pyspark.ml.fpm import FPGrowth, PrefixSpan
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.columns import ColumnOrName
-from shoptrail.functions.times import day_of
+from shoptrail.functions.times import DAY, WEEK, period_number
 from shoptrail.operators.affinity import order_baskets
 from shoptrail.operators.paths import page_views
 from shoptrail.runtime import materialize, shuffle_partitions
@@ -18,33 +17,43 @@ LONG_PATH = 256
 
 _PATH_ORDER = ("action_time", "page_id", "copy")
 
+# A long path is thinned in ever longer stretches, so no task sees much of it unthinned.
+_THINNING_STRETCHES = (DAY, WEEK)
 
-def _min_support(total: int, min_count: int, min_share: float) -> float | None:
-    """The share of ``total`` that MLlib turns into the exact count needed; None if out of reach."""
-    needed = max(min_count, math.ceil(Fraction(str(min_share)) * total), 1)
-    return (needed - 0.5) / total if needed <= total else None
+
+def _needed(total: int, min_count: int, min_share: float) -> int:
+    """How many of ``total`` rows must hold a pattern, worked out without rounding errors."""
+    return max(min_count, math.ceil(Fraction(str(min_share)) * total), 1)
+
+
+def _mine(rows: DataFrame, needed: int, miner: Callable[[float], DataFrame]) -> DataFrame:
+    """What an MLlib ``miner`` finds at the support that amounts to exactly ``needed`` rows."""
+    available = rows.count()
+    if needed > available:
+        return rows.withColumn("freq", F.lit(0).cast("long")).limit(0)
+    return miner((needed - 0.5) / available)
 
 
 def frequent_category_sets(
     actions: DataFrame, min_baskets: int = 5, min_share: float = 0.005
 ) -> DataFrame:
-    """Every set of categories in at least ``min_baskets`` and ``min_share`` of the order baskets."""
+    """Every set of categories that is in at least ``min_baskets`` and ``min_share`` of baskets."""
     baskets = materialize(order_baskets(actions))
     total = baskets.count()
-    support = _min_support(total, min_baskets, min_share)
-    if support is None:
-        found = baskets.withColumn("freq", F.lit(0).cast("long")).limit(0)
-    else:
-        partitions = shuffle_partitions(actions.sparkSession)
-        found = FPGrowth(minSupport=support, numPartitions=partitions).fit(baskets).freqItemsets
+    miner = FPGrowth(numPartitions=shuffle_partitions(actions.sparkSession))
+    found = _mine(
+        baskets,
+        _needed(total, min_baskets, min_share),
+        lambda support: miner.setMinSupport(support).fit(baskets).freqItemsets,
+    )
     return found.select(
         F.sort_array("items").alias("category_ids"),
         F.col("freq").alias("baskets"),
-        (F.col("freq") / total).alias("support"),
+        F.try_divide("freq", F.lit(total)).alias("support"),
     )
 
 
-def _essential_views(views: DataFrame, stretch: Sequence[ColumnOrName], length: int) -> DataFrame:
+def _essential_views(views: DataFrame, stretch: Sequence[str], length: int) -> DataFrame:
     """Thin out each stretch of a path without losing any subsequence of up to ``length`` pages.
 
     A subsequence can always be matched by taking each page at its first chance. So a view is needed
@@ -65,25 +74,22 @@ def _essential_views(views: DataFrame, stretch: Sequence[ColumnOrName], length:
     return marked.where("needed").select(*views.columns)
 
 
-def _page_sequences(actions: DataFrame, length: int, long_path: int) -> DataFrame:
+def _page_sequences(views: DataFrame, long_sessions: DataFrame, length: int) -> DataFrame:
     """Per session, a ``sequence`` with the same subsequences of up to ``length`` as its path."""
-    views = materialize(
-        page_views(actions)
-        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(length)))))
-        .drop("copies")
-    )
-    path_lengths = views.groupBy("session_id").count()
-    long_sessions = materialize(path_lengths.where(F.col("count") > long_path))
-    long_paths = views.join(long_sessions, "session_id", "left_semi")
-    by_day = long_paths.withColumn("day", day_of("action_time"))
-    thinned_days = _essential_views(by_day, ["session_id", "day"], length).drop("day")
+    copy = F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(length))))
+    steps = views.select("session_id", "action_time", "page_id", copy.alias("copy"))
+    thinned = steps.join(long_sessions, "session_id", "left_semi")
+    for seconds in _THINNING_STRETCHES:
+        stretches = thinned.withColumn("stretch", period_number("action_time", seconds))
+        thinned = _essential_views(stretches, ["session_id", "stretch"], length).drop("stretch")
     path = F.sort_array(F.collect_list(F.struct(*_PATH_ORDER)))
     return (
-        views.join(long_sessions, "session_id", "left_anti")
-        .unionByName(_essential_views(thinned_days, ["session_id"], length))
-        .repartition(shuffle_partitions(actions.sparkSession), "session_id")
+        steps.join(long_sessions, "session_id", "left_anti")
+        .unionByName(_essential_views(thinned, ["session_id"], length))
+        .repartition(shuffle_partitions(views.sparkSession), "session_id")
         .groupBy("session_id")
         .agg(F.transform(path, lambda view: F.array(view["page_id"])).alias("sequence"))
+        .select("sequence")
     )
 
 
@@ -99,16 +105,23 @@ def frequent_page_sequences(
     Every path counts in full. Those of over ``long_path`` views are first replaced by a short one
     that holds exactly the same sequences.
     """
-    sequences = materialize(_page_sequences(actions, max_length, long_path).select("sequence"))
-    total = sequences.count()
-    support = _min_support(total, min_sessions, min_share)
-    if support is None:
-        found = sequences.withColumn("freq", F.lit(0).cast("long")).limit(0)
-    else:
-        miner = PrefixSpan(minSupport=support, maxPatternLength=max_length)
-        found = miner.findFrequentSequentialPatterns(sequences)
+    views = materialize(page_views(actions))
+    path_lengths = materialize(views.groupBy("session_id").count())
+    total = path_lengths.count()
+    needed = _needed(total, min_sessions, min_share)
+    reach = views.groupBy("page_id").agg(F.count_distinct("session_id").alias("sessions"))
+    frequent_pages = materialize(reach.where(F.col("sessions") >= needed))
+    long_sessions = materialize(path_lengths.where(F.col("count") > long_path))
+    relevant = views.join(frequent_pages, "page_id", "left_semi")
+    sequences = materialize(_page_sequences(relevant, long_sessions, max_length))
+    miner = PrefixSpan(maxPatternLength=max_length)
+    found = _mine(
+        sequences,
+        needed,
+        lambda support: miner.setMinSupport(support).findFrequentSequentialPatterns(sequences),
+    )
     return found.where(F.size("sequence") > 1).select(
         F.flatten("sequence").alias("pages"),
         F.col("freq").alias("sessions"),
-        (F.col("freq") / total).alias("support"),
+        F.try_divide("freq", F.lit(total)).alias("support"),
     )

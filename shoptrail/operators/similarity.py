@@ -23,7 +23,7 @@ _SLACK = 1e-9
 def similar_shoppers(
     actions: DataFrame, threshold: float = 0.5, min_products: int = 5, max_bucket: int = MAX_BUCKET
 ) -> DataFrame:
-    """The pairs of users whose clicked products have a Jaccard similarity of at least ``threshold``.
+    """The pairs of users whose clicked products reach a Jaccard similarity of ``threshold``.
 
     Users with fewer than ``min_products`` take no part. ``max_bucket`` changes the method, never
     the result.
@@ -102,7 +102,7 @@ def _prefixes(clicked: DataFrame, users: DataFrame, threshold: float) -> DataFra
 
 
 def _bucket_entries(prefixes: DataFrame, max_bucket: int) -> DataFrame:
-    """The prefixes' leading products, with a ``second_id`` that splits buckets that are too large."""
+    """The prefixes' leading products, with a ``second_id`` that splits crowded buckets."""
     bucket = ["band", "product_id"]
     leading = prefixes.where("leads")
     crowded = materialize(leading.groupBy(*bucket).count().where(F.col("count") > max_bucket))

@@ -5,14 +5,15 @@ third of the log. Here a key's rows are cut into slices along their order. Each
 its own, and only a row or two per slice meet in one place to stitch the slices together. The
 results are exactly those of the plain window.
 
-Slices of time are an hour long. Once equal rows are folded with :func:`collapse`, a slice holds at
-most a few rows for each of its 3,600 seconds, however many the log has.
+Callers first fold equal rows with :func:`collapse`, so copies of a row can't swell a slice. Slices
+of time are an hour long. For a log in which one key is too busy even within an hour, the setting
+``spark.shoptrail.sliceSeconds`` shortens them; it never changes a result.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shoptrail.functions.columns import ColumnOrName, all_of, or_zero
@@ -126,9 +127,18 @@ class SlicedOrder:
         return sliced.withColumn(name, within_slice).join(carried, slice_key, "left").drop(_SLICE)
 
 
+def _slice_seconds() -> int:
+    return int(SparkSession.active().conf.get("spark.shoptrail.sliceSeconds", str(HOUR)))
+
+
+def time_slice() -> Column:
+    """The number of the slice that a row's ``action_time`` falls into."""
+    return period_number("action_time", _slice_seconds())
+
+
 def timeline(keys: Sequence[str], *ties: str) -> SlicedOrder:
     """The rows of each key in order of ``action_time``, then ``ties``."""
-    return SlicedOrder(keys, ["action_time", *ties], period_number("action_time", HOUR))
+    return SlicedOrder(keys, ["action_time", *ties], time_slice())
 
 
 def over_next_seconds(
@@ -171,7 +181,7 @@ def _look_ahead(
     compute: Callable[[WindowSpec], Column],
 ) -> DataFrame:
     """Add a column computed over slices of time that also see ``seconds`` into the next slice."""
-    length = max(seconds, HOUR)
+    length = max(seconds, _slice_seconds())
     own = F.floor(F.col("_second") / length)
     seen_from = F.sequence(F.floor((F.col("_second") - seconds) / length), own)
     return (

@@ -1,7 +1,8 @@
 -- uses: category_mentions, task_sessions, validate_tasks
 SELECT task_id,
     row_number() OVER (
-        PARTITION BY task_id ORDER BY click_count DESC, order_count DESC, pay_count DESC, category_id
+        PARTITION BY task_id
+        ORDER BY click_count DESC, order_count DESC, pay_count DESC, category_id
     )::INT AS rank,
     * EXCLUDE (task_id)
 FROM (

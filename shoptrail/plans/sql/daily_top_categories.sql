@@ -2,7 +2,8 @@
 WITH ranked AS (
     SELECT day,
         row_number() OVER (
-            PARTITION BY day ORDER BY click_count DESC, order_count DESC, pay_count DESC, category_id
+            PARTITION BY day
+            ORDER BY click_count DESC, order_count DESC, pay_count DESC, category_id
         )::INT AS rank,
         category_id, click_count, order_count, pay_count
     FROM daily_category_backfill

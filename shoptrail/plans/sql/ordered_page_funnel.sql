@@ -1,6 +1,8 @@
 -- uses: paths
 WITH spelled AS (
-    SELECT string_agg('<' || page_id || '>', '' ORDER BY step) AS path FROM paths GROUP BY session_id
+    SELECT string_agg('<' || page_id || '>', '' ORDER BY step) AS path
+    FROM paths
+    GROUP BY session_id
 ),
 counted AS (
     SELECT page::INT AS step, page AS page_id, count(path) AS sessions

@@ -6,18 +6,21 @@ left behind is replaced, so a job can always be restarted under the same run id.
 
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import closing, contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.operators.export import RUN_ID, stamp_run
-from shoptrail.runtime import is_local, materialize, scratch_path
+from shoptrail.runtime import cached, is_local, scratch_path
+from shoptrail.sources import jdbc
 from shoptrail.sources.batch_tables import AppendTable
 
 MAX_RUN_ID_LENGTH = 128
 
+# Spark would store text as a large object, which not every database can compare.
+_KEY_TYPE = f"VARCHAR({MAX_RUN_ID_LENGTH})"
+
 
 class ReportStore(ABC):
     """A set of report tables."""
@@ -72,67 +75,34 @@ class JdbcReportStore(ReportStore):
         return rows.toDF(*[name.lower() for name in rows.columns])
 
     def is_finished(self, table: str, run_id: str) -> bool:
-        return self._count(self.LEDGER, {"report_table": table, RUN_ID: run_id}) > 0
+        with jdbc.open_table(self.spark, self._options, self.LEDGER) as ledger:
+            return ledger.count({"report_table": table, RUN_ID: run_id}) > 0
 
     def _write_run(self, table: str, run_id: str, rows: DataFrame) -> None:
-        rows = materialize(rows)
-        expected = rows.count()
-        # A task that is lost just after it commits runs again, so the count is checked.
-        for _ in range(self.MAX_ATTEMPTS):
-            self._delete(table, {RUN_ID: run_id})
-            self._insert(table, rows, key_columns=[RUN_ID])
-            if self._count(table, {RUN_ID: run_id}) == expected:
-                break
-        else:
-            raise RuntimeError(f"{table} doesn't hold the {expected} rows of run {run_id}.")
-        entry = self.spark.range(0, 1, numPartitions=1).select(
-            F.lit(table).alias("report_table"), F.lit(run_id).alias(RUN_ID)
-        )
-        self._insert(self.LEDGER, entry, key_columns=entry.columns)
-
-    def _insert(self, table: str, rows: DataFrame, key_columns: list[str]) -> None:
-        # Text is stored as a large object by default, which not every database can compare.
-        column_types = ", ".join(f"{name} VARCHAR({MAX_RUN_ID_LENGTH})" for name in key_columns)
+        with cached(rows):
+            expected = rows.count()
+            # A task that is lost just after it commits runs again, so the count is checked.
+            for _ in range(self.MAX_ATTEMPTS):
+                if self._replace(table, run_id, rows) == expected:
+                    break
+            else:
+                raise RuntimeError(f"{table} doesn't hold the {expected} rows of run {run_id}.")
+        entry = {"report_table": table, RUN_ID: run_id}
+        with jdbc.open_table(self.spark, self._options, self.LEDGER) as ledger:
+            ledger.create_unless_present(dict.fromkeys(entry, _KEY_TYPE))
+            ledger.insert(entry)
+
+    def _replace(self, table: str, run_id: str, rows: DataFrame) -> int:
+        """Write a run's rows in place of any that it has, and return how many it has then."""
+        with jdbc.open_table(self.spark, self._options, table) as stored:
+            stored.delete({RUN_ID: run_id})
+            self._insert(table, rows)
+            return stored.count({RUN_ID: run_id})
+
+    def _insert(self, table: str, rows: DataFrame) -> None:
         rows.write.format("jdbc").mode("append").options(
-            **self._options,
-            dbtable=table,
-            createTableColumnTypes=column_types,
-            numPartitions=self.MAX_CONNECTIONS,
-        ).save()
-
-    def _count(self, table: str, equal_to: Mapping[str, str]) -> int:
-        with self._statement("SELECT COUNT(*)", table, equal_to) as statement:
-            if statement is None:
-                return 0
-            result = statement.executeQuery()
-            result.next()
-            return result.getLong(1)
-
-    def _delete(self, table: str, equal_to: Mapping[str, str]) -> None:
-        with self._statement("DELETE", table, equal_to) as statement:
-            if statement is not None:
-                statement.executeUpdate()
-
-    @contextmanager
-    def _statement(self, verb: str, table: str, equal_to: Mapping[str, str]) -> Iterator:
-        """A prepared statement on a table's matching rows, or None if there is no such table.
-
-        Spark's JDBC source can't delete, so this borrows its way of connecting and quoting.
-        """
-        jvm = self.spark._jvm
-        jdbc = jvm.org.apache.spark.sql.execution.datasources.jdbc
-        settings = jvm.PythonUtils.toScalaMap({**self._options, "dbtable": table})
-        options = jdbc.JdbcOptionsInWrite(settings)
-        dialect = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(options.url())
-        with closing(dialect.createConnectionFactory(options).apply(-1)) as connection:
-            if not jdbc.JdbcUtils.tableExists(connection, options):
-                yield None
-                return
-            condition = " AND ".join(f"{dialect.quoteIdentifier(name)} = ?" for name in equal_to)
-            statement = connection.prepareStatement(f"{verb} FROM {table} WHERE {condition}")
-            for position, value in enumerate(equal_to.values(), start=1):
-                statement.setString(position, value)
-            yield statement
+            createTableColumnTypes=f"{RUN_ID} {_KEY_TYPE}", numPartitions=self.MAX_CONNECTIONS
+        ).options(**self._options, dbtable=table).save()
 
 
 class ParquetReportStore(ReportStore):

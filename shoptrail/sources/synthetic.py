@@ -73,7 +73,8 @@ def generate_actions(sessions: DataFrame, products: int, seed: int = DEFAULT_SEE
     """
     session_draw, draw = _dice(seed, "session_id"), _dice(seed, "session_id", "step")
     day = F.col("day").cast("string")
-    minute, second = (F.lpad(draw(unit, 60).cast("string"), 2, "0") for unit in ("minute", "second"))
+    minute = F.lpad(draw("minute", 60).cast("string"), 2, "0")
+    second = F.lpad(draw("second", 60).cast("string"), 2, "0")
     time = F.concat_ws(" ", day, F.concat_ws(":", session_draw("hour", 24), minute, second))
     category, product = draw("category", CATEGORIES), draw("product", products)
 

@@ -20,7 +20,7 @@ UNSCALABLE_OPERATORS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPyth
 
 @pytest.fixture(scope="module", params=["regular", "odd", "empty"])
 def checks(request, spark, tiny_shop, tmp_path_factory):
-    """The selected analyses' checks on one shop. They run side by side, as each is mostly planning."""
+    """The selected analyses' checks on one shop. They run side by side to save time."""
     folder = tmp_path_factory.mktemp(request.param)
     source = {
         "regular": lambda: tiny_shop,

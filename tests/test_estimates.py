@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail.operators import estimates as operators
 from shoptrail.plans import estimates, sql
 from tests.comparison import connect
-from tests.shops import tuples
+from tests.shops import frame, tuples
 
 
 def exact(source: str, statement: str, query: str) -> list[tuple]:
@@ -30,7 +30,7 @@ def test_unique_visitors(spark, small_shop):
 
 def test_overlap_of_audiences_larger_than_their_sketches(spark):
     spans = {1: (0, 200_000), 2: (150_000, 300_000), 3: (900_000, 900_010)}
-    clicks = spark.range(0).select(F.col("id").alias("user_id"), F.lit(0).alias("click_category_id"))
+    clicks = frame(spark, "user_id bigint, click_category_id bigint", [])
     for category, span in spans.items():
         clicks = clicks.union(spark.range(*span).withColumn("category", F.lit(category)))
     wanted = [(1, 2, 200_000, 150_000, 50_000), (1, 3, 200_000, 10, 0), (2, 3, 150_000, 10, 0)]
@@ -61,8 +61,9 @@ def test_heavy_terms_survive_a_tail_that_overflows_the_sketches(spark):
     )
     searches = spark.range(400_000).select(keyword.alias("search_keyword"))
     found = tuples(operators.heavy_search_terms(searches))
-    assert [(term, total) for term, _, total in found] == [("borderline", 400_000), ("hot", 400_000)]
-    assert [count for _, count, _ in found] == pytest.approx([2_000, 120_000], abs=400)
+    terms, counts, totals = zip(*found)
+    assert (terms, totals) == (("borderline", "hot"), (400_000, 400_000))
+    assert counts == pytest.approx((2_000, 120_000), abs=400)
 
 
 def test_sampled_rates_are_near_the_true_ones(spark, small_shop):

@@ -29,8 +29,7 @@ def run_model(analysis, spark, source) -> pd.DataFrame:
 
 
 def area_under_curve(truth: pd.Series, score: pd.Series) -> float:
-    positives = truth.sum()
-    return (score.rank()[truth].sum() - positives * (positives + 1) / 2) / positives / (~truth).sum()
+    return (score.rank()[truth].mean() - (truth.sum() + 1) / 2) / (~truth).sum()
 
 
 def assert_same_rows(found: pd.DataFrame, wanted: pd.DataFrame):
@@ -146,14 +145,14 @@ def test_the_forecast_beats_the_mean(spark, data_dir):
 
 
 def test_vectors_of_one_category_lie_together(spark, small_shop, ask):
-    found = run_model(predictions.learn_product_vectors, spark, small_shop).sort_values("product_id")
+    found = run_model(predictions.learn_product_vectors, spark, small_shop)
     products = ask("""
         SELECT click_product_id AS product_id, count(DISTINCT session_id) AS sessions,
             mode(click_category_id) AS category
         FROM session_rows WHERE product_id IS NOT NULL GROUP BY ALL HAVING sessions >= 5 ORDER BY 1
     """)
     assert_same_rows(found, products.drop(columns="category"))
-    vectors = np.stack(found.embedding)
+    vectors = np.stack(found.sort_values("product_id").embedding)
     cosines = vectors @ vectors.T
     assert vectors.shape[1] == 32
     assert np.diag(cosines) == pytest.approx(1)

@@ -74,7 +74,8 @@ def test_the_sample_lists_whole_keywords_and_floors_its_quotas(spark, shop, stor
         ("run", "s2", "2019-08-02 10:00:00", None, "7"),
         ("run", "s3", "2019-08-03 00:00:05", None, "8"),
     ]
-    assert tuples(reports.session_sample(spark, shop, store, TASK, size=2), "sessionid") == [("s3",)]
+    one_a_day = reports.session_sample(spark, shop, store, TASK, size=2)
+    assert tuples(one_a_day, "sessionid") == [("s3",)]
 
 
 def test_top_sessions_follow_the_chosen_category_run_only(spark, shop, store):
@@ -113,8 +114,8 @@ def test_a_resumed_run_stores_what_an_unbroken_one_does(spark, shop, store):
 
     assert tuples(reports.all_reports(spark, shop, store, TASK, "resumed")) == unbroken
     for table in TABLES:
-        runs = [tuples(store.read_run(table, run).drop("taskid")) for run in ("resumed", "unbroken")]
-        assert runs[0] == runs[1] != []
+        runs = [store.read_run(table, run).drop("taskid") for run in ("resumed", "unbroken")]
+        assert tuples(runs[0]) == tuples(runs[1]) != []
 
 
 def test_a_finished_run_is_kept_even_if_it_is_empty(spark, any_store):
@@ -129,7 +130,7 @@ def test_a_finished_run_is_kept_even_if_it_is_empty(spark, any_store):
 
 def test_rows_of_an_interrupted_append_are_replaced(spark, store):
     store.append("numbers", "other", spark.range(1))
-    store._insert("numbers", stamp_run(spark.range(2), "run"), ["taskid"])
+    store._insert("numbers", stamp_run(spark.range(2), "run"))
     store.append("numbers", "run", spark.range(3))
     assert tuples(store.read_table("numbers")) == [("other", 0), ("run", 0), ("run", 1), ("run", 2)]
 
@@ -137,10 +138,10 @@ def test_rows_of_an_interrupted_append_are_replaced(spark, store):
 def test_rows_that_a_retried_task_doubles_are_written_again(spark, store, monkeypatch):
     insert, attempts = store._insert, itertools.count()
 
-    def insert_first_part_twice(table, rows, key_columns):
+    def insert_first_part_twice(table, rows):
         if next(attempts) == 0:
-            insert(table, rows.where(F.col("id") == 0), key_columns)
-        insert(table, rows, key_columns)
+            insert(table, rows.where(F.col("id") == 0))
+        insert(table, rows)
 
     monkeypatch.setattr(store, "_insert", insert_first_part_twice)
     store.append("numbers", "run", spark.range(2))

@@ -1,4 +1,4 @@
-"""The streaming jobs under the worst delivery: rows in random order, and a crash at every commit."""
+"""The streaming jobs at their worst: rows in random order, and crashes between commits."""
 
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
