@@ -1,6 +1,7 @@
 """Small helpers for putting column expressions together."""
 
 import functools
+import json
 import operator
 from collections.abc import Iterable
 
@@ -15,6 +16,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def constant(value: list, data_type: str) -> Column:
+    """A list, however long or nested, as a constant. It reaches Spark in one piece, as JSON."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of ``conditions``; true if there are none."""
     return functools.reduce(operator.and_, conditions, F.lit(True))

@@ -9,7 +9,7 @@ are ordinary columns throughout, so no model has to fit on one machine.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.columns import hash_fraction
+from shoptrail.functions.columns import constant, hash_fraction
 from shoptrail.operators.actions import session_rows
 from shoptrail.operators.joins import join_aggregate
 from shoptrail.runtime import materialize
@@ -28,15 +28,17 @@ def product_vectors(
         .select("session_id", F.col("click_product_id").alias("product_id"))
         .distinct()
     )
-    start = F.transform(F.lit(axes), lambda axis: hash_fraction(F.lit(seed), axis, "product_id"))
-    means = [F.avg(axis).alias(axis) for axis in axes]
+    start = F.transform(
+        constant(axes, "array<string>"), lambda axis: hash_fraction(F.lit(seed), axis, "product_id")
+    )
+    means = [F.expr(f"float(avg({axis})) AS {axis}") for axis in axes]
     sessions = F.count("*").alias("sessions")
     products = materialize(
         clicks.groupBy("product_id")
         .agg(sessions)
         .where(F.col("sessions") >= min_sessions)
         .withColumn("start", start)
-        .withColumns({axis: F.get("start", index) for index, axis in enumerate(axes)})
+        .withColumns({axis: F.expr(f"float(start[{index}])") for index, axis in enumerate(axes)})
         .drop("start")
     )
     for _ in range(hops):
@@ -45,7 +47,7 @@ def product_vectors(
         products = materialize(moved.agg(sessions, *means).where(F.col("sessions") >= min_sessions))
 
     # What all products have in common says nothing about any of them.
-    middle = F.lit(list(products.agg(*means).fillna(0).first()))
+    middle = constant(list(products.agg(*means).first()), "array<double>")
     origin = F.zip_with(middle, start, lambda common, own: common - own * _TRACE)
     centred = F.zip_with(F.array(*axes), origin, lambda value, offset: value - offset)
     return (

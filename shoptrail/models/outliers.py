@@ -6,7 +6,7 @@ from collections import defaultdict
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.columns import add_up, or_zero, sum_if
+from shoptrail.functions.columns import add_up, constant, or_zero, sum_if
 from shoptrail.functions.times import MINUTE, period_number
 from shoptrail.operators.actions import is_search, session_rows
 from shoptrail.runtime import materialize
@@ -77,7 +77,7 @@ def score_sessions(actions: DataFrame) -> DataFrame:
         histograms[trait][index] = sessions
 
     surprises = [
-        F.get(F.lit(_surprise_by_bin(histograms[trait])).cast("array<double>"), index)
+        F.get(constant(_surprise_by_bin(histograms[trait]), "array<double>"), index)
         for trait, index in enumerate(bins)
     ]
     worst = F.array_position("surprises", F.array_max("surprises")).cast("int")

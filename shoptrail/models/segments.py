@@ -1,75 +1,113 @@
-"""Audience segments, learned from the categories that users click."""
+"""Audience segments, learned by k-means from the categories that users click.
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+A user is a handful of rows, their share of clicks in each category, and never a dense vector. The
+segments are seeded from the data, not at random, so they are the same from run to run.
+"""
+
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.columns import or_zero, sums
+from shoptrail.functions.columns import constant, or_zero, sums
 from shoptrail.operators.categories import category_clicks
-from shoptrail.runtime import materialize
+from shoptrail.runtime import cached, materialize, shuffle_partitions
 
-MAX_DIMENSIONS = 512
+# Only this many categories steer the split, which bounds the size of the centres.
+MAX_AXES = 512
 
 
 def cluster_shoppers(
-    actions: DataFrame, segments: int = 8, min_clicks: int = 5, attempts: int = 3, seed: int = 42
+    actions: DataFrame,
+    segments: int = 8,
+    min_clicks: int = 5,
+    max_iterations: int = 20,
+    min_gain: float = 0.005,
 ) -> DataFrame:
     """Split the users with ``min_clicks`` or more into segments by how their clicks are shared out.
 
-    K-means is run ``attempts`` times and the tightest result is kept. ``distance`` is Euclidean,
-    from the user's shares of all categories to the mean of their segment.
+    It stops once an iteration widens the spread between the segments by under ``min_gain`` of it.
+    ``distance`` is Euclidean, from the user's shares of all categories to their segment's mean.
     """
-    clicks = (
+    shares = (
         category_clicks(actions.where(F.isnotnull("user_id")))
         .groupBy("user_id", "category_id")
         .agg(F.count("*").alias("clicks"))
-    )
-    shares = materialize(
-        clicks.withColumn("click_count", F.sum("clicks").over(Window.partitionBy("user_id")))
+        .repartition(shuffle_partitions(actions.sparkSession), "user_id")
+        .withColumn("click_count", F.sum("clicks").over(Window.partitionBy("user_id")))
         .where(F.col("click_count") >= min_clicks)
         .withColumn("share", F.col("clicks") / F.col("click_count"))
     )
-    placed = materialize(_assign_segments(shares, segments, attempts, seed))
-    return _with_distances(shares.join(placed, "user_id"), placed)
+    with cached(shares):
+        placed = materialize(_k_means(shares, segments, max_iterations, min_gain))
+    return _distances(placed)
+
 
+def _k_means(shares: DataFrame, segments: int, max_iterations: int, min_gain: float) -> DataFrame:
+    """Add each user's ``segment``.
 
-def _assign_segments(shares: DataFrame, segments: int, attempts: int, seed: int) -> DataFrame:
-    """Each user's ``segment``. The categories with the most weight span the space that is split."""
-    weights = shares.groupBy("category_id").agg(*sums("share"))
-    heaviest = weights.orderBy(F.desc("share"), "category_id").take(MAX_DIMENSIONS)
-    if not heaviest or segments < 2:
-        return shares.select("user_id", F.lit(0).alias("segment")).distinct()
-    axes = F.lit(sorted(row.category_id for row in heaviest))
-    entries = F.collect_list(F.struct("category_id", "share"))
-    point = F.transform(axes, lambda axis: or_zero(F.col("shares")[axis]))
-    points = materialize(
-        shares.groupBy("user_id")
-        .agg(F.map_from_entries(entries).alias("shares"))
-        .select("user_id", array_to_vector(point).alias("features"))
+    Segment 0 starts at the average user. The others start halfway from there to a user who clicks
+    only one category, for the categories in which users differ most.
+    """
+    users = shares.agg(F.sum("share")).first()[0]
+    if users is None:
+        return shares.withColumn("segment", F.lit(0))
+    mean = F.sum("share") / users
+    variance = F.sum(F.col("share") ** 2) / users - mean**2
+    varied = (
+        shares.groupBy("category_id")
+        .agg(mean.alias("mean"), variance.cast("float").alias("variance"))
+        .orderBy(F.desc("variance"), "category_id")
+        .take(MAX_AXES)
     )
-    models = [
-        KMeans(k=segments, seed=seed + attempt, tol=1e-3, predictionCol="segment").fit(points)
-        for attempt in range(attempts)
+    axes = constant([row.category_id for row in varied], "array<bigint>")
+    axis_of_category = F.nullifzero(F.array_position(axes, F.col("category_id"))) - 1
+    points = shares.withColumn("axis", axis_of_category)
+    average = np.array([row.mean for row in varied])
+    centres = np.vstack([average, (average + np.eye(len(varied))[: segments - 1]) / 2])
+
+    spread = 0.0
+    for _ in range(max_iterations):
+        totals, sizes = np.zeros_like(centres), np.zeros(len(centres))
+        placed = _nearest(points, centres).groupBy("segment", "axis")
+        for segment, axis, share in placed.agg(F.sum("share")).collect():
+            sizes[segment] += share
+            if axis is not None:
+                totals[segment, axis] = share
+        filled = sizes > 0
+        centres[filled] = totals[filled] / sizes[filled, None]
+        earlier, spread = spread, sizes @ ((centres - average) ** 2).sum(axis=1)
+        if spread <= earlier * (1 + min_gain):
+            break
+    return _nearest(points, centres)
+
+
+def _nearest(points: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Add the ``segment`` whose centre is nearest to each user."""
+    user, axis, share = Window.partitionBy("user_id"), F.col("axis"), F.col("share")
+    # The squared distance, less the user's own squared length, which is the same for all centres.
+    distances = [
+        float(centre @ centre)
+        - 2 * or_zero(F.sum(share * constant(centre.tolist(), "array<double>")[axis]).over(user))
+        for centre in centres
     ]
-    tightest = min(models, key=lambda model: model.summary.trainingCost)
-    return tightest.transform(points).select("user_id", "segment")
+    segment = F.array_position("distances", F.array_min("distances")) - 1
+    measured = points.withColumn("distances", F.array(*distances))
+    return measured.withColumn("segment", segment.cast("int")).drop("distances")
 
 
-def _with_distances(shares: DataFrame, placed: DataFrame) -> DataFrame:
+def _distances(placed: DataFrame) -> DataFrame:
     """Each user's distance from the segment's mean, from only the categories that they clicked."""
-    sizes = placed.groupBy("segment").agg(F.count("*").alias("users"))
+    segment = Window.partitionBy("segment")
+    share, mean = F.col("share"), F.col("mean")
     means = materialize(
-        shares.groupBy("segment", "category_id")
+        placed.groupBy("segment", "category_id")
         .agg(*sums("share"))
-        .join(sizes, "segment")
-        .select("segment", "category_id", (F.col("share") / F.col("users")).alias("mean"))
-        .withColumn("mean_square", F.sum(F.col("mean") ** 2).over(Window.partitionBy("segment")))
+        .select("segment", "category_id", (share / F.sum(share).over(segment)).alias("mean"))
+        .withColumn("mean_square", F.sum(mean**2).over(segment))
     )
-    share, mean = F.col("share"), F.col("mean")
     unclicked = F.greatest(F.max("mean_square") - F.sum(mean**2), F.lit(0.0))
     return (
-        shares.join(means, ["segment", "category_id"])
+        placed.join(means, ["segment", "category_id"])
         .groupBy("user_id", "click_count", "segment")
         .agg(F.sqrt(F.sum((share - mean) ** 2) + unclicked).alias("distance"))
     )

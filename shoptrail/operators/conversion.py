@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.columns import sorted_set, sums
+from shoptrail.functions.columns import constant, sorted_set, sums
 from shoptrail.functions.times import day_of
 from shoptrail.operators.actions import session_rows
 from shoptrail.operators.audience import demographic_segment, with_profiles
@@ -28,7 +28,7 @@ def flow_legs(flow: Sequence[int]) -> list[tuple[int, int]]:
 
 def hops_in_flow(hops: DataFrame, flow: Sequence[int]) -> DataFrame:
     """The hops whose ``from_page`` and ``to_page`` are a leg of ``flow``."""
-    legs = F.lit([list(leg) for leg in flow_legs(flow)]).cast("array<array<bigint>>")
+    legs = constant(flow_legs(flow), "array<array<bigint>>")
     return hops.where(F.array_contains(legs, F.array("from_page", "to_page")))
 
 
@@ -98,7 +98,7 @@ def _steps_reached(actions: DataFrame, flow: Sequence[int]) -> DataFrame:
     No whole path is gathered. Each time slice of a session is boiled down to a table that says, for
     every step it might be entered at, which step it is left at. Chaining these tables is exact.
     """
-    pages = F.lit(list(flow)).cast("array<bigint>")
+    pages = constant(list(flow), "array<bigint>")
 
     def advance(reached: Column, view: Column) -> Column:
         return F.when(F.get(pages, reached) == view["page_id"], reached + 1).otherwise(reached)
@@ -126,7 +126,7 @@ def ordered_funnel(actions: DataFrame, flow: Sequence[int]) -> DataFrame:
     index = F.col("index")
     return totals.select("totals", F.posexplode("totals").alias("index", "sessions")).select(
         (index + 1).alias("step"),
-        F.get(F.lit(list(flow)), index).cast("long").alias("page_id"),
+        F.get(constant(list(flow), "array<bigint>"), index).alias("page_id"),
         "sessions",
         F.try_divide("sessions", F.get("totals", index - 1)).alias("step_rate"),
         F.try_divide("sessions", F.get("totals", 0)).alias("overall_rate"),

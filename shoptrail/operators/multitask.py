@@ -4,13 +4,12 @@ These operators take the raw log, since a request's dates test its date text. Th
 constants in the plan, so nothing is joined to them by range, and equal dates are worked on once.
 """
 
-import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.columns import all_of, or_zero, sum_if, sums
+from shoptrail.functions.columns import all_of, constant, or_zero, sum_if, sums
 from shoptrail.operators import categories, distribution
 from shoptrail.operators.actions import (
     EVENT_COUNTS,
@@ -28,9 +27,9 @@ from shoptrail.params import DateRange, Task
 Tasks = Mapping[int, Task]
 
 
-def _constant_table(spark: SparkSession, rows: Sequence[dict], fields: str) -> DataFrame:
-    parsed = F.from_json(F.lit(json.dumps(rows)), f"array<struct<{fields}>>")
-    return spark.range(0, 1, numPartitions=1).select(F.inline(parsed))
+def _constant_table(spark: SparkSession, rows: list[dict], fields: str) -> DataFrame:
+    values = constant(rows, f"array<struct<{fields}>>")
+    return spark.range(0, 1, numPartitions=1).select(F.inline(values))
 
 
 def _range_ids(tasks: Tasks) -> dict[DateRange, int]:
