@@ -8,13 +8,14 @@ about half the steps of power iteration, whose tail is held up by small closed c
 """
 
 import itertools
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.columns import add_up, hash_below
-from shoptrail.runtime import cached, materialize, shuffle_partitions
+from shoptrail.functions.columns import add_up, hash_below, or_zero
+from shoptrail.runtime import cached, materialize, partitions_for
 
 STEPS_PER_PASS = 10
 MAX_EDGES_PER_SHARD = 100_000
@@ -22,6 +23,16 @@ MAX_EDGES_PER_SHARD = 100_000
 _RESIDUALS = [f"residual_{step}" for step in range(STEPS_PER_PASS + 1)]
 
 
+class _Layout(NamedTuple):
+    """How the links and the state are both partitioned, so that they join where they lie."""
+
+    keys: list[str]
+    partitions: int
+
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self.partitions, *self.keys).sortWithinPartitions(*self.keys)
+
+
 def pagerank(
     nodes: DataFrame,
     edges: DataFrame,
@@ -36,19 +47,22 @@ def pagerank(
     if not 0 <= damping < 1:
         raise ValueError(f"Damping must be at least 0 and below 1, not {damping}.")
     outgoing = edges.groupBy(F.col("src").alias("node")).agg(
-        F.sum("weight").alias("out_weight"),
-        F.ceil(F.count("*") / max_edges_per_shard).alias("shards"),
+        F.sum("weight").alias("out_weight"), F.count("*").alias("edges")
+    )
+    shards = F.floor(or_zero("edges") / max_edges_per_shard) + 1
+    nodes = materialize(nodes.join(outgoing, "node", "left").withColumn("shards", shards))
+    size, hubs = nodes.agg(F.sum(or_zero("edges") + 1), F.count_if(F.col("shards") > 1)).first()
+    layout = _Layout(
+        keys=["node", "shard"] if hubs else ["node"],
+        partitions=partitions_for(nodes.sparkSession, size or 0),
     )
-    nodes = materialize(nodes.select("node").join(outgoing, "node", "left").fillna(1, ["shards"]))
-    has_hubs = not nodes.where(F.col("shards") > 1).isEmpty()
-    keys = ["node", "shard"] if has_hubs else ["node"]
 
     state = nodes.select("node", "shards", F.lit(0.0).alias("rank"), F.lit(1.0).alias("residual_0"))
     unsettled = F.abs("residual_0") > F.col("rank") * tolerance
     mixing = True
-    with cached(_links(nodes, edges, damping, keys)) as links:
+    with cached(_links(nodes, edges, damping, layout)) as links:
         while not state.where(unsettled).isEmpty():
-            steps = materialize(_push(state, links, keys))
+            steps = materialize(_push(state, links, layout))
             weights = _best_mix(steps) if mixing else None
             # Should mixing ever stall, the plain sum of the steps is sure to converge.
             mixing = weights is not None
@@ -57,7 +71,7 @@ def pagerank(
     return state.select("node", (F.col("rank") / total).alias("score"))
 
 
-def _links(nodes: DataFrame, edges: DataFrame, damping: float, keys: list[str]) -> DataFrame:
+def _links(nodes: DataFrame, edges: DataFrame, damping: float, layout: _Layout) -> DataFrame:
     """The edges with their damped ``share``, laid out once for all the joins to come.
 
     A hub's edges are spread over several shards. Every node also gets a loop that carries its own
@@ -71,19 +85,18 @@ def _links(nodes: DataFrame, edges: DataFrame, damping: float, keys: list[str])
         F.lit(0).alias("loop"),
     )
     loops = nodes.select("node", F.lit(0), "node", F.lit(0.0), F.lit(1))
-    partitions = shuffle_partitions(nodes.sparkSession)
-    return moves.union(loops).repartition(partitions, *keys).sortWithinPartitions(*keys)
+    return layout.arrange(moves.union(loops))
 
 
-def _push(state: DataFrame, links: DataFrame, keys: list[str]) -> DataFrame:
+def _push(state: DataFrame, links: DataFrame, layout: _Layout) -> DataFrame:
     """Add ``residual_1`` and so on: what becomes of the residual after each step of a pass."""
     for latest, following in itertools.pairwise(_RESIDUALS):
         carried = [f"sum(loop * {name}) AS {name}" for name in state.columns if name != "node"]
         pushed = f"sum(share * {latest}) AS {following}"
-        if "shard" in keys:
+        if "shard" in layout.keys:
             state = state.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
         state = (
-            links.join(state.hint("merge"), keys)
+            links.join(layout.arrange(state).hint("merge"), layout.keys)
             .groupBy(F.col("dst").alias("node"))
             .agg(*map(F.expr, [*carried, pushed]))
         )

@@ -6,43 +6,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.columns import sums
-from shoptrail.functions.text import search_term
-from shoptrail.functions.times import MINUTE, time_literal
-from shoptrail.operators.actions import is_search, session_rows
+from shoptrail.functions.times import time_literal
 from shoptrail.operators.ranking import top_per_group
-from shoptrail.operators.timeline import first_within
+from shoptrail.operators.search import search_outcomes
 from shoptrail.runtime import materialize
 
 # Imagined sessions that vote for nothing, so that a cue seen once has little say.
 _PRIOR_SESSIONS = 3
 
 
-def labelled_searches(actions: DataFrame, within: int = 5 * MINUTE) -> DataFrame:
-    """The searches that their session follows with a category click ``within`` so many seconds.
-
-    ``category_id`` and ``click_time`` are those of the first such click; ties go to the smaller id.
-    """
-    category = F.col("click_category_id")
-    events = (
-        session_rows(actions.where(is_search() | category.isNotNull()))
-        .select("session_id", "action_time", search_term("search_keyword").alias("term"), category)
-        .distinct()
-    )
-    click = F.when(category.isNotNull(), F.struct("action_time", category))
-    return (
-        first_within(events, ["session_id"], within, "click", click)
-        .dropna(subset=["term", "click"])
-        .select(
-            "session_id",
-            F.col("action_time").alias("search_time"),
-            "term",
-            F.col("click.click_category_id").alias("category_id"),
-            F.col("click.action_time").alias("click_time"),
-        )
-        .distinct()
-    )
-
-
 def _cues() -> Column:
     """One row for the whole term and one for each of its words."""
     words = F.regexp_extract_all("term", F.lit(r"[\p{L}\p{N}]+"), 0)
@@ -50,13 +22,13 @@ def _cues() -> Column:
 
 
 def classify_searches(actions: DataFrame, holdout: date) -> DataFrame:
-    """Predict the category of every labelled search from ``holdout`` on, from its term alone.
+    """From its term alone, predict the category that each search from ``holdout`` on led to.
 
     The term and each of its words vote for the category that they most often led to before
     ``holdout``, as strongly as they did. A term without votes gets the commonest category.
     """
     boundary = time_literal(holdout)
-    examples = materialize(labelled_searches(actions))
+    examples = materialize(search_outcomes(actions).dropna(subset="category_id"))
     past = examples.where(F.col("click_time") < boundary)
     upcoming = examples.where(F.col("search_time") >= boundary).drop("click_time")
 

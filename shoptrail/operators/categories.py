@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.columns import or_zero
+from shoptrail.functions.columns import or_zero, sum_if, sums
 from shoptrail.functions.times import day_of
 from shoptrail.operators.actions import (
     EVENT_COUNTS,
@@ -39,6 +39,29 @@ def rank_categories(counts: DataFrame) -> DataFrame:
     return counts.withColumn("rank", rank.cast("long"))
 
 
+def ranking_without(actions: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The category ranking once the rows of some ``sessions``, such as robots, are set aside.
+
+    ``excluded_clicks`` are the clicks that this takes from a category, and ``raw_rank`` is its
+    place with all rows counted.
+    """
+    marked = materialize(sessions.select("session_id", F.lit(True).alias("excluded")))
+    per_session = category_counts(actions, ["session_id"]).join(marked, "session_id", "left")
+    counts = per_session.groupBy("category_id").agg(
+        *sums(*EVENT_COUNTS),
+        F.struct(*[sum_if("excluded", name).alias(name) for name in EVENT_COUNTS]).alias("less"),
+    )
+    kept = (
+        rank_categories(counts)
+        .withColumnRenamed("rank", "raw_rank")
+        .withColumns({name: F.col(name) - F.col("less")[name] for name in EVENT_COUNTS})
+    )
+    excluded_clicks = F.col("less.click_count").alias("excluded_clicks")
+    return rank_categories(kept).select(
+        "rank", "category_id", *EVENT_COUNTS, excluded_clicks, "raw_rank"
+    )
+
+
 def top_categories(counts: DataFrame, k: int = DEFAULT_TOP, by: Sequence[str] = ()) -> DataFrame:
     """The ``k`` most popular of the counted categories, overall or for each ``by`` group."""
     order = popularity_order()

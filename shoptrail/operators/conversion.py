@@ -3,121 +3,205 @@
 A flow's *legs* are its pairs of consecutive pages. Single-hop conversion counts each leg wherever
 it occurs, whether or not the session took the legs before it, so a rate can exceed 1. The ordered
 funnel is the strict counterpart.
+
+Both work on *stretches*, the parts of a path within one slice of time. A stretch crosses the
+shuffle as one row with its distinct views, at most one for each second and page. It is boiled down
+to a few numbers, and only those of one session ever meet.
 """
 
 import itertools
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.columns import constant, sorted_set, sums
+from shoptrail.functions.columns import constant, sums
 from shoptrail.functions.times import day_of
 from shoptrail.operators.actions import session_rows
 from shoptrail.operators.audience import demographic_segment, with_profiles
-from shoptrail.operators.paths import page_moves, page_views, with_next_view
+from shoptrail.operators.paths import pages_in_order
+from shoptrail.operators.ranking import top_per_group
 from shoptrail.operators.timeline import time_slice
 
+Flow = Sequence[int]
+
 
-def flow_legs(flow: Sequence[int]) -> list[tuple[int, int]]:
+def flow_legs(flow: Flow) -> list[tuple[int, int]]:
     """The pairs of consecutive pages of ``flow``, which must have at least one."""
     if len(flow) < 2:
         raise ValueError(f"A page flow needs at least two pages, not {list(flow)}.")
+    if min(flow) < 0:
+        raise ValueError(f"Page ids can't be negative: {list(flow)}.")
     return list(itertools.pairwise(flow))
 
 
-def hops_in_flow(hops: DataFrame, flow: Sequence[int]) -> DataFrame:
+def hops_in_flow(hops: DataFrame, flow: Flow) -> DataFrame:
     """The hops whose ``from_page`` and ``to_page`` are a leg of ``flow``."""
     legs = constant(flow_legs(flow), "array<array<bigint>>")
     return hops.where(F.array_contains(legs, F.array("from_page", "to_page")))
 
 
-def counter_names(flow: Sequence[int]) -> list[str]:
-    """The names of :func:`flow_counters`. Each is the base of the next one's rate."""
-    return ["start_views", *[f"hops_{step}" for step in range(1, len(flow))]]
-
-
-def flow_counters(flow: Sequence[int]) -> list[Column]:
-    """Aggregates over page moves: the views of the first page, then the hops along each leg."""
-    legs = [f"from_page = {start:d} AND to_page = {end:d}" for start, end in flow_legs(flow)]
-    counted = [f"from_page = {flow[0]:d}", *legs]
-    return [
-        F.expr(f"coalesce(sum(moves) FILTER (WHERE {condition}), 0)").alias(name)
-        for condition, name in zip(counted, counter_names(flow))
-    ]
-
-
-def conversion_rates(counters: DataFrame, flow: Sequence[int], by: Sequence[str] = ()) -> DataFrame:
-    """Unfold each row of :func:`flow_counters` into one per step; a zero base gives a null rate."""
-    names = counter_names(flow)
+def _views_counter(page: int) -> str:
+    return f"views_{page:d}"
+
+
+def _hops_counter(start: int, end: int) -> str:
+    return f"hops_{start:d}_{end:d}"
+
+
+def counter_chain(flow: Flow) -> list[str]:
+    """The counters of a flow's first page and of its legs. Each is the base of the next."""
+    hops = [_hops_counter(*leg) for leg in flow_legs(flow)]
+    return [_views_counter(flow[0]), *hops]
+
+
+class HopCounter:
+    """Counts what the conversion of one or more flows needs, in the columns ``names``."""
+
+    def __init__(self, flows: Iterable[Flow]):
+        flows = list(flows)
+        self.names = sorted({name for flow in flows for name in counter_chain(flow)})
+        self._legs = sorted({leg for flow in flows for leg in flow_legs(flow)})
+        self._pages = sorted({flow[0] for flow in flows} | {a for a, b in self._legs if a == b})
+
+    def count(self, rows: DataFrame, *extra: Column, by: Sequence[str] = ()) -> DataFrame:
+        """One row per stretch of the session ``rows``, with its counts and ``extra`` aggregates.
+
+        With ``by``, a session has a separate path for each of their values.
+        """
+        views = rows.withColumns({"slice": time_slice(), "copies": F.lit(1)})
+        return self.add_crossings(self.count_within_stretches(views, *extra, by=by), by)
+
+    def count_within_stretches(
+        self, views: DataFrame, *extra: Column, by: Sequence[str] = ()
+    ) -> DataFrame:
+        """Each stretch's ``first_page``, ``last_page`` and counts, without the hop that leaves it.
+
+        ``views`` are session rows with their ``slice`` and a number of ``copies``.
+        """
+        page_views = [
+            F.expr(f"sum(if(page_id = {page}, copies, 0))").alias(_views_counter(page))
+            for page in self._pages
+        ]
+        stretches = views.groupBy("session_id", *by, "slice").agg(
+            pages_in_order(), *page_views, *extra
+        )
+        # For each view, the number of the leg that leads on from it, or 0.
+        legs = constant(self._legs, "array<array<bigint>>")
+        taken = F.transform(
+            "pages", lambda page, at: F.array_position(legs, F.array(page, F.get("pages", at + 1)))
+        )
+
+        def occurrences(array: str, value: int) -> str:
+            return f"(size({array}) - size(array_remove({array}, {value}L)))"
+
+        def hops(number: int, start: int, end: int) -> Column:
+            # The copies of a view, which the stretch holds once, hop from its page to itself.
+            copies = f"{_views_counter(start)} - {occurrences('pages', start)}"
+            return F.expr(f"{occurrences('taken', number)} + {copies if start == end else '0L'}")
+
+        counts = {_hops_counter(*leg): hops(at + 1, *leg) for at, leg in enumerate(self._legs)}
+        ends = {"first_page": F.element_at("pages", 1), "last_page": F.element_at("pages", -1)}
+        counted = stretches.withColumn("taken", taken).withColumns(counts | ends)
+        return counted.drop("pages", "taken")
+
+    def add_crossings(self, stretches: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """Add to each stretch's counts the hop from it into its session's next stretch."""
+        in_order = Window.partitionBy("session_id", *by).orderBy("slice")
+        counts = {}
+        for start, end in self._legs:
+            name = _hops_counter(start, end)
+            counts[name] = F.expr(f"{name} + if(last_page = {start} AND next_page = {end}, 1, 0)")
+        linked = stretches.withColumn("next_page", F.lead("first_page").over(in_order))
+        return linked.withColumns(counts)
+
+    def totals(self, counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+        """The counts added up, overall or for each ``by`` group."""
+        return counts.groupBy(*by).agg(*sums(*self.names)).fillna(0, self.names)
+
+
+def conversion_rates(totals: DataFrame, flow: Flow, by: Sequence[str] = ()) -> DataFrame:
+    """Unfold each row of a flow's counts into one per step; a zero base gives a null rate."""
+    names = counter_chain(flow)
     steps = [
-        f"{step}, {from_page:d}L, {to_page:d}L, {names[step]}, {names[step - 1]}"
+        f"{step}, {from_page}L, {to_page}L, {names[step]}, {names[step - 1]}"
         for step, (from_page, to_page) in enumerate(flow_legs(flow), start=1)
     ]
     columns = "step, from_page, to_page, hop_count, base_count"
-    unfolded = counters.selectExpr(*by, f"stack({len(steps)}, {', '.join(steps)}) AS ({columns})")
+    unfolded = totals.selectExpr(*by, f"stack({len(steps)}, {', '.join(steps)}) AS ({columns})")
     return unfolded.withColumn("rate", F.try_divide("hop_count", "base_count"))
 
 
-def flow_conversion(actions: DataFrame, flow: Sequence[int]) -> DataFrame:
+def flow_conversion(actions: DataFrame, flow: Flow) -> DataFrame:
     """Single-hop conversion over all sessions: one row for each leg of ``flow``."""
-    counters = page_moves(with_next_view(page_views(actions))).agg(*flow_counters(flow))
-    return conversion_rates(counters, flow)
+    counter = HopCounter([flow])
+    return conversion_rates(counter.totals(counter.count(session_rows(actions))), flow)
+
 
+def _per_session(actions: DataFrame, counter: HopCounter, smallest: str) -> DataFrame:
+    """Each session's counts, and its smallest value of one column."""
+    minimum = F.min(smallest).alias(smallest)
+    stretches = counter.count(session_rows(actions), minimum)
+    return stretches.groupBy("session_id").agg(minimum, *sums(*counter.names))
 
-def daily_conversion(actions: DataFrame, flow: Sequence[int]) -> DataFrame:
+
+def daily_conversion(actions: DataFrame, flow: Flow) -> DataFrame:
     """Single-hop conversion per ``day``. A whole session belongs to the day it starts."""
-    counters = (
-        page_moves(with_next_view(page_views(actions)), ["session_id", "action_time"])
-        .groupBy("session_id")
-        .agg(day_of(F.min("action_time")).alias("day"), *flow_counters(flow))
-        .groupBy("day")
-        .agg(*sums(*counter_names(flow)))
-    )
-    return conversion_rates(counters, flow, ["day"])
+    counter = HopCounter([flow])
+    sessions = _per_session(actions, counter, "action_time")
+    totals = counter.totals(sessions.withColumn("day", day_of("action_time")), ["day"])
+    return conversion_rates(totals, flow, ["day"])
 
 
-def segment_conversion(actions: DataFrame, users: DataFrame, flow: Sequence[int]) -> DataFrame:
+def segment_conversion(actions: DataFrame, users: DataFrame, flow: Flow) -> DataFrame:
     """Single-hop conversion per ``sex`` and ``age_band``, over the sessions of listed users."""
-    user = F.min("user_id").alias("user_id")
-    moves = page_moves(with_next_view(page_views(actions, user)), ["session_id", "user_id"])
-    sessions = moves.groupBy("session_id").agg(user, *flow_counters(flow))
-    segment = demographic_segment()
-    counters = (
-        with_profiles(sessions, users)
-        .withColumns(segment)
-        .groupBy(*segment)
-        .agg(*sums(*counter_names(flow)))
+    counter, segment = HopCounter([flow]), demographic_segment()
+    sessions = with_profiles(_per_session(actions, counter, "user_id"), users).withColumns(segment)
+    return conversion_rates(counter.totals(sessions, list(segment)), flow, list(segment))
+
+
+def flow_drop_offs(transitions: DataFrame, flow: Flow, k: int = 3) -> DataFrame:
+    """For each step, the ``k`` commonest moves away from the flow, from a transition matrix.
+
+    ``went_to`` is null for leaving the site, and ``share`` is of all moves from the step's page.
+    Staying on the page isn't dropping off.
+    """
+    legs = F.posexplode(constant(flow_legs(flow), "array<array<bigint>>")).alias("at", "leg")
+    page, went_to, leg = F.col("from_page"), F.col("went_to"), F.col("leg")
+    moves = (
+        transitions.select(page, F.col("to_page").alias("went_to"), "moves", "probability", legs)
+        .where((page == leg[0]) & ~went_to.eqNullSafe(leg[1]) & ~went_to.eqNullSafe(page))
+        .withColumns({"step": F.col("at") + 1, "to_page": leg[1], "share": F.col("probability")})
     )
-    return conversion_rates(counters, flow, list(segment))
+    ranked = top_per_group(moves, ["step"], [F.desc("moves"), "went_to"], k)
+    return ranked.select("step", "from_page", "to_page", "rank", "went_to", "moves", "share")
 
 
-def _steps_reached(actions: DataFrame, flow: Sequence[int]) -> DataFrame:
+def _steps_reached(actions: DataFrame, flow: Flow) -> DataFrame:
     """For each session on a flow page, how many steps of the flow it ``reached`` in order.
 
-    No whole path is gathered. Each time slice of a session is boiled down to a table that says, for
-    every step it might be entered at, which step it is left at. Chaining these tables is exact.
+    Each stretch becomes a table that says, for every step it might be entered at, which step it is
+    left at. Chaining a session's tables is exact.
     """
-    pages = constant(list(flow), "array<bigint>")
+    wanted = constant(list(flow), "array<bigint>")
 
-    def advance(reached: Column, view: Column) -> Column:
-        return F.when(F.get(pages, reached) == view["page_id"], reached + 1).otherwise(reached)
+    def advance(reached: Column, page: Column) -> Column:
+        return F.when(F.get(wanted, reached) == page, reached + 1).otherwise(reached)
 
-    left_at = F.transform(
-        F.lit(list(range(len(flow) + 1))), lambda entered: F.aggregate("views", entered, advance)
-    )
-    slices = (
+    every_step = F.sequence(F.lit(0), F.lit(len(flow)))
+    left_at = F.transform(every_step, lambda entered: F.aggregate("pages", entered, advance))
+    stretches = (
         session_rows(actions.where(F.col("page_id").isin(*flow)))
         .groupBy("session_id", time_slice().alias("slice"))
-        .agg(sorted_set(F.struct("action_time", "page_id")).alias("views"))
+        .agg(pages_in_order())
         .withColumn("left_at", left_at)
     )
-    in_order = F.sort_array(F.collect_list(F.struct("slice", "left_at")))
-    chained = F.aggregate(in_order, F.lit(0), lambda reached, part: part["left_at"][reached])
-    return slices.groupBy("session_id").agg(chained.alias("reached"))
+    in_order = F.sort_array(F.collect_list(F.struct("slice", "left_at")))["left_at"]
+    chained = F.aggregate(in_order, F.lit(0), lambda reached, table: table[reached])
+    return stretches.groupBy("session_id").agg(chained.alias("reached"))
 
 
-def ordered_funnel(actions: DataFrame, flow: Sequence[int]) -> DataFrame:
+def ordered_funnel(actions: DataFrame, flow: Flow) -> DataFrame:
     """Per step, the sessions that pass the flow's pages up to it in order; detours are allowed."""
     steps = range(1, len(flow_legs(flow)) + 2)
     totals = _steps_reached(actions, flow).agg(

@@ -6,10 +6,10 @@ constants in the plan, so nothing is joined to them by range, and equal dates ar
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.columns import all_of, constant, or_zero, sum_if, sums
+from shoptrail.functions.columns import all_of, constant, or_zero, sums
 from shoptrail.operators import categories, distribution
 from shoptrail.operators.actions import (
     EVENT_COUNTS,
@@ -18,18 +18,17 @@ from shoptrail.operators.actions import (
     session_rows,
 )
 from shoptrail.operators.audience import fits_profile, wanted_actions, with_profiles
-from shoptrail.operators.conversion import flow_legs
-from shoptrail.operators.paths import page_moves, with_next_view
+from shoptrail.operators.conversion import HopCounter, counter_chain, flow_legs
 from shoptrail.operators.sessions import SPAN_COLUMNS, merge_summaries, summarize_sessions
-from shoptrail.operators.timeline import collapse
 from shoptrail.params import DateRange, Task
 
 Tasks = Mapping[int, Task]
 
 
-def _constant_table(spark: SparkSession, rows: list[dict], fields: str) -> DataFrame:
-    values = constant(rows, f"array<struct<{fields}>>")
-    return spark.range(0, 1, numPartitions=1).select(F.inline(values))
+def _number_table(spark: SparkSession, rows: list[tuple], columns: list[str]) -> DataFrame:
+    row = F.explode(constant(rows, "array<array<bigint>>")).alias("row")
+    fields = [F.get("row", index).alias(name) for index, name in enumerate(columns)]
+    return spark.range(0, 1, numPartitions=1).select(row).select(*fields)
 
 
 def _range_ids(tasks: Tasks) -> dict[DateRange, int]:
@@ -97,7 +96,7 @@ def task_sessions(log: DataFrame, users: DataFrame, tasks: Tasks) -> DataFrame:
 def task_session_stats(log: DataFrame, users: DataFrame, tasks: Tasks) -> DataFrame:
     """One row per task with its session count and bucket shares, all 0 if it has no sessions."""
     counts = distribution.bucket_counts(task_sessions(log, users, tasks), ["task_id"])
-    ids = _constant_table(log.sparkSession, [{"task_id": key} for key in tasks], "task_id: bigint")
+    ids = _number_table(log.sparkSession, [(task_id,) for task_id in tasks], ["task_id"])
     return distribution.bucket_ratios(ids.join(counts, "task_id", "left"), ["task_id"])
 
 
@@ -130,36 +129,26 @@ def task_conversion(log: DataFrame, tasks: Tasks) -> DataFrame:
     tasks = {task_id: task for task_id, task in tasks.items() if task.page_flow}
     range_ids = _range_ids(tasks)
     rows = _once_per_range(session_rows(_actions_covering(log, tasks)), range_ids)
-    views = collapse(rows, "session_id", "range_id", "action_time", "page_id")
-    moves = (
-        page_moves(with_next_view(views, ["range_id"]), ["range_id"])
-        .groupBy("range_id", "from_page", F.col("to_page").alias("next_page"))
-        .agg(*sums("moves"))
+    counter = HopCounter(task.page_flow for task in tasks.values())
+    totals = (
+        counter.count(rows, by=["range_id"])
+        .groupBy("range_id")
+        .agg(F.array(*map(F.sum, counter.names)).cast("array<bigint>").alias("totals"))
     )
-    legs = _constant_table(
-        log.sparkSession,
-        [
-            {
-                "task_id": task_id,
-                "range_id": range_ids[task.dates],
-                "step": step,
-                "from_page": from_page,
-                "to_page": to_page,
-            }
-            for task_id, task in tasks.items()
-            for step, (from_page, to_page) in enumerate(flow_legs(task.page_flow), start=1)
-        ],
-        "task_id: bigint, range_id: bigint, step: int, from_page: bigint, to_page: bigint",
-    )
-    previous_hops = F.lag("hop_count").over(Window.partitionBy("task_id").orderBy("step"))
+    steps = []
+    for task_id, task in tasks.items():
+        chain = [counter.names.index(name) for name in counter_chain(task.page_flow)]
+        for step, leg in enumerate(flow_legs(task.page_flow), start=1):
+            steps.append((task_id, step, *leg, range_ids[task.dates], chain[step], chain[step - 1]))
+    keys = ["task_id", "step", "from_page", "to_page"]
     return (
-        legs.join(moves, ["range_id", "from_page"], "left")
-        .groupBy("task_id", "step", "from_page", "to_page")
-        .agg(
-            sum_if(F.col("next_page") == F.col("to_page"), "moves").alias("hop_count"),
-            or_zero(F.sum("moves")).alias("views"),
+        _number_table(log.sparkSession, steps, [*keys, "range_id", "hops", "base"])
+        .withColumn("step", F.col("step").cast("int"))
+        .join(totals, "range_id", "left")
+        .select(
+            *keys,
+            or_zero(F.expr("totals[hops]")).alias("hop_count"),
+            or_zero(F.expr("totals[base]")).alias("base_count"),
         )
-        .withColumn("base_count", F.coalesce(previous_hops, "views"))
         .withColumn("rate", F.try_divide("hop_count", "base_count"))
-        .drop("views")
     )

@@ -5,12 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.columns import sum_if, sums
+from shoptrail.functions.columns import sorted_set, sum_if, sums
 from shoptrail.functions.times import seconds_between
 from shoptrail.operators.actions import is_order, is_payment, session_rows
 from shoptrail.operators.ranking import top
 from shoptrail.operators.sessions import summarize_sessions
-from shoptrail.operators.timeline import collapse, repeat_rows, timeline
+from shoptrail.operators.timeline import collapse, repeat_rows, time_slice, timeline
 
 
 def page_views(actions: DataFrame, *extra: Column, by: Sequence[str] = ()) -> DataFrame:
@@ -120,23 +120,55 @@ def page_engagement(actions: DataFrame) -> DataFrame:
     )
 
 
+def pages_in_order() -> Column:
+    """Aggregate over a slice of a session: its ``pages`` in path order, copies of a view as one."""
+    return sorted_set(F.struct("action_time", "page_id"))["page_id"].alias("pages")
+
+
+def _without_reloads(rows: DataFrame) -> DataFrame:
+    """Merge equal neighbours in ``pages``."""
+    merged = F.filter("pages", lambda page, at: ~page.eqNullSafe(F.get("pages", at - 1)))
+    return rows.withColumn("pages", merged)
+
+
+def _path_pieces(actions: DataFrame, length: int) -> DataFrame:
+    """Short lists of ``pages`` that between them hold each of a path's runs of ``length`` once.
+
+    A long slice of a session is a piece of its own. The runs that cross slices are in one further
+    piece, the session's outline, in which the middle of every long slice is replaced by a null.
+    """
+    slices = _without_reloads(
+        session_rows(actions)
+        .groupBy("session_id", time_slice().alias("slice"))
+        .agg(pages_in_order())
+    )
+    edge = length - 1
+    is_long = F.size("pages") > 2 * edge
+    ends = F.concat(F.slice("pages", 1, edge), F.array(F.lit(None)), F.slice("pages", -edge, edge))
+    outline = F.lit(None)
+    belongs_to = F.when(is_long, F.array(outline, "slice")).otherwise(F.array(outline))
+    contents = F.when(is_long & F.isnull("piece"), ends).otherwise(F.col("pages")).alias("pages")
+    in_order = F.sort_array(F.collect_list(F.struct("slice", contents)))["pages"]
+    return _without_reloads(
+        slices.withColumn("piece", F.explode(belongs_to))
+        .groupBy("session_id", "piece")
+        .agg(F.flatten(in_order).alias("pages"))
+    )
+
+
 def top_page_runs(actions: DataFrame, length: int = 4, k: int = 100) -> DataFrame:
     """The ``k`` runs of ``length`` consecutive pages that most sessions take, reloads left out."""
     if length < 2:
         raise ValueError(f"A run needs at least two pages, not {length}.")
-    last_before_leaving = (
-        with_next_view(page_views(actions))
-        .where(~F.col("page_id").eqNullSafe(F.col("next_page")))
-        .select("session_id", "action_time", "page_id")
-    )
-    later_pages = {f"page_{offset}": ("page_id", offset) for offset in range(1, length)}
+    places = {f"page_{offset}": F.get("pages", F.col("at") + offset) for offset in range(length)}
     runs = (
-        timeline(["session_id"], "page_id")
-        .lead(last_before_leaving, **later_pages)
-        .where(F.isnotnull(f"page_{length - 1}"))
-        .groupBy("page_id", *later_pages)
+        _path_pieces(actions, length)
+        .select("session_id", "pages", F.posexplode("pages").alias("at", "page"))
+        .withColumns(places)
+        .dropna(subset=list(places))
+        .groupBy(*places)
         .agg(F.count_distinct("session_id").alias("sessions"), F.count("*").alias("occurrences"))
-        .withColumn("pages", F.array("page_id", *later_pages))
+        .withColumn("pages", F.array(*places))
     )
     ranked = top(runs, [F.desc("sessions"), F.desc("occurrences"), "pages"], k)
     return ranked.select("rank", "pages", "sessions", "occurrences")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.columns import sum_if
 from shoptrail.functions.text import null_if_empty, search_term
-from shoptrail.functions.times import epoch_seconds, week_of
+from shoptrail.functions.times import MINUTE, epoch_seconds, week_of
 from shoptrail.operators.actions import (
     is_click,
     is_order,
@@ -18,8 +18,8 @@ from shoptrail.operators.actions import (
     timed_rows,
     where_present,
 )
-from shoptrail.operators.ranking import top_per_group
-from shoptrail.operators.timeline import collapse, timeline
+from shoptrail.operators.ranking import top, top_per_group
+from shoptrail.operators.timeline import collapse, first_within, timeline
 
 
 def searches(actions: DataFrame) -> DataFrame:
@@ -79,6 +79,47 @@ def search_attribution(actions: DataFrame) -> DataFrame:
     )
 
 
+def search_outcomes(actions: DataFrame, within: int = 5 * MINUTE) -> DataFrame:
+    """Each distinct search of a session, with the first category click ``within`` seconds of it.
+
+    ``category_id`` and ``click_time`` are null without one. Tied clicks go to the smaller category.
+    """
+    category = F.col("click_category_id")
+    events = (
+        session_rows(actions.where(is_search() | category.isNotNull()))
+        .select("session_id", "action_time", search_term("search_keyword").alias("term"), category)
+        .distinct()
+    )
+    click = F.when(category.isNotNull(), F.struct("action_time", category))
+    return (
+        first_within(events, ["session_id"], within, "click", click)
+        .where(F.isnotnull("term"))
+        .select(
+            "session_id",
+            F.col("action_time").alias("search_time"),
+            "term",
+            F.col("click.click_category_id").alias("category_id"),
+            F.col("click.action_time").alias("click_time"),
+        )
+        .distinct()
+    )
+
+
+def fruitless_terms(actions: DataFrame, k: int = 100) -> DataFrame:
+    """The ``k`` terms that the most sessions searched for without ever clicking a result."""
+    tries = (
+        search_outcomes(actions)
+        .groupBy("term", "session_id")
+        .agg((F.count("category_id") == 0).alias("fruitless"))
+    )
+    terms = tries.groupBy("term").agg(
+        F.count("*").alias("sessions"),
+        F.count_if("fruitless").alias("fruitless_sessions"),
+        (F.count_if("fruitless") / F.count("*")).alias("fruitless_share"),
+    )
+    return top(terms, [F.desc("fruitless_sessions"), "term"], k).select("rank", *terms.columns)
+
+
 def search_refinements(actions: DataFrame, k: int = 3, min_sessions: int = 2) -> DataFrame:
     """For each term, the ``k`` other terms that the most sessions search for right after it."""
     typed = session_rows(searches(actions)).select("session_id", "action_time", "term").distinct()

@@ -97,14 +97,45 @@ def buyer_value_scores(actions: DataFrame, levels: int = 5) -> DataFrame:
     return quantile_scores(buyers, measures, levels)
 
 
-def weekly_retention(actions: DataFrame) -> DataFrame:
-    """For the users first seen in each week, how many are active in every week from then on."""
-    activity = (
+def _active_weeks(actions: DataFrame) -> DataFrame:
+    """One row per user and ``week`` of activity, with all of that user's ``weeks`` in order."""
+    return (
         user_rows(actions)
         .groupBy("user_id")
         .agg(sorted_set(week_of("action_time")).alias("weeks"))
-        .select(F.get("weeks", 0).alias("cohort_week"), F.explode("weeks").alias("week"))
+        .withColumn("week", F.explode("weeks"))
     )
+
+
+def weekly_growth(actions: DataFrame) -> DataFrame:
+    """Why each active week's users differ from the week before's.
+
+    The active users are new, retained from the week before, or returning after a break. The lapsed
+    users were active in the week before but not in this one.
+    """
+    week = F.col("week")
+    weekly = (
+        _active_weeks(actions)
+        .groupBy(week)
+        .agg(
+            F.count("*").alias("active_users"),
+            F.count_if(week == F.get("weeks", 0)).alias("new_users"),
+            F.count_if(F.array_contains("weeks", F.date_sub(week, 7))).alias("retained_users"),
+        )
+    )
+    active, retained = F.col("active_users"), F.col("retained_users")
+    week_before = Window.orderBy(F.unix_date(week)).rangeBetween(-7, -7)
+    return weekly.withColumns(
+        {
+            "returning_users": active - F.col("new_users") - retained,
+            "lapsed_users": or_zero(F.max(active).over(week_before)) - retained,
+        }
+    )
+
+
+def weekly_retention(actions: DataFrame) -> DataFrame:
+    """For the users first seen in each week, how many are active in every week from then on."""
+    activity = _active_weeks(actions).withColumn("cohort_week", F.get("weeks", 0))
     cohorts = (
         collapse(activity, "cohort_week", "week")
         .groupBy("cohort_week")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.operators import affinity, categories, products
+from shoptrail.operators import activity, affinity, categories, products
 from shoptrail.operators.actions import item_events
 from shoptrail.sources.tables import read_actions, read_cities, read_products
 
@@ -49,6 +49,12 @@ def category_ranking(spark: SparkSession, source: str) -> DataFrame:
     return categories.rank_categories(category_counts(spark, source))
 
 
+def robot_free_category_ranking(spark: SparkSession, source: str) -> DataFrame:
+    """The category ranking without the robot sessions, next to the rank that they distort it to."""
+    actions = read_actions(spark, source)
+    return categories.ranking_without(actions, activity.robot_sessions(actions))
+
+
 def top_categories(spark: SparkSession, source: str) -> DataFrame:
     """The first ten categories of the ranking."""
     return categories.top_categories(category_counts(spark, source))

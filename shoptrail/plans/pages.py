@@ -62,6 +62,11 @@ def page_transition_matrix(spark: SparkSession, source: str) -> DataFrame:
     return paths.transition_matrix(read_actions(spark, source))
 
 
+def flow_drop_offs(spark: SparkSession, source: str) -> DataFrame:
+    """The three places that visitors most often go to in place of each step of the page flow."""
+    return conversion.flow_drop_offs(page_transition_matrix(spark, source), PAGE_FLOW)
+
+
 def page_engagement(spark: SparkSession, source: str) -> DataFrame:
     """Each page's views, entries, exits, bounces and dwell time."""
     return paths.page_engagement(read_actions(spark, source))

@@ -21,6 +21,11 @@ def search_refinements(spark: SparkSession, source: str) -> DataFrame:
     return search.search_refinements(read_actions(spark, source))
 
 
+def fruitless_search_terms(spark: SparkSession, source: str) -> DataFrame:
+    """The hundred terms that most often lead to no click, as hints of gaps in the range."""
+    return search.fruitless_terms(read_actions(spark, source))
+
+
 def order_payment_matching(spark: SparkSession, source: str) -> DataFrame:
     """Each ordered product with its payment within a day, if any."""
     return purchases.match_payments(purchases.order_ledger(read_actions(spark, source)))
@@ -53,6 +58,11 @@ def weekly_retention(spark: SparkSession, source: str) -> DataFrame:
     return users.weekly_retention(read_actions(spark, source))
 
 
+def weekly_user_growth(spark: SparkSession, source: str) -> DataFrame:
+    """Each week's active users split into new, retained and returning, with those who lapsed."""
+    return users.weekly_growth(read_actions(spark, source))
+
+
 def rolling_active_users(spark: SparkSession, source: str) -> DataFrame:
     """Exact daily, 7-day and 30-day active users, with new users and stickiness."""
     return users.rolling_active_users(read_actions(spark, source))

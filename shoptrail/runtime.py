@@ -22,6 +22,8 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_MIN_ROWS_PER_TASK = 10_000
+
 
 def build_session(
     app_name: str = "shoptrail", settings: Mapping[str, str] | None = None
@@ -41,6 +43,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(spark: SparkSession, rows: int) -> int:
+    """The session's shuffle partitions, or fewer if ``rows`` are too few to be worth the tasks."""
+    return min(shuffle_partitions(spark), rows // _MIN_ROWS_PER_TASK + 1)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach: ``spark.checkpoint.dir``.
 

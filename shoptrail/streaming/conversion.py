@@ -1,20 +1,16 @@
 """A stream that keeps page-flow conversion current while late rows land inside paths."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.columns import sums
 from shoptrail.functions.times import HOUR, period_number
 from shoptrail.operators.actions import normalize_actions, session_rows
-from shoptrail.operators.conversion import conversion_rates, counter_names, flow_counters
-from shoptrail.operators.paths import page_moves
+from shoptrail.operators.conversion import Flow, HopCounter, conversion_rates
 from shoptrail.operators.timeline import collapse
 from shoptrail.sources.batch_tables import AppendTable, UpsertTable
 from shoptrail.streaming.base import MicroBatchJob
 
-_STRETCH = ["session_id", "hour"]
+_STRETCH = ["session_id", "slice"]
 
 
 class PageConversion(MicroBatchJob):
@@ -27,85 +23,54 @@ class PageConversion(MicroBatchJob):
 
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, folder: str, flow: Sequence[int]):
+    def __init__(self, spark: SparkSession, folder: str, flow: Flow):
         super().__init__(spark, folder)
         self._flow = flow
-        self._counters = flow_counters(flow)
-        self._names = counter_names(flow)
-        counts = ", ".join(f"{name} bigint" for name in self._names)
+        self._counter = HopCounter([flow])
+        counts = ", ".join(f"{name} bigint" for name in self._counter.names)
         self._views = AppendTable(
             spark,
             f"{folder}/views",
-            "session_id string, hour bigint, action_time timestamp_ntz, page_id bigint, "
+            "session_id string, slice bigint, action_time timestamp_ntz, page_id bigint, "
             "copies bigint",
         )
         self._stretches = UpsertTable(
             spark,
             f"{folder}/stretches",
-            f"session_id string, hour bigint, first_page bigint, last_page bigint, {counts}",
+            f"session_id string, slice bigint, first_page bigint, last_page bigint, {counts}",
             _STRETCH,
         )
         self._totals = AppendTable(spark, f"{folder}/totals", counts)
 
     def transform(self, log: DataFrame) -> DataFrame:
-        hour = period_number("action_time", HOUR).alias("hour")
+        hour = period_number("action_time", HOUR).alias("slice")
         rows = session_rows(normalize_actions(log))
         return rows.select("session_id", hour, "action_time", "page_id")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
+        counter = self._counter
         self._views.append(batch, collapse(rows, *rows.columns))
-        self._stretches.upsert(batch, self._summarize(self._touched_views(batch)))
+        self._stretches.upsert(batch, counter.count_within_stretches(self._touched_views(batch)))
         touched = self._stretches.read_batch(batch)
 
-        def counted(stretches: DataFrame) -> DataFrame:
-            return self._count_sessions(stretches.join(touched, "session_id", "left_semi"))
+        def touched_sessions(stretches: DataFrame) -> DataFrame:
+            return counter.add_crossings(stretches.join(touched, "session_id", "left_semi"))
 
-        outdated = counted(self._stretches.read(before=batch))
-        totals = (
+        current = touched_sessions(self._stretches.read())
+        outdated = touched_sessions(self._stretches.read(before=batch))
+        corrected = (
             self._totals.read_latest(before=batch)
-            .union(counted(self._stretches.read()))
-            .union(outdated.select(*[F.negative(name) for name in self._names]))
+            .union(current.select(*counter.names))
+            .union(outdated.select(*map(F.negative, counter.names)))
         )
-        self._totals.append(batch, totals.agg(*sums(*self._names)))
+        self._totals.append(batch, counter.totals(corrected))
 
     def result(self) -> DataFrame:
-        totals = self._totals.read_latest().agg(*sums(*self._names))
-        return conversion_rates(totals.fillna(0), self._flow)
+        return conversion_rates(self._counter.totals(self._totals.read_latest()), self._flow)
 
     def _touched_views(self, batch: int) -> DataFrame:
         """All views, old and new, of the stretches that the batch has views in."""
         arrived = self._views.read_batch(batch)
-        first_hour = arrived.agg(F.min("hour")).first()[0]
-        recent = self._views.read().where(F.col("hour") >= F.lit(first_hour))
+        first_slice = arrived.agg(F.min("slice")).first()[0]
+        recent = self._views.read().where(F.col("slice") >= F.lit(first_slice))
         return recent.join(arrived, _STRETCH, "left_semi")
-
-    def _summarize(self, views: DataFrame) -> DataFrame:
-        in_order = Window.partitionBy(*_STRETCH).orderBy("action_time", "page_id")
-        steps = views.withColumns(
-            {
-                "first_page": F.first("page_id").over(in_order),
-                "next_page": F.lead("page_id").over(in_order),
-                "next_time": F.lead("action_time").over(in_order),
-            }
-        )
-        leaves_stretch = F.isnull("to_page")
-        last_page = F.max(F.when(leaves_stretch, F.col("from_page")))
-        return (
-            page_moves(steps, [*_STRETCH, "first_page"])
-            .withColumn("moves", F.when(~leaves_stretch, F.col("moves")))
-            .groupBy(*_STRETCH, "first_page")
-            .agg(last_page.alias("last_page"), *self._counters)
-        )
-
-    def _count_sessions(self, stretches: DataFrame) -> DataFrame:
-        """One row of counts over whole sessions: the moves within stretches and out of them."""
-        by_hour = Window.partitionBy("session_id").orderBy("hour")
-        between = stretches.select(
-            F.col("last_page").alias("from_page"),
-            F.lead("first_page").over(by_hour).alias("to_page"),
-            F.lit(1).alias("moves"),
-            *self._names,
-        )
-        return between.agg(
-            *[(F.sum(name) + moves).alias(name) for name, moves in zip(self._names, self._counters)]
-        )
