@@ -1,6 +1,8 @@
 """The few folder operations that DataFrames lack, on any file system that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -10,18 +12,15 @@ def _resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at ``path``."""
-    file_system, hadoop_path = _resolve(spark, path)
-    return file_system.exists(hadoop_path)
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``, sorted; none if it doesn't exist."""
     file_system, hadoop_path = _resolve(spark, folder)
     if not file_system.exists(hadoop_path):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
+    # Joined in the JVM, the names come over in one call and not in one each.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(hadoop_path))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    return sorted(path.rpartition("/")[2] for path in listing.splitlines())
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -30,10 +29,27 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(hadoop_path)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Create a folder with a fresh name in ``parent``. It goes when the application exits."""
+def _make_fresh_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     folder = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
     file_system, hadoop_path = _resolve(spark, folder)
     file_system.mkdirs(hadoop_path)
+    return folder
+
+
+def folder_until_exit(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Create a folder with a fresh name in ``parent``. It goes when the application exits."""
+    folder = _make_fresh_folder(spark, parent, prefix)
+    file_system, hadoop_path = _resolve(spark, folder)
     file_system.deleteOnExit(hadoop_path)
     return folder
+
+
+@contextmanager
+def folder_for_block(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Create a folder with a fresh name in ``parent``. It goes when the block ends."""
+    folder = _make_fresh_folder(spark, parent, prefix)
+    try:
+        yield folder
+    finally:
+        file_system, hadoop_path = _resolve(spark, folder)
+        file_system.delete(hadoop_path, True)

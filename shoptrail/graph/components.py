@@ -55,13 +55,13 @@ def linked_accounts(actions: DataFrame) -> DataFrame:
     """
     signed_in = actions.where(F.isnotnull("user_id"))
     seen = materialize(signed_in.select("session_id", "user_id").distinct())
+    in_session = seen.where(has_session())
     shared = (
-        seen.where(has_session())
-        .groupBy("session_id")
+        in_session.groupBy("session_id")
         .agg(F.min("user_id").alias("first_user"), F.count("*").alias("users"))
         .where(F.col("users") > 1)
     )
-    links = join_aggregate(seen, shared, "session_id").select("user_id", "first_user")
+    links = join_aggregate(in_session, shared, "session_id").select("user_id", "first_user")
     roots = connected_components(links).toDF("user_id", "group_id")
     sizes = roots.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
     grouped = (

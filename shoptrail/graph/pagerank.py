@@ -4,33 +4,28 @@ Jumps are uniform, also out of dead ends, so the scores are proportional to the
 ``rank = 1 + flow(rank)``, where ``flow`` passes a damped share along every edge. That needs no
 global sum between steps. Each pass pushes the remaining residual through the graph several times in
 one plan, then mixes those steps so that the least residual is left (restarted GMRES). This takes
-about half the steps of power iteration, whose tail is held up by small closed cycles.
+down to half the steps of power iteration, whose tail is held up by small closed cycles.
 """
 
 import itertools
-from typing import NamedTuple
+from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.columns import add_up, hash_below, or_zero
-from shoptrail.runtime import cached, materialize, partitions_for
+from shoptrail.functions.columns import constant, hash_below
+from shoptrail.operators.joins import join_aggregate
+from shoptrail.runtime import cached, materialize, shuffle_partitions
 
 STEPS_PER_PASS = 10
-MAX_EDGES_PER_SHARD = 100_000
+MAX_LINKS_PER_SHARD = 100_000
+MAX_BROADCAST_LINKS = 20_000
 
 _RESIDUALS = [f"residual_{step}" for step in range(STEPS_PER_PASS + 1)]
 
-
-class _Layout(NamedTuple):
-    """How the links and the state are both partitioned, so that they join where they lie."""
-
-    keys: list[str]
-    partitions: int
-
-    def arrange(self, rows: DataFrame) -> DataFrame:
-        return rows.repartition(self.partitions, *self.keys).sortWithinPartitions(*self.keys)
+# Joins each node's state to the links that leave it.
+_Follow = Callable[[DataFrame], DataFrame]
 
 
 def pagerank(
@@ -38,7 +33,7 @@ def pagerank(
     edges: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-9,
-    max_edges_per_shard: int = MAX_EDGES_PER_SHARD,
+    max_links_per_shard: int = MAX_LINKS_PER_SHARD,
 ) -> DataFrame:
     """The ``score`` of each ``node``, given ``edges`` from ``src`` to ``dst`` with a ``weight``.
 
@@ -46,60 +41,68 @@ def pagerank(
     """
     if not 0 <= damping < 1:
         raise ValueError(f"Damping must be at least 0 and below 1, not {damping}.")
-    outgoing = edges.groupBy(F.col("src").alias("node")).agg(
-        F.sum("weight").alias("out_weight"), F.count("*").alias("edges")
+    links = materialize(_links(nodes, edges, damping, max_links_per_shard))
+    size, has_hubs = links.agg(F.count("*"), F.max("shard") > 0).first()
+    start = links.groupBy("node").agg(
+        F.max("shard").alias("last_shard"), F.lit(0.0).alias("rank"), F.lit(1.0).alias("residual_0")
     )
-    shards = F.floor(or_zero("edges") / max_edges_per_shard) + 1
-    nodes = materialize(nodes.join(outgoing, "node", "left").withColumn("shards", shards))
-    size, hubs = nodes.agg(F.sum(or_zero("edges") + 1), F.count_if(F.col("shards") > 1)).first()
-    layout = _Layout(
-        keys=["node", "shard"] if hubs else ["node"],
-        partitions=partitions_for(nodes.sparkSession, size or 0),
-    )
-
-    state = nodes.select("node", "shards", F.lit(0.0).alias("rank"), F.lit(1.0).alias("residual_0"))
-    unsettled = F.abs("residual_0") > F.col("rank") * tolerance
-    mixing = True
-    with cached(_links(nodes, edges, damping, layout)) as links:
-        while not state.where(unsettled).isEmpty():
-            steps = materialize(_push(state, links, layout))
-            weights = _best_mix(steps) if mixing else None
-            # Should mixing ever stall, the plain sum of the steps is sure to converge.
-            mixing = weights is not None
-            state = _advance(steps, weights if mixing else [1.0] * STEPS_PER_PASS)
-    total = state.agg(F.sum("rank")).scalar()
-    return state.select("node", (F.col("rank") / total).alias("score"))
-
-
-def _links(nodes: DataFrame, edges: DataFrame, damping: float, layout: _Layout) -> DataFrame:
-    """The edges with their damped ``share``, laid out once for all the joins to come.
-
-    A hub's edges are spread over several shards. Every node also gets a loop that carries its own
-    values along, so that a step reads the state only once.
+    if size <= min(max_links_per_shard, MAX_BROADCAST_LINKS):
+        # Spark would coalesce so few rows into one task anyway, so the shuffles are left out.
+        small = F.broadcast(links)
+        ranks = _settle(start, lambda state: state.coalesce(1).join(small, "node"), tolerance)
+    else:
+        keys = ["node", "shard"] if has_hubs else ["node"]
+        with cached(links.repartition(shuffle_partitions(links.sparkSession), *keys)) as laid_out:
+            ranks = _settle(start, lambda state: _join_in_place(state, laid_out, keys), tolerance)
+    total = ranks.agg(F.sum("rank")).scalar()
+    return ranks.select("node", (F.col("rank") / total).alias("score"))
+
+
+def _links(nodes: DataFrame, edges: DataFrame, damping: float, shard_size: int) -> DataFrame:
+    """The edges with their damped ``share``; those of a hub are spread over several shards.
+
+    Every node also gets a loop that carries its own values along, so that a step reads the state
+    only once.
     """
-    moves = edges.join(nodes, F.col("src") == F.col("node")).select(
-        "node",
+    outgoing = edges.groupBy("src").agg(
+        F.sum("weight").alias("out_weight"), F.ceil(F.count("*") / shard_size).alias("shards")
+    )
+    moves = join_aggregate(edges, outgoing, "src").select(
+        F.col("src").alias("node"),
         hash_below(F.col("shards"), "dst").alias("shard"),
         "dst",
         (F.col("weight") / F.col("out_weight") * damping).alias("share"),
         F.lit(0).alias("loop"),
     )
-    loops = nodes.select("node", F.lit(0), "node", F.lit(0.0), F.lit(1))
-    return layout.arrange(moves.union(loops))
+    return moves.union(nodes.select("node", F.lit(0), "node", F.lit(0.0), F.lit(1)))
 
 
-def _push(state: DataFrame, links: DataFrame, layout: _Layout) -> DataFrame:
+def _join_in_place(state: DataFrame, links: DataFrame, keys: list[str]) -> DataFrame:
+    """Bring each node's state to the partitions in which its links already lie."""
+    if "shard" in keys:
+        state = state.withColumn("shard", F.explode(F.sequence(F.lit(0), "last_shard")))
+    return links.join(state.hint("shuffle_hash"), keys)
+
+
+def _settle(state: DataFrame, follow: _Follow, tolerance: float) -> DataFrame:
+    """Run passes until every node's residual is negligible next to its ``rank``."""
+    unsettled = F.abs("residual_0") > F.col("rank") * tolerance
+    mixing = True
+    while not state.where(unsettled).isEmpty():
+        steps = materialize(_push(state, follow))
+        weights = _best_mix(steps) if mixing else None
+        # Should mixing ever stall, the plain sum of the steps is sure to converge.
+        mixing = weights is not None
+        state = _advance(steps, weights if mixing else [1.0] * STEPS_PER_PASS)
+    return state
+
+
+def _push(state: DataFrame, follow: _Follow) -> DataFrame:
     """Add ``residual_1`` and so on: what becomes of the residual after each step of a pass."""
     for latest, following in itertools.pairwise(_RESIDUALS):
         carried = [f"sum(loop * {name}) AS {name}" for name in state.columns if name != "node"]
-        pushed = f"sum(share * {latest}) AS {following}"
-        if "shard" in layout.keys:
-            state = state.withColumn("shard", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-        state = (
-            links.join(layout.arrange(state).hint("merge"), layout.keys)
-            .groupBy(F.col("dst").alias("node"))
-            .agg(*map(F.expr, [*carried, pushed]))
-        )
+        arrivals = follow(state).groupBy(F.col("dst").alias("node"))
+        state = arrivals.agg(*map(F.expr, [*carried, f"sum(share * {latest}) AS {following}"]))
     return state
 
 
@@ -119,11 +122,14 @@ def _best_mix(steps: DataFrame) -> list[float] | None:
 
 def _advance(steps: DataFrame, weights: list[float]) -> DataFrame:
     """The state after the weighted steps are added to the rank."""
-    taken = add_up(F.col(name) * weight for name, weight in zip(_RESIDUALS, weights))
-    passed_on = add_up(F.col(name) * weight for name, weight in zip(_RESIDUALS[1:], weights))
-    return steps.select(
+
+    def mix(residuals: list[str]) -> str:
+        return " + ".join(f"weights[{step}] * {name}" for step, name in enumerate(residuals))
+
+    taken, passed_on = mix(_RESIDUALS[:-1]), mix(_RESIDUALS[1:])
+    return steps.withColumn("weights", constant(weights, "array<double>")).selectExpr(
         "node",
-        "shards",
-        (F.col("rank") + taken).alias("rank"),
-        (F.col("residual_0") - taken + passed_on).alias("residual_0"),
+        "last_shard",
+        f"rank + ({taken}) AS rank",
+        f"residual_0 - ({taken}) + ({passed_on}) AS residual_0",
     )

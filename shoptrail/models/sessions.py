@@ -110,7 +110,7 @@ def predict_next_page(actions: DataFrame, holdout: date) -> DataFrame:
     begun = past.select("session_id").distinct()
     fresh = join_aggregate(views.where(~is_past), begun, "session_id", "left_anti")
     guesses = likeliest.select("from_page", F.col("to_page").alias("guess"))
-    return paths.page_hops(fresh).join(guesses, "from_page", "left").select(
+    return join_aggregate(paths.page_hops(fresh), guesses, "from_page", "left").select(
         "session_id",
         "step",
         "from_page",

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.columns import or_zero, sorted_set, sums
 from shoptrail.functions.text import product_status
 from shoptrail.operators.actions import EVENT_COUNTS, event_counts, item_events
+from shoptrail.operators.joins import broadcast_up_to
 from shoptrail.operators.ranking import top_per_group
 
 UNKNOWN_AREA = "unknown"
@@ -19,7 +20,7 @@ def product_details(products: DataFrame) -> DataFrame:
 
 def with_area(rows: DataFrame, cities: DataFrame) -> DataFrame:
     """Add ``city_name`` and ``area`` by ``city_id``. A city without an area is in 'unknown'."""
-    located = rows.join(cities, "city_id", "left")
+    located = rows.join(broadcast_up_to(cities, cities.count()), "city_id", "left")
     return located.withColumn("area", F.coalesce("area", F.lit(UNKNOWN_AREA)))
 
 

@@ -54,6 +54,7 @@ def stored_top_categories(spark: SparkSession, source: str) -> DataFrame:
     """Two picks from a table of weekly top-category runs: one by its id, one by default."""
     store = scratch_store(spark)
     if not reports.weekly_top_categories(spark, source, store):
+        # A log without weeks still needs the table, which an empty run creates.
         reports.top_categories(spark, source, store, k=0)
 
     def pick(name: str, run_id: str | None) -> DataFrame:

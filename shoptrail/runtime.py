@@ -22,8 +22,6 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-_MIN_ROWS_PER_TASK = 10_000
-
 
 def build_session(
     app_name: str = "shoptrail", settings: Mapping[str, str] | None = None
@@ -43,11 +41,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def partitions_for(spark: SparkSession, rows: int) -> int:
-    """The session's shuffle partitions, or fewer if ``rows`` are too few to be worth the tasks."""
-    return min(shuffle_partitions(spark), rows // _MIN_ROWS_PER_TASK + 1)
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach: ``spark.checkpoint.dir``.
 
@@ -62,16 +55,19 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 @functools.cache
-def _scratch_root(application_id: str, folder: str) -> str:
-    return filesystem.make_temporary_folder(
-        SparkSession.active(), folder, f"shoptrail-{application_id}"
-    )
+def _application_folder(application_id: str, parent: str) -> str:
+    spark = SparkSession.active()
+    return filesystem.folder_until_exit(spark, parent, f"shoptrail-{application_id}")
+
+
+def scratch_root(spark: SparkSession) -> str:
+    """This application's own folder within the shared one."""
+    return _application_folder(spark.sparkContext.applicationId, shared_folder(spark))
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder, which lasts as long as the application."""
-    root = _scratch_root(spark.sparkContext.applicationId, shared_folder(spark))
-    return f"{root}/{purpose}-{uuid.uuid4().hex}"
+    return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ committed folders only, so a job that stops midway leaves nothing half applied.
 changed or removed. A table must have one writer at a time.
 """
 
+import itertools
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -22,8 +23,21 @@ _SNAPSHOT = ""
 
 
 class _Commit(NamedTuple):
+    """A committed batch. All that is known of it is spelled out in the name of its folder."""
+
     folder: str
     batch: str
+    reach: int
+
+    @classmethod
+    def new(cls, position: int, batch: str, reach: int) -> "_Commit":
+        attempt = uuid.uuid4().hex[:8]
+        return cls(f"{position:010d}_{attempt}_{reach}_{quote(batch, safe='')}", batch, reach)
+
+    @classmethod
+    def of_folder(cls, folder: str) -> "_Commit":
+        _, _, reach, batch = folder.split("_", 3)
+        return cls(folder, unquote(batch), int(reach))
 
 
 class _BatchTable:
@@ -50,23 +64,18 @@ class _BatchTable:
         return self._load([commit for commit in self._commits() if commit.batch == str(batch)])
 
     def _commits(self, before: BatchId | None = None) -> list[_Commit]:
-        commits = []
-        for folder in filesystem.list_names(self.spark, f"{self.path}/_commits"):
-            batch = unquote(folder.split("-", 2)[2])
-            if before is not None and batch == str(before):
-                break
-            commits.append(_Commit(folder, batch))
-        return commits
-
-    def _commit_once(self, batch: BatchId, rows: DataFrame) -> None:
+        commits = map(_Commit.of_folder, filesystem.list_names(self.spark, f"{self.path}/_commits"))
+        stop_at = None if before is None else str(before)
+        return list(itertools.takewhile(lambda commit: commit.batch != stop_at, commits))
+
+    def _commit_once(self, batch: BatchId, rows: DataFrame, reach: int = 0) -> None:
         if batch == _SNAPSHOT:
             raise ValueError("A batch id can't be empty.")
         if not self.has(batch):
-            self._commit(str(batch), rows)
+            self._commit(str(batch), rows, reach)
 
-    def _commit(self, batch: str, rows: DataFrame) -> None:
-        attempt = uuid.uuid4().hex[:8]
-        folder = f"{len(self._commits()):010d}-{attempt}-{quote(batch, safe='')}"
+    def _commit(self, batch: str, rows: DataFrame, reach: int = 0) -> None:
+        folder = _Commit.new(len(self._commits()), batch, reach).folder
         if self._schema is not None:
             rows = rows.to(self._schema)
         rows.write.parquet(f"{self.path}/{folder}")
@@ -85,9 +94,16 @@ class _BatchTable:
 class AppendTable(_BatchTable):
     """A table that holds the rows of all its batches."""
 
-    def append(self, batch: BatchId, rows: DataFrame) -> None:
-        """Add ``rows`` as ``batch``, unless that is committed already."""
-        self._commit_once(batch, rows)
+    def append(self, batch: BatchId, rows: DataFrame, reach: int = 0) -> None:
+        """Add ``rows`` as ``batch``, unless that is committed already.
+
+        ``reach`` says how far in time the rows go, in any unit, for :meth:`read_reaching`.
+        """
+        self._commit_once(batch, rows, reach)
+
+    def read_reaching(self, time: int) -> DataFrame:
+        """The batches whose reach is ``time`` or later; the older ones aren't even listed."""
+        return self._load([commit for commit in self._commits() if commit.reach >= time])
 
     def read(self, before: BatchId | None = None) -> DataFrame:
         """The whole table, or the table as it was until the batch ``before`` was committed."""

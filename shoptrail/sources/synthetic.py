@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shoptrail import schemas
 from shoptrail.functions.columns import hash_below
+from shoptrail.runtime import shuffle_partitions
 from shoptrail.schemas import NO_ID
 
 DEFAULT_SEED = 42
@@ -82,7 +83,8 @@ def generate_actions(sessions: DataFrame, products: int, seed: int = DEFAULT_SEE
         return F.when(F.col("kind") == kind, value)
 
     return (
-        sessions.withColumn("step", F.explode(F.sequence(F.lit(0), session_draw("n", MAX_STEPS))))
+        sessions.repartition(shuffle_partitions(sessions.sparkSession), "session_id")
+        .withColumn("step", F.explode(F.sequence(F.lit(0), session_draw("n", MAX_STEPS))))
         .withColumn("kind", _pick(ACTION_KINDS, draw("kind", len(ACTION_KINDS))))
         .select(
             day.alias("date"),

@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from shoptrail import schemas
+from shoptrail import filesystem, schemas
 from shoptrail.jobs.incremental import split_by_date
-from shoptrail.runtime import cached, scratch_path
+from shoptrail.runtime import cached, scratch_root
 
 # State is never evicted, so a long-running job keeps it on disk and not on the executors' heaps.
 STREAM_SETTINGS = {
@@ -107,8 +107,8 @@ def replay(job: StreamJob, log: DataFrame, batches: int = 3) -> DataFrame:
 
     The job runs as it would on a schedule: it resumes for each delivery and stops when caught up.
     """
-    inbox = scratch_path(job.spark, "inbox")
-    for delivery in split_by_date(log, batches):
-        delivery.write.mode("append").parquet(inbox)
-        job.run(read_log_stream(job.spark, inbox))
+    with filesystem.folder_for_block(job.spark, scratch_root(job.spark), "inbox") as inbox:
+        for delivery in split_by_date(log, batches):
+            delivery.write.mode("append").parquet(inbox)
+            job.run(read_log_stream(job.spark, inbox))
     return job.result()

@@ -7,6 +7,7 @@ from shoptrail.functions.times import HOUR, period_number
 from shoptrail.operators.actions import normalize_actions, session_rows
 from shoptrail.operators.conversion import Flow, HopCounter, conversion_rates
 from shoptrail.operators.timeline import collapse
+from shoptrail.runtime import cached
 from shoptrail.sources.batch_tables import AppendTable, UpsertTable
 from shoptrail.streaming.base import MicroBatchJob
 
@@ -48,9 +49,22 @@ class PageConversion(MicroBatchJob):
         return rows.select("session_id", hour, "action_time", "page_id")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
+        with cached(collapse(rows, *rows.columns)) as views:
+            earliest, latest = views.agg(F.min("slice"), F.max("slice")).first()
+            if earliest is None:
+                return
+            self._views.append(batch, views, reach=latest)
+        recent = self._views.read_reaching(earliest)
+        touched = recent.join(self._views.read_batch(batch), _STRETCH, "left_semi")
+        self._stretches.upsert(batch, self._counter.count_within_stretches(touched))
+        self._totals.append(batch, self._corrected_totals(batch))
+
+    def result(self) -> DataFrame:
+        return conversion_rates(self._counter.totals(self._totals.read_latest()), self._flow)
+
+    def _corrected_totals(self, batch: int) -> DataFrame:
+        """The last totals, less the batch's sessions as they were, plus those as they are now."""
         counter = self._counter
-        self._views.append(batch, collapse(rows, *rows.columns))
-        self._stretches.upsert(batch, counter.count_within_stretches(self._touched_views(batch)))
         touched = self._stretches.read_batch(batch)
 
         def touched_sessions(stretches: DataFrame) -> DataFrame:
@@ -58,19 +72,8 @@ class PageConversion(MicroBatchJob):
 
         current = touched_sessions(self._stretches.read())
         outdated = touched_sessions(self._stretches.read(before=batch))
-        corrected = (
+        return counter.totals(
             self._totals.read_latest(before=batch)
             .union(current.select(*counter.names))
             .union(outdated.select(*map(F.negative, counter.names)))
         )
-        self._totals.append(batch, counter.totals(corrected))
-
-    def result(self) -> DataFrame:
-        return conversion_rates(self._counter.totals(self._totals.read_latest()), self._flow)
-
-    def _touched_views(self, batch: int) -> DataFrame:
-        """All views, old and new, of the stretches that the batch has views in."""
-        arrived = self._views.read_batch(batch)
-        first_slice = arrived.agg(F.min("slice")).first()[0]
-        recent = self._views.read().where(F.col("slice") >= F.lit(first_slice))
-        return recent.join(arrived, _STRETCH, "left_semi")

@@ -52,7 +52,7 @@ class UnpaidOrders(MicroBatchJob):
         previous = self._clock.read_latest(before=batch).first()
         old_clock = previous.second if previous else earliest
         clock = max(old_clock, latest)
-        self._ledger.append(batch, order_ledger(rows).withColumn("second", second))
+        self._ledger.append(batch, order_ledger(rows).withColumn("second", second), reach=latest)
 
         recent = self._ledger_since(min(earliest, old_clock) - self._grace)
         affected = self._ledger.read_batch(batch).union(self._ledger_since(old_clock - self._grace))
@@ -76,4 +76,4 @@ class UnpaidOrders(MicroBatchJob):
             self._alerts.upsert(batch, overdue, delete=lifted)
 
     def _ledger_since(self, second: int) -> DataFrame:
-        return self._ledger.read().where(F.col("second") >= second)
+        return self._ledger.read_reaching(second).where(F.col("second") >= second)

@@ -42,11 +42,12 @@ def test_components_follow_long_shuffled_chains(spark):
     assert tuples(connected_components(links)) == wanted
 
 
-def test_pagerank_with_a_sharded_hub_a_chain_a_closed_cycle_and_dead_ends(spark):
+@pytest.mark.parametrize("shard", [3, 20], ids=["split hub", "whole hub"])
+def test_partitioned_pagerank_with_a_hub_a_chain_a_closed_cycle_and_dead_ends(spark, shard):
     edges = [(0, leaf, leaf) for leaf in range(1, 12)] + [(1, 0, 2), (2, 20, 1)]
     edges += [(20, 21, 1), (21, 20, 1), (3, 30, 1), (30, 31, 1), (31, 32, 1)]
     nodes = sorted({99, *[node for edge in edges for node in edge[:2]]})
-    found = pagerank(nodes_of(spark, nodes), frame(spark, EDGES, edges), max_edges_per_shard=3)
+    found = pagerank(nodes_of(spark, nodes), frame(spark, EDGES, edges), max_links_per_shard=shard)
     scores = [score for _, score in tuples(found)]
     assert scores == pytest.approx(solve_pagerank(nodes, edges), rel=1e-8)
 

@@ -1,14 +1,17 @@
 """The models beat simple guesses on held-out data, and never learn from it."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrame
 
 from shoptrail import schemas
 from shoptrail.models import churn, forecast, recommend, search_intent, sessions
 from shoptrail.plans import predictions, sql
+from shoptrail.plans.index import analyses
 from tests.comparison import connect
 from tests.shops import action, actions_of, odd_log, table_of, tuples
 
@@ -24,8 +27,24 @@ def ask(small_shop):
     return lambda query: connection.sql(query).df()
 
 
-def run_model(analysis, spark, source) -> pd.DataFrame:
-    return analysis(spark, source).toArrow().to_pandas(date_as_object=False)
+@pytest.fixture(scope="module")
+def trained(spark, small_shop):
+    """Gives a model's output by name. All are trained side by side to save time."""
+
+    def train(analysis) -> pd.DataFrame:
+        return as_pandas(analysis(spark, small_shop))
+
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        outputs = {
+            name: pool.submit(train, analysis)
+            for name, analysis in analyses().items()
+            if analysis.__module__ == predictions.__name__
+        }
+    return lambda name: outputs[name].result()
+
+
+def as_pandas(rows: DataFrame) -> pd.DataFrame:
+    return rows.toArrow().to_pandas(date_as_object=False)
 
 
 def area_under_curve(truth: pd.Series, score: pd.Series) -> float:
@@ -37,8 +56,8 @@ def assert_same_rows(found: pd.DataFrame, wanted: pd.DataFrame):
     assert rows[0] == rows[1]
 
 
-def test_payment_scores(spark, small_shop, ask):
-    found = run_model(predictions.predict_session_payment, spark, small_shop)
+def test_payment_scores(trained, ask):
+    found = trained("predict_session_payment")
     examples = """
         SELECT session_id, bool_or(is_payment) AS paid FROM paths GROUP BY session_id
         HAVING min(day) >= '2019-09-16'
@@ -50,8 +69,8 @@ def test_payment_scores(spark, small_shop, ask):
     assert area_under_curve(found.paid, found.score) > 0.68
 
 
-def test_next_page_guesses(spark, small_shop, ask):
-    found = run_model(predictions.predict_next_page, spark, small_shop)
+def test_next_page_guesses(trained, ask):
+    found = trained("predict_next_page")
     hops = """
         SELECT session_id, step, page_id AS from_page, next_page AS to_page FROM paths
         QUALIFY min(day) OVER (PARTITION BY session_id) >= '2019-09-16' AND next_page IS NOT NULL
@@ -61,8 +80,8 @@ def test_next_page_guesses(spark, small_shop, ask):
     assert (found.predicted_page == found.to_page).mean() > commonest + 0.15
 
 
-def test_churn_scores(spark, small_shop, ask):
-    found = run_model(predictions.predict_user_churn, spark, small_shop)
+def test_churn_scores(trained, ask):
+    found = trained("predict_user_churn")
     known = """
         SELECT user_id, NOT bool_or(day BETWEEN '2019-09-23' AND '2019-10-06') AS churned
         FROM user_rows JOIN user_info USING (user_id) GROUP BY ALL HAVING min(day) < '2019-09-23'
@@ -71,8 +90,8 @@ def test_churn_scores(spark, small_shop, ask):
     assert area_under_curve(found.churned, found.score) > 0.78
 
 
-def test_recommendations_beat_popularity(spark, small_shop, ask):
-    found = run_model(predictions.recommend_products, spark, small_shop)
+def test_recommendations_beat_popularity(trained, ask):
+    found = trained("recommend_products")
     first_met = ask("""
         SELECT user_id, product_id, min(day) < '2019-09-23' AS known FROM product_mentions
         WHERE user_id IS NOT NULL AND day IS NOT NULL GROUP BY ALL
@@ -102,8 +121,8 @@ def test_a_user_who_met_nearly_everything_gets_all_that_is_left(spark):
     assert tuples(found, "user_id", "rank", "product_id") == [(1, 1, 60), (1, 2, 61), (1, 3, 62)]
 
 
-def test_segments_are_tighter_than_one_crowd(spark, small_shop, ask):
-    found = run_model(predictions.cluster_shoppers, spark, small_shop).set_index("user_id")
+def test_segments_are_tighter_than_one_crowd(trained, ask):
+    found = trained("cluster_shoppers").set_index("user_id")
     clicks = ask("FROM user_visit_action WHERE user_id <> -1 AND click_category_id <> -1")
     counts = pd.crosstab(clicks.user_id, clicks.click_category_id)
     counts = counts[counts.sum(axis=1) >= 5]
@@ -115,8 +134,8 @@ def test_segments_are_tighter_than_one_crowd(spark, small_shop, ask):
     assert (distances**2).sum() < 0.8 * ((shares - shares.mean()) ** 2).to_numpy().sum()
 
 
-def test_search_terms_predict_the_category(spark, small_shop, ask):
-    found = run_model(predictions.classify_search_terms, spark, small_shop)
+def test_search_terms_predict_the_category(trained, ask):
+    found = trained("classify_search_terms")
     examples = """
         SELECT session_id, search.action_time AS search_time, search.term,
             min((click.action_time, click.click_category_id))[2] AS category_id
@@ -133,7 +152,7 @@ def test_search_terms_predict_the_category(spark, small_shop, ask):
 
 def test_the_forecast_beats_the_mean(spark, data_dir):
     source = str(data_dir / "sf0.1")
-    found = run_model(predictions.forecast_category_demand, spark, source)
+    found = as_pandas(predictions.forecast_category_demand(spark, source))
     clicks = connect(source).sql(sql.statement("session_rows")).filter("click_category_id >= 0")
     daily = clicks.aggregate("click_category_id AS id, day, count(DISTINCT session_id) AS n").df()
     demand = daily.pivot(index="id", columns="day", values="n").fillna(0).to_numpy()
@@ -144,8 +163,8 @@ def test_the_forecast_beats_the_mean(spark, data_dir):
     assert (found.forecast - found.actual).abs().sum() < 0.9 * mean_error
 
 
-def test_vectors_of_one_category_lie_together(spark, small_shop, ask):
-    found = run_model(predictions.learn_product_vectors, spark, small_shop)
+def test_vectors_of_one_category_lie_together(trained, ask):
+    found = trained("learn_product_vectors")
     products = ask("""
         SELECT click_product_id AS product_id, count(DISTINCT session_id) AS sessions,
             mode(click_category_id) AS category
@@ -160,38 +179,35 @@ def test_vectors_of_one_category_lie_together(spark, small_shop, ask):
     assert cosines[same & ~np.eye(len(same), dtype=bool)].mean() > cosines[~same].mean() + 0.4
 
 
-def test_robots_are_among_the_oddest_sessions(spark, small_shop, ask):
-    found = run_model(predictions.score_unusual_sessions, spark, small_shop)
+def test_robots_are_among_the_oddest_sessions(trained, ask):
+    found = trained("score_unusual_sessions")
     assert_same_rows(found, ask("SELECT session_id, count(*) AS step_length FROM paths GROUP BY 1"))
     oddest = found.nlargest(len(found) // 50, "score")
     assert set(ask("FROM robot_sessions").session_id) <= set(oddest.session_id)
 
 
-def blind_outputs(spark, log: list[dict]) -> dict[str, list[tuple]]:
-    """What each model says about a probe session and about what was known before the holdout."""
+def test_rows_from_the_holdout_on_change_no_prediction(spark):
     probe = [
         action("probe", f"2019-09-20 10:00:0{step}", search_keyword="ledreve", click_category_id=7)
         for step in range(3)
     ]
-    actions = actions_of(spark, log + probe)
+    log = odd_log(seed=4, sessions=60)
+    past = [row for row in log if (row["action_time"] or "") < HOLDOUT.isoformat()]
     users = table_of(spark, schemas.USERS, [{"user_id": key, "age": 30} for key in range(1, 13)])
     is_probe = "session_id = 'probe'"
-    outputs = {
-        "payment": sessions.predict_payment(actions, users, HOLDOUT, [1, 2]).where(is_probe),
-        "next page": sessions.predict_next_page(actions, HOLDOUT).where(is_probe),
-        "intent": search_intent.classify_searches(actions, HOLDOUT).where(is_probe),
-        "churn": churn.predict_churn(actions, users, HOLDOUT).drop("churned"),
-        "forecast": forecast.forecast_demand(actions, HOLDOUT).drop("actual"),
-        "recommendations": recommend.recommend_products(actions, HOLDOUT),
-    }
-    return {name: tuples(rows) for name, rows in outputs.items()}
+    models = [
+        lambda actions: sessions.predict_payment(actions, users, HOLDOUT, [1, 2]).where(is_probe),
+        lambda actions: sessions.predict_next_page(actions, HOLDOUT).where(is_probe),
+        lambda actions: search_intent.classify_searches(actions, HOLDOUT).where(is_probe),
+        lambda actions: churn.predict_churn(actions, users, HOLDOUT).drop("churned"),
+        lambda actions: forecast.forecast_demand(actions, HOLDOUT).drop("actual"),
+        lambda actions: recommend.recommend_products(actions, HOLDOUT),
+    ]
 
+    def with_and_without_the_future(model) -> list[list[tuple]]:
+        return [tuples(model(actions_of(spark, rows + probe))) for rows in (log, past)]
 
-def test_rows_from_the_holdout_on_change_no_prediction(spark):
-    log = odd_log(seed=4, sessions=60)
-    past = [row for row in log if (row["action_time"] or "") < HOLDOUT.isoformat()]
-    with_future, without = blind_outputs(spark, log), blind_outputs(spark, past)
-    for name, rows in with_future.items():
-        assert rows, name
-        for row, other in zip(rows, without[name], strict=True):
-            assert row[:-1] == other[:-1] and row[-1] == pytest.approx(other[-1], abs=1e-6), name
+    with ThreadPoolExecutor(max_workers=len(models)) as pool:
+        for informed, blind in pool.map(with_and_without_the_future, models):
+            assert [row[:-1] for row in informed] == [row[:-1] for row in blind] != []
+            assert [row[-1] for row in informed] == pytest.approx([row[-1] for row in blind])

@@ -32,13 +32,14 @@ def stop_before_commit(monkeypatch, write) -> None:
 
 def test_a_batch_counts_once_and_only_when_committed(spark, tmp_path, monkeypatch):
     table = AppendTable(spark, str(tmp_path), "id bigint")
-    stop_before_commit(monkeypatch, lambda: table.append("2019/08-01", spark.range(5)))
+    stop_before_commit(monkeypatch, lambda: table.append("2019/08_01", spark.range(5)))
     assert table.read().count() == 0
-    for batch, number in [("2019/08-01", 1), (7, 2), ("2019/08-01", 3)]:
-        table.append(batch, spark.range(number, number + 1))
+    for batch, number in [("2019/08_01", 1), (7, 2), ("2019/08_01", 3)]:
+        table.append(batch, spark.range(number, number + 1), reach=-number)
     assert tuples(table.read()) == [(1,), (2,)]
     assert tuples(table.read_latest()) == [(2,)]
     assert tuples(table.read(before=7)) == [(1,)]
+    assert tuples(table.read_reaching(-1)) == [(1,)]
 
 
 def test_upserts_replace_and_delete_whole_keys_across_snapshots(spark, tmp_path):
