@@ -30,7 +30,7 @@ def click_graph(actions: DataFrame) -> ClickGraph:
     """Count how often a session clicks one product right after another, different one."""
     in_order = timeline(["session_id"], "page_id", "node")
     moves = materialize(
-        in_order.lead(_clicks(actions).distinct(), dst=("node", 1))
+        in_order.lead(_clicks(actions).distinct(), dst="node")
         .groupBy(F.col("node").alias("src"), F.nullif("dst", "node").alias("dst"))
         .agg(F.count("*").alias("weight"))
     )

@@ -13,22 +13,15 @@ from shoptrail.operators.sessions import summarize_sessions
 from shoptrail.operators.timeline import collapse, repeat_rows, time_slice, timeline
 
 
-def page_views(actions: DataFrame, *extra: Column, by: Sequence[str] = ()) -> DataFrame:
-    """One row per session, second and page, with its ``copies`` and the ``extra`` aggregates."""
-    return (
-        session_rows(actions)
-        .groupBy("session_id", *by, "action_time", "page_id")
-        .agg(F.count("*").alias("copies"), *extra)
-    )
+def page_views(actions: DataFrame) -> DataFrame:
+    """One row per session, second and page, with its number of ``copies``."""
+    return collapse(session_rows(actions), "session_id", "action_time", "page_id")
 
 
-def with_next_view(views: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add ``next_page`` and ``next_time`` to :func:`page_views`; null at the end of a path.
-
-    With ``by``, a session has a separate path for each of their values.
-    """
-    path = timeline(["session_id", *by], "page_id")
-    return path.lead(views, next_page=("page_id", 1), next_time=("action_time", 1))
+def with_next_view(views: DataFrame) -> DataFrame:
+    """Add ``next_page`` and ``next_time`` to :func:`page_views`; null at the end of a path."""
+    path = timeline(["session_id"], "page_id")
+    return path.lead(views, next_page="page_id", next_time="action_time")
 
 
 def page_moves(steps: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -13,6 +13,9 @@ USER_AND_PRODUCT = ["user_id", "product_id"]
 
 _TOUCHES_PER_SLICE = 10_000
 
+# Credit is counted in whole units, so that what is added and later taken away cancels exactly.
+_CREDIT_UNITS = 10**18
+
 
 def order_ledger(actions: DataFrame) -> DataFrame:
     """One row per user, product and second in which it was ``ordered`` or ``paid`` for."""
@@ -63,18 +66,15 @@ def _numbered_touches(actions: DataFrame, look_back: int) -> tuple[DataFrame, Da
         .select("user_id", F.col("click_product_id").alias("product_id"), "action_time", "page_id")
         .distinct()
     )
-    edges = F.array(plus_seconds("pay_time", -look_back), plus_seconds("pay_time", 1))
-    events = touches.join(purchases, USER_AND_PRODUCT, "left_semi").unionByName(
-        purchases.withColumn("action_time", F.explode(edges)), allowMissingColumns=True
+    edge = F.explode(F.array(plus_seconds("pay_time", -look_back), plus_seconds("pay_time", 1)))
+    events = (
+        touches.join(purchases, USER_AND_PRODUCT, "left_semi")
+        .unionByName(purchases.withColumn("action_time", edge), allowMissingColumns=True)
+        .withColumns({"is_touch": F.isnull("pay_time"), "page_id": or_zero("page_id")})
     )
     is_touch = F.col("is_touch")
-    numbered = materialize(
-        timeline(USER_AND_PRODUCT, "is_touch", "page_id").sum_before(
-            events.withColumns({"is_touch": F.isnull("pay_time"), "page_id": or_zero("page_id")}),
-            is_touch.cast("long"),
-            "number",
-        )
-    )
+    edges_first = timeline(USER_AND_PRODUCT, "is_touch", "page_id")
+    numbered = materialize(edges_first.sum_before(events, is_touch.cast("long"), "number"))
     ranges = (
         numbered.where(~is_touch)
         .groupBy(*USER_AND_PRODUCT, "pay_time")
@@ -95,8 +95,7 @@ def purchase_attribution(actions: DataFrame, look_back: int = WEEK) -> DataFrame
     """
     touches, purchases = _numbered_touches(actions, look_back)
     first, end = F.col("first"), F.col("end")
-    # As decimals, what is added and later taken away cancels exactly.
-    share = (1 / (end - first)).cast("decimal(19, 18)")
+    share = (_CREDIT_UNITS / (end - first)).cast("decimal(19, 0)")
 
     def mark(number: Column, change: Column, opens: int, closes: int) -> Column:
         return F.struct(
@@ -119,7 +118,7 @@ def purchase_attribution(actions: DataFrame, look_back: int = WEEK) -> DataFrame
         .agg(F.max("page_id").alias("page_id"), *sums("change", "first_touch", "last_touch"))
     )
     along = SlicedOrder(USER_AND_PRODUCT, ["number"], F.floor(F.col("number") / _TOUCHES_PER_SLICE))
-    credit = (F.col("credit_before") + or_zero("change")).cast("double")
+    credit = (F.col("credit_before") + or_zero("change")).cast("double") / _CREDIT_UNITS
     credited = (
         along.sum_before(marked, "change", "credit_before")
         .select("page_id", "first_touch", "last_touch", credit.alias("linear_credit"))

@@ -125,7 +125,7 @@ def search_refinements(actions: DataFrame, k: int = 3, min_sessions: int = 2) ->
     typed = session_rows(searches(actions)).select("session_id", "action_time", "term").distinct()
     refinements = (
         timeline(["session_id"], "term")
-        .lead(typed, next_term=("term", 1))
+        .lead(typed, next_term="term")
         .where(F.col("term") != F.col("next_term"))
         .groupBy("term", "next_term")
         .agg(F.count_distinct("session_id").alias("sessions"))

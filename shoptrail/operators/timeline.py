@@ -55,28 +55,24 @@ class SlicedOrder:
     order: Sequence[str]
     slice_by: Column
 
-    def lead(self, rows: DataFrame, **columns: tuple[str, int]) -> DataFrame:
-        """Add each ``name=(column, offset)``: that column's value ``offset`` rows further on.
+    def lead(self, rows: DataFrame, **columns: str) -> DataFrame:
+        """Add each ``name=column``: that column in the key's next row. Rows must not tie."""
 
-        No two rows of a key may tie in the order.
-        """
-        reach = max(offset for _, offset in columns.values())
-
-        def look_ahead(window: WindowSpec) -> dict[str, Column]:
-            return {name: F.lead(*source).over(window) for name, source in columns.items()}
+        def from_next_row(window: WindowSpec) -> dict[str, Column]:
+            return {name: F.lead(column).over(window) for name, column in columns.items()}
 
         within = self._within_slice()
         sliced = rows.withColumn(_SLICE, self.slice_by).withColumns(
             {
-                **look_ahead(within),
-                "_opens": F.row_number().over(within) <= reach,
-                "_closes": F.lead(_SLICE, reach).over(within).isNull(),
+                **from_next_row(within),
+                "_opens": F.row_number().over(within) == 1,
+                "_closes": F.lead(_SLICE).over(within).isNull(),
             }
         )
-        # The rows that close a slice can only see as far as the rows that open the next ones.
+        # The row after one that closes a slice is the one that opens the next slice.
         stitched = (
             sliced.where(F.col("_opens") | F.col("_closes"))
-            .withColumns(look_ahead(Window.partitionBy(*self.keys).orderBy(*self.order)))
+            .withColumns(from_next_row(Window.partitionBy(*self.keys).orderBy(*self.order)))
             .where("_closes")
         )
         settled = sliced.where(~F.col("_closes"))

@@ -37,10 +37,10 @@ def values_between(events, key, first, last) -> list[tuple[int, int]]:
 
 
 def test_lead_sees_across_slices(rows, events):
-    found = timeline(["key"], "tie").lead(rows, near=("second", 1), far=("second", 3))
-    for name, offset in {"near": 1, "far": 3}.items():
-        ahead = events[offset:] + [(None, None)] * offset
-        wanted = [then[1] if then[0] == now[0] else None for now, then in zip(events, ahead)]
+    found = timeline(["key"], "tie").lead(rows, next_second="second", next_value="value")
+    neighbours = list(zip(events, [*events[1:], (None,)]))
+    for name, field in {"next_second": 1, "next_value": 3}.items():
+        wanted = [then[field] if then[0] == now[0] else None for now, then in neighbours]
         assert added(found, name) == wanted
 
 
