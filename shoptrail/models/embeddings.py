@@ -1,9 +1,9 @@
 """Product vectors, learned from the sessions that click the products.
 
-Every product starts at a random point. A session then sits at the mean of its products, and a
-product moves to the mean of its sessions. After a few such hops, products that share sessions, or
-whose neighbours do, lie close together (iterated random projection, Chen et al. 2019). The vectors
-are ordinary columns throughout, so no model has to fit on one machine.
+Every product starts at a random point, and then moves to the mean of the other products in its
+sessions. After a few such hops, products that keep the same company lie close together (iterated
+random projection, Chen et al. 2019). The vectors are ordinary columns throughout, so no model has
+to fit on one machine.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -29,25 +29,22 @@ def product_vectors(
         .distinct()
     )
     start = F.transform(
-        constant(axes, "array<string>"), lambda axis: hash_fraction(F.lit(seed), axis, "product_id")
+        constant(axes, "array<string>"),
+        lambda axis: hash_fraction(F.lit(seed), axis, "product_id") - 0.5,
     )
-    means = [F.expr(f"float(avg({axis})) AS {axis}") for axis in axes]
-    sessions = F.count("*").alias("sessions")
     products = materialize(
         clicks.groupBy("product_id")
-        .agg(sessions)
+        .agg(F.count("*").alias("sessions"))
         .where(F.col("sessions") >= min_sessions)
         .withColumn("start", start)
         .withColumns({axis: F.expr(f"float(start[{index}])") for index, axis in enumerate(axes)})
         .drop("start")
     )
     for _ in range(hops):
-        centres = clicks.join(products, "product_id").groupBy("session_id").agg(*means)
-        moved = join_aggregate(clicks, centres, "session_id").groupBy("product_id")
-        products = materialize(moved.agg(sessions, *means).where(F.col("sessions") >= min_sessions))
+        products = materialize(_hop(products, clicks, axes))
 
     # What all products have in common says nothing about any of them.
-    middle = constant(list(products.agg(*means).first()), "array<double>")
+    middle = constant(list(products.agg(*map(F.avg, axes)).first()), "array<double>")
     origin = F.zip_with(middle, start, lambda common, own: common - own * _TRACE)
     centred = F.zip_with(F.array(*axes), origin, lambda value, offset: value - offset)
     return (
@@ -58,5 +55,30 @@ def product_vectors(
     )
 
 
+def _hop(products: DataFrame, clicks: DataFrame, axes: list[str]) -> DataFrame:
+    """Move each product to the mean of its companions; one without any stays where it is.
+
+    A session is summed once, and a product's own part is taken out afterwards, so no pairs of
+    products are formed. Every session has the same say, however many products it clicked.
+    """
+
+    def per_axis(template: str, prefix: str = "") -> list[Column]:
+        return [F.expr(f"float({template.format(axis)}) AS {prefix}{axis}") for axis in axes]
+
+    sessions = (
+        clicks.join(products, "product_id")
+        .groupBy("session_id")
+        .agg((F.count("*") - 1).alias("companions"), *per_axis("sum({0})"))
+        .where(F.col("companions") > 0)
+    )
+    pulls = (
+        join_aggregate(clicks, sessions, "session_id")
+        .groupBy("product_id")
+        .agg(F.expr("avg(1 / companions) AS own_part"), *per_axis("avg({0} / companions)", "pull_"))
+    )
+    moved = per_axis("coalesce(pull_{0} - own_part * {0}, {0})")
+    return products.join(pulls, "product_id", "left").select("product_id", "sessions", *moved)
+
+
 def _length(vector: Column) -> Column:
     return F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, value: total + value * value))

@@ -2,6 +2,10 @@
 
 from pyspark.sql import DataFrame
 
+from shoptrail import filesystem
+
+_WRITER_FILES = ("_SUCCESS", "._SUCCESS", "_temporary", ".spark-staging")
+
 
 def replace_table(rows: DataFrame, name: str) -> None:
     """Store ``rows`` as the catalog table ``name``, in place of any table of that name."""
@@ -9,7 +13,13 @@ def replace_table(rows: DataFrame, name: str) -> None:
 
 
 def replace_partitioned(rows: DataFrame, path: str, column: str) -> None:
-    """Store ``rows`` at ``path``, one folder per value of ``column``, in place of what is there."""
+    """Store ``rows`` at ``path``, one folder per value of ``column``, in place of such a table.
+
+    A path that holds anything else is refused, so a mistyped one can't cost other data.
+    """
+    for name in filesystem.list_names(rows.sparkSession, path):
+        if not name.startswith((f"{column}=", *_WRITER_FILES)):
+            raise ValueError(f"{path} holds {name}, so it is no table partitioned by {column}.")
     _write_partitioned(rows, path, column, overwrite="static")
 
 

@@ -5,8 +5,9 @@ table, or ``catalog:<database>`` for tables of the same names in Spark's catalog
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from shoptrail import schemas
+from shoptrail import filesystem, schemas
 from shoptrail.operators.actions import logged_in_range, normalize_actions
 from shoptrail.params import DateRange
 
@@ -36,7 +37,18 @@ def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
     """One of the shop's tables, checked against its schema."""
     if source.startswith(CATALOG_PREFIX):
         return conform(spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.{table}"), table)
-    return conform(spark.read.parquet(f"{source}/{table}.parquet"), table)
+    return conform(_read_files(spark, f"{source}/{table}.parquet", schemas.SCHEMAS[table]), table)
+
+
+def _read_files(spark: SparkSession, path: str, declared: StructType) -> DataFrame:
+    """Parquet files with their stored types; a partition column has none and is as declared."""
+    rows = spark.read.parquet(path)
+    if rows.schema.simpleString() == declared.simpleString():
+        return rows
+    in_folder_names = {name.partition("=")[0] for name in filesystem.list_names(spark, path)}
+    retyped = in_folder_names.intersection(declared.names)
+    fields = [declared[field.name] if field.name in retyped else field for field in rows.schema]
+    return spark.read.schema(StructType(fields)).parquet(path)
 
 
 def read_log(spark: SparkSession, source: str, dates: DateRange | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 """Sketches and samples stay within their error bounds of the exact figures."""
 
+import itertools
 import math
 
 import pytest
@@ -28,6 +29,18 @@ def test_unique_visitors(spark, small_shop):
         assert estimate[3:] == pytest.approx(truth[3:], rel=0.05, abs=2)
 
 
+def test_audience_overlap(spark, small_shop):
+    query = """
+        SELECT click_category_id, list(DISTINCT user_id) FROM t
+        WHERE click_category_id IS NOT NULL AND user_id IS NOT NULL GROUP BY ALL ORDER BY ALL
+    """
+    pairs = itertools.combinations(exact(small_shop, "actions", query), 2)
+    found = tuples(estimates.approx_audience_overlap(spark, small_shop))
+    for row, ((category, a), (other, b)) in zip(found, pairs, strict=True):
+        assert row[:2] == (category, other)
+        assert row[2:] == pytest.approx((len(a), len(b), len(set(a) & set(b))), rel=0.05)
+
+
 def test_overlap_of_audiences_larger_than_their_sketches(spark):
     spans = {1: (0, 200_000), 2: (150_000, 300_000), 3: (900_000, 900_010)}
     clicks = frame(spark, "user_id bigint, click_category_id bigint", [])
@@ -51,6 +64,16 @@ def test_quantiles_are_values_near_their_rank(spark, small_shop):
             assert estimate in values[first - 1 : math.ceil((share + 0.005) * len(values))]
 
 
+def test_heavy_terms(spark, small_shop):
+    query = "SELECT term, count(*) FROM t WHERE term IS NOT NULL GROUP BY term"
+    counts = dict(exact(small_shop, "described", query))
+    total = sum(counts.values())
+    heavy = {term: count for term, count in counts.items() if count >= 0.005 * total}
+    found = tuples(estimates.approx_heavy_search_terms(spark, small_shop))
+    assert {term: count for term, count, _ in found} == pytest.approx(heavy, abs=0.001 * total)
+    assert {row[2] for row in found} == {total}
+
+
 def test_heavy_terms_survive_a_tail_that_overflows_the_sketches(spark):
     slot = F.col("id") % 1000
     keyword = (

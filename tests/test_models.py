@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from shoptrail import schemas
-from shoptrail.models import churn, forecast, recommend, search_intent, sessions
+from shoptrail.models import churn, forecast, outliers, recommend, search_intent, sessions
 from shoptrail.plans import predictions, sql
 from shoptrail.plans.index import analyses
 from tests.comparison import connect
@@ -186,6 +186,23 @@ def test_robots_are_among_the_oddest_sessions(trained, ask):
     assert set(ask("FROM robot_sessions").session_id) <= set(oddest.session_id)
 
 
+def test_a_session_is_odd_for_the_trait_it_stands_out_in(spark):
+    log = [
+        action(f"ordinary-{number}", step, page_id=step, click_product_id=step)
+        for number in range(9)
+        for step in range(3)
+    ]
+    log += [action("clicker", step, page_id=step, click_product_id=7) for step in range(3)]
+    found = outliers.score_sessions(actions_of(spark, log))
+    scores = {row.session_id: row for row in found.collect()}
+    clicker = scores.pop("clicker")
+    assert (clicker.reason, clicker.clicks_on_one_product) == ("clicks_on_one_product", 3)
+    assert clicker.score == pytest.approx(np.log(10) / len(outliers.TRAITS))
+    # The others stand out a little too: only nine sessions in ten click three different products.
+    ordinary = np.log(10 / 9) / len(outliers.TRAITS)
+    assert [row.score for row in scores.values()] == pytest.approx([ordinary] * 9)
+
+
 def test_rows_from_the_holdout_on_change_no_prediction(spark):
     probe = [
         action("probe", f"2019-09-20 10:00:0{step}", search_keyword="ledreve", click_category_id=7)

@@ -5,15 +5,17 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from shoptrail import schemas
+from shoptrail import DateRange, schemas
 from shoptrail.functions.text import product_status
+from shoptrail.functions.times import day_of
 from shoptrail.jobs import ingest
 from shoptrail.operators.actions import normalize_actions, row_kind_counts
 from shoptrail.operators.quality import split_faulty
 from shoptrail.operators.sessions import summarize_sessions
+from shoptrail.plans import warehouse
 from shoptrail.sources import synthetic
 from shoptrail.sources.tables import SchemaMismatch, conform, read_log, read_table
-from tests.shops import table_of, tuples, write_odd_shop
+from tests.shops import action, log_of, table_of, tuples, write_odd_shop, write_shop
 
 
 def test_missing_and_mistyped_columns_are_named(spark):
@@ -22,6 +24,26 @@ def test_missing_and_mistyped_columns_are_named(spark):
         conform(users, schemas.USERS)
 
 
+def test_a_log_partitioned_by_date_is_pruned_by_it(spark, tmp_path):
+    log = log_of(spark, [action(time=f"2019-08-0{day} 1:00:00") for day in (1, 2, 3)])
+    log.write.partitionBy("date").parquet(str(tmp_path / f"{schemas.LOG}.parquet"))
+    between = read_log(spark, str(tmp_path), DateRange(date(2019, 8, 1), date(2019, 8, 3)))
+    assert tuples(between, "date") == [("2019-08-02",)]
+    plan = between._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(date" in plan
+
+
+def test_the_typed_table_replaces_an_earlier_one_but_nothing_else(spark, tmp_path):
+    typed = str(tmp_path / "typed")
+    for day in (1, 2):
+        log = [action(time=f"2019-08-0{day} 1:00:00")]
+        source = write_shop(tmp_path / f"shop-{day}", user_visit_action=log)
+        stored = ingest.store_typed_actions(spark, source, typed)
+        assert tuples(stored, "date") == [(date(2019, 8, day),)]
+    with pytest.raises(ValueError, match="no table partitioned by date"):
+        ingest.store_typed_actions(spark, source, str(tmp_path / "shop-1"))
+
+
 def test_a_load_replaces_the_tables_and_changes_no_value(spark, tiny_shop, tmp_path):
     source = write_odd_shop(tmp_path, seed=5)
     for loaded in (tiny_shop, source):
@@ -52,6 +74,22 @@ def test_a_generated_shop_is_valid_and_varied(spark):
     assert tuples(products.select(product_status("extend_info")).distinct()) == [("0",), ("1",)]
 
 
+def test_stand_ins_keep_the_keys_of_the_tables_they_stand_for(spark, tmp_path):
+    def session_keys(log) -> list[tuple]:
+        sessions = summarize_sessions(normalize_actions(log))
+        return tuples(sessions.select("session_id", "user_id", day_of("start_time")))
+
+    source = write_odd_shop(tmp_path, seed=5)
+    log = conform(warehouse.generate_actions(spark, source), schemas.LOG)
+    assert session_keys(log) == session_keys(read_log(spark, source))
+    for table, key, generate in [
+        (schemas.USERS, "user_id", warehouse.generate_users),
+        (schemas.PRODUCTS, "product_id", warehouse.generate_products),
+    ]:
+        stand_in = conform(generate(spark, source), table)
+        assert tuples(stand_in, key) == tuples(read_table(spark, source, table), key)
+
+
 def test_generated_rows_depend_on_the_seed_alone(spark):
     ids = spark.range(50).toDF("user_id")
     users = tuples(synthetic.generate_users(ids, seed=1))

@@ -90,6 +90,22 @@ def test_ingest_stores_a_batch_once_when_it_is_run_again(spark, tmp_path):
     assert tuples(job.quarantined(), "session_id") == [(None,), ("a",)]
 
 
+def test_a_running_job_publishes_after_every_batch(spark, tmp_path):
+    job, inbox = traffic.TopCategories(spark, str(tmp_path), k=1), tmp_path / "inbox"
+    inbox.mkdir()
+    (query,) = job.start(read_log_stream(spark, str(inbox)), every="100 milliseconds")
+    try:
+        for category, clicks in [(5, 1), (6, 2)]:
+            arriving = log_of(spark, [action(click_category_id=category)] * clicks)
+            arriving.coalesce(1).write.mode("append").parquet(str(inbox))
+            # The first wait can end with a look at the inbox that began before the delivery.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert tuples(job.result(), "category_id", "click_count") == [(category, clicks)]
+    finally:
+        query.stop()
+
+
 def test_a_late_row_bridges_two_visits(spark, tmp_path):
     job = sessions.InactivityVisits(spark, str(tmp_path))
     deliver(job, [action(time=0), action(time=3600, pay_product_ids="1")])
