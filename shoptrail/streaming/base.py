@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from shoptrail import filesystem, schemas
 from shoptrail.jobs.incremental import split_by_date
-from shoptrail.runtime import cached, scratch_root
+from shoptrail.runtime import cached, scratch_root, shuffle_partitions
 
 # State is never evicted, so a long-running job keeps it on disk and not on the executors' heaps.
 STREAM_SETTINGS = {
@@ -19,6 +19,8 @@ STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_STATE_PARTITIONS_PER_SPLIT = 4
+
 
 def read_log_stream(spark: SparkSession, inbox: str, max_files: int | None = None) -> DataFrame:
     """The raw log as a stream of the Parquet files that appear in ``inbox``."""
@@ -102,13 +104,29 @@ class MicroBatchJob(StreamJob):
             self.apply(rows, batch)
 
 
+def _session_sized_for(log: DataFrame) -> SparkSession:
+    """A copy of the log's session with no more shuffle partitions than the log can keep busy.
+
+    Spark never coalesces the partitions of streaming state, and each costs files in every batch.
+    """
+    spark = log.sparkSession
+    copy = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            copy.conf.set(key, value)
+    enough = _STATE_PARTITIONS_PER_SPLIT * max(log.rdd.getNumPartitions(), 1)
+    copy.conf.set("spark.sql.shuffle.partitions", min(shuffle_partitions(spark), enough))
+    return copy
+
+
 def replay(job: StreamJob, log: DataFrame, batches: int = 3) -> DataFrame:
     """Feed a stored log to a new ``job`` in order of its dates, and return the job's result.
 
     The job runs as it would on a schedule: it resumes for each delivery and stops when caught up.
     """
+    session = _session_sized_for(log)
     with filesystem.folder_for_block(job.spark, scratch_root(job.spark), "inbox") as inbox:
         for delivery in split_by_date(log, batches):
             delivery.write.mode("append").parquet(inbox)
-            job.run(read_log_stream(job.spark, inbox))
+            job.run(read_log_stream(session, inbox))
     return job.result()
