@@ -26,6 +26,11 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return functools.reduce(operator.and_, conditions, F.lit(True))
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """The disjunction of ``conditions``; false if there are none."""
+    return functools.reduce(operator.or_, conditions, F.lit(False))
+
+
 def add_up(terms: Iterable[Column]) -> Column:
     """The sum of one or more columns of a row."""
     return functools.reduce(operator.add, terms)

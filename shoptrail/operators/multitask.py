@@ -9,7 +9,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.columns import all_of, constant, or_zero, sums
+from shoptrail.functions.columns import all_of, any_of, constant, or_zero, sums
 from shoptrail.operators import categories, distribution
 from shoptrail.operators.actions import (
     EVENT_COUNTS,
@@ -37,12 +37,8 @@ def _range_ids(tasks: Tasks) -> dict[DateRange, int]:
 
 
 def _actions_covering(log: DataFrame, tasks: Tasks) -> DataFrame:
-    """The typed actions within the tasks' outermost dates, with the date text as ``logged``."""
-    ranges = [task.dates for task in tasks.values()]
-    in_any_range = F.lit(False)
-    if ranges:
-        hull = DateRange(min(dates.start for dates in ranges), max(dates.end for dates in ranges))
-        in_any_range = logged_in_range(hull)
+    """The typed actions within any task's dates, with the date text as ``logged``."""
+    in_any_range = any_of(map(logged_in_range, _range_ids(tasks)))
     return normalize_actions(log.where(in_any_range).withColumn("logged", F.col("date")))
 
 

@@ -15,6 +15,7 @@ from shoptrail import schemas
 from shoptrail.operators.actions import normalize_actions
 
 NOON = datetime(2019, 8, 10, 12)
+FILES_PER_TABLE = 3
 
 
 def at(seconds: int) -> datetime:
@@ -61,10 +62,15 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
 
 
 def write_shop(folder: Path, **tables: Iterable[dict]) -> str:
-    """Write all the shop's tables, empty unless given, and return the source to read them from."""
-    folder.mkdir(parents=True, exist_ok=True)
+    """Write all the shop's tables, empty unless given, and return the source to read them from.
+
+    Each table is dealt out to several files, so that sessions are spread over several tasks.
+    """
     for name in schemas.SCHEMAS:
-        pq.write_table(_arrow(name, tables.get(name, [])), folder / f"{name}.parquet")
+        rows, files = list(tables.get(name, [])), folder / f"{name}.parquet"
+        files.mkdir(parents=True)
+        for part in range(FILES_PER_TABLE):
+            pq.write_table(_arrow(name, rows[part::FILES_PER_TABLE]), files / f"{part}.parquet")
     return str(folder)
 
 

@@ -1,5 +1,7 @@
 """Parsing and rounding at their edges. The broken values are made up for the tests."""
 
+import itertools
+import re
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -74,6 +76,17 @@ def test_terms_fold_case_and_ascii_white_space_only(spark):
     assert_maps(spark, text.search_term, cases)
 
 
+def test_every_short_text_is_read_as_plain_python_reads_it(spark):
+    texts = ["".join(letters) for letters in itertools.product(["", *"07, \n-Σ"], repeat=5)]
+    entries = {value: [entry.strip(" ") for entry in value.split(",")] for value in texts}
+    ids = {value: [int(e) for e in listed if e.isdigit()] for value, listed in entries.items()}
+    assert_maps(spark, text.parse_ids, ids)
+    malformed = {value: sum(map(bool, entries[value])) > len(ids[value]) for value in texts}
+    assert_maps(spark, text.has_malformed_id, malformed)
+    terms = {value: re.sub("[ \n]+", " ", value.lower()).strip(" ") or None for value in texts}
+    assert_maps(spark, text.search_term, terms)
+
+
 def test_status_needs_one_whole_json_object(spark):
     cases = {
         '{"product_status": 1}': "1",
