@@ -131,6 +131,7 @@ def task_conversion(log: DataFrame, tasks: Tasks) -> DataFrame:
         .groupBy("range_id")
         .agg(F.array(*map(F.sum, counter.names)).cast("array<bigint>").alias("totals"))
     )
+    # Each step of each task, with where in its range's totals to find its hops and its base.
     steps = []
     for task_id, task in tasks.items():
         chain = [counter.names.index(name) for name in counter_chain(task.page_flow)]

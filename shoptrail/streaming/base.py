@@ -66,12 +66,12 @@ class StreamJob(ABC):
 
     def run(self, log: DataFrame, every: str | None = None) -> None:
         """Like :meth:`start`, but wait for the end. If one query fails, all are stopped."""
-        queries = self.start(log, every)
+        running = self.start(log, every)
         try:
-            while not all([query.awaitTermination(timeout=1) for query in queries]):
-                pass
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=1)]
         finally:
-            for query in queries:
+            for query in running:
                 query.stop()
 
 
@@ -82,6 +82,7 @@ class MicroBatchJob(StreamJob):
     tables that commit a batch once, and read earlier state as it was *before* that batch.
     """
 
+    # "update" or "complete" for a stream that aggregates, "append" for one that keeps no state.
     output_mode = "update"
 
     @abstractmethod

@@ -42,6 +42,17 @@ def test_reports_need_no_database_on_a_cluster(spark, tiny_shop, monkeypatch, na
     assert_matches_sql(result, sql.statement(name), tiny_shop)
 
 
+@pytest.mark.parametrize("name", ["linked_accounts", "frequent_category_sets"])
+def test_a_result_outlives_all_that_executors_hold(spark, tiny_shop, name):
+    result = analyses()[name](spark, tiny_shop)
+    result.collect()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(cached, True)
+    assert_matches_sql(result, sql.statement(name), tiny_shop)
+
+
 @pytest.mark.parametrize(
     "name", ["page_hops", "flow_conversion_rates", "top_page_paths", "robot_sessions"]
 )
