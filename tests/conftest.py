@@ -23,7 +23,8 @@ def spark(tmp_path_factory):
             # The tests are many and short, so quick compilation beats thorough compilation.
             "spark.driver.extraJavaOptions": (
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
-                "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+                "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages "
+                f"-Dderby.stream.error.file={tmp_path_factory.getbasetemp() / 'derby.log'}"
             ),
         },
     )

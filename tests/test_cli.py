@@ -3,8 +3,13 @@
 import pytest
 
 from shoptrail.cli import main
-from shoptrail.jobs import reports
+from shoptrail.jobs import reports, task_reports
+from shoptrail.jobs.incremental import SessionTable
+from shoptrail.operators.sessions import session_rollup
+from shoptrail.plans import sql
 from shoptrail.sources.report_store import open_store
+from tests.comparison import assert_matches_sql
+from tests.shops import tuples
 
 TASK = '{startDate: "2019-08-01", endDate: "2019-09-30", sex: "", targetPageFlow: "1,2,3"}'
 
@@ -49,6 +54,24 @@ def test_an_analysis_is_written_where_asked(spark, shop, tmp_path):
     assert spark.read.parquet(str(tmp_path / "sessions")).count() == 50
 
 
+def test_the_log_is_typed_checked_and_merged(spark, shop, tmp_path):
+    typed, clean, table = (str(tmp_path / name) for name in ("typed", "clean", "sessions"))
+    run("normalize", source=shop, output=typed)
+    run("quarantine", source=shop, output=clean, quarantine=tmp_path / "faulty")
+    for _ in range(2):
+        run("merge", table="sessions", source=shop, batch="monday", output=table)
+
+    actions = spark.read.parquet(typed)
+    assert spark.read.parquet(clean).count() == actions.count()
+    assert tuples(SessionTable(spark, table).read()) == tuples(session_rollup(actions))
+
+
+def test_requests_are_answered_into_a_folder(spark, tiny_shop, tmp_path):
+    run("task-session-stats", source=tiny_shop, store=tmp_path, run_id="monday")
+    stored = open_store(spark, str(tmp_path)).read_run(task_reports.SESSION_STATS_TABLE, "monday")
+    assert_matches_sql(stored.drop("taskid"), sql.statement("task_session_stats"), tiny_shop)
+
+
 def test_bad_parameters_end_with_a_message(shop, tmp_path, capsys):
     with pytest.raises(SystemExit, match="2"):
         run("session-stats", source=shop, store=tmp_path, task="{}")

@@ -1,5 +1,6 @@
 """The properties of physical plans that the analyses rely on at scale."""
 
+import itertools
 import re
 
 import pytest
@@ -33,6 +34,12 @@ def test_dates_and_ages_reach_the_scans_which_read_few_columns(final_plan):
     assert "GreaterThanOrEqual(age,20)" in plan
 
 
+def test_conversion_packs_the_views_before_any_shuffle(final_plan):
+    from_the_scan_up = final_plan("flow_conversion_rates").splitlines()[::-1]
+    before_shuffle = itertools.takewhile(lambda line: "Exchange" not in line, from_the_scan_up)
+    assert any("partial_collect_set" in line for line in before_shuffle)
+
+
 def test_top_categories_take_one_scan_one_shuffle_and_no_full_sort(final_plan):
     plan = final_plan("top_categories")
     assert len(log_scans(plan)) == 1
