@@ -29,16 +29,27 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(hadoop_path)
 
 
-def _make_fresh_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    folder = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
-    file_system, hadoop_path = _resolve(spark, folder)
-    file_system.mkdirs(hadoop_path)
-    return folder
+class OwnFolder:
+    """A folder under a name that this run made up, and so the only kind that it may remove."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self._spark = spark
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        self.path = f"{parent.rstrip('/')}/{self.name}"
+
+    def create(self) -> "OwnFolder":
+        file_system, hadoop_path = _resolve(self._spark, self.path)
+        file_system.mkdirs(hadoop_path)
+        return self
+
+    def remove(self) -> None:
+        file_system, hadoop_path = _resolve(self._spark, self.path)
+        file_system.delete(hadoop_path, True)
 
 
 def folder_until_exit(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a folder with a fresh name in ``parent``. It goes when the application exits."""
-    folder = _make_fresh_folder(spark, parent, prefix)
+    folder = OwnFolder(spark, parent, prefix).create().path
     file_system, hadoop_path = _resolve(spark, folder)
     file_system.deleteOnExit(hadoop_path)
     return folder
@@ -47,9 +58,8 @@ def folder_until_exit(spark: SparkSession, parent: str, prefix: str) -> str:
 @contextmanager
 def folder_for_block(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
     """Create a folder with a fresh name in ``parent``. It goes when the block ends."""
-    folder = _make_fresh_folder(spark, parent, prefix)
+    folder = OwnFolder(spark, parent, prefix).create()
     try:
-        yield folder
+        yield folder.path
     finally:
-        file_system, hadoop_path = _resolve(spark, folder)
-        file_system.delete(hadoop_path, True)
+        folder.remove()

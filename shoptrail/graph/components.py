@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators.actions import has_session
 from shoptrail.operators.joins import join_aggregate
-from shoptrail.runtime import materialize
+from shoptrail.runtime import materialize, supersede
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,7 +19,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     oriented = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
     links = materialize(oriented.where(F.col("node") != F.col("root")).distinct())
     while not _only_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
+        links = supersede(links, _large_star(links))
+        links = supersede(links, _small_star(links))
     return links
 
 

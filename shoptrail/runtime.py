@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +23,8 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_SCRATCH_TABLES: WeakKeyDictionary[DataFrame, filesystem.OwnFolder] = WeakKeyDictionary()
+
 
 def build_session(
     app_name: str = "shoptrail", settings: Mapping[str, str] | None = None
@@ -77,9 +80,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     table's true size, so that a later join broadcasts it only if it is small.
     """
     spark = rows.sparkSession
-    path = scratch_path(spark, "table")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    folder = filesystem.OwnFolder(spark, scratch_root(spark), "table")
+    rows.write.parquet(folder.path)
+    table = spark.read.schema(rows.schema).parquet(folder.path)
+    _SCRATCH_TABLES[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the space of tables that :func:`materialize` returned and that nothing will read again.
+
+    Any other DataFrame is left alone.
+    """
+    for table in tables:
+        if folder := _SCRATCH_TABLES.pop(table, None):
+            folder.remove()
+
+
+def supersede(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize ``rows``, the next state of an iteration, and release the last one."""
+    successor = materialize(rows)
+    release(table)
+    return successor
 
 
 @contextmanager
