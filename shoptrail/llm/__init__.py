@@ -8,5 +8,6 @@ import sys
 
 from pyspark import cloudpickle
 
-# Tasks carry this package's code with them, so executors needn't have it installed.
+# Tasks carry this package's code with them, so executors needn't have it installed. Code that runs
+# in tasks imports functions by name: a module would travel whole, with all that it imports.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

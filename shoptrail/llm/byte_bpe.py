@@ -11,7 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
-from shoptrail.llm import batches
+from shoptrail.llm.batches import (
+    BatchFunction,
+    binary_array,
+    distinct_pieces,
+    gather_runs,
+    map_batches,
+    offsets_of,
+    utf8_bytes,
+)
 from shoptrail.llm.columns import text_or_empty, with_fields
 
 # How byte-level vocabularies split a text before merging.
@@ -86,7 +94,7 @@ class Vocabulary:
             tokens[number] = added.content.encode()
         # One entry beyond the last id stands for all ids that the vocabulary lacks.
         table = [tokens.get(number, _REPLACEMENT) for number in range(max(tokens) + 2)]
-        offsets = batches.offsets_of([len(token) for token in table])
+        offsets = offsets_of([len(token) for token in table])
         return cls(tokenizer.to_str(), np.frombuffer(b"".join(table), np.uint8), offsets)
 
 
@@ -120,14 +128,14 @@ class BatchEncoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the texts' offsets among them."""
-        data, offsets = batches.utf8_bytes(texts)
+        data, offsets = utf8_bytes(texts)
         cuts = _safe_cuts(data, offsets)
-        words, picks, word_offsets = batches.distinct_pieces(data, offsets, cuts)
+        words, picks, word_offsets = distinct_pieces(data, offsets, cuts)
         if len(self._slots) > MAX_REMEMBERED_WORDS or len(self._ids) > MAX_REMEMBERED_IDS:
             self._forget()
         self._learn([word for word in words if word not in self._slots])
         slots = np.fromiter(map(self._slots.get, words), np.int64, len(words))
-        ids, id_offsets = batches.gather_runs(self._ids, self._offsets, slots[picks])
+        ids, id_offsets = gather_runs(self._ids, self._offsets, slots[picks])
         return ids, id_offsets[word_offsets]
 
     def _forget(self) -> None:
@@ -172,14 +180,14 @@ def encode_texts(documents: DataFrame, vocabulary: Vocabulary, text: str = "text
     Other columns pass through, unless a result has their name.
     """
 
-    def prepare() -> batches.BatchFunction:
+    def prepare() -> BatchFunction:
         encoder = BatchEncoder(vocabulary)
 
         def encode(texts: pa.Array) -> list[pa.Array]:
             ids, id_offsets = encoder.encode(texts)
-            data, byte_offsets = batches.utf8_bytes(texts)
-            begun = batches.offsets_of((data & 0xC0) != 0x80)
-            bounds = batches.offsets_of(encoder.token_lengths[ids])
+            data, byte_offsets = utf8_bytes(texts)
+            begun = offsets_of((data & 0xC0) != 0x80)
+            bounds = offsets_of(encoder.token_lengths[ids])
             earlier = np.repeat(begun[byte_offsets[:-1]], np.diff(id_offsets))
             starts, ends = begun[bounds[:-1] + 1] - 1 - earlier, begun[bounds[1:]] - earlier
             return [
@@ -190,7 +198,7 @@ def encode_texts(documents: DataFrame, vocabulary: Vocabulary, text: str = "text
         return encode
 
     fields = "ids array<int>, starts array<int>, ends array<int>"
-    return with_fields(documents, batches.map_batches(text_or_empty(text), fields, prepare))
+    return with_fields(documents, map_batches(text_or_empty(text), fields, prepare))
 
 
 def decode_ids(rows: DataFrame, vocabulary: Vocabulary, ids: str = "ids") -> DataFrame:
@@ -207,11 +215,11 @@ def decode_ids(rows: DataFrame, vocabulary: Vocabulary, ids: str = "ids") -> Dat
     def decode(lists: pa.Array) -> list:
         numbers = lists.flatten().fill_null(unknown).to_numpy()
         numbers = np.where((numbers < 0) | (numbers > unknown), unknown, numbers)
-        data, bounds = batches.gather_runs(table, offsets, numbers)
-        list_offsets = batches.offsets_of(pc.list_value_length(lists).to_numpy())
-        decoded = batches.binary_array(data, bounds[list_offsets])
+        data, bounds = gather_runs(table, offsets, numbers)
+        list_offsets = offsets_of(pc.list_value_length(lists).to_numpy())
+        decoded = binary_array(data, bounds[list_offsets])
         return [decoded, [raw.decode(errors="replace") for raw in decoded.to_pylist()]]
 
     lists = F.coalesce(ids, F.array().cast("array<int>"))
     fields = "decoded_bytes binary, decoded_text string"
-    return with_fields(rows, batches.map_batches(lists, fields, lambda: decode))
+    return with_fields(rows, map_batches(lists, fields, lambda: decode))

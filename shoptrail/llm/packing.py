@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.llm import batches
+from shoptrail.llm.batches import binary_array, offsets_of, slices
 from shoptrail.llm.byte_bpe import BatchEncoder, Vocabulary
 from shoptrail.llm.columns import text_or_empty
 
@@ -103,7 +103,7 @@ def pack_documents(
             pieces = np.array(sorted(assign_pieces(lengths.tolist(), packing)), np.int64)
             document, start, length, sequence, offset = pieces.T
             numbers = (start, length, lengths[document], first_sequence + sequence, offset)
-            packed = batches.binary_array(ids, batches.offsets_of(length)).cast(pa.binary())
+            packed = binary_array(ids, offsets_of(length)).cast(pa.binary())
             columns = [keys.take(document), *numbers, packing.cost(length), packed]
             yield pa.record_batch(columns, names=["key", *_NUMBERS, "cost", "ids"])
             first_sequence += int(sequence.max()) + 1
@@ -121,7 +121,7 @@ def _pools(
     """Encoded documents a pool at a time: their keys, all their ids in a row, and their lengths."""
     keys, ids, lengths = [], [], []
     for batch in rows:
-        for part in batches.slices(batch["text"]):
+        for part in slices(batch["text"]):
             found, offsets = encoder.encode(batch["text"][part])
             keys.append(pa.concat_arrays([batch["key"][part]]))
             ids.append(np.insert(found, offsets[1:], packing.separator_id).astype("<u4"))

@@ -6,10 +6,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.llm import secret_scan
+from shoptrail.llm import pii_candidates, secret_scan
 from shoptrail.llm.byte_bpe import Vocabulary, decode_ids, encode_texts
+from shoptrail.llm.embedding_dedup import near_duplicate_vectors
+from shoptrail.llm.html_extraction import extract_main_text
 from shoptrail.llm.license_scan import scan_licenses
+from shoptrail.llm.near_dedup import near_duplicate_components
 from shoptrail.llm.packing import pack_documents
+from shoptrail.llm.pii import scan_personal_data
 from shoptrail.llm.quality import judge_quality
 from shoptrail.llm.token_counts import UnigramModel, count_tokens
 from shoptrail.llm.vocabularies import vocabulary_file
@@ -49,6 +53,12 @@ def token_counts(spark: SparkSession, source: str) -> DataFrame:
     return counted.select("doc_id", "n_tokens", "n_pretokens", "log_probability")
 
 
+def embedding_duplicates(spark: SparkSession, source: str) -> DataFrame:
+    """Every vector's links at a cosine of 0.95 or more, its component, and whether it is kept."""
+    found = near_duplicate_vectors(read_corpus(spark, source, "embeddings"))
+    return found.select("vec_id", "n_links", "component_id", "kept", "audited_recall")
+
+
 def secret_findings(spark: SparkSession, source: str) -> DataFrame:
     """Where every document holds credentials. The credentials themselves aren't returned."""
     scanned = secret_scan.scan_secrets(read_corpus(spark, source))
@@ -76,6 +86,12 @@ def byte_bpe_round_trip(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, source: str) -> DataFrame:
+    """The main text of every web page."""
+    extracted = extract_main_text(read_corpus(spark, source, "pages"))
+    return extracted.select("page_id", "url", "text", "n_chars")
+
+
 def license_findings(spark: SparkSession, source: str) -> DataFrame:
     """The licences that every document declares."""
     return scan_licenses(read_corpus(spark, source)).select(
@@ -86,6 +102,16 @@ def license_findings(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
+    """Every document's group of near copies, and whether it is the one kept."""
+    return near_duplicate_components(read_corpus(spark, source))
+
+
+def personal_data_findings(spark: SparkSession, source: str) -> DataFrame:
+    """Where every document holds personal data. The data itself isn't returned."""
+    return _span_report(scan_personal_data(read_corpus(spark, source)), pii_candidates.BASE_KINDS)
+
+
 def _span_report(scanned: DataFrame, base_kinds: tuple[str, ...]) -> DataFrame:
     """Counts and a digest of the spans that fixed patterns found, and a listing of all spans."""
 

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
-from shoptrail.llm import batches
+from shoptrail.llm.batches import BatchFunction, distinct_pieces, map_batches, utf8_bytes
 from shoptrail.llm.columns import text_or_empty, with_fields
 
 MAX_TRIE_NODES = 600_000
@@ -120,7 +120,7 @@ def count_tokens(
     itself, repeated or not. Other columns pass through, unless a result has their name.
     """
 
-    def prepare() -> batches.BatchFunction:
+    def prepare() -> BatchFunction:
         trie = PrefixTrie(model)
 
         def segment(pretoken: str) -> tuple[int, float]:
@@ -130,10 +130,10 @@ def count_tokens(
 
         def count(texts: pa.Array) -> list[np.ndarray]:
             spaced = pc.binary_replace_slice(texts, 0, 0, " ")
-            data, offsets = batches.utf8_bytes(pc.if_else(pc.equal(texts, ""), texts, spaced))
+            data, offsets = utf8_bytes(pc.if_else(pc.equal(texts, ""), texts, spaced))
             cuts = data == 0x0A
             cuts[1:] |= (data[1:] == 0x20) & (data[:-1] != 0x20)
-            pretokens, picks, bounds = batches.distinct_pieces(data, offsets, cuts)
+            pretokens, picks, bounds = distinct_pieces(data, offsets, cuts)
             counts, scores = np.array(list(map(segment, pretokens))).reshape(-1, 2).T
             owners = np.repeat(np.arange(len(texts)), np.diff(bounds))
             n_tokens = np.bincount(owners, counts[picks], len(texts)).astype(np.int64)
@@ -142,4 +142,4 @@ def count_tokens(
         return count
 
     fields = "n_pretokens long, n_tokens long, log_probability double"
-    return with_fields(documents, batches.map_batches(text_or_empty(text), fields, prepare))
+    return with_fields(documents, map_batches(text_or_empty(text), fields, prepare))
