@@ -1,7 +1,8 @@
 """The small labelled table that the default block classifier learns from.
 
 Its pages are made up. They combine the usual parts of a page in three styles of markup: semantic
-elements, telling class names, and bare ``div`` elements that give nothing away.
+elements, telling class names, and bare ``div`` elements that give nothing away. Some mark their
+furniture but not their article.
 """
 
 import random
@@ -26,28 +27,39 @@ class _Page:
         self._random = random.Random(seed)
         self._numbers = count()
         self._style = ("semantic", "classes", "bare")[seed % 3]
+        self._article_marked = self._style != "bare" and self._random.random() < 0.65
         self.main_blocks: list[str] = []
 
     def html(self) -> str:
         marked, pick = self._style != "bare", self._random.choice
+        if self._random.random() < 0.1:
+            # A fragment: text with hardly any page around it.
+            tag = pick(["p", "div", "body"])
+            return "".join(self._line(1, 900, tag, True) for _ in range(pick([1, 1, 1, 2])))
+
+        def filler(most: int) -> str:
+            """Furniture is told by its shape if it is unmarked, and else may look like anything."""
+            if marked:
+                return self._line(1, 300, pick(["div", "div", "p", "p", "h1", "h3", "li"]))
+            return self._line(1, most)
+
         top = [
-            self._part("masthead", self._line(1, 6)),
+            self._part("masthead", filler(6)),
             self._part("menu", self._links()),
-            self._part("notice", self._line(4, 40 if marked else 12)),
-            self._part("advert", self._line(1, 60 if marked else 9)),
-            self._line(1, 30 if marked else 5),
+            self._part("notice", filler(12)),
+            self._part("advert", filler(9)),
+            self._line(1, 30 if self._article_marked else 5),
         ]
-        comments = [self._line(3, 120, pick(["p", "div", "li"])) for _ in range(3)]
         bottom = [
             self._part("sidebar", self._line(1, 3, "h3") + self._links()),
-            self._part("comments", self._line(1, 3, "h2") + "".join(comments)) if marked else "",
-            self._line(1, 90, pick(["p", "div"])) if marked else self._links(),
-            self._part("footer", self._line(2, 40 if marked else 10, pick(["div", "div", "p"]))),
+            self._part("comments", filler(0) + filler(0) + filler(0)) if marked else "",
+            self._line(1, 90, pick(["p", "div"])) if self._article_marked else self._links(),
+            self._part("footer", filler(10)),
         ]
         return self._some(top) + self._article() + self._some(bottom)
 
     def _article(self) -> str:
-        marked, chance, pick = self._style != "bare", self._random.random, self._random.choice
+        marked, chance, pick = self._article_marked, self._random.random, self._random.choice
         above, body = "", self._line(1, 30, "h1", main=True) if chance() < 0.9 else ""
         if marked and chance() < 0.25:
             body = self._part("byline", body + self._line(2, 9, pick(["p", "div"])))
@@ -66,7 +78,7 @@ class _Page:
             body += self._line(1 if marked or tag == "p" else 20, 400, tag, True, linked)
         if chance() < 0.15:
             body += self._links()
-        return above + self._part("article", body)
+        return above + (self._part("article", body) if marked else f"<div>{body}</div>")
 
     def _some(self, parts: list[str]) -> str:
         return "".join(part for part in parts if self._random.random() < 0.7)
@@ -79,7 +91,8 @@ class _Page:
 
     def _links(self) -> str:
         entries = range(self._random.randint(3, 6))
-        return "<ul>" + "".join(self._line(1, 7, "li", linked=1) for _ in entries) + "</ul>"
+        tag, linked = self._random.choice([("li", 1), ("li", 1), ("li", 0.7), ("div", 0.7)])
+        return "<ul>" + "".join(self._line(1, 12, tag, linked=linked) for _ in entries) + "</ul>"
 
     def _line(self, fewest: int, most: int, tag="div", main=False, linked: float = 0) -> str:
         size = round(fewest * (most / fewest) ** self._random.random())
@@ -90,7 +103,7 @@ class _Page:
         return f'<{tag}><a href="/">{" ".join(words[:cut])}</a> {" ".join(words[cut:])}</{tag}>'
 
 
-def labelled_pages(seeds: range = range(450)) -> list[tuple[str, str]]:
+def labelled_pages(seeds: range = range(900)) -> list[tuple[str, str]]:
     """One made-up page per seed, as its HTML and its main text."""
     pages = [_Page(seed) for seed in seeds]
     return [(page.html(), "\n\n".join(page.main_blocks)) for page in pages]

@@ -31,10 +31,12 @@ FEATURES = (
     "is_title",
     "is_heading",
     "is_paragraph",
+    "is_running_text",
 )
 
-_TREE_DEPTH = 9
-_MIN_LEAF = 12
+_RUNNING_TEXT = frozenset("blockquote dd dt h1 h2 h3 h4 h5 h6 li p pre".split())
+_TREE_DEPTH = 12
+_MIN_LEAF = 4
 
 
 def block_features(blocks: list[Block]) -> list[tuple]:
@@ -64,6 +66,7 @@ def block_features(blocks: list[Block]) -> list[tuple]:
             setting.tag == "h1",
             setting.tag[1:].isdigit(),
             setting.tag == "p",
+            setting.tag in _RUNNING_TEXT,
         )
         for at, (*_, setting) in enumerate(blocks)
     ]
