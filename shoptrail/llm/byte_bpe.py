@@ -97,6 +97,14 @@ class Vocabulary:
         offsets = offsets_of([len(token) for token in table])
         return cls(tokenizer.to_str(), np.frombuffer(b"".join(table), np.uint8), offsets)
 
+    def decode(self, lists: pa.Array) -> pa.Array:
+        """The bytes that each list of ids stands for."""
+        unknown = len(self.token_offsets) - 2
+        ids = lists.flatten().fill_null(unknown).to_numpy()
+        ids = np.where((ids < 0) | (ids > unknown), unknown, ids)
+        data, bounds = gather_runs(self.token_bytes, self.token_offsets, ids)
+        return binary_array(data, bounds[offsets_of(pc.list_value_length(lists).to_numpy())])
+
 
 def _last_merge(token: bytes, ranks: dict[bytes, int]) -> list[bytes]:
     """The two parts from which merging by rank forms a token; more if it never does.
@@ -172,12 +180,17 @@ def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return cuts
 
 
-def encode_texts(documents: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
+def encode_texts(
+    documents: DataFrame, vocabulary: Vocabulary, text: str = "text", round_trip: bool = False
+) -> DataFrame:
     """Append each text's token ``ids``, with their ``starts`` and ``ends`` in code points.
 
-    Tokens that share the bytes of a character all cover that character. A null text is empty and
-    has no tokens; a long one is encoded whole. Every row is encoded by itself, repeated or not.
-    Other columns pass through, unless a result has their name.
+    Tokens that share the bytes of a character all cover that character. ``packed_ids`` has the ids
+    as training files store them, as little-endian unsigned 32-bit integers. With ``round_trip``,
+    the same pass decodes the ids again into ``decoded_bytes``.
+
+    A null text is empty and has no tokens; a long one is encoded whole. Every row is encoded by
+    itself, repeated or not. Other columns pass through, unless a result has their name.
     """
 
     def prepare() -> BatchFunction:
@@ -186,18 +199,19 @@ def encode_texts(documents: DataFrame, vocabulary: Vocabulary, text: str = "text
         def encode(texts: pa.Array) -> list[pa.Array]:
             ids, id_offsets = encoder.encode(texts)
             data, byte_offsets = utf8_bytes(texts)
-            begun = offsets_of((data & 0xC0) != 0x80)
+            begun = np.cumsum(np.append(False, (data & 0xC0) != 0x80), dtype=np.int32)
             bounds = offsets_of(encoder.token_lengths[ids])
             earlier = np.repeat(begun[byte_offsets[:-1]], np.diff(id_offsets))
             starts, ends = begun[bounds[:-1] + 1] - 1 - earlier, begun[bounds[1:]] - earlier
-            return [
-                pa.ListArray.from_arrays(id_offsets.astype(np.int32), values.astype(np.int32))
-                for values in (ids, starts, ends)
-            ]
+            list_offsets = id_offsets.astype(np.int32)
+            lists = [pa.ListArray.from_arrays(list_offsets, part) for part in (ids, starts, ends)]
+            decoded = [vocabulary.decode(lists[0])] if round_trip else []
+            return [*lists, binary_array(ids.astype("<u4"), id_offsets), *decoded]
 
         return encode
 
-    fields = "ids array<int>, starts array<int>, ends array<int>"
+    fields = "ids array<int>, starts array<int>, ends array<int>, packed_ids binary"
+    fields += ", decoded_bytes binary" if round_trip else ""
     return with_fields(documents, map_batches(text_or_empty(text), fields, prepare))
 
 
@@ -209,15 +223,9 @@ def decode_ids(rows: DataFrame, vocabulary: Vocabulary, ids: str = "ids") -> Dat
     decodes as U+FFFD, and a null list is empty. Other columns pass through, unless a result has
     their name.
     """
-    table, offsets = vocabulary.token_bytes, vocabulary.token_offsets
-    unknown = len(offsets) - 2
 
     def decode(lists: pa.Array) -> list:
-        numbers = lists.flatten().fill_null(unknown).to_numpy()
-        numbers = np.where((numbers < 0) | (numbers > unknown), unknown, numbers)
-        data, bounds = gather_runs(table, offsets, numbers)
-        list_offsets = offsets_of(pc.list_value_length(lists).to_numpy())
-        decoded = binary_array(data, bounds[list_offsets])
+        decoded = vocabulary.decode(lists)
         return [decoded, [raw.decode(errors="replace") for raw in decoded.to_pylist()]]
 
     lists = F.coalesce(ids, F.array().cast("array<int>"))

@@ -1,8 +1,5 @@
 """The corpus operators with their production parameters, as functions of a folder of tables."""
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -68,21 +65,12 @@ def secret_findings(spark: SparkSession, source: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, source: str) -> DataFrame:
     """Digests of every document's token ids and of what they decode to."""
     vocabulary = Vocabulary.from_ranks(vocabulary_file(MULTILINGUAL_VOCABULARY))
-
-    @F.arrow_udf("string")
-    def digest(lists: pa.Array) -> pa.Array:
-        packed = (ids.values.to_numpy().astype("<u4") for ids in lists)
-        return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
-
-    encoded = encode_texts(read_corpus(spark, source), vocabulary).select(
-        "doc_id", "ids", F.coalesce(F.array_max("ends"), F.lit(0)).alias("covered_chars")
-    )
-    return decode_ids(encoded, vocabulary).select(
+    return encode_texts(read_corpus(spark, source), vocabulary, round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        digest("ids").alias("ids_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded_bytes", 256).alias("decoded_sha256"),
-        F.col("covered_chars").cast("long"),
+        F.zeroifnull(F.array_max("ends")).cast("long").alias("covered_chars"),
     )
 
 
