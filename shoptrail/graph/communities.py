@@ -1,18 +1,20 @@
 """Communities of a weighted graph, found by moving nodes to where they raise modularity most."""
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.columns import hash_fraction, sum_if, sums
 from shoptrail.operators.joins import join_aggregate
-from shoptrail.runtime import materialize
+from shoptrail.runtime import materialize, release
 
 # If all nodes moved at once, neighbours would keep swapping places.
 _MOVING_SHARE = 0.75
 
 
 def find_communities(
-    nodes: DataFrame, edges: DataFrame, max_sweeps: int = 20, min_gain: float = 0.01, seed: int = 42
+    nodes: DataFrame, edges: DataFrame, min_gain: float = 0.01, seed: int = 42
 ) -> DataFrame:
     """Each ``node`` with its ``strength``, its ``community`` and the ``community_size``.
 
@@ -35,15 +37,19 @@ def find_communities(
     total = placed.agg(F.sum("strength")).first()[0]
 
     best, history = placed, []
-    for sweep in range(max_sweeps if total else 0):
-        moved = materialize(_sweep(placed, ties, total, seed + sweep))
-        modularity = moved.agg(F.sum("fit_before")).first()[0] / total
-        if modularity >= max(history, default=modularity):
-            best = placed
-        history.append(modularity)
-        if len(history) > 3 and modularity - history[-3] < 2 * min_gain:
+    for sweep in itertools.count() if total else ():
+        held = {best, placed}
+        moved = materialize(_sweep(placed.drop("fit_before"), ties, total, seed + sweep))
+        history.append(moved.agg(F.sum("fit_before")).first()[0] / total)
+        converged = len(history) > 3 and history[-1] - history[-3] < 2 * min_gain
+        if history[-1] == max(history):
+            # While the sweeps still help, the moves of the last one count too.
+            best = moved if converged else placed
+        placed = moved
+        release(*held - {best})
+        if converged:
             break
-        placed = moved.drop("fit_before")
+    release(ties, *{placed} - {best})
 
     names = best.groupBy("community").agg(
         F.min("node").alias("name"), F.count("*").alias("community_size")

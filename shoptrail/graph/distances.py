@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.joins import join_aggregate
-from shoptrail.runtime import materialize
+from shoptrail.runtime import materialize, release, supersede
 
 PASSES_BEFORE_SHORTCUTS = 8
 
@@ -32,10 +32,11 @@ def nearest_sources(sources: DataFrame, edges: DataFrame) -> DataFrame:
     for passes in itertools.count():
         frontier = known.where("improved")
         if frontier.isEmpty():
+            release(edges)
             return known.select("node", F.col("distance").cast("int"), "source")
         if passes >= PASSES_BEFORE_SHORTCUTS:
-            edges, frontier = materialize(_shortcut(edges, known)), known
-        known = materialize(_relax(known, frontier, edges))
+            edges, frontier = supersede(edges, _shortcut(edges, known)), known
+        known = supersede(known, _relax(known, frontier, edges))
 
 
 def _relax(known: DataFrame, frontier: DataFrame, edges: DataFrame) -> DataFrame:

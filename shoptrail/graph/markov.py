@@ -1,24 +1,21 @@
 """The site as an absorbing Markov chain: from page to page, until a session pays or is lost.
 
-A paying session counts up to its first payment. All results follow from the chain's *visit matrix*,
-the expected number of visits to each page when starting from each page.
+A paying session counts up to its first payment. What lies ahead of a page is what it holds itself
+plus what lies ahead of the pages it leads to, so all figures are solved as flows against the moves.
 """
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.columns import or_zero, sum_if, sums
+from shoptrail.graph.flow import solve_flow
 from shoptrail.operators.actions import is_payment, session_rows
 from shoptrail.operators.joins import join_aggregate
 from shoptrail.operators.paths import page_moves, page_views, with_next_view
-from shoptrail.runtime import materialize
+from shoptrail.runtime import materialize, release, supersede
 
-MAX_PAGES_TO_INVERT = 500
-
-_NEGLIGIBLE = 1e-15
-_ROUNDING_NOISE = 1e-12
+_TOLERANCE = 1e-11
+_ROUNDING_NOISE = 1e-9
 
 
 def journey_moves(actions: DataFrame) -> DataFrame:
@@ -39,109 +36,75 @@ def journey_moves(actions: DataFrame) -> DataFrame:
     )
 
 
-def _invert(transitions: DataFrame, pages: list[int]) -> DataFrame:
-    """The visit matrix of a chain with few pages, by one small matrix inversion."""
-    index = {page: position for position, page in enumerate(pages)}
-    matrix = np.eye(len(pages))
-    for from_page, to_page, chance in transitions.collect():
-        matrix[index[from_page], index[to_page]] -= chance
-    ids = np.array(pages, dtype=np.int64)
-    cells = {
-        "from_page": np.repeat(ids, len(ids)),
-        "to_page": np.tile(ids, len(ids)),
-        "value": np.linalg.inv(matrix).ravel(),
-    }
-    return transitions.sparkSession.createDataFrame(pa.table(cells))
-
-
-def _sum_powers(transitions: DataFrame, pages: DataFrame) -> DataFrame:
-    """The visit matrix of a chain of any size. Each pass doubles the number of moves covered."""
-
-    def times(left: DataFrame, right: DataFrame) -> DataFrame:
-        onward = right.toDF("to_page", "end", "factor")
-        paths = left.join(onward, "to_page")
-        return paths.select("from_page", "end", F.col("value") * F.col("factor"))
-
-    def added_up(cells: DataFrame) -> DataFrame:
-        named = cells.toDF("from_page", "to_page", "value")
-        return materialize(named.groupBy("from_page", "to_page").agg(*sums("value")))
+def _chain(actions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pages with their counts, and links from each page back to those that lead to it.
 
-    visits = added_up(pages.select("from_page", "from_page", F.lit(1.0)))
-    power = added_up(transitions)
-    while not power.where(F.col("value") > _NEGLIGIBLE).isEmpty():
-        visits = added_up(visits.union(times(visits, power)))
-        power = added_up(times(power, power))
-    return visits
-
-
-def solve_chain(moves: DataFrame, max_pages_to_invert: int = MAX_PAGES_TO_INVERT) -> DataFrame:
-    """Per page of :func:`journey_moves`, what the chain does in the limit.
-
-    ``pay_probability`` and ``expected_moves`` are for a journey that is on the page. Of all
-    journeys, ``start_share`` begin on it and ``reach`` ever get to it.
+    Reloads are taken out, as they only prolong a stay: a page's ``exits`` are its other moves.
     """
-    moves = materialize(moves)
-    entered = moves.groupBy(F.col("to_page").alias("from_page")).agg(*sums("moves"))
+    moves = materialize(journey_moves(actions))
+    leaves = ~F.col("from_page").eqNullSafe(F.col("to_page"))
+    entered = moves.groupBy(F.col("to_page").alias("node")).agg(*sums("moves"))
     pages = materialize(
-        moves.groupBy("from_page")
-        .agg(F.sum("moves").alias("views"), *sums("paid"))
-        .join(entered, "from_page", "left")
+        moves.groupBy(F.col("from_page").alias("node"))
+        .agg(F.sum("moves").alias("views"), sum_if(leaves, "moves").alias("exits"), *sums("paid"))
+        .join(entered, "node", "left")
         .withColumn("starts", F.col("views") - or_zero("moves"))
         .drop("moves")
     )
-    transitions = (
-        moves.where(F.isnotnull("to_page"))
-        .join(pages, "from_page")
-        .select("from_page", "to_page", F.col("moves") / F.col("views"))
-    )
-    few = [row.from_page for row in pages.take(max_pages_to_invert + 1)]
-    if len(few) <= max_pages_to_invert:
-        visits = _invert(transitions, few)
-    else:
-        visits = _sum_powers(transitions, pages)
-
-    value = F.col("value")
-    pay_chances = pages.select(
-        F.col("from_page").alias("to_page"), (F.col("paid") / F.col("views")).alias("pay_chance")
+    links = (
+        moves.where(leaves & F.isnotnull("to_page"))
+        .join(pages, F.col("from_page") == F.col("node"))
+        .select("to_page", "from_page", F.col("moves") / F.col("exits"))
     )
-    outlook = (
-        visits.join(pay_chances, "to_page")
-        .groupBy("from_page")
-        .agg(
-            F.sum(value * F.col("pay_chance")).alias("pay_probability"),
-            F.sum(value).alias("expected_moves"),
-            sum_if(F.col("from_page") == F.col("to_page"), value).alias("own_visits"),
-        )
+    return pages, supersede(moves, links.toDF("src", "dst", "share"))
+
+
+def _outlook(actions: DataFrame, counted_page: Column) -> DataFrame:
+    """Add to the pages their ``pay_probability`` and the ``visits`` to expect from there on.
+
+    ``counted_page`` is null to count visits to all pages, or ``node`` for those to the page itself.
+    The first takes one vector; the second takes one per page.
+    """
+    pages, links = _chain(actions)
+    paying = F.col("paying")
+    supply = pages.withColumn("paying", F.explode(F.lit([True, False]))).select(
+        "node",
+        paying,
+        F.when(~paying, counted_page).cast("long").alias("counted"),
+        (F.when(paying, F.col("paid")).otherwise(F.col("views")) / F.col("exits")).alias("amount"),
     )
-    # A chain that is fitted to journeys expects of each just the views that they had on average.
-    journeys = pages.agg(F.sum("starts")).scalar()
-    return pages.join(outlook, "from_page").select(
-        F.col("from_page").alias("page_id"),
-        "views",
-        F.greatest(F.lit(0.0), F.least("pay_probability", F.lit(1.0))).alias("pay_probability"),
-        "expected_moves",
-        (F.col("starts") / journeys).alias("start_share"),
-        (F.col("views") / journeys / F.col("own_visits")).alias("reach"),
+    solved = solve_flow(links, supply, _TOLERANCE)
+    release(links)
+    chance = F.greatest(F.lit(0.0), F.least(sum_if(paying, "amount"), F.lit(1.0)))
+    figures = (
+        solved.where(F.coalesce("counted", "node") == F.col("node"))
+        .groupBy("node")
+        .agg(chance.alias("pay_probability"), sum_if(~paying, "amount").alias("visits"))
     )
+    return pages.join(figures, "node").withColumnRenamed("node", "page_id")
 
 
 def payment_probability(actions: DataFrame) -> DataFrame:
     """Per page: the chance that a visitor on it goes on to pay, and the moves they have left."""
-    return solve_chain(journey_moves(actions)).drop("start_share", "reach")
+    moves_left = F.col("visits").alias("expected_moves")
+    return _outlook(actions, F.lit(None)).select("page_id", "views", "pay_probability", moves_left)
 
 
 def removal_effect(actions: DataFrame) -> DataFrame:
     """Per page: the site's conversion, and what is left if reaching the page loses the visitor.
 
     What a page takes with it is the chance to reach it times the chance to pay from there, so the
-    chain is solved once, not once per page.
+    chain isn't rebuilt for each page.
     """
-    chain = materialize(solve_chain(journey_moves(actions)))
+    pages = materialize(_outlook(actions, F.col("node")))
     pays, conversion = F.col("pay_probability"), F.col("conversion")
-    left = conversion - F.col("reach") * pays
+    journeys = pages.agg(F.sum("starts")).scalar()
+    # A chain that is fitted to journeys expects of each just the views that they had on average.
+    reach = F.col("views") / journeys / F.col("visits")
+    left = conversion - reach * pays
     without = F.when(left > conversion * _ROUNDING_NOISE, left).otherwise(0.0)
     return (
-        chain.withColumn("conversion", chain.agg(F.sum(F.col("start_share") * pays)).scalar())
+        pages.withColumn("conversion", pages.agg(F.sum(F.col("starts") * pays)).scalar() / journeys)
         .select("page_id", conversion, without.alias("conversion_without"))
         .withColumn("kept_share", F.try_divide("conversion_without", conversion))
     )

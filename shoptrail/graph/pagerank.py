@@ -2,30 +2,15 @@
 
 Jumps are uniform, also out of dead ends, so the scores are proportional to the solution of
 ``rank = 1 + flow(rank)``, where ``flow`` passes a damped share along every edge. That needs no
-global sum between steps. Each pass pushes the remaining residual through the graph several times in
-one plan, then mixes those steps so that the least residual is left (restarted GMRES). This takes
-down to half the steps of power iteration, whose tail is held up by small closed cycles.
+global sum between steps.
 """
 
-import itertools
-from collections.abc import Callable
-
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.columns import constant, hash_below
+from shoptrail.graph.flow import MAX_LINKS_PER_SHARD, solve_flow
 from shoptrail.operators.joins import join_aggregate
-from shoptrail.runtime import cached, materialize, shuffle_partitions
-
-STEPS_PER_PASS = 10
-MAX_LINKS_PER_SHARD = 100_000
-MAX_BROADCAST_LINKS = 20_000
-
-_RESIDUALS = [f"residual_{step}" for step in range(STEPS_PER_PASS + 1)]
-
-# Joins each node's state to the links that leave it.
-_Follow = Callable[[DataFrame], DataFrame]
+from shoptrail.runtime import materialize, release
 
 
 def pagerank(
@@ -41,95 +26,11 @@ def pagerank(
     """
     if not 0 <= damping < 1:
         raise ValueError(f"Damping must be at least 0 and below 1, not {damping}.")
-    links = materialize(_links(nodes, edges, damping, max_links_per_shard))
-    size, has_hubs = links.agg(F.count("*"), F.max("shard") > 0).first()
-    start = links.groupBy("node").agg(
-        F.max("shard").alias("last_shard"), F.lit(0.0).alias("rank"), F.lit(1.0).alias("residual_0")
-    )
-    if size <= min(max_links_per_shard, MAX_BROADCAST_LINKS):
-        # Spark would coalesce so few rows into one task anyway, so the shuffles are left out.
-        small = F.broadcast(links)
-        ranks = _settle(start, lambda state: state.coalesce(1).join(small, "node"), tolerance)
-    else:
-        keys = ["node", "shard"] if has_hubs else ["node"]
-        with cached(links.repartition(shuffle_partitions(links.sparkSession), *keys)) as laid_out:
-            ranks = _settle(start, lambda state: _join_in_place(state, laid_out, keys), tolerance)
-    total = ranks.agg(F.sum("rank")).scalar()
-    return ranks.select("node", (F.col("rank") / total).alias("score"))
-
-
-def _links(nodes: DataFrame, edges: DataFrame, damping: float, shard_size: int) -> DataFrame:
-    """The edges with their damped ``share``; those of a hub are spread over several shards.
-
-    Every node also gets a loop that carries its own values along, so that a step reads the state
-    only once.
-    """
-    outgoing = edges.groupBy("src").agg(
-        F.sum("weight").alias("out_weight"), F.ceil(F.count("*") / shard_size).alias("shards")
-    )
-    moves = join_aggregate(edges, outgoing, "src").select(
-        F.col("src").alias("node"),
-        hash_below(F.col("shards"), "dst").alias("shard"),
-        "dst",
-        (F.col("weight") / F.col("out_weight") * damping).alias("share"),
-        F.lit(0).alias("loop"),
-    )
-    return moves.union(nodes.select("node", F.lit(0), "node", F.lit(0.0), F.lit(1)))
-
-
-def _join_in_place(state: DataFrame, links: DataFrame, keys: list[str]) -> DataFrame:
-    """Bring each node's state to the partitions in which its links already lie."""
-    if "shard" in keys:
-        state = state.withColumn("shard", F.explode(F.sequence(F.lit(0), "last_shard")))
-    return links.join(state.hint("shuffle_hash"), keys)
-
-
-def _settle(state: DataFrame, follow: _Follow, tolerance: float) -> DataFrame:
-    """Run passes until every node's residual is negligible next to its ``rank``."""
-    unsettled = F.abs("residual_0") > F.col("rank") * tolerance
-    mixing = True
-    while not state.where(unsettled).isEmpty():
-        steps = materialize(_push(state, follow))
-        weights = _best_mix(steps) if mixing else None
-        # Should mixing ever stall, the plain sum of the steps is sure to converge.
-        mixing = weights is not None
-        state = _advance(steps, weights if mixing else [1.0] * STEPS_PER_PASS)
-    return state
-
-
-def _push(state: DataFrame, follow: _Follow) -> DataFrame:
-    """Add ``residual_1`` and so on: what becomes of the residual after each step of a pass."""
-    for latest, following in itertools.pairwise(_RESIDUALS):
-        carried = [f"sum(loop * {name}) AS {name}" for name in state.columns if name != "node"]
-        arrivals = follow(state).groupBy(F.col("dst").alias("node"))
-        state = arrivals.agg(*map(F.expr, [*carried, f"sum(share * {latest}) AS {following}"]))
-    return state
-
-
-def _best_mix(steps: DataFrame) -> list[float] | None:
-    """The weights of the steps that leave the least residual; None if they barely lessen it."""
-    count = len(_RESIDUALS)
-    pairs = itertools.combinations_with_replacement(_RESIDUALS, 2)
-    gram = np.zeros((count, count))
-    gram[np.triu_indices(count)] = steps.selectExpr(*[f"sum({a} * {b})" for a, b in pairs]).first()
-    gram += np.triu(gram, 1).T
-    # Adding a step to the rank takes that step off the residual and puts the next one on.
-    effect = np.eye(count, count - 1) - np.eye(count, count - 1, k=-1)
-    weights = np.linalg.lstsq(effect.T @ gram @ effect, effect.T @ gram[0], rcond=1e-13)[0]
-    left = np.eye(count)[0] - effect @ weights
-    return weights.tolist() if left @ gram @ left < gram[0, 0] / 4 else None
-
-
-def _advance(steps: DataFrame, weights: list[float]) -> DataFrame:
-    """The state after the weighted steps are added to the rank."""
-
-    def mix(residuals: list[str]) -> str:
-        return " + ".join(f"weights[{step}] * {name}" for step, name in enumerate(residuals))
-
-    taken, passed_on = mix(_RESIDUALS[:-1]), mix(_RESIDUALS[1:])
-    return steps.withColumn("weights", constant(weights, "array<double>")).selectExpr(
-        "node",
-        "last_shard",
-        f"rank + ({taken}) AS rank",
-        f"residual_0 - ({taken}) + ({passed_on}) AS residual_0",
-    )
+    outgoing = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
+    share = (F.col("weight") / F.col("out_weight") * damping).alias("share")
+    links = materialize(join_aggregate(edges, outgoing, "src").select("src", "dst", share))
+    jumps = nodes.select("node", F.lit(1.0).alias("amount"))
+    ranks = solve_flow(links, jumps, tolerance, max_links_per_shard)
+    release(links)
+    total = ranks.agg(F.sum("amount")).scalar()
+    return ranks.select("node", (F.col("amount") / total).alias("score"))

@@ -7,15 +7,17 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from shoptrail import filesystem
 from shoptrail.graph import markov
 from shoptrail.graph.communities import find_communities
 from shoptrail.graph.components import connected_components
 from shoptrail.graph.distances import nearest_sources
 from shoptrail.graph.pagerank import pagerank
 from shoptrail.plans import patterns, sql
+from shoptrail.runtime import scratch_root
 from shoptrail.sources.tables import read_actions
 from tests.comparison import connect
-from tests.shops import action, actions_of, frame, tuples, write_odd_shop
+from tests.shops import action, frame, tuples, write_odd_shop, write_shop
 
 EDGES = "src bigint, dst bigint, weight bigint"
 
@@ -126,9 +128,23 @@ def test_the_chain_matches_solving_it_anew_without_each_page(spark, tmp_path):
         assert figures == pytest.approx([conversion, without, without / conversion])
 
 
-def test_a_chain_too_large_to_invert_gives_the_same(spark):
-    log = [action("a", second, page_id=page) for second, page in enumerate([1, 2, 1, 3])]
-    log += [action("a", 9, page_id=3, pay_product_ids="1"), action("b", page_id=2), action("c")]
-    moves = markov.journey_moves(actions_of(spark, log))
-    inverted, summed = (np.array(tuples(markov.solve_chain(moves, limit))) for limit in (3, 2))
-    assert summed == pytest.approx(inverted, rel=1e-12)
+def test_a_chain_of_many_pages_and_long_journeys_reaches_its_limit(spark, tmp_path):
+    rng = random.Random(3)
+    log = [action("crawler", second, page_id=rng.randrange(600)) for second in range(3000)]
+    log += [action("reloader", second, page_id=700) for second in range(500)]
+    log += [action("buyer", second, page_id=second, pay_product_ids="1") for second in (0, 9)]
+    source = write_shop(tmp_path, user_visit_action=log)
+    solved = solve_absorption(source)
+    for page, _, *figures in tuples(markov.payment_probability(read_actions(spark, source))):
+        assert figures == pytest.approx(solved[page], rel=1e-7, abs=1e-12)
+
+
+def test_scratch_space_does_not_grow_with_the_iterations(spark):
+    def tables_left_by(length: int) -> int:
+        before = set(filesystem.list_names(spark, scratch_root(spark)))
+        chain = frame(spark, "src bigint, dst bigint", itertools.pairwise(range(length)))
+        connected_components(chain)
+        nearest_sources(nodes_of(spark, [0]), chain)
+        return len(set(filesystem.list_names(spark, scratch_root(spark))) - before)
+
+    assert tables_left_by(2) == tables_left_by(7) == 2
