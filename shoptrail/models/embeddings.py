@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.columns import constant, hash_fraction
 from shoptrail.operators.actions import session_rows
 from shoptrail.operators.joins import join_aggregate
-from shoptrail.runtime import materialize
+from shoptrail.runtime import materialize, supersede
 
 # A trace of the starting point is kept, so that no vector can come out as zero.
 _TRACE = 1e-6
@@ -41,7 +41,7 @@ def product_vectors(
         .drop("start")
     )
     for _ in range(hops):
-        products = materialize(_hop(products, clicks, axes))
+        products = supersede(products, _hop(products, clicks, axes))
 
     # What all products have in common says nothing about any of them.
     middle = constant(list(products.agg(*map(F.avg, axes)).first()), "array<double>")

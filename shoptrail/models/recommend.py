@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.columns import hash_below, or_zero, sums
 from shoptrail.functions.times import time_literal
 from shoptrail.operators.actions import item_events, user_rows
+from shoptrail.operators.joins import join_aggregate
 from shoptrail.operators.ranking import top_per_group
 from shoptrail.operators.timeline import SlicedOrder, repeat_rows
 from shoptrail.runtime import materialize
@@ -20,15 +21,12 @@ _PAIR = ["user_id", "product_id"]
 _SLICES_PER_POPULARITY = 64
 
 
-def recommend_products(
-    actions: DataFrame, holdout: date, k: int = 10, tastes: int = 5, shelf: int = 20
-) -> DataFrame:
+def recommend_products(actions: DataFrame, holdout: date, k: int = 10) -> DataFrame:
     """The ``k`` best products for each user that they hadn't clicked or bought before ``holdout``.
 
-    The model sums a user up by their ``tastes`` favourite categories, and a category by the
-    ``shelf`` products that most users met. A product's score is the category's share of the user's
-    engagement times the product's share of the category. Users whom that leaves short are topped
-    up from all other products by popularity, with scores below zero.
+    A product's score is its category's share of the user's engagement times the product's share of
+    the category's users, and the ``k`` highest scores are found exactly. Users whose categories
+    have too few products left are topped up by popularity, with scores below zero.
     """
     past = user_rows(actions).where(F.col("action_time") < time_literal(holdout))
     kind = F.col("kind")
@@ -43,11 +41,17 @@ def recommend_products(
     )
     products = materialize(_describe_products(met))
 
-    interests = met.join(products, "product_id").groupBy("user_id", "category_id")
-    favourites = _leading(interests.agg(*sums("engagement")), "user_id", "engagement", tastes)
-    shelves = materialize(_leading(products, "category_id", "users", shelf))
-    candidates = favourites.join(shelves, "category_id").select(
-        *_PAIR, (F.col("engagement") * F.col("users")).alias("score")
+    interests = (
+        met.join(products, "product_id")
+        .groupBy("user_id", "category_id")
+        .agg(*sums("engagement"), (F.count("*") + k).alias("depth"))
+    )
+    shelves = _chart(_as_share(products, "category_id", "users", "popularity"), ["category_id"])
+    # Whoever has met n products of a category finds its k best others among its first n + k.
+    candidates = (
+        repeat_rows(_as_share(interests, "user_id", "engagement", "taste"), "depth", "place")
+        .join(shelves, ["category_id", "place"])
+        .select(*_PAIR, (F.col("taste") * F.col("popularity")).alias("score"))
     )
     by_score = [F.desc("score"), "product_id"]
     personal = materialize(
@@ -68,16 +72,19 @@ def _describe_products(met: DataFrame) -> DataFrame:
     )
 
 
-def _leading(rows: DataFrame, group: str, amount: str, count: int) -> DataFrame:
-    """Each group's ``count`` rows with the largest ``amount``, given as a share of the group."""
-    ties = [name for name in rows.columns if name not in (group, amount)]
-    totals = rows.groupBy(group).agg(F.sum(amount).alias("total"))
-    return (
-        top_per_group(rows, [group], [F.desc(amount), *ties], count)
-        .join(totals, group)
-        .withColumn(amount, F.col(amount) / F.col("total"))
-        .drop("rank", "total")
-    )
+def _as_share(rows: DataFrame, group: str, amount: str, name: str) -> DataFrame:
+    """Add ``name``: the row's share of its group's ``amount``."""
+    totals = rows.groupBy(group).agg(F.sum(amount).alias(name))
+    return join_aggregate(rows, totals, group).withColumn(name, F.col(amount) / F.col(name))
+
+
+def _chart(products: DataFrame, by: list[str]) -> DataFrame:
+    """Add each product's ``place`` from 1 by its ``users``, within its ``by`` group."""
+    tie_break = hash_below(_SLICES_PER_POPULARITY, "product_id")
+    tiers = products.withColumn("tier", tie_break - F.col("users") * _SLICES_PER_POPULARITY)
+    in_order = SlicedOrder(by, ["tier", "product_id"], F.col("tier"))
+    placed = in_order.sum_before(tiers, F.lit(1), "ahead")
+    return placed.select(*products.columns, (F.col("ahead") + 1).alias("place"))
 
 
 def _popular_fallback(
@@ -94,16 +101,9 @@ def _popular_fallback(
         .where(or_zero("count") < k)
         .select("user_id", "depth")
     )
-    tie_break = hash_below(_SLICES_PER_POPULARITY, "product_id")
-    tiers = products.withColumn("tier", tie_break - F.col("users") * _SLICES_PER_POPULARITY)
-    chart = (
-        SlicedOrder([], ["tier", "product_id"], F.col("tier"))
-        .sum_before(tiers, F.lit(1), "ahead")
-        .select("product_id", "users", (F.col("ahead") + 1).alias("place"))
-    )
     return (
         repeat_rows(short, "depth", "place")
-        .join(chart, "place")
+        .join(_chart(products, []), "place")
         .join(met.select(*_PAIR).union(personal.select(*_PAIR)), _PAIR, "left_anti")
         .select(*_PAIR, (-1 / F.col("users")).alias("score"))
     )

@@ -1,110 +1,138 @@
 """Audience segments, learned by k-means from the categories that users click.
 
 A user is a handful of rows, their share of clicks in each category, and never a dense vector. The
-segments are seeded from the data, not at random, so they are the same from run to run.
+centres are rows too, so every category counts. All draws are hashes of the data, so the segments
+are the same from run to run.
 """
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.columns import constant, or_zero, sums
+from shoptrail.functions.columns import constant, hash_fraction, sums
 from shoptrail.operators.categories import category_clicks
-from shoptrail.runtime import cached, materialize, shuffle_partitions
+from shoptrail.operators.joins import join_aggregate
+from shoptrail.operators.ranking import top
+from shoptrail.runtime import materialize, release, supersede
 
-# Only this many categories steer the split, which bounds the size of the centres.
-MAX_AXES = 512
+_SEEDS_PER_SEGMENT = 4
+# Products are summed as whole numbers, so that equal users get equal sums in any order.
+_UNITS = 10**15
 
 
 def cluster_shoppers(
-    actions: DataFrame,
-    segments: int = 8,
-    min_clicks: int = 5,
-    max_iterations: int = 20,
-    min_gain: float = 0.005,
+    actions: DataFrame, segments: int = 8, min_clicks: int = 5, min_gain: float = 0.005
 ) -> DataFrame:
     """Split the users with ``min_clicks`` or more into segments by how their clicks are shared out.
 
-    It stops once an iteration widens the spread between the segments by under ``min_gain`` of it.
+    It stops once an iteration lessens the squared distances by under ``min_gain`` of their sum.
     ``distance`` is Euclidean, from the user's shares of all categories to their segment's mean.
     """
-    shares = (
+    shares = materialize(
         category_clicks(actions.where(F.isnotnull("user_id")))
         .groupBy("user_id", "category_id")
         .agg(F.count("*").alias("clicks"))
-        .repartition(shuffle_partitions(actions.sparkSession), "user_id")
         .withColumn("click_count", F.sum("clicks").over(Window.partitionBy("user_id")))
         .where(F.col("click_count") >= min_clicks)
         .withColumn("share", F.col("clicks") / F.col("click_count"))
     )
-    with cached(shares):
-        placed = materialize(_k_means(shares, segments, max_iterations, min_gain))
-    return _distances(placed)
+    if shares.isEmpty():
+        return _distances(shares.withColumn("segment", F.lit(0)))
+    placed, earlier = _seeded(shares, segments), math.inf
+    while True:
+        centres = materialize(_means(shares.join(placed, "user_id")))
+        placed = supersede(placed, _nearest(shares, centres))
+        release(centres)
+        error = placed.agg(F.sum("squared_distance")).first()[0]
+        if error >= earlier * (1 - min_gain):
+            return _distances(shares.join(placed, "user_id"))
+        earlier = error
 
 
-def _k_means(shares: DataFrame, segments: int, max_iterations: int, min_gain: float) -> DataFrame:
-    """Add each user's ``segment``.
+def _seeded(shares: DataFrame, segments: int) -> DataFrame:
+    """A first ``segment`` for each user, in the manner of k-means|| (Bahmani et al., 2012).
 
-    Segment 0 starts at the average user. The others start halfway from there to a user who clicks
-    only one category, for the categories in which users differ most.
+    Real users are drawn as seeds, several for each segment: first evenly, then the more likely the
+    further they are from the seeds so far. The groups around them are then merged.
     """
-    users = shares.agg(F.sum("share")).first()[0]
-    if users is None:
-        return shares.withColumn("segment", F.lit(0))
-    mean = F.sum("share") / users
-    variance = F.sum(F.col("share") ** 2) / users - mean**2
-    varied = (
-        shares.groupBy("category_id")
-        .agg(mean.alias("mean"), variance.cast("float").alias("variance"))
-        .orderBy(F.desc("variance"), "category_id")
-        .take(MAX_AXES)
-    )
-    axes = constant([row.category_id for row in varied], "array<bigint>")
-    axis_of_category = F.nullifzero(F.array_position(axes, F.col("category_id"))) - 1
-    points = shares.withColumn("axis", axis_of_category)
-    average = np.array([row.mean for row in varied])
-    centres = np.vstack([average, (average + np.eye(len(varied))[: segments - 1]) / 2])
-
-    spread = 0.0
-    for _ in range(max_iterations):
-        totals, sizes = np.zeros_like(centres), np.zeros(len(centres))
-        placed = _nearest(points, centres).groupBy("segment", "axis")
-        for segment, axis, share in placed.agg(F.sum("share")).collect():
-            sizes[segment] += share
-            if axis is not None:
-                totals[segment, axis] = share
-        filled = sizes > 0
-        centres[filled] = totals[filled] / sizes[filled, None]
-        earlier, spread = spread, sizes @ ((centres - average) ** 2).sum(axis=1)
-        if spread <= earlier * (1 + min_gain):
-            break
-    return _nearest(points, centres)
-
-
-def _nearest(points: DataFrame, centres: np.ndarray) -> DataFrame:
-    """Add the ``segment`` whose centre is nearest to each user."""
-    user, axis, share = Window.partitionBy("user_id"), F.col("axis"), F.col("share")
-    # The squared distance, less the user's own squared length, which is the same for all centres.
-    distances = [
-        float(centre @ centre)
-        - 2 * or_zero(F.sum(share * constant(centre.tolist(), "array<double>")[axis]).over(user))
-        for centre in centres
+    batch = _SEEDS_PER_SEGMENT * segments
+    placed = shares.select("user_id").distinct().withColumn("squared_distance", F.lit(1.0))
+    seeds = None
+    for draw in range(2):
+        far = placed.where(F.col("squared_distance") > 1e-9)
+        wait = -F.log1p(-hash_fraction(F.lit(draw), "user_id")) / F.col("squared_distance")
+        drawn = shares.join(F.broadcast(top(far, [wait, "user_id"], batch)), "user_id").select(
+            (F.col("rank") - 1 + draw * batch).alias("segment"),
+            "category_id",
+            F.col("share").alias("mean"),
+        )
+        seeds = materialize(drawn) if seeds is None else supersede(seeds, seeds.union(drawn))
+        placed = supersede(placed, _nearest(shares, seeds))
+    release(seeds)
+    merged = constant(_merge_groups(shares, placed, 2 * batch, segments), "array<int>")
+    return supersede(placed, placed.withColumn("segment", merged[F.col("segment")]))
+
+
+def _merge_groups(shares: DataFrame, placed: DataFrame, groups: int, segments: int) -> list[int]:
+    """The segment of each group, after merging those that cost least to merge (Ward, 1963).
+
+    Only the groups' sizes and the dot products of their means leave the cluster.
+    """
+    sizes, dots = np.zeros(groups), np.zeros((groups, groups))
+    for group, size in placed.groupBy("segment").count().collect():
+        sizes[group] = size
+    means = _means(shares.join(placed, "user_id"))
+    pairs = means.join(means.toDF("other", "category_id", "other_mean"), "category_id")
+    product = F.sum((F.col("mean") * F.col("other_mean") * _UNITS).cast("long")) / _UNITS
+    for group, other, dot in pairs.groupBy("segment", "other").agg(product).collect():
+        dots[group, other] = dot
+
+    members = np.diag(sizes)[sizes > 0]
+    while len(members) > segments:
+        totals = members.sum(axis=1, keepdims=True)
+        between = (members / totals) @ dots @ (members / totals).T
+        apart = between.diagonal()[:, None] + between.diagonal() - 2 * between
+        costs = apart * totals * totals.T / (totals + totals.T)
+        np.fill_diagonal(costs, np.inf)
+        kept, absorbed = np.unravel_index(costs.argmin(), costs.shape)
+        members[kept] += members[absorbed]
+        members = np.delete(members, absorbed, axis=0)
+    return members.argmax(axis=0).tolist()
+
+
+def _means(placed: DataFrame) -> DataFrame:
+    """The centres: each segment's ``mean`` share of each category that it clicks."""
+    users = F.round(F.sum("share").over(Window.partitionBy("segment")))
+    totals = placed.groupBy("segment", "category_id").agg(*sums("share"))
+    return totals.select("segment", "category_id", (F.col("share") / users).alias("mean"))
+
+
+def _nearest(shares: DataFrame, centres: DataFrame) -> DataFrame:
+    """For each user, the ``segment`` of the nearest centre and the ``squared_distance`` to it."""
+    squares = dict(centres.groupBy("segment").agg(F.sum(F.col("mean") ** 2)).collect())
+    means = F.map_from_entries(F.collect_list(F.struct("segment", "mean"))).alias("means")
+    options = [
+        F.expr(
+            f"struct({square!r}D + sum(bigint({_UNITS} * share * "
+            f"(share - 2 * coalesce(means[{segment}], 0)))) / {_UNITS} AS square, {segment} AS id)"
+        )
+        for segment, square in squares.items()
     ]
-    segment = F.array_position("distances", F.array_min("distances")) - 1
-    measured = points.withColumn("distances", F.array(*distances))
-    return measured.withColumn("segment", segment.cast("int")).drop("distances")
+    return (
+        join_aggregate(shares, centres.groupBy("category_id").agg(means), "category_id", "left")
+        .groupBy("user_id")
+        .agg(F.array_min(F.array(*options)).alias("nearest"))
+        .selectExpr("user_id", "nearest.id AS segment", "abs(nearest.square) AS squared_distance")
+    )
 
 
 def _distances(placed: DataFrame) -> DataFrame:
     """Each user's distance from the segment's mean, from only the categories that they clicked."""
     segment = Window.partitionBy("segment")
     share, mean = F.col("share"), F.col("mean")
-    means = materialize(
-        placed.groupBy("segment", "category_id")
-        .agg(*sums("share"))
-        .select("segment", "category_id", (share / F.sum(share).over(segment)).alias("mean"))
-        .withColumn("mean_square", F.sum(mean**2).over(segment))
-    )
+    means = materialize(_means(placed).withColumn("mean_square", F.sum(mean**2).over(segment)))
     unclicked = F.greatest(F.max("mean_square") - F.sum(mean**2), F.lit(0.0))
     return (
         placed.join(means, ["segment", "category_id"])

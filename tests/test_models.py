@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from shoptrail import schemas
-from shoptrail.models import churn, forecast, outliers, recommend, search_intent, sessions
+from shoptrail.models import churn, forecast, outliers, recommend, search_intent, segments, sessions
 from shoptrail.plans import predictions, sql
 from shoptrail.plans.index import analyses
 from tests.comparison import connect
@@ -121,6 +121,28 @@ def test_a_user_who_met_nearly_everything_gets_all_that_is_left(spark):
     assert tuples(found, "user_id", "rank", "product_id") == [(1, 1, 60), (1, 2, 61), (1, 3, 62)]
 
 
+def test_a_favourite_category_is_recommended_beyond_its_best_known_products(spark):
+    def clicks(user: int, category: int, products) -> list[dict]:
+        click = action(user_id=user, click_category_id=category)
+        return [click | {"click_product_id": product} for product in products]
+
+    log = clicks(1, 5, range(20)) + clicks(2, 5, range(21))
+    log += [row for user in range(3, 9) for row in clicks(user, 6, range(100, 115))]
+    found = recommend.recommend_products(actions_of(spark, log), HOLDOUT).where("user_id = 1")
+    assert tuples(found.where("rank = 1"), "product_id", "score") == [(20, pytest.approx(1 / 41))]
+
+
+def test_groups_that_differ_only_in_quiet_categories_are_told_apart(spark):
+    # Each of 600 lone users has a category that varies more than any of the two groups' do.
+    clicks = [(user, user) for user in range(600) for _ in range(5)]
+    clicks += [(user, user // 100 * 1000 + n) for user in range(2040, 2160) for n in range(9)]
+    log = [action(user_id=user, click_category_id=category) for user, category in clicks]
+    found = dict(tuples(segments.cluster_shoppers(actions_of(spark, log)), "user_id", "segment"))
+    one, other = ({found[user] for user in range(first, first + 60)} for first in (2040, 2100))
+    assert len(one) == len(other) == 1
+    assert one != other
+
+
 def test_segments_are_tighter_than_one_crowd(trained, ask):
     found = trained("cluster_shoppers").set_index("user_id")
     clicks = ask("FROM user_visit_action WHERE user_id <> -1 AND click_category_id <> -1")
