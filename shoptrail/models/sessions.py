@@ -91,9 +91,8 @@ def predict_next_page(actions: DataFrame, holdout: date) -> DataFrame:
     The guess is the page that most often followed the current one. For a page that nothing
     followed, it is the most viewed page.
     """
-    views = materialize(paths.page_views(actions))
     is_past = F.col("action_time") < time_literal(holdout)
-    past = views.where(is_past)
+    past = materialize(paths.page_views(actions).where(is_past))
     moves = materialize(
         paths.page_moves(paths.with_next_view(past))
         .groupBy("from_page", "to_page")
@@ -108,7 +107,8 @@ def predict_next_page(actions: DataFrame, holdout: date) -> DataFrame:
         .limit(1)
     )
     begun = past.select("session_id").distinct()
-    fresh = join_aggregate(views.where(~is_past), begun, "session_id", "left_anti")
+    later = paths.path_rows(actions).where(~is_past)
+    fresh = materialize(join_aggregate(later, begun, "session_id", "left_anti"))
     guesses = likeliest.select("from_page", F.col("to_page").alias("guess"))
     return join_aggregate(paths.page_hops(fresh), guesses, "from_page", "left").select(
         "session_id",

@@ -6,6 +6,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.columns import ColumnOrName, as_column
 from shoptrail.functions.text import null_if_empty, parse_ids
 from shoptrail.functions.times import parse_day, parse_time
 from shoptrail.params import DateRange
@@ -15,9 +16,9 @@ EVENT_COUNTS = ("click_count", "order_count", "pay_count")
 ROW_KIND_COUNTS = ("search_rows", "click_rows", "order_rows", "payment_rows")
 
 
-def logged_in_range(dates: DateRange, column: str = "date") -> Column:
+def logged_in_range(dates: DateRange, column: ColumnOrName = "date") -> Column:
     """Whether the raw date text is in ``dates``. Compared as text, it reaches the file scan."""
-    logged = F.col(column)
+    logged = as_column(column)
     return (logged > dates.start.isoformat()) & (logged < dates.end.isoformat())
 
 

@@ -6,10 +6,10 @@ constants in the plan, so nothing is joined to them by range, and equal dates ar
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.columns import all_of, any_of, constant, or_zero, sums
+from shoptrail.functions.columns import all_of, any_of, constant, or_zero, sorted_set, sums
 from shoptrail.operators import categories, distribution
 from shoptrail.operators.actions import (
     EVENT_COUNTS,
@@ -18,12 +18,15 @@ from shoptrail.operators.actions import (
     session_rows,
 )
 from shoptrail.operators.audience import fits_profile, wanted_actions, with_profiles
-from shoptrail.operators.conversion import HopCounter, counter_chain, flow_legs
+from shoptrail.operators.conversion import flow_legs
 from shoptrail.operators.sessions import SPAN_COLUMNS, merge_summaries, summarize_sessions
+from shoptrail.operators.timeline import time_slice
 from shoptrail.params import DateRange, Task
 
 Tasks = Mapping[int, Task]
 
+_HOP = ("range_id", "from_page", "to_page")
+
 
 def _number_table(spark: SparkSession, rows: list[tuple], columns: list[str]) -> DataFrame:
     row = F.explode(constant(rows, "array<array<bigint>>")).alias("row")
@@ -124,28 +127,83 @@ def task_conversion(log: DataFrame, tasks: Tasks) -> DataFrame:
     """Single-hop conversion for each task that has a page flow: one row per task and step."""
     tasks = {task_id: task for task_id, task in tasks.items() if task.page_flow}
     range_ids = _range_ids(tasks)
-    rows = _once_per_range(session_rows(_actions_covering(log, tasks)), range_ids)
-    counter = HopCounter(task.page_flow for task in tasks.values())
-    totals = (
-        counter.count(rows, by=["range_id"])
-        .groupBy("range_id")
-        .agg(F.array(*map(F.sum, counter.names)).cast("array<bigint>").alias("totals"))
-    )
-    # Each step of each task, with where in its range's totals to find its hops and its base.
-    steps = []
-    for task_id, task in tasks.items():
-        chain = [counter.names.index(name) for name in counter_chain(task.page_flow)]
-        for step, leg in enumerate(flow_legs(task.page_flow), start=1):
-            steps.append((task_id, step, *leg, range_ids[task.dates], chain[step], chain[step - 1]))
-    keys = ["task_id", "step", "from_page", "to_page"]
+    # Step 0 stands for the views of the flow's first page.
+    steps = [
+        (task_id, step, range_ids[task.dates], *leg)
+        for task_id, task in tasks.items()
+        for step, leg in enumerate([(task.page_flow[0], None), *flow_legs(task.page_flow)])
+    ]
+    legs = {step[-2:] for step in steps}
+    counts = _hop_counts(session_rows(_actions_covering(log, tasks)), range_ids, legs)
+    wanted = _number_table(log.sparkSession, steps, ["task_id", "step", *_HOP])
+    base = F.lag("hop_count").over(Window.partitionBy("task_id").orderBy("step"))
     return (
-        _number_table(log.sparkSession, steps, [*keys, "range_id", "hops", "base"])
-        .withColumn("step", F.col("step").cast("int"))
-        .join(totals, "range_id", "left")
-        .select(
-            *keys,
-            or_zero(F.expr("totals[hops]")).alias("hop_count"),
-            or_zero(F.expr("totals[base]")).alias("base_count"),
-        )
+        wanted.withColumn("hop", F.array(*_HOP))
+        .join(counts, "hop", "left")
+        .withColumns({"step": F.col("step").cast("int"), "hop_count": or_zero("count")})
+        .select("task_id", "step", "from_page", "to_page", "hop_count", base.alias("base_count"))
+        .where(F.col("step") > 0)
         .withColumn("rate", F.try_divide("hop_count", "base_count"))
     )
+
+
+def _hop_counts(rows: DataFrame, range_ids: Mapping[DateRange, int], legs: set[tuple]) -> DataFrame:
+    """The ``count`` of each ``hop``, a range and one of ``legs``. A leg to null counts views.
+
+    Each stretch of a path is shuffled once, with its views' log dates. Only then is it cut to each
+    range, and all that travels on are counts and the pages at its ends.
+    """
+
+    def pages_within(dates: DateRange) -> Column:
+        return F.filter("views", lambda view: logged_in_range(dates, view["logged"]))["page_id"]
+
+    stretches = (
+        rows.groupBy("session_id", time_slice().alias("slice"))
+        .agg(sorted_set(F.struct("action_time", "page_id", "logged")).alias("views"))
+        .withColumn("paths", F.array(*map(pages_within, range_ids)).cast("array<array<bigint>>"))
+    )
+    page, count = F.col("from_page"), F.col("count")
+    inside = (
+        stretches.select(F.posexplode("paths").alias("range_id", "path"))
+        .select("*", F.posexplode("path").alias("at", "from_page"))
+        .where(page.isin([start for start, _ in legs]))
+        .groupBy("range_id", page, F.get("path", F.col("at") + 1).alias("to_page"))
+        .count()
+    )
+    counted = rows.where(F.col("page_id").isin([a for a, b in legs if b in (a, None)]))
+    daily = counted.groupBy("logged", F.col("page_id").alias("from_page")).count()
+    views = _once_per_range(daily, range_ids)
+
+    def entry(to_page: Column, amount: Column) -> Column:
+        return F.struct(F.array("range_id", page, to_page).alias("hop"), amount.alias("count"))
+
+    # A stretch holds the copies of a view once. All views less those it holds thus hop in place.
+    onward = entry(F.col("to_page"), F.when(F.isnotnull("to_page"), count))
+    return (
+        inside.select(F.inline(F.array(onward, entry(page, -count))))
+        .union(views.select(F.inline(F.array(entry(F.lit(None), count), entry(page, count)))))
+        .union(_crossings(stretches, len(range_ids)).select(F.array(*_HOP), count))
+        .groupBy("hop")
+        .agg(*sums("count"))
+    )
+
+
+def _crossings(stretches: DataFrame, ranges: int) -> DataFrame:
+    """Per range, the ``count`` of each hop from a stretch into the session's next with views."""
+    ends = stretches.select(
+        "session_id",
+        "slice",
+        F.transform("paths", lambda path: F.get(path, 0)).alias("to_page"),
+        F.transform("paths", lambda path: F.try_element_at(path, F.lit(-1))).alias("last"),
+    )
+    earlier = Window.partitionBy("session_id").orderBy("slice")
+    earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+    left_from = [F.last(F.get("last", at), ignorenulls=True).over(earlier) for at in range(ranges)]
+    return (
+        ends.withColumn("from_page", F.array(*left_from).cast("array<bigint>"))
+        .select(F.posexplode(F.arrays_zip("from_page", "to_page")).alias("range_id", "pages"))
+        .select("range_id", "pages.*")
+        .dropna()
+        .groupBy(*_HOP)
+        .count()
+    )

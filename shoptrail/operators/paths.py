@@ -5,12 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.columns import sorted_set, sum_if, sums
+from shoptrail.functions.columns import or_zero, sorted_set, sum_if, sums
 from shoptrail.functions.times import seconds_between
 from shoptrail.operators.actions import is_order, is_payment, session_rows
 from shoptrail.operators.ranking import top
 from shoptrail.operators.sessions import summarize_sessions
 from shoptrail.operators.timeline import collapse, repeat_rows, time_slice, timeline
+from shoptrail.runtime import materialize
+
+MAX_UNFOLDED_ROWS = 200_000
+
+_ROWS_SAMPLED_AT_LIMIT = 50
 
 
 def page_views(actions: DataFrame) -> DataFrame:
@@ -41,24 +46,70 @@ def page_moves(steps: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return moves.where(F.col("moves") > 0)
 
 
+def path_rows(actions: DataFrame, max_unfolded: int = MAX_UNFOLDED_ROWS) -> DataFrame:
+    """The views for :func:`page_hops`, in a form in which every slice of a session fits a task.
+
+    Folding copies costs a shuffle of the log. It is spent only if a sample shows a slice of over
+    about ``max_unfolded`` rows, and never changes the hops.
+    """
+    rate = min(1.0, _ROWS_SAMPLED_AT_LIMIT / max_unfolded)
+    slices = collapse(session_rows(actions.sample(rate, seed=0)), "session_id", time_slice())
+    if slices.where(F.col("copies") > rate * max_unfolded).isEmpty():
+        return session_rows(actions).select("session_id", "action_time", "page_id")
+    return page_views(actions)
+
+
 def page_hops(views: DataFrame) -> DataFrame:
-    """From :func:`page_views`: every pair of neighbours in a path, with its ``step`` from 1."""
-    placed = timeline(["session_id"], "page_id").sum_before(views, "copies", "before")
-    onward = with_next_view(placed).where(F.isnotnull("next_page"))
-    in_place = repeat_rows(placed.withColumn("stays", F.col("copies") - 1), "stays", "copy")
+    """From :func:`path_rows`: every pair of neighbours in a path, with its ``step`` from 1.
+
+    Each slice of a session crosses the shuffle once, packed into one row. From the session's other
+    slices it learns only how many views come before it and which one comes after.
+    """
+    if "copies" in views.columns:
+        return _hops_of_folded_views(views)
+    stretches = views.groupBy("session_id", time_slice().alias("slice")).agg(
+        F.sort_array(F.collect_list(F.struct("action_time", "page_id"))).alias("views")
+    )
+    in_order = Window.partitionBy("session_id").orderBy("slice")
+    summaries = stretches.select(
+        "session_id", "slice", F.size("views").alias("size"), F.get("views", 0).alias("first")
+    )
+    context = summaries.select(
+        "session_id",
+        "slice",
+        (F.sum("size").over(in_order) - F.col("size")).alias("before"),
+        F.lead("first").over(in_order).alias("after"),
+    ).where((F.col("before") > 0) | F.isnotnull("after"))
+    following = F.coalesce(F.get("views", F.col("at") + 1), "after")
+    return (
+        stretches.join(context, ["session_id", "slice"], "left")
+        .select("*", F.posexplode("views").alias("at", "view"))
+        .where(following.isNotNull())
+        .select(_hop(or_zero("before") + F.col("at") + 1, F.col("view"), following))
+    )
 
-    def hops(rows: DataFrame, copy: str, to_page: str, to_time: str) -> DataFrame:
-        return rows.select(
-            "session_id",
-            (F.col("before") + F.col(copy)).alias("step"),
-            F.col("page_id").alias("from_page"),
-            F.col(to_page).alias("to_page"),
-            F.col("action_time").alias("from_time"),
-            seconds_between("action_time", to_time).alias("seconds"),
-        )
 
-    return hops(onward, "copies", "next_page", "next_time").union(
-        hops(in_place, "copy", "page_id", "action_time")
+def _hop(step: Column, view: Column, following: Column) -> list[Column]:
+    return [
+        F.col("session_id"),
+        step.alias("step"),
+        view["page_id"].alias("from_page"),
+        following["page_id"].alias("to_page"),
+        view["action_time"].alias("from_time"),
+        seconds_between(view["action_time"], following["action_time"]).alias("seconds"),
+    ]
+
+
+def _hops_of_folded_views(views: DataFrame) -> DataFrame:
+    """The hops from view to view, and those between copies, which many tasks unfold."""
+    path = timeline(["session_id"], "page_id")
+    placed = materialize(path.sum_before(views, "copies", "before"))
+    placed = placed.withColumn("view", F.struct("action_time", "page_id"))
+    before, view = F.col("before"), F.col("view")
+    onward = path.lead(placed, following="view").where(F.isnotnull("following"))
+    in_place = repeat_rows(placed.withColumn("stays", F.col("copies") - 1), "stays", "copy")
+    return onward.select(_hop(before + F.col("copies"), view, F.col("following"))).union(
+        in_place.select(_hop(before + F.col("copy"), view, view))
     )
 
 

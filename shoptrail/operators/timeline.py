@@ -62,7 +62,7 @@ class SlicedOrder:
             return {name: F.lead(column).over(window) for name, column in columns.items()}
 
         within = self._within_slice()
-        sliced = rows.withColumn(_SLICE, self.slice_by).withColumns(
+        sliced = self._dealt_out(rows).withColumns(
             {
                 **from_next_row(within),
                 "_opens": F.row_number().over(within) == 1,
@@ -91,6 +91,11 @@ class SlicedOrder:
         carried = self._carry(rows, F.min, value, name, F.min(value).over(self._within_slice()))
         return carried.withColumn(name, F.least(name, _CARRIED)).drop(_CARRIED)
 
+    def _dealt_out(self, rows: DataFrame) -> DataFrame:
+        """Spread the slices over the tasks. After a join on the key, Spark by itself wouldn't."""
+        keyed = rows.where(all_of(map(F.isnotnull, self.keys)))
+        return keyed.repartition(*self.keys, self.slice_by).withColumn(_SLICE, self.slice_by)
+
     def _within_slice(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, _SLICE).orderBy(*self.order)
 
@@ -106,8 +111,7 @@ class SlicedOrder:
         slice_key = [*self.keys, _SLICE]
         # The summaries share this shuffle only if Spark can neither filter nor prune their side of
         # it any further. So the keys are known to be present, and the summaries read every column.
-        keyed = rows.where(all_of(map(F.isnotnull, self.keys)))
-        sliced = keyed.repartition(*self.keys, self.slice_by).withColumn(_SLICE, self.slice_by)
+        sliced = self._dealt_out(rows)
         reads_every_column = F.max(F.hash(*rows.columns)).isNotNull()
         earlier = (
             Window.partitionBy(*self.keys)
@@ -183,6 +187,7 @@ def _look_ahead(
     return (
         rows.withColumn("_second", epoch_seconds("action_time"))
         .withColumn(_SLICE, F.explode(seen_from))
+        .repartition(*keys, _SLICE)
         .withColumn(name, compute(Window.partitionBy(*keys, _SLICE)))
         .where(F.col(_SLICE) == own)
         .drop(_SLICE, "_second")

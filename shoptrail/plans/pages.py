@@ -11,12 +11,12 @@ from shoptrail.sources.tables import read_actions, read_users
 
 def page_hops(spark: SparkSession, source: str) -> DataFrame:
     """Every page view paired with the next one in its session."""
-    return paths.page_hops(paths.page_views(read_actions(spark, source)))
+    return paths.page_hops(paths.path_rows(read_actions(spark, source)))
 
 
 def hops_in_flow(spark: SparkSession, source: str) -> DataFrame:
     """The hops within the standard dates that are a leg of the page flow."""
-    hops = paths.page_hops(paths.page_views(read_actions(spark, source, DATES)))
+    hops = paths.page_hops(paths.path_rows(read_actions(spark, source, DATES)))
     return conversion.hops_in_flow(hops, PAGE_FLOW)
 
 
