@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -29,6 +29,20 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(hadoop_path)
 
 
+def write_line(spark: SparkSession, path: str, line: str) -> None:
+    """Create a file that holds one line of ASCII text."""
+    file_system, hadoop_path = _resolve(spark, path)
+    with closing(file_system.create(hadoop_path, False)) as stream:
+        stream.writeBytes(f"{line}\n")
+
+
+def read_line(spark: SparkSession, path: str) -> str:
+    """What :func:`write_line` wrote."""
+    file_system, hadoop_path = _resolve(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return stream.readLine()
+
+
 class OwnFolder:
     """A folder under a name that this run made up, and so the only kind that it may remove."""
 

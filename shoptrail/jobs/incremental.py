@@ -15,7 +15,7 @@ from shoptrail.operators.estimates import (
     unique_visitors,
 )
 from shoptrail.operators.sessions import ROLLUP_SCHEMA, merge_rollups, session_rollup
-from shoptrail.runtime import materialize
+from shoptrail.runtime import materialize, release
 from shoptrail.sources import sinks
 from shoptrail.sources.batch_tables import AppendTable, BatchId, UpsertTable
 
@@ -52,8 +52,9 @@ class SessionTable:
         if self._table.has(batch):
             return
         arrived = materialize(session_rollup(normalize_actions(log)))
-        continued = self.read().join(arrived, "session_id", "left_semi")
+        continued = self._table.read(near=arrived).join(arrived, "session_id", "left_semi")
         self._table.upsert(batch, merge_rollups(arrived.unionByName(continued)))
+        release(arrived)
 
     def read(self) -> DataFrame:
         """One row per session, over all the merged batches."""
@@ -90,6 +91,7 @@ class DailyCategoryTable:
         )
         sinks.replace_partitions(touched_days, self.counts_path, "day")
         self._ledger.append(batch, added)
+        release(added)
 
     def read(self) -> DataFrame:
         """The counts. ``refreshed`` marks the days that a batch after the first one added to."""
@@ -109,12 +111,11 @@ class VisitorSketchTable:
         """Fold a batch into the summaries of its days. A batch merged before is ignored."""
         if self._days.has(batch):
             return
-        arrived = daily_visitor_sketches(normalize_actions(log))
-        if not self._days.is_new():
-            arrived = materialize(arrived)
-            stored = self._days.read().join(arrived, "day", "left_semi")
-            arrived = arrived.unionByName(stored).groupBy("day").agg(*merged_visitor_sketches())
-        self._days.upsert(batch, arrived)
+        arrived = materialize(daily_visitor_sketches(normalize_actions(log)))
+        stored = self._days.read(near=arrived).join(arrived, "day", "left_semi")
+        merged = arrived.unionByName(stored).groupBy("day").agg(*merged_visitor_sketches())
+        self._days.upsert(batch, merged)
+        release(arrived)
 
     def read(self) -> DataFrame:
         """Views and estimated users and sessions per day, week and overall, without the log."""

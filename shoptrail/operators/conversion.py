@@ -10,7 +10,7 @@ to a few numbers, and only those of one session ever meet.
 """
 
 import itertools
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -56,25 +56,19 @@ def counter_chain(flow: Flow) -> list[str]:
 
 
 class HopCounter:
-    """Counts what the conversion of one or more flows needs, in the columns ``names``."""
+    """Counts what the conversion of a flow needs, in the columns ``names``."""
 
-    def __init__(self, flows: Iterable[Flow]):
-        flows = list(flows)
-        self.names = sorted({name for flow in flows for name in counter_chain(flow)})
-        self._legs = sorted({leg for flow in flows for leg in flow_legs(flow)})
-        self._pages = sorted({flow[0] for flow in flows} | {a for a, b in self._legs if a == b})
+    def __init__(self, flow: Flow):
+        self.names = sorted(set(counter_chain(flow)))
+        self._legs = sorted(set(flow_legs(flow)))
+        self._pages = sorted({flow[0]} | {a for a, b in self._legs if a == b})
 
-    def count(self, rows: DataFrame, *extra: Column, by: Sequence[str] = ()) -> DataFrame:
-        """One row per stretch of the session ``rows``, with its counts and ``extra`` aggregates.
-
-        With ``by``, a session has a separate path for each of their values.
-        """
+    def count(self, rows: DataFrame, *extra: Column) -> DataFrame:
+        """One row per stretch of the session ``rows``, with its counts and ``extra`` aggregates."""
         views = rows.withColumns({"slice": time_slice(), "copies": F.lit(1)})
-        return self.add_crossings(self.count_within_stretches(views, *extra, by=by), by)
+        return self.add_crossings(self.count_within_stretches(views, *extra))
 
-    def count_within_stretches(
-        self, views: DataFrame, *extra: Column, by: Sequence[str] = ()
-    ) -> DataFrame:
+    def count_within_stretches(self, views: DataFrame, *extra: Column) -> DataFrame:
         """Each stretch's ``first_page``, ``last_page`` and counts, without the hop that leaves it.
 
         ``views`` are session rows with their ``slice`` and a number of ``copies``.
@@ -83,9 +77,7 @@ class HopCounter:
             F.expr(f"sum(if(page_id = {page}, copies, 0))").alias(_views_counter(page))
             for page in self._pages
         ]
-        stretches = views.groupBy("session_id", *by, "slice").agg(
-            pages_in_order(), *page_views, *extra
-        )
+        stretches = views.groupBy("session_id", "slice").agg(pages_in_order(), *page_views, *extra)
         # For each view, the number of the leg that leads on from it, or 0.
         legs = constant(self._legs, "array<array<bigint>>")
         taken = F.transform(
@@ -105,9 +97,9 @@ class HopCounter:
         counted = stretches.withColumn("taken", taken).withColumns(counts | ends)
         return counted.drop("pages", "taken")
 
-    def add_crossings(self, stretches: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    def add_crossings(self, stretches: DataFrame) -> DataFrame:
         """Add to each stretch's counts the hop from it into its session's next stretch."""
-        in_order = Window.partitionBy("session_id", *by).orderBy("slice")
+        in_order = Window.partitionBy("session_id").orderBy("slice")
         counts = {}
         for start, end in self._legs:
             name = _hops_counter(start, end)
@@ -134,7 +126,7 @@ def conversion_rates(totals: DataFrame, flow: Flow, by: Sequence[str] = ()) -> D
 
 def flow_conversion(actions: DataFrame, flow: Flow) -> DataFrame:
     """Single-hop conversion over all sessions: one row for each leg of ``flow``."""
-    counter = HopCounter([flow])
+    counter = HopCounter(flow)
     return conversion_rates(counter.totals(counter.count(session_rows(actions))), flow)
 
 
@@ -147,7 +139,7 @@ def _per_session(actions: DataFrame, counter: HopCounter, smallest: str) -> Data
 
 def daily_conversion(actions: DataFrame, flow: Flow) -> DataFrame:
     """Single-hop conversion per ``day``. A whole session belongs to the day it starts."""
-    counter = HopCounter([flow])
+    counter = HopCounter(flow)
     sessions = _per_session(actions, counter, "action_time")
     totals = counter.totals(sessions.withColumn("day", day_of("action_time")), ["day"])
     return conversion_rates(totals, flow, ["day"])
@@ -155,7 +147,7 @@ def daily_conversion(actions: DataFrame, flow: Flow) -> DataFrame:
 
 def segment_conversion(actions: DataFrame, users: DataFrame, flow: Flow) -> DataFrame:
     """Single-hop conversion per ``sex`` and ``age_band``, over the sessions of listed users."""
-    counter, segment = HopCounter([flow]), demographic_segment()
+    counter, segment = HopCounter(flow), demographic_segment()
     sessions = with_profiles(_per_session(actions, counter, "user_id"), users).withColumns(segment)
     return conversion_rates(counter.totals(sessions, list(segment)), flow, list(segment))
 

@@ -2,12 +2,13 @@
 
 A batch is written to a new folder and then committed by creating an empty marker file. Readers see
 committed folders only, so a job that stops midway leaves nothing half applied. No file is ever
-changed or removed. A table must have one writer at a time.
+changed. A table must have one writer at a time.
 """
 
 import itertools
+import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -16,10 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoptrail import filesystem
+from shoptrail.functions.columns import ColumnOrName, hash_below, sorted_set
 
 BatchId = int | str
 
-_SNAPSHOT = ""
+DEFAULT_PARTS = 16
 
 
 class _Commit(NamedTuple):
@@ -53,36 +55,34 @@ class _BatchTable:
 
     def has(self, batch: BatchId) -> bool:
         """Whether ``batch`` is committed."""
-        return any(commit.batch == str(batch) for commit in self._commits())
+        return str(batch) in self.batches()
+
+    def batches(self) -> list[str]:
+        """The committed batches, oldest first."""
+        return [commit.batch for commit in self._commits()]
 
     def is_new(self) -> bool:
         """Whether no batch is committed yet."""
         return not self._commits()
 
-    def read_batch(self, batch: BatchId) -> DataFrame:
-        """The rows that one batch wrote."""
-        return self._load([commit for commit in self._commits() if commit.batch == str(batch)])
-
     def _commits(self, before: BatchId | None = None) -> list[_Commit]:
         commits = map(_Commit.of_folder, filesystem.list_names(self.spark, f"{self.path}/_commits"))
         stop_at = None if before is None else str(before)
         return list(itertools.takewhile(lambda commit: commit.batch != stop_at, commits))
 
-    def _commit_once(self, batch: BatchId, rows: DataFrame, reach: int = 0) -> None:
-        if batch == _SNAPSHOT:
+    def _next_folder(self, batch: BatchId, reach: int = 0) -> str:
+        if batch == "":
             raise ValueError("A batch id can't be empty.")
-        if not self.has(batch):
-            self._commit(str(batch), rows, reach)
+        return _Commit.new(len(self._commits()), str(batch), reach).folder
 
-    def _commit(self, batch: str, rows: DataFrame, reach: int = 0) -> None:
-        folder = _Commit.new(len(self._commits()), batch, reach).folder
-        if self._schema is not None:
-            rows = rows.to(self._schema)
-        rows.write.parquet(f"{self.path}/{folder}")
+    def _commit(self, folder: str) -> None:
         filesystem.touch(self.spark, f"{self.path}/_commits/{folder}")
 
-    def _load(self, commits: Sequence[_Commit]) -> DataFrame:
-        folders = [f"{self.path}/{commit.folder}" for commit in commits]
+    def _folders_of(self, batch: BatchId) -> list[str]:
+        return [commit.folder for commit in self._commits() if commit.batch == str(batch)]
+
+    def _load(self, folders: Iterable[str]) -> DataFrame:
+        folders = [f"{self.path}/{folder}" for folder in folders]
         if folders:
             return self.spark.read.load(folders, format="parquet", schema=self._schema)
         if self._schema is None:
@@ -99,27 +99,39 @@ class AppendTable(_BatchTable):
 
         ``reach`` says how far in time the rows go, in any unit, for :meth:`read_reaching`.
         """
-        self._commit_once(batch, rows, reach)
+        if not self.has(batch):
+            folder = self._next_folder(batch, reach)
+            typed = rows if self._schema is None else rows.to(self._schema)
+            typed.write.parquet(f"{self.path}/{folder}")
+            self._commit(folder)
+
+    def read_batch(self, batch: BatchId) -> DataFrame:
+        """The rows that one batch wrote."""
+        return self._load(self._folders_of(batch))
 
     def read_reaching(self, time: int) -> DataFrame:
         """The batches whose reach is ``time`` or later; the older ones aren't even listed."""
-        return self._load([commit for commit in self._commits() if commit.reach >= time])
+        return self._load(commit.folder for commit in self._commits() if commit.reach >= time)
 
     def read(self, before: BatchId | None = None) -> DataFrame:
         """The whole table, or the table as it was until the batch ``before`` was committed."""
-        return self._load(self._commits(before))
+        return self._load(commit.folder for commit in self._commits(before))
 
     def read_latest(self, before: BatchId | None = None) -> DataFrame:
         """The rows of the last batch only, for tables in which every batch is a full edition."""
-        return self._load(self._commits(before)[-1:])
+        return self._load(commit.folder for commit in self._commits(before)[-1:])
 
 
 class UpsertTable(_BatchTable):
     """A table in which a batch's rows replace all earlier rows with the same ``keys``.
 
-    A batch writes only its changes, and reading picks each key's last version. Filters and semi
-    joins on key columns are applied before that. After every ``snapshot_every`` batches the whole
-    table is written out once, so that reading never goes further back.
+    A batch writes only its changes, and reading picks each key's last version. The table is cut
+    into parts by a hash of ``part_by``, which is the first key unless given and must follow from
+    the keys. A batch reads only the parts that it touches. A part that has gathered more than
+    ``snapshot_every`` layers of changes is written out as one, by itself. Snapshots that this
+    object wrote are removed once neither the table nor its state before the last batch needs them.
+
+    The number of parts is ``spark.shoptrail.tableParts`` at the time of the first batch.
     """
 
     def __init__(
@@ -129,35 +141,79 @@ class UpsertTable(_BatchTable):
         schema: str,
         keys: Sequence[str],
         snapshot_every: int = 20,
+        part_by: ColumnOrName | None = None,
     ):
         super().__init__(spark, path, f"{schema}, _version bigint, _deleted boolean")
         self._keys = list(keys)
         self._snapshot_every = snapshot_every
+        self._part_by = self._keys[0] if part_by is None else part_by
+        self._own_snapshots: list[filesystem.OwnFolder] = []
 
     def upsert(self, batch: BatchId, rows: DataFrame, delete: DataFrame | None = None) -> None:
         """Remove the keys of ``delete``, then put in ``rows``, unless ``batch`` is committed."""
+        if self.has(batch):
+            return
         changes = rows.withColumn("_deleted", F.lit(False))
         if delete is not None:
             removals = delete.select(*self._keys, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(removals, allowMissingColumns=True)
-        self._commit_once(batch, changes.withColumn("_version", F.lit(len(self._commits()))))
-        if len(self._since_snapshot()) > self._snapshot_every:
-            self._commit(_SNAPSHOT, self._live_rows(self._since_snapshot()))
-
-    def read(self, before: BatchId | None = None) -> DataFrame:
-        return self._live_rows(self._since_snapshot(before)).drop("_version", "_deleted")
+        changes = changes.withColumn("_version", F.lit(len(self._commits()))).to(self._schema)
+        earlier, folder = self._layers(), self._next_folder(batch)
+        added = self._write(changes, folder, len(earlier))
+        layers = self._compacted([old + new for old, new in zip(earlier, added)])
+        filesystem.write_line(self.spark, f"{self.path}/{folder}/_layers", json.dumps(layers))
+        self._commit(folder)
+        needed = {layer.partition("/")[0] for part in earlier + layers for layer in part}
+        for snapshot in [own for own in self._own_snapshots if own.name not in needed]:
+            snapshot.remove()
+            self._own_snapshots.remove(snapshot)
+
+    def read(self, before: BatchId | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The table, or the table as it was until the batch ``before`` was committed.
+
+        With ``near``, only the parts are read in which those rows belong.
+        """
+        layers = self._layers(before)
+        if near is not None and any(layers):
+            types = {field.name: field.dataType for field in self._schema}
+            keys = [F.col(key).cast(types[key]) for key in self._keys if key in near.columns]
+            touched = near.select(keys).agg(sorted_set(hash_below(len(layers), self._part_by)))
+            layers = [layers[part] for part in touched.first()[0]]
+        return self._live_rows(layers).drop("_version", "_deleted")
 
     def read_batch(self, batch: BatchId) -> DataFrame:
-        return super().read_batch(batch).where(~F.col("_deleted")).drop("_version", "_deleted")
-
-    def _since_snapshot(self, before: BatchId | None = None) -> list[_Commit]:
-        commits = self._commits(before)
-        snapshots = [index for index, commit in enumerate(commits) if commit.batch == _SNAPSHOT]
-        return commits[max(snapshots, default=0) :]
-
-    def _live_rows(self, commits: Sequence[_Commit]) -> DataFrame:
-        rows = self._load(commits)
-        if len(commits) > 1:
+        """The rows that one batch put in."""
+        written = self._load(self._folders_of(batch))
+        return written.where(~F.col("_deleted")).drop("_version", "_deleted", "_part")
+
+    def _layers(self, before: BatchId | None = None) -> list[list[str]]:
+        """For each part, the folders that make it up."""
+        for commit in self._commits(before)[-1:]:
+            listing = filesystem.read_line(self.spark, f"{self.path}/{commit.folder}/_layers")
+            return json.loads(listing)
+        return [[]] * int(self.spark.conf.get("spark.shoptrail.tableParts", str(DEFAULT_PARTS)))
+
+    def _write(self, rows: DataFrame, folder: str, parts: int) -> list[list[str]]:
+        """Write rows by part, and return each part's new layer, if it got one."""
+        parted = rows.withColumn("_part", hash_below(parts, self._part_by))
+        parted.hint("rebalance", "_part").write.partitionBy("_part").parquet(f"{self.path}/{folder}")
+        written = set(filesystem.list_names(self.spark, f"{self.path}/{folder}"))
+        names = [f"_part={part}" for part in range(parts)]
+        return [[f"{folder}/{name}"] if name in written else [] for name in names]
+
+    def _compacted(self, layers: list[list[str]]) -> list[list[str]]:
+        limit = self._snapshot_every
+        crowded = [part for part in layers if len(part) > limit]
+        if not crowded:
+            return layers
+        snapshot = filesystem.OwnFolder(self.spark, self.path, "snapshot")
+        self._own_snapshots.append(snapshot)
+        merged = self._write(self._live_rows(crowded), snapshot.name, len(layers))
+        return [new if len(old) > limit else old for old, new in zip(layers, merged)]
+
+    def _live_rows(self, layers: list[list[str]]) -> DataFrame:
+        rows = self._load(itertools.chain(*layers))
+        if any(len(part) > 1 for part in layers):
             age = F.rank().over(Window.partitionBy(*self._keys).orderBy(F.desc("_version")))
             rows = rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
         return rows.where(~F.col("_deleted"))

@@ -1,7 +1,9 @@
 """What all streaming jobs share: the source, starting and resuming, and replaying a stored log."""
 
+import threading
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from shoptrail import filesystem, schemas
 from shoptrail.jobs.incremental import split_by_date
 from shoptrail.runtime import cached, scratch_root, shuffle_partitions
 
-# State is never evicted, so a long-running job keeps it on disk and not on the executors' heaps.
+# State is never evicted, so every job keeps it on disk and not on the executors' heaps.
 STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -20,6 +22,21 @@ STREAM_SETTINGS = {
 }
 
 _STATE_PARTITIONS_PER_SPLIT = 4
+_STARTING = threading.Lock()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Apply the ``STREAM_SETTINGS`` that a session leaves unset. A query keeps a copy."""
+    with _STARTING:
+        unset = [key for key in STREAM_SETTINGS if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, STREAM_SETTINGS[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
 
 
 def read_log_stream(spark: SparkSession, inbox: str, max_files: int | None = None) -> DataFrame:
@@ -59,10 +76,12 @@ class StreamJob(ABC):
     def start(self, log: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Start or resume: ``every`` so often, like '1 minute', or until the log is caught up."""
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
-        return [
-            writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/_checkpoints/{name}")
-            for name, writer in self.writers(log).items()
-        ]
+        checkpoints = f"{self.folder}/_checkpoints"
+        with _state_on_disk(log.sparkSession):
+            return [
+                writer.trigger(**trigger).start(checkpointLocation=f"{checkpoints}/{name}")
+                for name, writer in self.writers(log).items()
+            ]
 
     def run(self, log: DataFrame, every: str | None = None) -> None:
         """Like :meth:`start`, but wait for the end. If one query fails, all are stopped."""

@@ -27,7 +27,7 @@ class PageConversion(MicroBatchJob):
     def __init__(self, spark: SparkSession, folder: str, flow: Flow):
         super().__init__(spark, folder)
         self._flow = flow
-        self._counter = HopCounter([flow])
+        self._counter = HopCounter(flow)
         counts = ", ".join(f"{name} bigint" for name in self._counter.names)
         self._views = AppendTable(
             spark,
@@ -57,23 +57,23 @@ class PageConversion(MicroBatchJob):
         recent = self._views.read_reaching(earliest)
         touched = recent.join(self._views.read_batch(batch), _STRETCH, "left_semi")
         self._stretches.upsert(batch, self._counter.count_within_stretches(touched))
-        self._totals.append(batch, self._corrected_totals(batch))
+        self._correct_totals(batch)
 
     def result(self) -> DataFrame:
         return conversion_rates(self._counter.totals(self._totals.read_latest()), self._flow)
 
-    def _corrected_totals(self, batch: int) -> DataFrame:
-        """The last totals, less the batch's sessions as they were, plus those as they are now."""
+    def _correct_totals(self, batch: int) -> None:
+        """Take the batch's sessions out of the totals as they were, and add them as they are."""
         counter = self._counter
         touched = self._stretches.read_batch(batch)
-
-        def touched_sessions(stretches: DataFrame) -> DataFrame:
-            return counter.add_crossings(stretches.join(touched, "session_id", "left_semi"))
-
-        current = touched_sessions(self._stretches.read())
-        outdated = touched_sessions(self._stretches.read(before=batch))
-        return counter.totals(
-            self._totals.read_latest(before=batch)
-            .union(current.select(*counter.names))
-            .union(outdated.select(*map(F.negative, counter.names)))
-        )
+        stored = self._stretches.read(before=batch, near=touched)
+        with cached(stored.join(touched, "session_id", "left_semi")) as earlier:
+            unchanged = earlier.join(touched, _STRETCH, "left_anti")
+            current = counter.add_crossings(unchanged.unionByName(touched))
+            outdated = counter.add_crossings(earlier)
+            corrected = (
+                self._totals.read_latest(before=batch)
+                .union(current.select(*counter.names))
+                .union(outdated.select(*map(F.negative, counter.names)))
+            )
+            self._totals.append(batch, counter.totals(corrected))

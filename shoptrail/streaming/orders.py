@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.times import MINUTE, epoch_seconds, plus_seconds
+from shoptrail.functions.times import MINUTE, day_of, epoch_seconds, plus_seconds
 from shoptrail.operators.actions import normalize_actions, user_rows
 from shoptrail.operators.purchases import USER_AND_PRODUCT, match_payments, order_ledger
 from shoptrail.runtime import cached
@@ -37,6 +37,7 @@ class UnpaidOrders(MicroBatchJob):
             f"{folder}/alerts",
             "user_id bigint, order_time timestamp_ntz, product_id bigint, deadline timestamp_ntz",
             _LINE,
+            part_by=day_of("order_time"),
         )
 
     def transform(self, log: DataFrame) -> DataFrame:
@@ -71,8 +72,8 @@ class UnpaidOrders(MicroBatchJob):
             .distinct()
         )
         settled = lines.where(F.isnotnull("pay_time"))
-        lifted = self._alerts.read(before=batch).join(settled, _LINE, "left_semi")
         with cached(lines):
+            lifted = self._alerts.read(before=batch, near=settled).join(settled, _LINE, "left_semi")
             self._alerts.upsert(batch, overdue, delete=lifted)
 
     def _ledger_since(self, second: int) -> DataFrame:

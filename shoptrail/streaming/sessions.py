@@ -65,7 +65,8 @@ class SessionStats(MicroBatchJob):
     def apply(self, rows: DataFrame, batch: int) -> None:
         self._sessions.upsert(batch, rows)
         current = self._sessions.read_batch(batch)
-        outdated = self._sessions.read(before=batch).join(current, "session_id", "left_semi")
+        stored = self._sessions.read(before=batch, near=current)
+        outdated = stored.join(current, "session_id", "left_semi")
         added = bucket_counts(with_profiles(current, self._members))
         removed = bucket_counts(with_profiles(outdated, self._members))
         changes = added.union(removed.select(*[F.negative(name) for name in self._COUNTS]))
@@ -105,7 +106,7 @@ class InactivityVisits(MicroBatchJob):
     def _merge(self, spans: DataFrame, batch: int) -> None:
         news_from = spans.groupBy("user_id").agg(F.min("start_time").alias("news_from"))
         reopened = (
-            self._visits.read(before=batch)
+            self._visits.read(before=batch, near=spans)
             .join(spans, "user_id", "left_semi")
             .join(news_from, "user_id")
             .where(seconds_between("end_time", "news_from") <= self._pause)

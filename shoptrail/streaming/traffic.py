@@ -67,6 +67,7 @@ class TrendingCategories(MicroBatchJob):
             f"{folder}/leaders",
             "window_start timestamp_ntz, rank int, category_id bigint, click_count bigint",
             ["window_start"],
+            part_by=day_of("window_start"),
         )
 
     def transform(self, log: DataFrame) -> DataFrame:
@@ -78,7 +79,7 @@ class TrendingCategories(MicroBatchJob):
         )
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        former = self._leaders.read(before=batch).join(rows, "window_start", "left_semi")
+        former = self._leaders.read(before=batch, near=rows).join(rows, "window_start", "left_semi")
         contenders = (
             former.drop("rank")
             .unionByName(rows)
@@ -107,7 +108,9 @@ class AreaTraffic(MicroBatchJob):
         self._cities = cities
         counts = ", ".join(f"{name} bigint" for name in (*self._TOTALS, "users"))
         schema = f"hour_start timestamp_ntz, area string, {counts}"
-        self._hours = UpsertTable(spark, f"{folder}/hours", schema, self._CELL)
+        self._hours = UpsertTable(
+            spark, f"{folder}/hours", schema, self._CELL, part_by=day_of("hour_start")
+        )
 
     def transform(self, log: DataFrame) -> DataFrame:
         total_and_user = F.array_distinct(F.array(F.lit(None), "user_id"))
@@ -125,7 +128,7 @@ class AreaTraffic(MicroBatchJob):
             *[sum_if(is_total, name).alias(name) for name in self._TOTALS],
             F.count_if(~is_total & F.col("is_new")).alias("new_users"),
         )
-        known = self._hours.read(before=batch).select(*self._CELL, "users")
+        known = self._hours.read(before=batch, near=rows).select(*self._CELL, "users")
         cells = changed.join(known, self._CELL, "left")
         self._hours.upsert(batch, cells.withColumn("users", or_zero("users") + F.col("new_users")))
 
@@ -163,8 +166,8 @@ class ClickBlocklist(MicroBatchJob):
     def apply(self, rows: DataFrame, batch: int) -> None:
         self._offences.upsert(batch, rows)
         offenders = (
-            self._offences.read()
-            .join(self._offences.read_batch(batch), "user_id", "left_semi")
+            self._offences.read(near=rows)
+            .join(rows, "user_id", "left_semi")
             .groupBy("user_id")
             .agg(
                 F.min("day").alias("first_day"),

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoptrail import filesystem
 from shoptrail.functions.times import DAY
@@ -13,6 +14,7 @@ from shoptrail.jobs.incremental import (
     split_by_date,
 )
 from shoptrail.plans import sql
+from shoptrail.runtime import scratch_root
 from shoptrail.sources.batch_tables import AppendTable, UpsertTable
 from shoptrail.sources.tables import read_log
 from tests.comparison import assert_matches_sql
@@ -44,7 +46,7 @@ def test_a_batch_counts_once_and_only_when_committed(spark, tmp_path, monkeypatc
 
 def test_upserts_replace_and_delete_whole_keys_across_snapshots(spark, tmp_path):
     schema = "key string, value int"
-    table = UpsertTable(spark, str(tmp_path), schema, ["key"], snapshot_every=2)
+    table = UpsertTable(spark, str(tmp_path), schema, ["key"], snapshot_every=2, part_by=F.lit(0))
     batches = [
         ([("a", 1), ("a", 2), ("b", 1), ("c", 1)], ""),
         ([("a", 3)], "b"),
@@ -59,6 +61,38 @@ def test_upserts_replace_and_delete_whole_keys_across_snapshots(spark, tmp_path)
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
+def test_only_crowded_parts_are_compacted_and_old_snapshots_go(spark, tmp_path):
+    schema = "key int, value int"
+    table = UpsertTable(spark, str(tmp_path), schema, ["key"], snapshot_every=1)
+    table.upsert("all", frame(spark, schema, [(key, 0) for key in range(200)]))
+    for value in range(1, 6):
+        table.upsert(value, frame(spark, schema, [(7, value)]))
+    snapshots = [str(folder) for folder in tmp_path.glob("snapshot-*")]
+    assert len(snapshots) == 2
+    assert spark.read.parquet(snapshots[0]).count() < 30
+    reopened = UpsertTable(spark, str(tmp_path), schema, ["key"])
+    assert tuples(reopened.read()) == [(key, 5 * (key == 7)) for key in range(200)]
+    assert tuples(reopened.read(before=5).where("value > 0")) == [(7, 4)]
+
+
+def test_a_batch_of_one_session_reads_a_small_part_of_the_table(spark, tmp_path, monkeypatch):
+    table = SessionTable(spark, str(tmp_path))
+    table.merge(0, log_of(spark, [action(f"s{number}") for number in range(1600)]))
+    scratch, load, loaded = filesystem.list_names(spark, scratch_root(spark)), UpsertTable._load, []
+
+    def counting(self, folders):
+        rows = load(self, folders)
+        loaded.append(rows.count())
+        return rows
+
+    with monkeypatch.context() as patch:
+        patch.setattr(UpsertTable, "_load", counting)
+        table.merge(1, log_of(spark, [action("s5", 60)]))
+    assert 0 < sum(loaded) < 160
+    assert filesystem.list_names(spark, scratch_root(spark)) == scratch
+    assert tuples(table.read().groupBy("visit_length").count()) == [(0, 1599), (60, 1)]
+
+
 def test_the_session_table_survives_repeats_and_stops(spark, tmp_path, monkeypatch):
     source = write_odd_shop(tmp_path / "shop", seed=3)
     first, second, third = split_by_date(read_log(spark, source), 3)

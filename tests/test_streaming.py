@@ -10,7 +10,7 @@ from shoptrail import filesystem
 from shoptrail.plans import sql, standard
 from shoptrail.sources.tables import read_cities, read_users
 from shoptrail.streaming import conversion, ingest, orders, sessions, traffic
-from shoptrail.streaming.base import StreamJob, read_log_stream
+from shoptrail.streaming.base import STREAM_SETTINGS, StreamJob, read_log_stream
 from tests.comparison import assert_matches_sql
 from tests.shops import action, at, log_of, odd_log, tuples, write_odd_shop
 
@@ -106,6 +106,13 @@ def test_a_running_job_publishes_after_every_batch(spark, tmp_path):
         query.stop()
 
 
+def test_state_is_kept_on_disk_in_a_session_with_default_settings(spark, tmp_path):
+    deliver(ingest.DedupeActions(spark, str(tmp_path)), [action("a"), action("b")])
+    assert "RocksDBStateStoreProvider" in (tmp_path / "_checkpoints/main/offsets/0").read_text()
+    assert list(tmp_path.glob("_checkpoints/main/state/**/*.changelog"))
+    assert [spark.conf.get(key, None) for key in STREAM_SETTINGS] == [None, None]
+
+
 def test_a_late_row_bridges_two_visits(spark, tmp_path):
     job = sessions.InactivityVisits(spark, str(tmp_path))
     deliver(job, [action(time=0), action(time=3600, pay_product_ids="1")])
