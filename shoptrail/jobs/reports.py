@@ -136,11 +136,16 @@ def top_sessions(
 ) -> DataFrame:
     """Report the ``k`` most active sessions of each category of one stored top-category run.
 
-    Without ``category_run_id``, the stored run with the smallest id is used.
+    Without ``category_run_id``, the finished run with the smallest id is used. If the run is absent
+    or unfinished, this fails and stores nothing.
     """
 
     def compute() -> DataFrame:
-        stored = store.read_run(TOP_CATEGORIES_TABLE, category_run_id)
+        picked = store.pick_run(TOP_CATEGORIES_TABLE, category_run_id)
+        if picked is None:
+            named = "" if category_run_id is None else f" {category_run_id!r}"
+            raise ValueError(f"{TOP_CATEGORIES_TABLE} has no finished run{named}.")
+        stored = store.read_run(TOP_CATEGORIES_TABLE, picked)
         wanted = stored.select(F.col("categoryid").alias("category_id"))
         clicks = categories.clicks_in(read_actions(spark, source), wanted, wanted.count())
         leaders = categories.top_sessions(categories.session_clicks(clicks), k)

@@ -1,32 +1,32 @@
-"""The few single statements that Spark's JDBC source can't issue, over its way of connecting."""
+"""The few single statements that Spark's JDBC source can't issue, through plain ``java.sql``."""
 
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import closing, contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
-_JDBC_SOURCE = "org.apache.spark.sql.execution.datasources.jdbc"
+# The SQL states with which databases report an unknown table or schema.
+_UNKNOWN_OBJECT = ("42", "S0002")
 
 
 class JdbcTable:
     """A database table on an open connection. It needn't exist; it then counts as empty."""
 
-    def __init__(self, spark: SparkSession, options: Mapping[str, str], name: str):
-        jvm = spark._jvm
-        settings = jvm.PythonUtils.toScalaMap({**options, "dbtable": name})
+    def __init__(self, connection, name: str):
+        self._connection = connection
         self._name = name
-        self._utils = getattr(jvm, f"{_JDBC_SOURCE}.JdbcUtils")
-        self._options = getattr(jvm, f"{_JDBC_SOURCE}.JdbcOptionsInWrite")(settings)
-        self._dialect = getattr(jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(options["url"])
-        self._connection = self._dialect.createConnectionFactory(self._options).apply(-1)
-
-    def close(self) -> None:
-        """Close the connection."""
-        self._connection.close()
+        self._quote = connection.getMetaData().getIdentifierQuoteString().strip()
 
     def exists(self) -> bool:
         """Whether the database has the table."""
-        return self._utils.tableExists(self._connection, self._options)
+        try:
+            self._prepare(f"SELECT 1 FROM {self._name} WHERE 1 = 0").executeQuery().close()
+        except Py4JJavaError as error:
+            if (error.java_exception.getSQLState() or "").startswith(_UNKNOWN_OBJECT):
+                return False
+            raise
+        return True
 
     def create_unless_present(self, column_types: Mapping[str, str]) -> None:
         """Create the table with the given SQL types by column name."""
@@ -42,19 +42,25 @@ class JdbcTable:
 
     def count(self, equal_to: Mapping[str, str]) -> int:
         """The number of rows with the given text values."""
-        if not self.exists():
-            return 0
-        with closing(self._matching("SELECT COUNT(*)", equal_to).executeQuery()) as result:
-            result.next()
-            return result.getLong(1)
+        return sum(map(int, self._select("COUNT(*)", equal_to)))
+
+    def values(self, column: str, equal_to: Mapping[str, str]) -> list[str]:
+        """One text column of the rows with the given text values."""
+        return self._select(self._quoted(column), equal_to)
 
     def delete(self, equal_to: Mapping[str, str]) -> None:
         """Delete the rows with the given text values."""
         if self.count(equal_to):
             self._matching("DELETE", equal_to).executeUpdate()
 
+    def _select(self, expression: str, equal_to: Mapping[str, str]) -> list[str]:
+        if not self.exists():
+            return []
+        with closing(self._matching(f"SELECT {expression}", equal_to).executeQuery()) as result:
+            return [result.getString(1) for _ in iter(result.next, False)]
+
     def _quoted(self, column: str) -> str:
-        return self._dialect.quoteIdentifier(column)
+        return f"{self._quote}{column}{self._quote}"
 
     def _matching(self, verb: str, equal_to: Mapping[str, str]):
         condition = " AND ".join(f"{self._quoted(name)} = ?" for name in equal_to)
@@ -67,8 +73,22 @@ class JdbcTable:
         return statement
 
 
+def _connect(spark: SparkSession, options: Mapping[str, str]):
+    def java(name: str):
+        return getattr(spark._jvm, f"java.{name}")
+
+    properties = java("util.Properties")()
+    for key in options.keys() - {"url", "driver"}:
+        properties.setProperty(key, options[key])
+    if "driver" not in options:
+        return java("sql.DriverManager").getConnection(options["url"], properties)
+    # A connector that came with --jars is known only to the application's class loader.
+    loader = java("lang.Thread").currentThread().getContextClassLoader()
+    return loader.loadClass(options["driver"]).newInstance().connect(options["url"], properties)
+
+
 @contextmanager
 def open_table(spark: SparkSession, options: Mapping[str, str], name: str) -> Iterator[JdbcTable]:
     """Connect with the ``options`` of Spark's JDBC source for the length of a block."""
-    with closing(JdbcTable(spark, options, name)) as table:
-        yield table
+    with closing(_connect(spark, options)) as connection:
+        yield JdbcTable(connection, name)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.operators.export import RUN_ID, stamp_run
-from shoptrail.runtime import is_local, materialize, scratch_path
+from shoptrail.runtime import is_local, materialize, release, scratch_path
 from shoptrail.sources import jdbc
 from shoptrail.sources.batch_tables import AppendTable
 
@@ -36,11 +36,21 @@ class ReportStore(ABC):
             self._write_run(table, run_id, stamp_run(report, run_id))
 
     def read_run(self, table: str, run_id: str | None = None) -> DataFrame:
-        """The rows of one run: the named one, or by default the one with the smallest id."""
-        rows = self.read_table(table)
+        """The rows of one finished run: the named one, or by default that with the smallest id.
+
+        An absent or unfinished run has none.
+        """
+        return self.read_table(table).where(F.col(RUN_ID) == F.lit(self.pick_run(table, run_id)))
+
+    def pick_run(self, table: str, run_id: str | None = None) -> str | None:
+        """The id of the run that :meth:`read_run` reads; None if there is no such finished run."""
         if run_id is None:
-            run_id = rows.agg(F.min(RUN_ID)).first()[0]
-        return rows.where(F.col(RUN_ID) == F.lit(run_id))
+            return min(self.finished_runs(table), default=None)
+        return run_id if self.is_finished(table, run_id) else None
+
+    @abstractmethod
+    def finished_runs(self, table: str) -> list[str]:
+        """The ids of the runs that are stored in full."""
 
     @abstractmethod
     def read_table(self, table: str) -> DataFrame:
@@ -74,6 +84,10 @@ class JdbcReportStore(ReportStore):
         rows = self.spark.read.format("jdbc").options(**self._options, dbtable=table).load()
         return rows.toDF(*[name.lower() for name in rows.columns])
 
+    def finished_runs(self, table: str) -> list[str]:
+        with jdbc.open_table(self.spark, self._options, self.LEDGER) as ledger:
+            return ledger.values(RUN_ID, {"report_table": table})
+
     def is_finished(self, table: str, run_id: str) -> bool:
         with jdbc.open_table(self.spark, self._options, self.LEDGER) as ledger:
             return ledger.count({"report_table": table, RUN_ID: run_id}) > 0
@@ -87,6 +101,7 @@ class JdbcReportStore(ReportStore):
                 break
         else:
             raise RuntimeError(f"{table} doesn't hold the {expected} rows of run {run_id}.")
+        release(rows)
         entry = {"report_table": table, RUN_ID: run_id}
         with jdbc.open_table(self.spark, self._options, self.LEDGER) as ledger:
             ledger.create_unless_present(dict.fromkeys(entry, _KEY_TYPE))
@@ -115,6 +130,9 @@ class ParquetReportStore(ReportStore):
     def read_table(self, table: str) -> DataFrame:
         return self._table(table).read()
 
+    def finished_runs(self, table: str) -> list[str]:
+        return self._table(table).batches()
+
     def is_finished(self, table: str, run_id: str) -> bool:
         return self._table(table).has(run_id)
 

@@ -89,6 +89,31 @@ def test_top_sessions_follow_the_chosen_category_run_only(spark, shop, store):
     assert tuples(reports.top_sessions(spark, shop, store, k=2).drop("taskid")) == eights[:2]
 
 
+def test_top_sessions_need_a_finished_category_run_and_can_be_retried(spark, shop, any_store):
+    with pytest.raises(ValueError, match="no finished run"):
+        reports.top_sessions(spark, shop, any_store, run_id="run")
+    reports.top_categories(spark, shop, any_store, "monday")
+    with pytest.raises(ValueError, match="no finished run 'mondya'"):
+        reports.top_sessions(spark, shop, any_store, "mondya", "run")
+    assert any_store.finished_runs(reports.TOP_SESSIONS_TABLE) == []
+    assert reports.top_sessions(spark, shop, any_store, "monday", "run").count() == 6
+
+
+def test_a_half_written_run_is_never_picked(spark, shop, store):
+    finished = reports.top_categories(spark, shop, store, "b")
+    store._insert(reports.TOP_CATEGORIES_TABLE, stamp_run(finished.drop("taskid").limit(1), "a"))
+    assert tuples(store.read_run(reports.TOP_CATEGORIES_TABLE)) == tuples(finished)
+    with pytest.raises(ValueError, match="no finished run 'a'"):
+        reports.top_sessions(spark, shop, store, "a")
+
+
+def test_a_named_connector_class_is_used(spark):
+    options = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    named = JdbcReportStore(spark, "jdbc:derby:memory:named;create=true", options)
+    named.append("numbers", "run", spark.range(2))
+    assert named.finished_runs("numbers") == ["run"]
+
+
 def test_conversion_may_exceed_one_and_is_null_after_an_unseen_hop(spark, shop, store):
     row = reports.page_conversion(spark, shop, store, TASK).first()
     assert row.convert == "1_2=0.500000|2_3=1.500000|3_4=0.000000|4_5=null"
