@@ -5,17 +5,23 @@ wide as the catalogue. So only narrow groups are counted directly, straight into
 Wide groups are never paired item by item: items that lie in exactly the same wide groups are
 interchangeable there, so they form one *cohort*, and overlaps are counted between cohorts. A
 crawler that saw every product adds a single cohort pair.
+
+A dozen wide groups can put every item into a cohort of its own. So where only the best partners are
+wanted, each cohort keeps its best so far and lets through only the pairs that beat the last one.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.columns import or_zero
-from shoptrail.operators.joins import tiled_self_join
+from shoptrail.functions.columns import hash_fraction, or_zero
+from shoptrail.operators.joins import join_aggregate, tiled_self_join
 from shoptrail.operators.ranking import top_per_group
-from shoptrail.runtime import materialize, shuffle_partitions
+from shoptrail.runtime import materialize, release, shuffle_partitions, supersede
 
 MAX_NARROW_WIDTH = 256
+MAX_LISTED_GROUPS = 128
+
+_GROWTH_PER_ROUND = 4
 
 
 def partners(
@@ -40,7 +46,7 @@ def partners(
         pairs = _narrow_pairs(frequent)
     else:
         narrow = _narrow_pairs(frequent.join(wide_groups, "group", "left_anti"))
-        wide = frequent.join(wide_groups, "group", "left_semi")
+        wide = frequent.join(wide_groups.withColumnRenamed("count", "width"), "group")
         pairs = _add_wide_groups(narrow, wide, min_shared, k)
     pairs = pairs.where(F.col("shared") >= min_shared)
     if k is not None:
@@ -75,27 +81,32 @@ def _add_wide_groups(
 ) -> DataFrame:
     """Top up the narrow groups' pairs, and add the pairs that only wide groups share."""
     fingerprint = F.concat_ws(":", *[F.bit_xor(F.xxhash64(F.lit(n), "group")) for n in range(2)])
-    cohorts = materialize(wide_members.groupBy("item").agg(fingerprint.alias("cohort")))
-    other_cohorts = cohorts.toDF("other_item", "other_cohort")
-    present = wide_members.join(cohorts, "item").select("group", "cohort", "weight").distinct()
-    overlaps = materialize(
-        tiled_self_join(materialize(present), ["group"], "cohort")
-        .groupBy("cohort", "other_cohort")
-        .agg(F.sum("weight").alias("overlap"))
+    cohorts = materialize(
+        wide_members.groupBy("item").agg(fingerprint.alias("cohort"), F.count("*").alias("degree"))
     )
-    topped_up = (
-        narrow_pairs.join(cohorts, "item", "left")
-        .join(other_cohorts, "other_item", "left")
-        .join(overlaps, ["cohort", "other_cohort"], "left")
-        .select("item", "other_item", (F.col("shared") + or_zero("overlap")).alias("shared"))
+    other_cohorts = cohorts.toDF("other_item", "other_cohort", "other_degree")
+    present = materialize(
+        wide_members.join(cohorts, "item")
+        .groupBy("cohort", "degree", "group", "width", "weight")
+        .agg(F.min("item").alias("first"))
+    )
+    placed = materialize(
+        narrow_pairs.join(cohorts, "item", "left").join(other_cohorts, "other_item", "left")
+    )
+    topped_up = placed.join(_looked_up(placed, present), ["cohort", "other_cohort"], "left").select(
+        "item", "other_item", (F.col("shared") + or_zero("overlap")).alias("shared")
     )
 
-    strong = overlaps.where(F.col("overlap") >= min_shared)
+    # The few cohorts with too many groups to list in a row are counted group by group.
+    max_listed = 0 if k is None else MAX_LISTED_GROUPS
+    strong = _counted_overlaps(present, max_listed).where(F.col("overlap") >= min_shared)
     if k is None:
         reach = strong.join(other_cohorts, "other_cohort")
     else:
         # Narrow groups only add to a count, so a partner without any needs a top place on wide
         # groups alone. One place more is kept, as an item finds itself among its cohort's partners.
+        listed = present.where(F.col("degree") <= max_listed)
+        strong = strong.union(_best_overlaps(listed, min_shared, k + 1))
         leaders = top_per_group(other_cohorts, ["other_cohort"], ["other_item"], k + 1)
         contenders = strong.join(leaders.drop("rank"), "other_cohort")
         reach = top_per_group(contenders, ["cohort"], [F.desc("overlap"), "other_item"], k + 1)
@@ -105,3 +116,82 @@ def _add_wide_groups(
         .groupBy("item", "other_item")
         .agg(F.max("shared").alias("shared"))
     )
+
+
+def _looked_up(pairs: DataFrame, present: DataFrame) -> DataFrame:
+    """The ``overlap`` of the given pairs of cohorts, by the groups of the one that is in fewer."""
+    cohort, other = F.col("cohort"), F.col("other_cohort")
+    in_fewer = F.col("degree") <= F.col("other_degree")
+    asked = pairs.dropna(subset=["cohort", "other_cohort"]).select(
+        cohort,
+        other,
+        F.when(in_fewer, cohort).otherwise(other).alias("walked"),
+        F.when(in_fewer, other).otherwise(cohort).alias("probed"),
+    )
+    return (
+        asked.distinct()
+        .join(present.select(cohort.alias("walked"), "group", "weight"), "walked")
+        .join(present.select(cohort.alias("probed"), "group"), ["probed", "group"], "left_semi")
+        .groupBy(cohort, other)
+        .agg(F.sum("weight").alias("overlap"))
+    )
+
+
+def _counted_overlaps(present: DataFrame, max_listed: int) -> DataFrame:
+    """The ``overlap`` of all pairs in which a cohort lies in more than ``max_listed`` groups."""
+    concerned = present.where(F.col("degree") > max_listed).select("group").distinct()
+    members = join_aggregate(present.drop("width", "first"), concerned, "group")
+    return (
+        tiled_self_join(members, ["group"], "cohort")
+        .where(F.greatest("degree", "other_degree") > max_listed)
+        .groupBy("cohort", "other_cohort")
+        .agg(F.sum("weight").alias("overlap"))
+    )
+
+
+def _best_overlaps(present: DataFrame, min_shared: int, places: int) -> DataFrame:
+    """Each cohort's first ``places`` partners by ``overlap``, then by their first item.
+
+    Partners come in rounds of growing size and random order. A pair is kept only if it beats the
+    cohort's last place so far, so a round lets through a few pairs per place however large it is.
+    Nor does a cohort look for partners in its widest groups if those alone can't reach that place.
+    """
+
+    def weight_of(groups: Column) -> Column:
+        weights = F.col("weights")
+        return F.aggregate(groups, F.lit(0).cast("long"), lambda total, key: total + weights[key])
+
+    entries = F.sort_array(F.collect_list(F.struct("width", "group", "weight")))
+    listings = materialize(
+        present.groupBy("cohort", "first").agg(
+            entries["group"].alias("groups"),
+            F.map_from_arrays(entries["group"], entries["weight"]).alias("weights"),
+        )
+    )
+    shared, turn = F.array_intersect("groups", "other_groups"), hash_fraction("other_cohort")
+    standing = F.struct(weight_of(shared).alias("overlap"), F.negative("other_first").alias("tie"))
+    count, best, done = listings.count(), None, 0.0
+    while done < 1:
+        until = max(done, places / max(count, 1)) * _GROWTH_PER_ROUND
+        if best is None:
+            no_bar = F.lit(None).cast("struct<overlap: long, tie: long>")
+            seekers = listings.withColumn("bar", no_bar)
+        else:
+            bars = best.where(F.col("rank") == places).select("cohort", "standing")
+            seekers = listings.join(bars.toDF("cohort", "bar"), "cohort", "left")
+        needed = F.greatest("bar.overlap", F.lit(min_shared))
+        from_here = weight_of(F.slice("groups", F.col("at") + 1, F.size("groups")))
+        rows = seekers.select("*", F.posexplode("groups").alias("at", "group"))
+        # A pair meets in all groups that it shares, and counts in the narrowest.
+        found = (
+            tiled_self_join(rows, ["group"], "cohort")
+            .where((from_here >= needed) & (turn >= done) & (turn < until))
+            .where(F.get(shared, 0) == F.col("group"))
+            .where(F.coalesce(F.col("bar") < standing, weight_of(shared) >= min_shared))
+            .select("cohort", "other_cohort", standing.alias("standing"))
+        )
+        known = found if best is None else found.union(best.drop("rank"))
+        ranked = top_per_group(known, ["cohort"], [F.desc("standing")], places)
+        best, done = materialize(ranked) if best is None else supersede(best, ranked), until
+    release(listings)
+    return best.select("cohort", "other_cohort", "standing.overlap")

@@ -2,32 +2,53 @@
 
 import itertools
 import random
-from collections import Counter
 
+import numpy as np
 import pytest
 
-from shoptrail.operators.cooccurrence import partners
+from shoptrail.operators import cooccurrence
 from shoptrail.operators.mining import frequent_page_sequences
+from shoptrail.operators.ranking import top_per_group
 from shoptrail.operators.similarity import similar_shoppers
+from tests.plans import executed_nodes, metric
 from tests.shops import action, actions_of, frame, tuples
 
 
+def assert_finds_all_partners(spark, groups: list[tuple], k: int | None) -> None:
+    members = [(n, item, weight) for n, (items, weight) in enumerate(groups) for item in items]
+    holds = np.zeros((len(groups), 1 + max(item for _, item, _ in members)), int)
+    for group, item, weight in members:
+        holds[group, item] = weight
+    wanted = []
+    for item, shared in enumerate((holds.T @ holds.clip(max=1)).tolist()):
+        own = [(-n, other) for other, n in enumerate(shared) if other != item and n >= 2]
+        wanted += [(item, other, -negated) for negated, other in sorted(own)[:k]]
+    rows = frame(spark, "group int, item int, weight int", members)
+    found = cooccurrence.partners(rows, 2, k, max_width=4)
+    assert tuples(found, "item", "other_item", "shared") == sorted(wanted)
+
+
 @pytest.mark.parametrize("k", [None, 3])
-def test_wide_groups_count_like_narrow_ones(spark, k):
+def test_wide_groups_count_like_narrow_ones(spark, monkeypatch, k):
+    monkeypatch.setattr(cooccurrence, "MAX_LISTED_GROUPS", 4)
     rng = random.Random(5)
     groups = [(range(30), 1), (range(5, 30), 1), (range(0, 30, 2), 2)]
     groups += [(rng.sample(range(35), rng.choice([1, 2, 3, 4, 12])), 1) for _ in range(25)]
-    members = [(n, item, weight) for n, (items, weight) in enumerate(groups) for item in items]
-    shared = Counter()
-    for items, weight in groups:
-        shared.update(dict.fromkeys(itertools.permutations(items, 2), weight))
+    assert_finds_all_partners(spark, groups, k)
 
-    wanted = []
-    for item in range(35):
-        own = [(-count, b) for (a, b), count in shared.items() if a == item and count >= 2]
-        wanted += [(item, other, -negated) for negated, other in sorted(own)[:k]]
-    found = partners(frame(spark, "group int, item int, weight int", members), 2, k, max_width=4)
-    assert tuples(found, "item", "other_item", "shared") == sorted(wanted)
+
+def test_a_crawler_among_many_wide_sessions_yields_few_pairs_per_product(spark, monkeypatch):
+    products, rng, produced = 1_000, random.Random(6), []
+
+    def measured(rows, *ranking):
+        nodes = [node for node in executed_nodes(rows) if node.metrics().contains("numOutputRows")]
+        produced.extend(metric(node, "numOutputRows") for node in nodes)
+        return top_per_group(rows, *ranking)
+
+    monkeypatch.setattr(cooccurrence, "top_per_group", measured)
+    halves = [(rng.sample(range(products), products // 2), 1) for _ in range(14)]
+    assert_finds_all_partners(spark, [(range(products), 1), *halves], k=3)
+    assert 0 < max(produced) < 30 * products
 
 
 @pytest.mark.parametrize(("threshold", "max_bucket"), [(0.5, 3), (0.3, 1000), (0.7, 2)])
