@@ -13,6 +13,12 @@ _MALFORMED_ENTRY = r"(?:\A|,)(?! *+[0-9]{0,18} *+(?:,|\z))"
 
 _WHITE_SPACE = r" \t\r\n"
 
+# All up to the next JSON value that Spark would respell, like -0 or 1e3, and that number.
+_RESPELLED = r"(?:-0|-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}])"
+_UP_TO_RESPELLED = (
+    rf'\G((?:[^":]++|"(?:[^"\\]++|\\.)*+"|:(?!\s*+{_RESPELLED}))*+:\s*+)({_RESPELLED})'
+)
+
 
 def null_if_empty(text: ColumnOrName) -> Column:
     """Null in place of empty text."""
@@ -45,17 +51,26 @@ def json_fields(text: ColumnOrName, keys: Sequence[str], unquoted_keys: bool = F
     """A struct of the top-level ``keys`` as text; null unless ``text`` is exactly one JSON object.
 
     Spark stops reading after the first JSON value. To notice what trails it, the text is parsed as
-    the first element of an array that must come out with two.
+    the first element of an array. The second holds the text's digest, which no text can forge, and
+    must come out whole. Numbers keep their spelling.
     """
-    fields = ", ".join(f"`{key}`: string" for key in keys)
+    fields = ", ".join(f"`{key}`: string" for key in [*keys, "_digest"])
     options = {
         "allowUnquotedFieldNames": str(unquoted_keys).lower(),
         "allowSingleQuotes": "false",
         "allowNonNumericNumbers": "false",
     }
-    wrapped = F.concat(F.lit("["), text, F.lit(",{}]"))
+    digest = F.sha2(text, 256)
+    spelled = F.regexp_replace(text, _UP_TO_RESPELLED, '$1"$2"')
+    wrapped = F.concat(F.lit("["), spelled, F.lit(',{"_digest":"'), digest, F.lit('"}]'))
+
+    def first_if_whole(parsed: Column) -> Column:
+        is_whole = (F.size(parsed) == 2) & (F.get(parsed, 1)["_digest"] == digest)
+        return F.when(is_whole, F.get(parsed, 0).dropFields("_digest"))
+
+    # Inside a lambda the text is parsed once, however often the result is used.
     parsed = F.from_json(wrapped, f"array<struct<{fields}>>", options)
-    return F.when(F.size(parsed) == 2, F.get(parsed, 0))
+    return F.transform(F.array(parsed), first_if_whole)[0]
 
 
 def product_status(extend_info: ColumnOrName) -> Column:

@@ -96,6 +96,8 @@ def test_status_needs_one_whole_json_object(spark):
         '{"product_status": 1, "note": "cut': None,
         '{"product_status": 1} trailing': None,
         '{"product_status": 1}, {}': None,
+        '{"product_status":1},{}] x': None,
+        '{"product_status": 1.0, "note": "' + 'a\\":' * 50_000 + '"}': "1.0",
         '[{"product_status": 1}]': None,
         "{'product_status': 1}": None,
         "{product_status: 1}": None,

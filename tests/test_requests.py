@@ -32,10 +32,13 @@ def test_the_first_problem_gives_the_status(spark):
         f"[{{{DATES}}}]": "bad_json",
         f"{{{DATES}": "bad_json",
         f"{{{DATES}}} x": "bad_json",
+        f"{{{DATES}}},{{}}] junk": "bad_json",
+        f"{{{DATES}, endAge: 01.5}}": "bad_json",
         "{}": "bad_date",
         '{startDate: "2019-08-01", endDate: "2019-09-31", startAge: "x"}': "bad_date",
         f'{{{DATES}, startAge: "twenty", targetPageFlow: "1"}}': "bad_number",
         f"{{{DATES}, endAge: -1}}": "bad_number",
+        f"{{{DATES}, startAge: -0, endAge: 5}}": "bad_number",
         f"{{{DATES}, endAge: 20.5}}": "bad_number",
         f'{{{DATES}, categoryIds: "1, 2"}}': "bad_number",
         f'{{{DATES}, targetPageFlow: "1,1234567890"}}': "bad_number",
@@ -53,6 +56,11 @@ def test_parameters_keep_their_order_and_one_age_bound_is_none(spark):
     assert parse_task(spark, text) == Task(dates, Audience(cities=("b", " a", "b")), (2, 1, 2))
 
 
+def test_numbers_are_read_as_they_are_spelled(spark):
+    task = parse_task(spark, rf'{{{DATES}, cities: "a\": 1.50,b", keywords: 1e3 , sex: 2.50}}')
+    assert task.audience == Audience(cities=('a": 1.50', "b"), keywords=("1e3",), sex="2.50")
+
+
 def test_an_invalid_task_says_why(spark):
     with pytest.raises(InvalidTask, match="startDate or endDate"):
         parse_task(spark, "{}")
