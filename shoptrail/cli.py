@@ -5,7 +5,6 @@ import inspect
 import logging
 import os
 from collections.abc import Callable, Sequence
-from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +15,11 @@ from shoptrail.operators.requests import parse_task
 from shoptrail.params import Task
 from shoptrail.plans.index import analyses
 from shoptrail.runtime import build_session
-from shoptrail.sources import synthetic
 from shoptrail.sources.report_store import ReportStore, open_store
-from shoptrail.sources.tables import CATALOG_PREFIX, read_cities, read_log, read_users
+from shoptrail.sources.tables import read_cities, read_log, read_users
 from shoptrail.streaming import conversion, orders, sessions, traffic
 from shoptrail.streaming import ingest as stream_ingest
-from shoptrail.streaming.base import STREAM_SETTINGS, read_log_stream
+from shoptrail.streaming.base import read_log_stream
 
 PASSWORD_VARIABLE = "SHOPTRAIL_DB_PASSWORD"
 
@@ -75,7 +73,7 @@ _OPTIONS = {
     "size": _number(sampling.DEFAULT_SIZE, "sample budget"),
     "seed": _number(sampling.DEFAULT_SEED, "random seed"),
     "top": _number(categories.DEFAULT_TOP, "how many to keep"),
-    "database": {"help": "catalog database to load into"},
+    "database": {"help": "catalog database of the warehouse"},
     "output": {"help": "where to write the result"},
     "quarantine": {"help": "where to write the faulty rows"},
     "table": {"choices": _INCREMENTAL_TABLES, "help": "which table to keep current"},
@@ -85,11 +83,6 @@ _OPTIONS = {
     "every": {"help": "keep running, with a batch this often, like '1 minute'"},
     "max-files": {"type": int, "help": "most files to take into one batch"},
     "name": {"choices": analyses(), "metavar": "NAME", "help": "one of: %(choices)s"},
-    "first-day": {"type": date.fromisoformat, "help": "first day of the log, as yyyy-MM-dd"},
-    "days": _number(1, "days that the log spans"),
-    "users": _number(100, "users to generate"),
-    "products": _number(100, "products to generate"),
-    "sessions": _number(1_000, "sessions to generate"),
     "conf": _settings("a Spark setting"),
 }
 
@@ -203,6 +196,12 @@ def load_warehouse(spark: SparkSession, args: Arguments) -> DataFrame:
     return ingest.load_warehouse(spark, args.source, args.database)
 
 
+@_command(["database"])
+def describe_warehouse(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show, date by date, what a warehouse holds that any earlier program loaded."""
+    return ingest.warehouse_coverage(spark, args.database).orderBy("date")
+
+
 @_command(["source", "output"])
 def normalize(spark: SparkSession, args: Arguments) -> None:
     """Write the typed log, partitioned by date, replacing any earlier one."""
@@ -245,19 +244,6 @@ def analyze(spark: SparkSession, args: Arguments) -> DataFrame | None:
     return result if args.output is None else result.write.parquet(args.output)
 
 
-@_command(["output", "first-day"], ["days", "users", "products", "sessions", "seed"])
-def generate(spark: SparkSession, args: Arguments) -> None:
-    """Generate a made-up shop into a new folder, or into catalog:DATABASE."""
-    tables = synthetic.generate_shop(
-        spark, args.first_day, args.days, args.users, args.products, args.sessions, args.seed
-    )
-    if args.output.startswith(CATALOG_PREFIX):
-        ingest.replace_tables(spark, tables, args.output.removeprefix(CATALOG_PREFIX))
-    else:
-        for name, rows in tables.items():
-            rows.write.parquet(f"{args.output}/{name}.parquet")
-
-
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
     parser = argparse.ArgumentParser("shoptrail", description="Clickstream analytics on Spark.")
@@ -277,7 +263,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("shoptrail").setLevel(logging.INFO)
-    spark = build_session(settings={**STREAM_SETTINGS, **dict(args.conf or [])})
+    spark = build_session(settings=dict(args.conf or []))
     try:
         result = args.handler(spark, args)
     except ValueError as error:

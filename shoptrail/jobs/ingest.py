@@ -1,33 +1,19 @@
 """Loading the shop's files into the tables that later work reads."""
 
 import functools
-from collections.abc import Mapping
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail import schemas
 from shoptrail.operators import quality
-from shoptrail.sources import sinks
+from shoptrail.sources import catalog, sinks
 from shoptrail.sources.tables import CATALOG_PREFIX, read_actions, read_log, read_table
 
-WAREHOUSE_TABLES = (schemas.LOG, schemas.USERS, schemas.PRODUCTS)
-
-
-def create_database(spark: SparkSession, database: str, location: str | None = None) -> None:
-    """Create a catalog database unless it exists: at ``location``, or in the warehouse folder."""
-    statement = "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)"
-    if location is None:
-        spark.sql(statement, {"database": database})
-    else:
-        spark.sql(f"{statement} LOCATION :location", {"database": database, "location": location})
-
+logger = logging.getLogger(__name__)
 
-def replace_tables(spark: SparkSession, tables: Mapping[str, DataFrame], database: str) -> None:
-    """Store each of ``tables`` in ``database`` under its name, in place of what is there."""
-    create_database(spark, database)
-    for name, rows in tables.items():
-        sinks.replace_table(rows, f"{database}.{name}")
+WAREHOUSE_TABLES = (schemas.LOG, schemas.USERS, schemas.PRODUCTS)
 
 
 def load_warehouse(spark: SparkSession, source: str, database: str) -> DataFrame:
@@ -38,7 +24,14 @@ def load_warehouse(spark: SparkSession, source: str, database: str) -> DataFrame
     files by their statistics.
     """
     inputs = {name: read_table(spark, source, name) for name in WAREHOUSE_TABLES}
-    replace_tables(spark, inputs, database)
+    for name, rows in inputs.items():
+        catalog.replace_table(rows, database, name)
+    if not catalog.has_metastore(spark):
+        logger.warning(
+            "Spark's catalog ends with this process. Later jobs find the tables again in %s if "
+            "they have the same spark.sql.warehouse.dir; other tools need a metastore.",
+            catalog.database_folder(spark, database),
+        )
     profiles = [
         quality.column_profile(read_table(spark, CATALOG_PREFIX + database, name)).select(
             F.lit(name).alias("table_name"), "*"
@@ -48,6 +41,12 @@ def load_warehouse(spark: SparkSession, source: str, database: str) -> DataFrame
     return functools.reduce(DataFrame.union, profiles)
 
 
+def warehouse_coverage(spark: SparkSession, database: str) -> DataFrame:
+    """What the warehouse in ``database`` holds for each date. It fails if a table is missing."""
+    tables = [read_table(spark, CATALOG_PREFIX + database, name) for name in WAREHOUSE_TABLES]
+    return quality.coverage_by_date(*tables)
+
+
 def store_typed_actions(spark: SparkSession, source: str, path: str) -> DataFrame:
     """Replace the table at ``path`` with the typed log, partitioned by date, and return it."""
     actions = read_actions(spark, source)

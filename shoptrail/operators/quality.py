@@ -108,3 +108,26 @@ def column_profile(table: DataFrame) -> DataFrame:
         )
 
     return values.agg(F.array(*map(profile, names)).alias("columns")).select(F.inline("columns"))
+
+
+def coverage_by_date(log: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:
+    """Per date text: the rows, their sessions, and the rows of listed users and listed products.
+
+    One pass counts the rows of each session, user and product, so only distinct ids are looked up.
+    """
+    keys = ["session_id", "user_id", "click_product_id"]
+    uses = log.groupingSets([["date", key] for key in keys], "date", *keys).agg(
+        F.count("*").alias("rows"), (F.grouping("session_id") == 0).alias("by_session")
+    )
+    listed = users.select(F.lit(True), "user_id").union(products.select(F.lit(False), "product_id"))
+    listed = listed.toDF("is_user", "id").where(F.col("id") != NO_ID).distinct()
+    # Sessions match nothing, but a key of their own keeps them from meeting in one task.
+    own_id = F.coalesce("user_id", "click_product_id", F.xxhash64("session_id"))
+    is_user = F.when(~F.col("by_session"), F.isnotnull("user_id"))
+    matched = uses.join(listed, (own_id == F.col("id")) & (is_user == F.col("is_user")), "left")
+    return matched.groupBy("date").agg(
+        sum_if("by_session", "rows").alias("actions"),
+        F.count_if(has_session()).alias("sessions"),
+        sum_if("is_user", "rows").alias("listed_user_actions"),
+        sum_if(~F.col("is_user"), "rows").alias("listed_product_clicks"),
+    )

@@ -10,6 +10,7 @@ from shoptrail.functions.columns import sum_if
 from shoptrail.functions.text import null_if_empty, search_term
 from shoptrail.functions.times import MINUTE, epoch_seconds, week_of
 from shoptrail.operators.actions import (
+    has_session,
     is_click,
     is_order,
     is_payment,
@@ -133,3 +134,20 @@ def search_refinements(actions: DataFrame, k: int = 3, min_sessions: int = 2) ->
     )
     ranked = top_per_group(refinements, ["term"], [F.desc("sessions"), "next_term"], k)
     return ranked.select("term", "rank", "next_term", "sessions")
+
+
+def completions(actions: DataFrame, k: int = 10, min_sessions: int = 2) -> DataFrame:
+    """For whatever a visitor has ``typed`` so far, the ``k`` terms that most sessions searched for.
+
+    Terms with fewer than ``min_sessions`` are never suggested, so nobody's private search is.
+    """
+    terms = (
+        searches(actions.where(has_session()))
+        .groupBy("term")
+        .agg(F.count_distinct("session_id").alias("sessions"))
+        .where(F.col("sessions") >= min_sessions)
+        .withColumn("size", F.explode(F.sequence(F.lit(1), F.length("term"))))
+        .select(F.left("term", "size").alias("typed"), "term", "sessions")
+    )
+    ranked = top_per_group(terms, ["typed"], [F.desc("sessions"), "term"], k)
+    return ranked.select("typed", "rank", "term", "sessions")

@@ -190,3 +190,26 @@ def rolling_active_users(actions: DataFrame) -> DataFrame:
         .where(F.col("users_1d") > 0)
         .withColumn("stickiness", F.col("users_1d") / F.col(f"users_{longest}d"))
     )
+
+
+def repeat_purchase_survival(actions: DataFrame) -> DataFrame:
+    """The Kaplan-Meier estimate of how many first-time buyers haven't yet bought on a second day.
+
+    A buyer's wait ends on that day, or is ``censored`` by the log's last day. There is one row for
+    each wait that occurs, so the windows here run over the calendar and not over buyers.
+    """
+    day, second = day_of("action_time"), F.get("days", 1)
+    last_day = actions.agg(F.max(day)).scalar()
+    repeaters = F.col("repeaters")
+    at_risk = F.sum(repeaters + F.col("censored")).over(Window.orderBy(F.desc("wait_days")))
+    survival = F.product(1 - repeaters / F.col("at_risk")).over(Window.orderBy("wait_days"))
+    return (
+        user_rows(actions.where(is_payment()))
+        .groupBy("user_id")
+        .agg(sorted_set(day).alias("days"))
+        .withColumn("wait_days", F.datediff(F.coalesce(second, last_day), F.get("days", 0)))
+        .groupBy("wait_days")
+        .agg(F.count(second).alias("repeaters"), F.count_if(second.isNull()).alias("censored"))
+        .select("wait_days", at_risk.alias("at_risk"), "repeaters", "censored")
+        .withColumn("survival", survival)
+    )

@@ -1,7 +1,5 @@
 """The standing reports and the reports for all requests, run against a scratch report store."""
 
-import itertools
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,10 +41,8 @@ def report_page_conversion(spark: SparkSession, source: str) -> DataFrame:
 
 
 def run_all_reports(spark: SparkSession, source: str) -> DataFrame:
-    """The rows stored by each of the five reports, in a run that is resumed after the third."""
+    """The rows stored by each of the five reports, run as one job."""
     store = scratch_store(spark)
-    steps = reports.report_steps(spark, source, store, TASK, RUN, SAMPLE_SIZE, SAMPLE_SEED)
-    list(itertools.islice(steps, 3))
     return reports.all_reports(spark, source, store, TASK, RUN, SAMPLE_SIZE, SAMPLE_SEED)
 
 

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.operators import purchases, search, users
+from shoptrail.operators import experiments, purchases, search, users
+from shoptrail.plans.standard import SPLIT_TEST_DAYS, SPLIT_TEST_SALT, SPLIT_TEST_START
 from shoptrail.sources.tables import read_actions, read_products, read_users
 
 
@@ -66,3 +67,20 @@ def weekly_user_growth(spark: SparkSession, source: str) -> DataFrame:
 def rolling_active_users(spark: SparkSession, source: str) -> DataFrame:
     """Exact daily, 7-day and 30-day active users, with new users and stickiness."""
     return users.rolling_active_users(read_actions(spark, source))
+
+
+def search_autocomplete(spark: SparkSession, source: str) -> DataFrame:
+    """The search box's completion table: the ten most searched terms for each start of a term."""
+    return search.completions(read_actions(spark, source))
+
+
+def repeat_purchase_survival(spark: SparkSession, source: str) -> DataFrame:
+    """How long first-time buyers take to buy again, allowing for waits that the log cuts short."""
+    return users.repeat_purchase_survival(read_actions(spark, source))
+
+
+def split_test_readout(spark: SparkSession, source: str) -> DataFrame:
+    """The standard split test's effect on sessions, orders and payments, with standard errors."""
+    return experiments.split_test_readout(
+        read_actions(spark, source), SPLIT_TEST_START, SPLIT_TEST_DAYS, SPLIT_TEST_SALT
+    )

@@ -27,6 +27,10 @@ RUN = "nightly"
 NAMED_WEEKLY_RUN = "week_2019-09-02"
 SECOND_LOAD_FROM = date(2019, 9, 16)
 
+SPLIT_TEST_START = date(2019, 9, 2)
+SPLIT_TEST_DAYS = 28
+SPLIT_TEST_SALT = 42
+
 # The first days that the models may not learn from.
 THREE_WEEK_HOLDOUT = date(2019, 9, 16)
 TWO_WEEK_HOLDOUT = date(2019, 9, 23)

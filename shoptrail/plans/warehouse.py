@@ -1,16 +1,16 @@
-"""Reading, loading and checking the shop's tables, and generating stand-ins for them."""
+"""Reading, loading and checking the shop's tables."""
+
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail import schemas
-from shoptrail.functions.times import day_of
 from shoptrail.jobs import ingest
 from shoptrail.jobs.incremental import DailyCategoryTable, split_at_dates
-from shoptrail.operators import quality
-from shoptrail.operators.sessions import summarize_sessions
+from shoptrail.operators import drift, quality
 from shoptrail.plans.standard import DATES, SECOND_LOAD_FROM
-from shoptrail.runtime import materialize, scratch_path
-from shoptrail.sources import synthetic
+from shoptrail.runtime import scratch_path
+from shoptrail.sources import catalog
 from shoptrail.sources.tables import (
     CATALOG_PREFIX,
     read_actions,
@@ -36,22 +36,29 @@ def scan_users(spark: SparkSession, source: str) -> DataFrame:
     return read_users(spark, source)
 
 
-def _scratch_database(spark: SparkSession, purpose: str) -> str:
-    database = f"shoptrail_scratch_{purpose}"
-    ingest.create_database(spark, database, scratch_path(spark, "database"))
+def _scratch_database(spark: SparkSession, folder: str | None = None) -> str:
+    database = f"shoptrail_scratch_{uuid.uuid4().hex}"
+    catalog.create_database(spark, database, folder or scratch_path(spark, "database"))
     return database
 
 
 def load_warehouse_tables(spark: SparkSession, source: str) -> DataFrame:
     """Rows, nulls and distinct values of every column, after a load into catalog tables."""
-    return materialize(ingest.load_warehouse(spark, source, _scratch_database(spark, "warehouse")))
+    return ingest.load_warehouse(spark, source, _scratch_database(spark))
+
+
+def reopen_warehouse(spark: SparkSession, source: str) -> DataFrame:
+    """What a loaded warehouse covers per date, as found by a reader that knows only its folder."""
+    folder = scratch_path(spark, "database")
+    ingest.load_warehouse(spark, source, _scratch_database(spark, folder))
+    return ingest.warehouse_coverage(spark, _scratch_database(spark, folder))
 
 
 def table_replace(spark: SparkSession, source: str) -> DataFrame:
-    """The user table, read back from the catalog table that it replaced."""
-    database = _scratch_database(spark, "users")
-    ingest.replace_tables(spark, {schemas.USERS: read_users(spark, source)}, database)
-    return materialize(read_users(spark, CATALOG_PREFIX + database))
+    """The user table, read back from the catalog table that it was stored as."""
+    database = _scratch_database(spark)
+    catalog.replace_table(read_users(spark, source), database, schemas.USERS)
+    return read_users(spark, CATALOG_PREFIX + database)
 
 
 def normalize_actions(spark: SparkSession, source: str) -> DataFrame:
@@ -85,6 +92,11 @@ def late_arrival_profile(spark: SparkSession, source: str) -> DataFrame:
     return quality.late_arrival_profile(read_actions(spark, source))
 
 
+def monitor_log_drift(spark: SparkSession, source: str) -> DataFrame:
+    """How far each day's mix of pages, cities and clicked categories is from the week before."""
+    return drift.daily_drift(read_actions(spark, source))
+
+
 def daily_category_backfill(spark: SparkSession, source: str) -> DataFrame:
     """Daily category counts after a first load and a second one that brings late rows."""
     table = DailyCategoryTable(spark, scratch_path(spark, "daily-categories"))
@@ -92,20 +104,3 @@ def daily_category_backfill(spark: SparkSession, source: str) -> DataFrame:
     for number, load in enumerate(loads):
         table.merge(number, load)
     return table.read()
-
-
-def generate_users(spark: SparkSession, source: str) -> DataFrame:
-    """A stand-in for the user table: the same ids with made-up profiles."""
-    return synthetic.generate_users(read_users(spark, source))
-
-
-def generate_products(spark: SparkSession, source: str) -> DataFrame:
-    """A stand-in for the product table: the same ids with made-up names and statuses."""
-    return synthetic.generate_products(read_products(spark, source))
-
-
-def generate_actions(spark: SparkSession, source: str) -> DataFrame:
-    """A stand-in for the log: the same sessions, users and days with made-up actions."""
-    sessions = summarize_sessions(read_actions(spark, source))
-    products = max(read_products(spark, source).count(), 1)
-    return synthetic.generate_actions(sessions.withColumn("day", day_of("start_time")), products)

@@ -1,4 +1,4 @@
-"""Writing tables to the catalog and to folders."""
+"""Writing tables to partitioned folders."""
 
 from pyspark.sql import DataFrame
 
@@ -7,11 +7,6 @@ from shoptrail import filesystem
 _WRITER_FILES = ("_SUCCESS", "._SUCCESS", "_temporary", ".spark-staging")
 
 
-def replace_table(rows: DataFrame, name: str) -> None:
-    """Store ``rows`` as the catalog table ``name``, in place of any table of that name."""
-    rows.write.mode("overwrite").format("parquet").saveAsTable(name)
-
-
 def replace_partitioned(rows: DataFrame, path: str, column: str) -> None:
     """Store ``rows`` at ``path``, one folder per value of ``column``, in place of such a table.
 

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from shoptrail import filesystem, schemas
 from shoptrail.operators.actions import logged_in_range, normalize_actions
 from shoptrail.params import DateRange
+from shoptrail.sources.catalog import open_table
 
 CATALOG_PREFIX = "catalog:"
 
@@ -36,7 +37,7 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
 def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
     """One of the shop's tables, checked against its schema."""
     if source.startswith(CATALOG_PREFIX):
-        return conform(spark.table(f"{source.removeprefix(CATALOG_PREFIX)}.{table}"), table)
+        return conform(open_table(spark, source.removeprefix(CATALOG_PREFIX), table), table)
     return conform(_read_files(spark, f"{source}/{table}.parquet", schemas.SCHEMAS[table]), table)
 
 

@@ -1,7 +1,12 @@
-"""The commands, run end to end on a generated shop."""
+"""The commands, run end to end on a small shop."""
+
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 
+import shoptrail
 from shoptrail.cli import main
 from shoptrail.jobs import reports, task_reports
 from shoptrail.jobs.incremental import SessionTable
@@ -9,7 +14,7 @@ from shoptrail.operators.sessions import session_rollup
 from shoptrail.plans import sql
 from shoptrail.sources.report_store import open_store
 from tests.comparison import assert_matches_sql
-from tests.shops import tuples
+from tests.shops import action, tuples, write_shop
 
 TASK = '{startDate: "2019-08-01", endDate: "2019-09-30", sex: "", targetPageFlow: "1,2,3"}'
 
@@ -21,9 +26,27 @@ def run(command: str, **options) -> None:
 
 @pytest.fixture(scope="module")
 def shop(spark, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("generated")
-    run("generate", output=folder, first_day="2019-08-05", sessions=50)
-    return folder
+    log = [
+        action(f"s{number}", step, user_id=number % 5, page_id=step, click_category_id=step)
+        for number in range(50)
+        for step in range(1, 2 + number % 4)
+    ]
+    users = [{"user_id": user_id} for user_id in range(5)]
+    return Path(write_shop(tmp_path_factory.mktemp("shop"), user_visit_action=log, user_info=users))
+
+
+def test_a_later_process_finds_the_loaded_warehouse(spark, shop):
+    run("load-warehouse", source=shop, database="kept")
+    settings = [f"spark.sql.warehouse.dir={spark.conf.get('spark.sql.warehouse.dir')}"]
+    settings += ["spark.master=local[1]", "spark.sql.shuffle.partitions=1"]
+    command = ["describe-warehouse", "--database=kept", *(f"--conf={pair}" for pair in settings)]
+    shown = subprocess.check_output(
+        [sys.executable, "-m", "shoptrail", *command],
+        cwd=Path(shoptrail.__file__).parents[1],
+        text=True,
+        timeout=300,
+    )
+    assert "|2019-08-10|123|50|123|0|" in shown.replace(" ", "")
 
 
 def test_reports_run_one_by_one_from_the_catalog_into_a_database(spark, shop, tmp_path):
@@ -44,7 +67,7 @@ def test_reports_run_one_by_one_from_the_catalog_into_a_database(spark, shop, tm
 
 def test_a_stream_takes_its_files_in_several_batches(shop, tmp_path, capsys):
     inbox = shop / "user_visit_action.parquet"
-    options = {"inbox": inbox, "output": tmp_path, "source": shop, "task": TASK, "max_files": 4}
+    options = {"inbox": inbox, "output": tmp_path, "source": shop, "task": TASK, "max_files": 2}
     run("stream", job="session-stats", **options)
     assert " 50|" in capsys.readouterr().out
 

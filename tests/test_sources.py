@@ -1,4 +1,4 @@
-"""Reading against declared schemas, loading the catalog, and generating a shop."""
+"""Reading against declared schemas, and loading and reopening the warehouse."""
 
 from datetime import date
 
@@ -6,14 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoptrail import DateRange, schemas
-from shoptrail.functions.text import product_status
-from shoptrail.functions.times import day_of
 from shoptrail.jobs import ingest
-from shoptrail.operators.actions import normalize_actions, row_kind_counts
-from shoptrail.operators.quality import split_faulty
-from shoptrail.operators.sessions import summarize_sessions
-from shoptrail.plans import warehouse
-from shoptrail.sources import synthetic
+from shoptrail.sources.catalog import MissingTable
 from shoptrail.sources.tables import SchemaMismatch, conform, read_log, read_table
 from tests.shops import action, log_of, table_of, tuples, write_odd_shop, write_shop
 
@@ -53,45 +47,20 @@ def test_a_load_replaces_the_tables_and_changes_no_value(spark, tiny_shop, tmp_p
         assert tuples(stored) == tuples(given)
 
 
+def test_tables_that_the_catalog_has_forgotten_are_found_and_replaced(spark, tmp_path, caplog):
+    for count in (3, 2):
+        source = write_shop(tmp_path / str(count), user_visit_action=[action()] * count)
+        ingest.load_warehouse(spark, source, "forgotten")
+        # A new process starts with an empty catalog over the same folders.
+        for table in ingest.WAREHOUSE_TABLES:
+            spark.sql(f"DROP TABLE forgotten.{table}")
+    assert "catalog ends with this process" in caplog.text
+    assert tuples(ingest.warehouse_coverage(spark, "forgotten")) == [("2019-08-10", 2, 1, 0, 0)]
+    with pytest.raises(MissingTable, match="never_loaded.user_visit_action"):
+        ingest.warehouse_coverage(spark, "never_loaded")
+
+
 def test_clean_and_quarantined_rows_are_the_log(spark, tmp_path):
     source, clean = write_odd_shop(tmp_path / "shop", seed=5), str(tmp_path / "clean")
     faulty = ingest.quarantine(spark, source, clean, str(tmp_path / "faulty")).drop("faults")
     assert tuples(spark.read.parquet(clean).union(faulty)) == tuples(read_log(spark, source))
-
-
-def test_a_generated_shop_is_valid_and_varied(spark):
-    shop = synthetic.generate_shop(spark, date(2019, 8, 1), days=3, users=20, sessions=200)
-    log, users, products = (conform(shop[name], name) for name in ingest.WAREHOUSE_TABLES)
-    assert split_faulty(log)[1].count() == 0
-    kinds = normalize_actions(log).agg(*row_kind_counts()).first()
-    assert sum(kinds) == log.count()
-    assert list(kinds) == pytest.approx([sum(kinds) / 4] * 4, rel=0.1)
-
-    sessions = summarize_sessions(normalize_actions(log)).join(users, "user_id").collect()
-    assert len(sessions) == 200
-    assert all(1 <= row.step_length <= 100 and row.visit_length < 3600 for row in sessions)
-    assert {row.start_time.day for row in sessions} == {1, 2, 3}
-    assert tuples(products.select(product_status("extend_info")).distinct()) == [("0",), ("1",)]
-
-
-def test_stand_ins_keep_the_keys_of_the_tables_they_stand_for(spark, tmp_path):
-    def session_keys(log) -> list[tuple]:
-        sessions = summarize_sessions(normalize_actions(log))
-        return tuples(sessions.select("session_id", "user_id", day_of("start_time")))
-
-    source = write_odd_shop(tmp_path, seed=5)
-    log = conform(warehouse.generate_actions(spark, source), schemas.LOG)
-    assert session_keys(log) == session_keys(read_log(spark, source))
-    for table, key, generate in [
-        (schemas.USERS, "user_id", warehouse.generate_users),
-        (schemas.PRODUCTS, "product_id", warehouse.generate_products),
-    ]:
-        stand_in = conform(generate(spark, source), table)
-        assert tuples(stand_in, key) == tuples(read_table(spark, source, table), key)
-
-
-def test_generated_rows_depend_on_the_seed_alone(spark):
-    ids = spark.range(50).toDF("user_id")
-    users = tuples(synthetic.generate_users(ids, seed=1))
-    assert tuples(synthetic.generate_users(ids.repartition(7), seed=1)) == users
-    assert tuples(synthetic.generate_users(ids, seed=2)) != users
