@@ -139,11 +139,11 @@ def _entered(outer: Setting, name: str, attribute_text: str) -> Setting:
         given = {key.lower(): value for key, value in _ATTRIBUTE.findall(attribute_text)}
         labels = " ".join(given.get(key, "") for key in ("class", "id", "role", "itemprop"))
         words = frozenset(map(str.lower, _NAME_WORD.findall(_MODIFIER_CLASS.sub("", labels))))
-        unseen = unseen or "hidden" in given or bool(_INVISIBLE_STYLE.search(given.get("style", "")))
+        unseen |= "hidden" in given or bool(_INVISIBLE_STYLE.search(given.get("style", "")))
     if name not in _BLOCK:
         aside = outer.tag != "p" and bool(words & _WEAK_FURNITURE_WORDS or words & _FURNITURE_WORDS)
         link = outer.link or name == "a" and "href" in attribute_text.lower()
-        return outer._replace(link=link, unseen=unseen, weak_furniture=outer.weak_furniture or aside)
+        return outer._replace(link=link, unseen=unseen, weak_furniture=outer.weak_furniture | aside)
 
     # A heading's id is usually its own text, and says nothing about its part in the page.
     words = frozenset() if name[1:].isdigit() else words

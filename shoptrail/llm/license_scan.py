@@ -68,8 +68,8 @@ def scan_licenses(
     known = materialize(known.distinct())
 
     def units(lines: Column) -> Column:
-        paragraphs = F.transform(F.split(lines, "\n\n"), _unbroken)
-        return F.array_distinct(F.concat(F.array(_unbroken(lines)), paragraphs, F.split(lines, "\n")))
+        passages = F.transform(F.concat(F.array(lines), F.split(lines, "\n\n")), _unbroken)
+        return F.array_distinct(F.concat(passages, F.split(lines, "\n")))
 
     parts = F.posexplode(let(canonical_lines(text_or_empty(text)), units)).alias("part", "unit")
     digests = documents.select(F.col(key).alias("key"), parts).select(

@@ -38,8 +38,12 @@ _EMAIL = re.compile(
 )
 _IPV6 = re.compile(r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])")
 _IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
-_NUMBER = re.compile(r"(?=[0-9(+])\(?\+?[0-9]+(?:(?:[./-]|\)[.-]?|[.-]?\()[0-9]+)*(?:\)(?= [0-9]))?")
-_DATE = re.compile(r"(?:19|20)\d\d([./-])[01]?\d\1[0-3]?\d\b|\b[0-3]?\d([./-])[0-3]?\d\2(?:19|20)\d\d")
+_NUMBER = re.compile(
+    r"(?=[0-9(+])\(?\+?[0-9]+(?:(?:[./-]|\)[.-]?|[.-]?\()[0-9]+)*(?:\)(?= [0-9]))?"
+)
+_DATE = re.compile(
+    r"(?:19|20)\d\d([./-])[01]?\d\1[0-3]?\d\b|\b[0-3]?\d([./-])[0-3]?\d\2(?:19|20)\d\d"
+)
 _SSN = re.compile(r"(?!000|666|9)\d{3}([ -]?)(?!00)\d\d\1(?!0000)\d{4}")
 _NORTH_AMERICAN = re.compile(r"(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])\d{3}[ .-]\d{4}")
 _WORD = re.compile(r"[^\W\d]+")
@@ -133,7 +137,8 @@ def _is_well_formed(kind: str, value: str, digits: str) -> bool:
 
 def span_features(text: str, kind: str, start: int, end: int) -> tuple:
     """Numbers that describe a proposal's format and its context."""
-    value, before, after = text[start:end], text[max(0, start - _CONTEXT) : start], text[end : end + 3]
+    value = text[start:end]
+    before, after = text[max(0, start - _CONTEXT) : start], text[end : end + 3]
     groups = _DIGITS.findall(value)
     digits, sizes = "".join(groups), [len(group) for group in groups] or [0]
     words = _WORD.findall(_DIGITS.split(before)[-1].lower())[::-1]

@@ -31,12 +31,13 @@ ANNOUNCED_FORMATS = {
     "phone": "N######### | N##-#### | 0N######### | N## ### ### | N## ## ## ##",
     "ssn": "3##N#N### | 4## N# N###",
 }
-LOOK_ALIKES = """Y-0N-1# | 1#.0N.Y | 0N/2#/Y | Y-0N-2# 1#:3#:4# | Y-Y | Y Y Y | $N#####.## | N.N.##.####
-    | N ### ### € | N#.###### | N.###.### | 978-#-###-#####-# | 0-###-#####-# | 1#########
-    | 1############ | N###### | N######## | N######### | N########## | N############### | N#### N####
-    | 4############### | #### #### #### #### | ## ## ## ## ## | N# ### N ## #### | N##-#### | 1#:3#:4#
-    | #N## ###-## | AB-####-###### | N####-#### | 3##.4##.N##.N# | HHHHHHHH#########HHHHHHHHHH
-    | HHHHHHHH-HHHH-####-####-############ | W at W.W | W@N.N.N | W::HHH | +N.## | +N###### | Y0N1#"""
+LOOK_ALIKES = """Y-0N-1# | 1#.0N.Y | 0N/2#/Y | Y-0N-2# 1#:3#:4# | Y-Y | Y Y Y | $N#####.##
+    | N.N.##.#### | N ### ### € | N#.###### | N.###.### | 978-#-###-#####-# | 0-###-#####-#
+    | 1######### | 1############ | N###### | N######## | N######### | N########## | N###############
+    | N#### N#### | 4############### | #### #### #### #### | ## ## ## ## ## | N# ### N ## ####
+    | N##-#### | 1#:3#:4# | #N## ###-## | AB-####-###### | N####-#### | 3##.4##.N##.N#
+    | HHHHHHHH#########HHHHHHHHHH | HHHHHHHH-HHHH-####-####-############ | W at W.W | W@N.N.N
+    | W::HHH | +N.## | +N###### | Y0N1#"""
 
 _SYLLABLES = "an be co da en fi go ha in jo ka le mi no or pa re si th un ve wo".split()
 

@@ -24,6 +24,7 @@ SENSITIVE_NAMES = {
     0.7: "pass auth sessionid cookie salt dsn connectionstring licensekey",
     0.55: "key",
 }
+HARMLESS_NAMES = "publickey pubkey primarykey foreignkey sortkey partitionkey cachekey"
 # Words that may follow those without changing what the name holds.
 NEUTRAL_ENDINGS = "value val str string text raw hex base b prod production dev test live old new"
 
@@ -52,7 +53,10 @@ _TERM = re.compile(
         | (?P<bare>(?:\$\{\w+\}|[^\s"'`,;&<>(){}\[\]]+)+)""",
     re.VERBOSE,
 )
-_OPENING = re.compile(r"(?:[(\\]\s*)?")
+_OPENING = re.compile(r"(?:[(\\]\s*|(?:Basic|Bearer) +)?")
+# Formats that name a value by its place: an armoured block, and the password in a URL.
+_ARMOURED = re.compile(r"-----BEGIN ([A-Z ]{1,40})-----\s*([\w+/=]+(?:(?:\r?\n|\\n)[\w+/=]+)*)")
+_URL_PASSWORD = re.compile(r"://[^\s/:@]*:([^\s/@]+)@")
 _JOINER = re.compile(r"""[ \t]*(?:\+|\.\.?|\|\|)\s*|[ \t]*(?:\\\n\s*)?(?=["'])""")
 _REFERENCE = re.compile(r"\$?\{([\w.]+)\}|\$([A-Za-z_]\w*)|%\((\w+)\)s")
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
@@ -63,6 +67,7 @@ _PLACEHOLDER = re.compile(
     re.IGNORECASE,
 )
 _WEIGHTS = {name: weight for weight, names in SENSITIVE_NAMES.items() for name in names.split()}
+_HARMLESS = frozenset(HARMLESS_NAMES.split())
 _NEUTRAL = frozenset(NEUTRAL_ENDINGS.split())
 _SHORTEST, _CONVINCING = 6, 16
 
@@ -83,9 +88,10 @@ class Value:
 
     @classmethod
     def joined(cls, parts: list["Value"]) -> "Value":
-        """The parts are referred to and not copied, so doubling a value again and again is cheap."""
+        """The parts are referred to, not copied, so doubling a value again and again is cheap."""
         length = min(_CONVINCING, sum(part.length for part in parts))
-        return cls(length, frozenset().union(*(part.alphabet for part in parts)), None, tuple(parts))
+        alphabet = frozenset().union(*(part.alphabet for part in parts))
+        return cls(length, alphabet, parts=tuple(parts))
 
     def plausibility(self) -> float:
         """From 0 to 1, how much the value looks like a credential: long, varied and no sentence."""
@@ -99,19 +105,23 @@ class Value:
 
 
 def sensitivity(name: str) -> float:
-    """From 0 to 1, how surely a name holds a credential. ``token_url`` doesn't; ``apiKey2`` does."""
+    """From 0 to 1, how surely a name holds a credential: ``apiKey2``, but not ``token_url``."""
     words = [word.lower() for word in _NAME_WORD.findall(name)]
     while words and words[-1] in _NEUTRAL:
         words.pop()
-    if not words:
-        return 0.0
     ending = "".join(words[-2:])
+    if not words or ending in _HARMLESS:
+        return 0.0
     endings = [w for word, w in _WEIGHTS.items() if len(word) > 4 and ending.endswith(word)]
     return max([_WEIGHTS.get(words[-1], 0.0), *endings])
 
 
 def assignments(text: str) -> Iterator[tuple[str, Value]]:
-    """Every assigned name with the constant part of its value, in the order of the text."""
+    """Every assigned name with the constant part of its value."""
+    for block in _ARMOURED.finditer(text):
+        yield block[1], Value.literal(text, *block.span(2))
+    for url in _URL_PASSWORD.finditer(text):
+        yield "password", Value.joined(_interpolated(text, *url.span(1), {}))
     constants: dict[str, Value] = {}
     position = line_end = 0
     while True:
@@ -150,8 +160,8 @@ def _is_bare_literal(text: str, term: re.Match) -> bool:
     """Whether an unquoted term is data, rather than a call, a variable or a word of prose."""
     if text.startswith(("(", "["), term.end()):
         return False
-    ends_line = text[term.end() : term.end() + 1] in ("", "\r", "\n")
-    is_setting = text[term.start() - 1] == "=" and ends_line and "." not in term[0]
+    stands_alone = text[term.end() : term.end() + 1] in " \r\n&;"
+    is_setting = text[term.start() - 1] == "=" and stands_alone and "." not in term[0]
     return is_setting or not _IDENTIFIER.fullmatch(term[0])
 
 

@@ -65,7 +65,8 @@ FROM counts
 
 NEAR_DUPLICATES_SQL = f"""
 WITH RECURSIVE parts AS (
-    SELECT doc_id, {_WORDS.format(f"translate(text, '{_ALPHABET.upper()}', '{_ALPHABET}')")} AS words
+    SELECT doc_id,
+        {_WORDS.format(f"translate(text, '{_ALPHABET.upper()}', '{_ALPHABET}')")} AS words
     FROM documents
 ),
 words AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM parts),

@@ -60,8 +60,8 @@ class PrefixTrie:
     def __init__(self, model: UnigramModel):
         self._fallback = model.fallback_score
         # With every ending of a piece listed, the search backwards stops at the first miss.
-        self._endings = {piece[at:]: -math.inf for piece in model.scores for at in range(len(piece))}
-        self._endings.update(model.scores)
+        endings = (piece[at:] for piece in model.scores for at in range(len(piece)))
+        self._endings = {**dict.fromkeys(endings, -math.inf), **model.scores}
         self.clear()
 
     def __len__(self) -> int:

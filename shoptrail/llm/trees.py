@@ -54,7 +54,8 @@ class _Grower:
         if depth == 0:
             return Tree(value)
         low_target, low_weight = self._up_to_bin(cells, targets), self._up_to_bin(cells, weights)
-        fits = self._fit(low_target, low_weight) + self._fit(target - low_target, weight - low_weight)
+        fits = self._fit(low_target, low_weight)
+        fits += self._fit(target - low_target, weight - low_weight)
         fits[np.minimum(low_weight, weight - low_weight) < self._min_weight] = 0
         cell = int(fits.argmax())
         if fits[cell] <= self._fit(target, weight) + 1e-9:

@@ -44,8 +44,8 @@ def test_markup_is_flattened_into_blocks(markup, wanted):
         f"<aside><p>{CHATTER}</aside><form><p>Sign up now</form></article>"
         f'<section id="comments"><article><p>{CHATTER}</article></section></main>'
         f"<footer><p>{CHATTER}</footer>",
-        f'<body class="has-sidebar"><div class="cookie-bar">{CHATTER}</div><div id="content">{STORY}'
-        f'<div class="ad">{CHATTER}</div></div><div class="sidebar"><p>{CHATTER}</div>',
+        f'<body class="has-sidebar"><div class="cookie-bar">{CHATTER}</div><div id="content">'
+        f'{STORY}<div class="ad">{CHATTER}</div></div><div class="sidebar"><p>{CHATTER}</div>',
         f"<form><div><ul>{LINKS}</ul></div><article>{STORY}</article><div>{CHATTER}</div></form>",
         f"<div><ul>{LINKS}</ul></div><div>{STORY}</div><ul>{LINKS}</ul><div>© Example site</div>",
     ],
@@ -71,7 +71,9 @@ def test_a_classifier_learns_from_a_bounded_table_of_own_labels(spark):
     assert main_texts([f"<p>Just this<p>{FIRST}"], only_short) == ["Just this"]
 
 
-@pytest.mark.parametrize("unit", ["<div>", "</i>", "<b><p>x", "<a ", '<a b="', "<!--", "<", "&", "<li>"])
+@pytest.mark.parametrize(
+    "unit", ["<div>", "</i>", "<b><p>x", "<a ", '<a b="', "<!--", "<", "&", "<li>"]
+)
 def test_hostile_pages_take_linear_time(unit):
     classifier, began = default_classifier(), time.process_time()
     main_texts([unit * 30_000], classifier)

@@ -19,14 +19,15 @@ def test_entire_texts_paragraphs_and_lines_are_recognized(spark):
     respelled = mit.replace("sublicense", "sub-licence").replace(" and ", " & ").replace('"', "”")
     commented = textwrap.indent(textwrap.fill(TEXTS["Apache-2.0"], 60), " * ")
     bulleted = re.sub(r"(?m)^\d\.", "*", bsd).replace("HOLDER OR", "OWNER OR")
+    heading = "The MIT License (MIT)\n\nCopyright (c) 2020 A. Nobody"
     cases = {
         **{text: ([name], True) for name, text in TEXTS.items()},
-        f"The MIT License (MIT)\n\nCopyright (c) 2020 A. Nobody\n\n{respelled.upper()}": (["MIT"], True),
+        f"{heading}\n\n{respelled.upper()}": (["MIT"], True),
         f"/* © 2019 Nocorp\n{commented}\n */".replace("\n", "\r\n"): (["Apache-2.0"], True),
-        f"Copyright 2001 Nocorp. All rights reserved.\n{bulleted}": (["BSD-3-Clause", RESERVED], True),
+        f"(c) 2001 Nocorp. All rights reserved.\n{bulleted}": (["BSD-3-Clause", RESERVED], True),
         f"{prose(1, 30)}\n\n{mit}": (["MIT"], False),
         f"{prose(1, 50_000)}\n// SPDX-License-Identifier: MPL-2.0": (["MPL-2.0"], False),
-        "Licenced under CC BY-NC 4.0.\nReleased under the ISC licence": (["CC-BY-NC-4.0", "ISC"], False),
+        "Licenced under CC BY-NC 4.0.\nLicence: ISC": (["CC-BY-NC-4.0", "ISC"], False),
         mit.replace("free of charge", "for a fee"): ([], False),
         "This is not released under the MIT License.": ([], False),
         "Copyright 2020 A. Nobody": ([], False),
@@ -37,10 +38,11 @@ def test_entire_texts_paragraphs_and_lines_are_recognized(spark):
 
 
 def test_rows_that_share_a_key_are_one_document_and_a_catalog_can_be_given(spark):
-    entries = [("Own", "Use it kindly."), ("Own", "use it KINDLY"), ("Other", "Ask."), ("Null", None)]
-    catalog = frame(spark, "license string, text string", entries)
+    entries = [("Own", "Use it kindly."), ("Own", "use it KINDLY"), ("Other", "Ask.")]
+    catalog = frame(spark, "license string, text string", [*entries, ("Null", None)])
     rows = [(1, "Use it, kindly"), (1, "Use it, kindly"), (1, "ask"), (None, "x\nask"), (2, "")]
-    table = with_clashing_columns(frame(spark, "doc_id long, text string", rows), ["license", "digest"])
+    table = frame(spark, "doc_id long, text string", rows)
+    table = with_clashing_columns(table, ["license", "digest"])
     assert tuples(scan_licenses(table, catalog)) == [
         (None, ["Other"], False),
         (1, ["Other", "Own"], True),
@@ -58,7 +60,7 @@ def test_the_query_finds_the_notices_without_python(spark, small_shop):
         "Released under the MIT License.": "MIT",
     }
     wanted = [
-        (row["doc_id"], ",".join(notices[line] for line in notices if line in row["text"].split("\n")))
+        (row["doc_id"], ",".join(name for line, name in notices.items() if line in row["text"]))
         for row in pq.read_table(f"{small_shop}/documents.parquet").to_pylist()
     ]
     findings = queries.license_findings(spark, small_shop)

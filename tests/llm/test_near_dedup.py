@@ -41,7 +41,8 @@ def edited(text: str, draw: random.Random, edits: int) -> str:
 
 
 def test_hashed_sets_overlap_as_the_shingles_do():
-    texts = [text or "" for text in ODD_TEXTS] + ["ONE", "É b", "é b", "a b c d", "a b c d e", "b a"]
+    texts = [text or "" for text in ODD_TEXTS]
+    texts += ["ONE", "É b", "é b", "a b c d", "a b c d e", "b a"]
     texts += [numbered(0, 9_000), numbered(3_000, 12_000), "x y " * 20]
     sets = list(map(shingles_of, texts))
     shared = intersection_sizes(shingle_sets(pa.array(["skipped", *texts])[1:], 5))
@@ -49,7 +50,7 @@ def test_hashed_sets_overlap_as_the_shingles_do():
 
 
 def test_sketches_agree_as_often_as_sets_overlap():
-    texts = [numbered(at * 1_000 + shift, at * 1_000 + shift + 94) for at in range(300) for shift in (0, 10)]
+    texts = [numbered(at + n, at + n + 94) for at in range(0, 300_000, 1_000) for n in (0, 10)]
     sketches = np.array(list(map(sketch, shingle_sets(pa.array(texts), 5))))
     agreement = (sketches[::2] == sketches[1::2]).mean(axis=1)
     assert agreement.mean() == pytest.approx(0.8, abs=0.01)

@@ -27,7 +27,8 @@ def test_every_row_comes_back_once_with_its_other_columns(spark, vocabulary, nam
     operator, column, nothing = OPERATORS[name]
     # The credential and the address are made up.
     text = f"{prose(1, 60)} password=Zx81kqPw72nd ann@example.org"
-    rows = [(1, None), (2, ""), (3, text), (3, text), (None, text), (4, f"{prose(2, 60_000)} {text}")]
+    rows = [(1, None), (2, ""), (3, text), (3, text), (None, text)]
+    rows.append((4, f"{prose(2, 60_000)} {text}"))
     table = with_clashing_columns(frame(spark, "id long, body string", rows), [column.upper()])
     result = operator(table.coalesce(1), vocabulary)
 

@@ -86,7 +86,8 @@ def test_pieces_join_up_to_the_documents_across_pools_and_tasks(spark, vocabular
 
 
 def test_a_task_packs_alike_whatever_the_order_of_its_rows(spark, vocabulary):
-    rows = [(None, "no key"), (1, "twice"), (1, "twice"), *((n % 5, prose(n, 9)) for n in range(20))]
+    rows = [(None, "no key"), (1, "twice"), (1, "twice")]
+    rows += [(n % 5, prose(n, 9)) for n in range(20)]
 
     def packed(some: list) -> list:
         table = frame(spark, "doc_id long, text string", some).coalesce(1)

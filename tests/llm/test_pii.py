@@ -23,14 +23,14 @@ def plain_spans(text: str) -> list[tuple]:
     def digits(value: str) -> list[int]:
         return [int(sign) for sign in value if sign.isdigit()]
 
-    def luhn(value: str) -> bool:
+    def is_card(value: str) -> bool:
         weighted = [digit * (1 + at % 2) for at, digit in enumerate(reversed(digits(value)))]
-        return sum(n // 10 + n % 10 for n in weighted) % 10 == 0
+        return 12 <= len(weighted) <= 19 and sum(n // 10 + n % 10 for n in weighted) % 10 == 0
 
     rules = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
         "ip": (r"[0-9]+(\.[0-9]+){3}", lambda value: max(map(int, value.split("."))) <= 255),
-        "card": (r"[0-9]([ -]?[0-9])+", lambda value: 12 <= len(digits(value)) <= 19 and luhn(value)),
+        "card": (r"[0-9]([ -]?[0-9])+", is_card),
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda value: 9 <= len(digits(value)) <= 15),
     }
     return [
@@ -121,7 +121,8 @@ def test_spans_are_redacted(spark):
 
 def test_the_query_keeps_all_base_spans_and_leaves_clean_documents_alone(spark, small_shop):
     rows = pq.read_table(f"{small_shop}/documents.parquet").sort_by("doc_id").to_pylist()
-    for row, found in zip(rows, tuples(queries.personal_data_findings(spark, small_shop)), strict=True):
+    findings = tuples(queries.personal_data_findings(spark, small_shop))
+    for row, found in zip(rows, findings, strict=True):
         spans = sorted(plain_spans(row["text"]), key=lambda span: span[1])
         counts = [sum(span[0] == kind for span in spans) for kind in BASE_KINDS]
         entries = [":".join(map(str, span)) for span in spans]

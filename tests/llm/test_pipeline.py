@@ -27,8 +27,8 @@ ROWS = [
 
 def test_the_survivors_come_out_redacted_and_packed(spark, vocabulary, tmp_path):
     frame(spark, SCHEMA, ROWS).write.parquet(str(tmp_path / "documents.parquet"))
-    ids = {}
-    for key, _, packed in tuples(corpus_pipeline.run(spark, str(tmp_path)), "doc_id", "start", "ids"):
+    pieces, ids = corpus_pipeline.run(spark, str(tmp_path)), {}
+    for key, _, packed in tuples(pieces, "doc_id", "start", "ids"):
         ids.setdefault(key, []).extend(np.frombuffer(packed, "<u4").tolist())
     decode = Tokenizer.from_str(vocabulary.definition).decode
     texts = {key: decode(numbers[:-1]) for key, numbers in ids.items()}

@@ -26,7 +26,8 @@ def model() -> UnigramModel:
 @pytest.fixture(scope="module")
 def library_count(model):
     fallback = [(f"<0x{byte:02X}>", 0.0) for byte in range(256)]
-    tokenizer = Tokenizer(models.Unigram([("<unk>", 0.0), *fallback, *model.scores.items()], 0, True))
+    pieces = [("<unk>", 0.0), *fallback, *model.scores.items()]
+    tokenizer = Tokenizer(models.Unigram(pieces, unk_id=0, byte_fallback=True))
     return lambda text: len(tokenizer.encode(f" {text}").ids) if text else 0
 
 
