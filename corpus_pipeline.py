@@ -4,6 +4,8 @@ Each stage takes the session, the documents that the stage before it kept, and t
 tables. Its result is written as Parquet to the shared folder and read back for the next stage.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from shoptrail.llm.quality import judge_quality
 from shoptrail.llm.queries import PACKING_VOCABULARY, read_corpus
 from shoptrail.llm.secret_scan import scan_secrets
 from shoptrail.llm.vocabularies import vocabulary_file
-from shoptrail.runtime import supersede
+from shoptrail.runtime import build_session, supersede
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -56,3 +58,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = supersede(docs, stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Prepare a corpus as packed training sequences.")
+    parser.add_argument("--source", required=True, help="folder that holds documents.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the packed pieces")
+    args = parser.parse_args()
+    run(build_session("corpus-pipeline"), args.source).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
