@@ -12,8 +12,8 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def text_or_empty(name: str) -> Column:
-    """A text column in which null is the empty text."""
-    return F.coalesce(F.col(name).cast("string"), F.lit(""))
+    """A text column in which null is the empty text, and bytes that aren't UTF-8 are U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
 
 
 def with_fields(rows: DataFrame, fields: Column) -> DataFrame:

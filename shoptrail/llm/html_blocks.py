@@ -61,6 +61,7 @@ class Setting(NamedTuple):
     container: int = UNMARKED
     furniture: bool = False
     weak_furniture: bool = False
+    form: bool = False
     article_header: bool = False
     link: bool = False
     unseen: bool = False
@@ -148,15 +149,17 @@ def _entered(outer: Setting, name: str, attribute_text: str) -> Setting:
     # A heading's id is usually its own text, and says nothing about its part in the page.
     words = frozenset() if name[1:].isdigit() else words
     is_header = name == "header" or "header" in words
-    is_weak = name == "form" or bool(words & _WEAK_FURNITURE_WORDS)
+    is_weak = bool(words & _WEAK_FURNITURE_WORDS)
     weak = outer.weak_furniture or is_weak or is_header and outer.container == UNMARKED
     container = max(outer.container, CONTENT if words & _CONTENT_WORDS else UNMARKED)
     if name in ("article", "main"):
         container = max(container, ARTICLE if name == "article" else CONTENT)
         weak = is_weak or outer.weak_furniture and name == "article" and outer.container > UNMARKED
+    # Some sites wrap the whole page in a form, so a container of content inside one overrules it.
+    form = name == "form" or outer.form and container == outer.container
     furniture = outer.furniture or name in _FURNITURE_TAGS or bool(words & _FURNITURE_WORDS)
     article_header = outer.article_header or is_header and outer.container > UNMARKED
-    return Setting(name, container, furniture, weak, article_header, outer.link, unseen)
+    return Setting(name, container, furniture, weak, form, article_header, outer.link, unseen)
 
 
 def _block(runs: list[tuple[str, Setting]]) -> list[Block]:

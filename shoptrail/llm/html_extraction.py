@@ -49,7 +49,7 @@ def block_features(blocks: list[Block]) -> list[tuple]:
     def is_furniture(block: Block) -> bool:
         setting = block.setting
         is_byline = setting.article_header and not setting.tag[1:].isdigit()
-        return setting.furniture or setting.weak_furniture or is_byline
+        return setting.furniture or setting.weak_furniture or setting.form or is_byline
 
     furniture = list(map(is_furniture, blocks))
     prose = (b for b, aside in zip(blocks, furniture) if not aside and b.link_density < 0.5)

@@ -47,9 +47,10 @@ def test_markup_is_flattened_into_blocks(markup, wanted):
         f'<body class="has-sidebar"><div class="cookie-bar">{CHATTER}</div><div id="content">'
         f'{STORY}<div class="ad">{CHATTER}</div></div><div class="sidebar"><p>{CHATTER}</div>',
         f"<form><div><ul>{LINKS}</ul></div><article>{STORY}</article><div>{CHATTER}</div></form>",
+        f'<form><p>{CHATTER}<div id="content">{STORY}</div></form>',
         f"<div><ul>{LINKS}</ul></div><div>{STORY}</div><ul>{LINKS}</ul><div>© Example site</div>",
     ],
-    ids=["semantic", "classes", "wrapped in a form", "bare"],
+    ids=["semantic", "classes", "article in a form", "content in a form", "bare"],
 )
 def test_the_article_is_found_in_any_style_of_markup(page):
     assert main_texts([page], default_classifier()) == [STORY_TEXT]

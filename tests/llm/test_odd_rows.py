@@ -45,3 +45,13 @@ def test_every_row_comes_back_once_with_its_other_columns(spark, vocabulary, nam
     no_rows = operator(table.where("id < 0"), vocabulary)
     assert no_rows.columns == result.columns
     assert no_rows.collect() == []
+
+
+@pytest.mark.parametrize("name", OPERATORS)
+def test_bytes_that_are_not_utf8_read_as_the_replacement_character(spark, vocabulary, name):
+    operator, column, _ = OPERATORS[name]
+    # The first text is corrupted on purpose.
+    bodies = frame(spark, "body binary", [(b"a \xff b",), ("a \ufffd b".encode(),)])
+    texts = bodies.coalesce(1).selectExpr("string(body) AS body")
+    broken, mended = operator(texts, vocabulary).select(column).collect()
+    assert broken == mended
