@@ -4,8 +4,9 @@ import functools
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,7 @@ SESSION_SETTINGS = {
 }
 
 _SCRATCH_TABLES: WeakKeyDictionary[DataFrame, filesystem.OwnFolder] = WeakKeyDictionary()
+_ON_THE_WAY: ContextVar[list[DataFrame]] = ContextVar("scratch tables of the current step")
 
 
 def build_session(
@@ -84,6 +86,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     rows.write.parquet(folder.path)
     table = spark.read.schema(rows.schema).parquet(folder.path)
     _SCRATCH_TABLES[table] = folder
+    _ON_THE_WAY.get([]).append(table)
     return table
 
 
@@ -104,6 +107,19 @@ def supersede(table: DataFrame, rows: DataFrame) -> DataFrame:
     return successor
 
 
+def materialize_step(step: Callable[..., DataFrame], *arguments) -> DataFrame:
+    """Materialize what ``step`` returns, and release all scratch tables that it made on the way."""
+    made: list[DataFrame] = []
+    token = _ON_THE_WAY.set(made)
+    try:
+        result = materialize(step(*arguments))
+        made.pop()
+        return result
+    finally:
+        _ON_THE_WAY.reset(token)
+        release(*made)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors for a block. A lost part is recomputed from its lineage."""

@@ -34,6 +34,19 @@ def test_a_temporary_folder_takes_nothing_else_with_it(spark, tmp_path):
     assert filesystem.list_names(spark, str(tmp_path)) == ["kept"]
 
 
+def test_a_step_leaves_its_result_and_releases_only_its_own_tables(spark, tmp_path):
+    def step(rows):
+        return runtime.materialize(runtime.materialize(rows).where("id > 0")).where("id < 3")
+
+    spark.range(5).write.parquet(path := str(tmp_path / "input"))
+    given = spark.read.parquet(path)
+    earlier = runtime.supersede(given, given)
+    before = filesystem.list_names(spark, runtime.scratch_root(spark))
+    assert runtime.materialize_step(step, earlier).count() == 2
+    assert len(filesystem.list_names(spark, runtime.scratch_root(spark))) == len(before) + 1
+    assert given.count() == earlier.count() == 5
+
+
 @pytest.mark.parametrize("name", ["report_top_sessions", "stored_top_categories"])
 def test_reports_need_no_database_on_a_cluster(spark, tiny_shop, monkeypatch, name):
     monkeypatch.setattr(report_store, "is_local", lambda _: False)
