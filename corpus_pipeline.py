@@ -16,7 +16,7 @@ from shoptrail.llm.quality import judge_quality
 from shoptrail.llm.queries import PACKING_VOCABULARY, read_corpus
 from shoptrail.llm.secret_scan import scan_secrets
 from shoptrail.llm.vocabularies import vocabulary_file
-from shoptrail.runtime import build_session, supersede
+from shoptrail.runtime import build_session, materialize_step, release
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -56,7 +56,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` in ``sf_dir``. An empty table gives no pieces."""
     docs = read_corpus(spark, sf_dir)
     for _, stage in STAGES:
-        docs = supersede(docs, stage(spark, docs, sf_dir))
+        read, docs = docs, materialize_step(stage, spark, docs, sf_dir)
+        release(read)
     return docs
 
 
