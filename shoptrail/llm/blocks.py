@@ -27,7 +27,8 @@ def map_blocks(
 
     ``compare`` is given a batch with its blocks, and yields one array per field for each of them.
     Without ``max_rows`` blocks stay whole, and the caller must have bounded them. With it, a larger
-    block is cut into parts, which Spark may hand to several tasks.
+    block is cut along its order into parts, which several tasks share, and so is the one block
+    that lies on the border between two tasks.
     """
     schema = StructType.fromDDL(fields)
     arrow_schema = to_arrow_schema(schema)
@@ -37,11 +38,12 @@ def map_blocks(
             if results := list(compare(batch, blocks)):
                 yield pa.record_batch(list(map(np.concatenate, zip(*results))), arrow_schema)
 
+    # Blocks are small in bytes but large in work, so their partitions must not be coalesced.
+    tasks = shuffle_partitions(rows.sparkSession)
     if max_rows:
-        dealt = rows.hint("rebalance", "block")
+        dealt = rows.repartitionByRange(tasks, "block", *order)
     else:
-        # Blocks are small in bytes but large in work, so their partitions must not be coalesced.
-        dealt = rows.repartition(shuffle_partitions(rows.sparkSession), "block")
+        dealt = rows.repartition(tasks, "block")
     return dealt.sortWithinPartitions("block", *order).mapInArrow(run, schema)
 
 

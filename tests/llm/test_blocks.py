@@ -4,9 +4,10 @@ import itertools
 from collections import Counter, defaultdict
 
 import pyarrow as pa
+from pyspark import TaskContext
 
 from shoptrail.llm.batches import slices, whole_groups
-from shoptrail.llm.blocks import open_tiles
+from shoptrail.llm.blocks import map_blocks, open_tiles
 from tests.shops import frame
 
 
@@ -42,3 +43,18 @@ def test_every_pair_with_an_unsettled_member_meets_in_exactly_one_small_tile(spa
     )
     assert met == {(0, a, b): 1 for a, b in itertools.combinations(range(60), 2) if a * b % 5 == 0}
     assert max(map(len, tiles.values())) <= 10
+
+
+def test_small_blocks_stay_whole_in_large_partitions_and_a_hot_one_is_shared(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    rows = session.range(30_000, numPartitions=6).selectExpr("id", "if(id < 1e4, -1, id % 4000) AS block")
+
+    def sizes(batch, parts):
+        task = TaskContext.get().partitionId()
+        return [([batch["block"][part.start].as_py()], [part.stop - part.start], [task]) for part in parts]
+
+    found = map_blocks(rows, sizes, "block long, size long, task long", ["id"], 100).collect()
+    assert sum(row.size == 5 for row in found if row.block >= 0) > 4_000 - 8
+    assert max(row.size for row in found) == 100
+    assert len({row.task for row in found if row.block < 0}) > 1
