@@ -8,6 +8,7 @@ first asked for. All that the programs must share is ``spark.sql.warehouse.dir``
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail import filesystem
+from shoptrail.sources.sinks import require_table_or_nothing
 
 
 class MissingTable(ValueError):
@@ -37,10 +38,14 @@ def database_folder(spark: SparkSession, database: str) -> str:
 
 
 def replace_table(rows: DataFrame, database: str, table: str) -> None:
-    """Store ``rows`` as a table, in place of one that this or an earlier program stored."""
+    """Store ``rows`` as a table, in place of one that this or an earlier program stored.
+
+    A folder that holds anything else is refused.
+    """
     spark = rows.sparkSession
     create_database(spark, database)
     path = f"{database_folder(spark, database)}/{table}"
+    require_table_or_nothing(spark, path, "part-", "that Spark wrote")
     rows.write.saveAsTable(f"{database}.{table}", format="parquet", mode="overwrite", path=path)
 
 

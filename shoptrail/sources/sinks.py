@@ -1,20 +1,25 @@
 """Writing tables to partitioned folders."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail import filesystem
 
 _WRITER_FILES = ("_SUCCESS", "._SUCCESS", "_temporary", ".spark-staging")
 
 
+def require_table_or_nothing(spark: SparkSession, path: str, prefix: str, kind: str) -> None:
+    """Fail if ``path`` holds anything but a table whose entries start with ``prefix``."""
+    for name in filesystem.list_names(spark, path):
+        if not name.startswith((prefix, *_WRITER_FILES)):
+            raise ValueError(f"{path} holds {name}, so it is no table {kind}.")
+
+
 def replace_partitioned(rows: DataFrame, path: str, column: str) -> None:
     """Store ``rows`` at ``path``, one folder per value of ``column``, in place of such a table.
 
     A path that holds anything else is refused, so a mistyped one can't cost other data.
     """
-    for name in filesystem.list_names(rows.sparkSession, path):
-        if not name.startswith((f"{column}=", *_WRITER_FILES)):
-            raise ValueError(f"{path} holds {name}, so it is no table partitioned by {column}.")
+    require_table_or_nothing(rows.sparkSession, path, f"{column}=", f"partitioned by {column}")
     _write_partitioned(rows, path, column, overwrite="static")
 
 

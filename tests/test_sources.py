@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptrail import DateRange, schemas
 from shoptrail.jobs import ingest
-from shoptrail.sources.catalog import MissingTable
+from shoptrail.sources.catalog import MissingTable, create_database, replace_table
 from shoptrail.sources.tables import SchemaMismatch, conform, read_log, read_table
 from tests.shops import action, log_of, table_of, tuples, write_odd_shop, write_shop
 
@@ -60,6 +60,14 @@ def test_tables_that_the_catalog_has_forgotten_are_found_and_replaced(spark, tmp
         ingest.warehouse_coverage(spark, "never_loaded")
 
 
+def test_a_table_never_replaces_other_files(spark, tmp_path):
+    (tmp_path / "numbers").mkdir()
+    (tmp_path / "numbers" / "notes.txt").touch()
+    create_database(spark, "occupied", str(tmp_path))
+    with pytest.raises(ValueError, match="notes.txt"):
+        replace_table(spark.range(1), "occupied", "numbers")
+
+
 def test_clean_and_quarantined_rows_are_the_log(spark, tmp_path):
     source, clean = write_odd_shop(tmp_path / "shop", seed=5), str(tmp_path / "clean")
     faulty = ingest.quarantine(spark, source, clean, str(tmp_path / "faulty")).drop("faults")
