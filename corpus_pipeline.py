@@ -2,6 +2,9 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of input
 tables. Its result is written as Parquet to the shared folder and read back for the next stage.
+
+Every stage works on whole texts of any length, ignores columns beyond those of ``documents``, and
+gives an empty result for an empty table. Nulls in columns that it doesn't use pass through.
 """
 
 import argparse
@@ -22,24 +25,37 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, null and empty texts among them."""
+    """Drop the documents that the quality rules reject, null and empty texts among them.
+
+    Repeated rows and rows without an id are judged like any other.
+    """
     return judge_quality(docs, language="lang").where("kept").select(DOCUMENT_COLUMNS)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that of the smallest id, of each group of copies with 80% overlap or more."""
+    """Keep one row, that of the smallest id, of each group of copies with 80% overlap or more.
+
+    Of repeated rows one stays. Rows without an id, and null or empty texts, are copies of nothing.
+    """
     return drop_near_duplicates(docs.select(DOCUMENT_COLUMNS), ChosenPath(percent=80))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask all credentials and correct ``n_chars``. Other documents stay exactly as they are."""
+    """Mask all credentials and correct ``n_chars``. Other documents stay exactly as they are.
+
+    No row is dropped, repeated or not, and a null or empty text stays so.
+    """
     n_chars = F.when(F.size("spans") > 0, F.length("redacted")).otherwise(F.col("n_chars"))
     redacted = scan_secrets(docs).withColumns({"text": F.col("redacted"), "n_chars": n_chars})
     return redacted.select(DOCUMENT_COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents' token ids into pieces, and place those in sequences of 1,024 tokens."""
+    """Cut the documents' token ids into pieces, and place those in sequences of 1,024 tokens.
+
+    Every row is packed, also a repeated one or one without an id. A null or empty text is just the
+    separator.
+    """
     vocabulary = Vocabulary.from_json(vocabulary_file(PACKING_VOCABULARY))
     return pack_documents(docs, vocabulary).withColumn("ids_crc32", F.crc32("ids"))
 
