@@ -80,11 +80,12 @@ def near_duplicate_vectors(
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing;
     nor do vectors of different lengths link. Rows that share a key are one vector, the smallest
     usable one. A null key links with nothing, has no component and is kept. Other columns, labels
-    included, are ignored.
+    included, are ignored. Equal cosines are listed by key, and an empty table gives an empty
+    result.
     """
     usable = F.when(F.isnotnull(key) & _is_usable(F.col(vector)), F.col(vector))
-    keyed = embeddings.groupBy(F.col(key).cast("long").alias("id")).agg(F.min(usable).alias("vector"))
-    keyed = materialize(keyed)
+    by_key = embeddings.groupBy(F.col(key).cast("long").alias("id"))
+    keyed = materialize(by_key.agg(F.min(usable).alias("vector")))
     distinct = keyed.where(F.isnotnull("vector")).groupBy("vector")
     vectors = materialize(distinct.agg(F.min("id").alias("node"), F.count("*").alias("copies")))
 
@@ -105,8 +106,8 @@ def near_duplicate_vectors(
 def neighbour_graph(vectors: DataFrame, descent: Descent) -> tuple[DataFrame, float]:
     """The refined lists of distinct, usable ``vectors``, and the recall that the audit measured.
 
-    A row is a ``node``, an ``other`` and their ``cosine``. Rows marked ``ties`` join the nodes among
-    which links were seen, whether or not a list had room for those; they may have no cosine.
+    A row is a ``node``, an ``other`` and their ``cosine``. Rows marked ``ties`` join the nodes
+    among which links were seen, whether or not a list had room for those; they may have no cosine.
     """
     planes, tables = descent.projections(vectors.count())
     expected = _exact_link_counts(vectors, descent)
@@ -160,7 +161,7 @@ def _seeds(vectors: DataFrame, planes: int, tables: range, descent: Descent) ->
     placed = coded.select("node", "vector", F.posexplode("codes").alias("table", "code"))
     bucket = F.xxhash64("table", F.size("vector"), F.shiftright("code", _CODE_BITS - planes))
     placed = placed.withColumns({"block": bucket, "floor": F.lit(_NO_COSINE)})
-    # The code's further bits order a bucket, so one that must be cut keeps its near vectors together.
+    # The code's further bits order a bucket, so one that is cut keeps its near vectors together.
     return _propose(placed, ["code", "node"], 1 + descent.neighbours // len(tables), descent)
 
 
@@ -259,7 +260,7 @@ def _exact_link_counts(vectors: DataFrame, descent: Descent) -> dict[int, int]:
 
 
 def _audit(graph: DataFrame, expected: dict[int, int], descent: Descent) -> tuple[int, float]:
-    """The links that lists have room for, and the mean share of theirs that audited vectors have."""
+    """The links found, and the audited vectors' mean recall, both as far as lists have room."""
     degrees = _listed_links(graph, descent).groupBy("node").count()
     audited = F.when(F.col("node").isin(list(expected)), F.col("node"))
     within_room = F.sum(F.least("count", F.lit(descent.max_neighbours)))

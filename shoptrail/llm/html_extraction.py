@@ -112,7 +112,8 @@ def extract_main_text(
     Menus, headers, footers, sidebars, notices, adverts, forms, comments and all that isn't shown
     are left out. A null or empty page, or one without content, gives the empty text. Broken markup
     is read as far as it makes sense, and a long page whole. Every row is read by itself, repeated
-    or not. Other columns pass through, unless a result has their name.
+    or not. Other columns pass through, unless a result has their name. An empty table gives an
+    empty result.
     """
     classifier = classifier or default_classifier()
 

@@ -60,7 +60,8 @@ def scan_licenses(
     if its size allows, and then only keys and licence names are shuffled.
 
     A null or empty text has no licences, and a long one is read whole. Rows that share a key, null
-    included, are one document with the licences of them all. Other columns are ignored.
+    included, are one document with the licences of them all. Other columns are ignored. An empty
+    table gives an empty result.
     """
     catalog = default_catalog(documents.sparkSession) if catalog is None else catalog
     wording = _unbroken(canonical_lines(F.col("text")))

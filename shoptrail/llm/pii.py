@@ -114,6 +114,7 @@ def scan_personal_data(
 
     Spans are ordered by start, then as in ``KINDS``, and may overlap. A null or empty text has none
     and stays as it is; a long one is scanned whole. Every row is scanned by itself, repeated or
-    not. Other columns pass through, unless a result has their name.
+    not. Other columns pass through, unless a result has their name. An empty table gives an empty
+    result.
     """
     return with_spans(documents, text, (detector or default_detector()).find, KINDS, mask)

@@ -70,7 +70,7 @@ def judge_quality(
     If ``language`` names a column, rows in a language without ``stop_words`` are spared that rule;
     a null language isn't. A null text is empty: its counts are 0, its ratios null and it isn't
     kept. Every row is judged by itself, repeated or not, in time n log n for n words. Other columns
-    pass through, unless a result has their name.
+    pass through, unless a result has their name. An empty table gives an empty result.
     """
     whole = text_or_empty(text)
     parts = F.struct(

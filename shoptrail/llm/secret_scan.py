@@ -217,7 +217,7 @@ def scan_secrets(
     A literal's score is its name's :func:`sensitivity` times the value's plausibility. Spans are
     ordered by start, then as in ``KINDS``, and may overlap. A null or empty text has none and stays
     as it is; a long one is scanned whole. Every row is scanned by itself, repeated or not. Other
-    columns pass through, unless a result has their name.
+    columns pass through, unless a result has their name. An empty table gives an empty result.
     """
 
     def find(texts: list[str]) -> list[list[Span]]:

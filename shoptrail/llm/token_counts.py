@@ -117,7 +117,8 @@ def count_tokens(
     costs time but changes no result.
 
     A null or empty text has no tokens, and a long one is counted whole. Every row is counted by
-    itself, repeated or not. Other columns pass through, unless a result has their name.
+    itself, repeated or not. Other columns pass through, unless a result has their name. An empty
+    table gives an empty result.
     """
 
     def prepare() -> BatchFunction:

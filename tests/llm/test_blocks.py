@@ -19,7 +19,8 @@ def test_slices_cover_every_value_once():
 
 
 def test_groups_stay_whole_across_batches_unless_capped():
-    batches = [pa.record_batch({"key": pa.array(keys, pa.int64())}) for keys in ([1, 2], [], [2], [2, 3])]
+    sorted_keys = [[1, 2], [], [2], [2, 3]]
+    batches = [pa.record_batch({"key": pa.array(keys, pa.int64())}) for keys in sorted_keys]
 
     def groups(max_rows: int | None) -> list:
         recut = whole_groups(batches, "key", max_rows)
@@ -48,11 +49,12 @@ def test_every_pair_with_an_unsettled_member_meets_in_exactly_one_small_tile(spa
 def test_small_blocks_stay_whole_in_large_partitions_and_a_hot_one_is_shared(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
-    rows = session.range(30_000, numPartitions=6).selectExpr("id", "if(id < 1e4, -1, id % 4000) AS block")
+    rows = session.range(30_000, numPartitions=6)
+    rows = rows.selectExpr("id", "if(id < 1e4, -1, id % 4000) AS block")
 
     def sizes(batch, parts):
-        task = TaskContext.get().partitionId()
-        return [([batch["block"][part.start].as_py()], [part.stop - part.start], [task]) for part in parts]
+        task, blocks = TaskContext.get().partitionId(), batch["block"].to_numpy()
+        return [(blocks[part][:1], [len(blocks[part])], [task]) for part in parts]
 
     found = map_blocks(rows, sizes, "block long, size long, task long", ["id"], 100).collect()
     assert sum(row.size == 5 for row in found if row.block >= 0) > 4_000 - 8
