@@ -3,11 +3,14 @@
 Each pass pushes the remaining residual through the graph several times, then mixes those steps so
 that the least residual is left (restarted GMRES). This takes down to half the steps of power
 iteration, whose tail is held up by small closed cycles. The links stay where they are, and only the
-newest residual travels along them.
+newest residual travels along them. Long chains and cycles hold up any mix of steps, so where a pass
+gains little, two steps are made one, provided that this adds few links.
 """
 
 import functools
 import itertools
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -21,6 +24,10 @@ MAX_LINKS_PER_SHARD = 100_000
 
 _RESIDUALS = [f"residual_{step}" for step in range(STEPS_PER_PASS + 1)]
 _SMALLEST_SCALE = 1e-3
+# A pass is slow if it leaves more than this share of the squared residual.
+_SLOW = 0.1
+
+_Push = Callable[[DataFrame], DataFrame]
 
 
 def solve_flow(
@@ -35,38 +42,87 @@ def solve_flow(
     solved side by side. A node that nothing reaches has no row. All that flows must leak away in
     the end. It stops once no residual exceeds ``tolerance`` times its amount.
     """
-    systems = [name for name in supply.columns if name not in ("node", "amount")]
-    shards = F.ceil(F.count("*") / max_links_per_shard).alias("shards")
+    keys = ["node", *(name for name in supply.columns if name not in ("node", "amount"))]
+    residual = F.col("residual_0")
+    unsettled = F.abs(residual) > tolerance * F.greatest(F.abs("amount"), F.lit(_SMALLEST_SCALE))
+    links = materialize(links.select("src", "dst", "share"))
+    state = steps = materialize(
+        supply.withColumns({"residual_0": F.col("amount").cast("double"), "amount": F.lit(0.0)})
+    )
+    while True:
+        with _laid_out(links, keys, max_links_per_shard) as push:
+            for passes in itertools.count(1):
+                if state.where(unsettled).isEmpty():
+                    release(links)
+                    return state.drop("residual_0")
+                steps = _take_steps(state, steps, keys, push, STEPS_PER_PASS)
+                weights, left = _best_mix(steps)
+                state = _advance(steps, weights)
+                # Tried ever more rarely, doubling never costs more than the passes before it.
+                if left > _SLOW and passes.bit_count() == 1:
+                    if (doubled := _doubled(links, passes * STEPS_PER_PASS)) is not None:
+                        break
+            # The doubled links skip every second step, so that one joins the residual.
+            steps = _take_steps(state, steps, keys, push, 1)
+        state = steps.select(*keys, "amount", (residual + F.col("residual_1")).alias("residual_0"))
+        release(links)
+        links = doubled
+
+
+@contextmanager
+def _laid_out(links: DataFrame, keys: list[str], shard_size: int) -> Iterator[_Push]:
+    """Keep the links partitioned, a hub's in several shards, and give a step along them."""
+    shards = F.ceil(F.count("*") / shard_size).alias("shards")
     hubs = materialize(links.groupBy(F.col("src").alias("node")).agg(shards).where("shards > 1"))
-    keys = ["node"] if hubs.isEmpty() else ["node", "shard"]
-    links = links.withColumnRenamed("src", "node").join(hubs, "node", "left")
-    links = links.withColumn("shard", or_zero(hash_below(F.col("shards"), "dst")))
-    links = links.select(*keys, "dst", "share")
-    links = links.repartition(shuffle_partitions(links.sparkSession), *keys)
-
-    def pushed(residual: DataFrame) -> DataFrame:
-        if "shard" in keys:
+    on = ["node"] if hubs.isEmpty() else ["node", "shard"]
+    sharded = (
+        links.withColumnRenamed("src", "node")
+        .join(hubs, "node", "left")
+        .withColumn("shard", or_zero(hash_below(F.col("shards"), "dst")))
+        .select(*on, "dst", "share")
+        .repartition(shuffle_partitions(links.sparkSession), *on)
+    )
+
+    def push(values: DataFrame) -> DataFrame:
+        if "shard" in on:
             every_shard = F.explode(F.sequence(F.lit(0), or_zero(F.col("shards") - 1)))
-            residual = residual.join(hubs, "node", "left").withColumn("shard", every_shard)
-        arrivals = links.join(residual.hint("shuffle_hash"), keys)
+            values = values.join(hubs, "node", "left").withColumn("shard", every_shard)
+        arrivals = sharded.join(values.hint("shuffle_hash"), on)
         flow = F.sum(F.col("share") * F.col("value")).alias("value")
-        return arrivals.groupBy(F.col("dst").alias("node"), *systems).agg(flow)
+        return arrivals.groupBy(F.col("dst").alias("node"), *keys[1:]).agg(flow)
 
-    state = steps = materialize(
-        supply.withColumns({"residual_0": F.col("amount").cast("double"), "amount": F.lit(0.0)})
-    )
-    scale = F.greatest(F.abs("amount"), F.lit(_SMALLEST_SCALE))
-    with cached(links):
-        while not state.where(F.abs("residual_0") > scale * tolerance).isEmpty():
-            columns = [state.select("node", *systems, F.col("residual_0").alias("value"))]
-            for _ in range(STEPS_PER_PASS):
-                columns.append(materialize(pushed(columns[-1])))
-            columns.append(state.select("node", *systems, "amount"))
-            steps = supersede(steps, _side_by_side(columns, [*_RESIDUALS, "amount"]))
-            release(*columns)
-            state = _advance(steps, _best_mix(steps))
+    with cached(sharded):
+        yield push
     release(hubs)
-    return state.drop("residual_0")
+
+
+def _take_steps(
+    state: DataFrame, earlier: DataFrame, keys: list[str], push: _Push, count: int
+) -> DataFrame:
+    """In place of the ``earlier`` steps: what becomes of the residual after each of ``count``."""
+    columns = [state.select(*keys, F.col("residual_0").alias("value"))]
+    for _ in range(count):
+        columns.append(materialize(push(columns[-1])))
+    columns.append(state.select(*keys, "amount"))
+    steps = supersede(earlier, _side_by_side(columns, [*_RESIDUALS[: count + 1], "amount"]))
+    release(*columns)
+    return steps
+
+
+def _doubled(links: DataFrame, affordable_steps: int) -> DataFrame | None:
+    """Links that go two steps at once; None if they cost too much or are over twice as many."""
+    size = links.count()
+    ends = links.select(F.posexplode(F.array("src", "dst")).alias("end", "node"))
+    through = ends.groupBy("node").agg((F.sum("end") * F.sum(1.0 - F.col("end"))).alias("paths"))
+    if through.agg(or_zero(F.sum("paths"))).first()[0] > affordable_steps * size:
+        return None
+    paths = links.toDF("src", "via", "first").join(links.toDF("via", "dst", "second"), "via")
+    share = F.sum(F.col("first") * F.col("second")).alias("share")
+    doubled = materialize(paths.groupBy("src", "dst").agg(share))
+    if doubled.count() > 2 * size:
+        release(doubled)
+        return None
+    return doubled
 
 
 def _side_by_side(columns: list[DataFrame], names: list[str]) -> DataFrame:
@@ -76,8 +132,8 @@ def _side_by_side(columns: list[DataFrame], names: list[str]) -> DataFrame:
     return functools.reduce(DataFrame.union, numbered).groupBy(columns[0].columns[:-1]).agg(*values)
 
 
-def _best_mix(steps: DataFrame) -> list[float]:
-    """The weights of the steps that leave the least residual.
+def _best_mix(steps: DataFrame) -> tuple[list[float], float]:
+    """The weights of the steps that leave the least residual, and the share left of its square.
 
     Where even those barely lessen it, as along a chain, the plain sum at least moves it on.
     """
@@ -94,7 +150,8 @@ def _best_mix(steps: DataFrame) -> list[float]:
     scaled = normal * np.outer(scales, scales), scales * (effect.T @ gram[-1])
     weights = 1 + scales * np.linalg.lstsq(*scaled, rcond=1e-13)[0]
     left = np.eye(count)[0] - effect @ weights
-    return weights.tolist() if left @ gram @ left < gram[0, 0] / 2 else [1.0] * STEPS_PER_PASS
+    share_left = left @ gram @ left / gram[0, 0]
+    return weights.tolist() if share_left < 0.5 else [1.0] * STEPS_PER_PASS, share_left
 
 
 def _advance(steps: DataFrame, weights: list[float]) -> DataFrame:

@@ -12,7 +12,7 @@ from shoptrail.graph.flow import solve_flow
 from shoptrail.operators.actions import is_payment, session_rows
 from shoptrail.operators.joins import join_aggregate
 from shoptrail.operators.paths import page_moves, page_views, with_next_view
-from shoptrail.runtime import materialize, release, supersede
+from shoptrail.runtime import materialize
 
 _TOLERANCE = 1e-11
 _ROUNDING_NOISE = 1e-9
@@ -56,7 +56,7 @@ def _chain(actions: DataFrame) -> tuple[DataFrame, DataFrame]:
         .join(pages, F.col("from_page") == F.col("node"))
         .select("to_page", "from_page", F.col("moves") / F.col("exits"))
     )
-    return pages, supersede(moves, links.toDF("src", "dst", "share"))
+    return pages, links.toDF("src", "dst", "share")
 
 
 def _outlook(actions: DataFrame, counted_page: Column) -> DataFrame:
@@ -74,7 +74,6 @@ def _outlook(actions: DataFrame, counted_page: Column) -> DataFrame:
         (F.when(paying, F.col("paid")).otherwise(F.col("views")) / F.col("exits")).alias("amount"),
     )
     solved = solve_flow(links, supply, _TOLERANCE)
-    release(links)
     chance = F.greatest(F.lit(0.0), F.least(sum_if(paying, "amount"), F.lit(1.0)))
     figures = (
         solved.where(F.coalesce("counted", "node") == F.col("node"))

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from shoptrail.graph.flow import MAX_LINKS_PER_SHARD, solve_flow
 from shoptrail.operators.joins import join_aggregate
-from shoptrail.runtime import materialize, release
 
 
 def pagerank(
@@ -28,9 +27,8 @@ def pagerank(
         raise ValueError(f"Damping must be at least 0 and below 1, not {damping}.")
     outgoing = edges.groupBy("src").agg(F.sum("weight").alias("out_weight"))
     share = (F.col("weight") / F.col("out_weight") * damping).alias("share")
-    links = materialize(join_aggregate(edges, outgoing, "src").select("src", "dst", share))
+    links = join_aggregate(edges, outgoing, "src").select("src", "dst", share)
     jumps = nodes.select("node", F.lit(1.0).alias("amount"))
     ranks = solve_flow(links, jumps, tolerance, max_links_per_shard)
-    release(links)
     total = ranks.agg(F.sum("amount")).scalar()
     return ranks.select("node", (F.col("amount") / total).alias("score"))

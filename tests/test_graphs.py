@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 
 from shoptrail import filesystem
-from shoptrail.graph import markov
+from shoptrail.graph import flow, markov
 from shoptrail.graph.communities import find_communities
 from shoptrail.graph.components import connected_components
 from shoptrail.graph.distances import nearest_sources
@@ -139,6 +139,17 @@ def test_a_chain_of_many_pages_and_long_journeys_reaches_its_limit(spark, tmp_pa
         assert figures == pytest.approx(solved[page], rel=1e-7, abs=1e-12)
 
 
+def test_a_long_cycle_that_hardly_leaks_takes_few_passes(spark, monkeypatch):
+    size, kept, mix, passes = 48, 0.9999, flow._best_mix, []
+    monkeypatch.setattr(flow, "_best_mix", lambda steps: passes.append(1) or mix(steps))
+    cycle = [(node, (node + 1) % size, kept) for node in range(size)]
+    links = frame(spark, "src bigint, dst bigint, share double", cycle)
+    found = flow.solve_flow(links, frame(spark, "node bigint, amount double", [(0, 1.0)]), 1e-11)
+    wanted = [kept**node / (1 - kept**size) for node in range(size)]
+    assert [amount for _, amount in tuples(found)] == pytest.approx(wanted, rel=1e-6)
+    assert len(passes) < 10
+
+
 def test_scratch_space_does_not_grow_with_the_iterations(spark):
     def tables_left_by(length: int) -> int:
         before = set(filesystem.list_names(spark, scratch_root(spark)))
