@@ -1,6 +1,8 @@
 """Byte-level BPE: texts to token ids and offsets with the tokenizers library, and back again."""
 
 import base64
+import codecs
+import string
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -34,11 +36,19 @@ _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 
 
-def byte_characters() -> list[str]:
+def _byte_characters() -> str:
     """The character that stands for each byte: its own if visible, else the next one from U+100."""
     visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
     spare = iter(range(0x100, 0x200))
-    return [chr(byte if byte in visible else next(spare)) for byte in range(256)]
+    return "".join(chr(byte if byte in visible else next(spare)) for byte in range(256))
+
+
+BYTE_CHARACTERS = _byte_characters()
+
+
+def spelled(token: bytes) -> str:
+    """A token's bytes in the characters that the tokenizer works with."""
+    return codecs.charmap_decode(token, "strict", BYTE_CHARACTERS)[0]
 
 
 @dataclass(frozen=True)
@@ -64,11 +74,6 @@ class Vocabulary:
         """Load a rank file, with a token in Base64 and its id on each line."""
         lines = map(bytes.split, Path(path).read_bytes().splitlines())
         ranks = {base64.b64decode(token): int(rank) for token, rank in filter(None, lines)}
-        characters = byte_characters()
-
-        def spelled(token: bytes) -> str:
-            return token.decode("latin-1").translate(characters)
-
         halves = (_last_merge(token, ranks) for token in sorted(ranks, key=ranks.get))
         merges = [tuple(map(spelled, parts)) for parts in halves if len(parts) == 2]
         ids = {spelled(token): rank for token, rank in ranks.items()}
@@ -85,7 +90,7 @@ class Vocabulary:
     def _of(cls, tokenizer: Tokenizer) -> "Vocabulary":
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        byte_of = {ord(character): byte for byte, character in enumerate(byte_characters())}
+        byte_of = {ord(character): byte for byte, character in enumerate(BYTE_CHARACTERS)}
         tokens = {
             number: token.translate(byte_of).encode("latin-1")
             for token, number in tokenizer.get_vocab(with_added_tokens=False).items()
@@ -152,12 +157,18 @@ class BatchEncoder:
         self._offsets = np.zeros(1, np.int64)
 
     def _learn(self, words: list[str]) -> None:
-        ids = []
-        for at in range(0, len(words), _WORDS_PER_CALL):
+        # A plain word is a single match of the split pattern, and goes straight to the merges.
+        plain, mixed = [], []
+        for word in words:
+            (plain if word.removeprefix(" ").isalpha() else mixed).append(word)
+        merge = self._tokenizer.model.tokenize
+        ids = [token.id for word in plain for token in merge(spelled(word.encode()))]
+        for at in range(0, len(mixed), _WORDS_PER_CALL):
             (encoding,) = self._tokenizer.encode_batch_fast(
-                [words[at : at + _WORDS_PER_CALL]], is_pretokenized=True, add_special_tokens=False
+                [mixed[at : at + _WORDS_PER_CALL]], is_pretokenized=True, add_special_tokens=False
             )
             ids += encoding.ids
+        words = plain + mixed
         ids = np.array(ids, np.int32)
         word_ends = np.cumsum([len(word.encode()) for word in words])
         ends = np.searchsorted(np.cumsum(self.token_lengths[ids]), word_ends, side="right")
@@ -169,7 +180,8 @@ class BatchEncoder:
 def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Bytes before which the split pattern always cuts, whatever lies further off.
 
-    Those are a space before a visible character of the same text, and a line break after one.
+    Those are a space before a visible character of the same text, a line break after one, and
+    punctuation after a letter.
     """
     starts_visible = np.arange(256) > 0x20
     starts_visible[_WIDE_SPACE_LEADS] = False
@@ -177,6 +189,11 @@ def _safe_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     cuts[:-1] = (data[:-1] == 0x20) & starts_visible[data[1:]]
     cuts[offsets[offsets > 0] - 1] = False
     cuts[1:] |= (data[1:] == 0x0A) & (data[:-1] > 0x20) & (data[:-1] < 0x80)
+    is_letter, is_mark = (
+        np.isin(np.arange(256), list(signs.encode()))
+        for signs in (string.ascii_letters, string.punctuation)
+    )
+    cuts[1:] |= is_letter[data[:-1]] & is_mark[data[1:]]
     return cuts
 
 
