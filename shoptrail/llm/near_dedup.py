@@ -114,7 +114,7 @@ def near_duplicate_components(
     profiles = materialize(_profiles(texts, join))
     sets = profiles.where(F.isnotnull("doc_id") & (F.col("n_shingles") > 0))
     copies = materialize(_exact_copies(sets))
-    representatives = sets.join(copies, ["doc_id", "variant"], "left_anti")
+    representatives = sets.join(_partitioned(copies), ["doc_id", "variant"], "left_anti")
     candidates = _candidate_groups(representatives.select("doc_id", "variant", "sketch"), join)
     members = materialize(_full_sets(texts, candidates, join))
     links = _confirmed_links(members, join).union(copies.select("doc_id", "root"))
@@ -141,7 +141,7 @@ def drop_near_duplicates(
     affected = materialize(per_key.where(~F.col("kept") | (F.col("rows") > 1)))
 
     def among(keys: DataFrame, how: str) -> DataFrame:
-        return documents.join(keys, documents[key] == keys[key], how)
+        return documents.join(_partitioned(keys), documents[key] == keys[key], how)
 
     untouched, repeated = among(affected, "left_anti"), affected.where("kept")
     if repeated.isEmpty():
@@ -151,6 +151,11 @@ def drop_near_duplicates(
     return untouched.union(one_each.select("row.*"))
 
 
+def _partitioned(keys: DataFrame) -> DataFrame:
+    """Keys that grow with the corpus are hashed by partition, so the wide side is never sorted."""
+    return keys.hint("shuffle_hash")
+
+
 def _profiles(texts: DataFrame, join: ChosenPath) -> DataFrame:
     """Each set's size, digest and sketch. ``variant`` tells apart the sets under one key."""
 
@@ -253,7 +258,7 @@ def _full_sets(texts: DataFrame, candidates: DataFrame, join: ChosenPath) -> Dat
         shares = np.array(list(map(len, sets))) / join.chunk_shingles
         return [[members.tobytes() for members in sets], shares.clip(1 / join.chunk_documents, 1)]
 
-    members = texts.join(group_members(candidates, "doc_id"), "doc_id").distinct()
+    members = texts.join(_partitioned(group_members(candidates, "doc_id")), "doc_id").distinct()
     fields = map_batches(F.col("text"), "shingles binary, weight double", lambda: shingle)
     return with_fields(members, fields).withColumn("member", F.xxhash64("doc_id", "text")).drop("text")
 
