@@ -53,7 +53,7 @@ def spelled(token: bytes) -> str:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A tokenizer as JSON, and the bytes of its tokens laid end to end in the order of their ids."""
+    """A tokenizer as JSON, and the bytes of its tokens laid end to end, in order of id."""
 
     definition: str
     token_bytes: np.ndarray
@@ -207,7 +207,8 @@ def encode_texts(
     the same pass decodes the ids again into ``decoded_bytes``.
 
     A null text is empty and has no tokens; a long one is encoded whole. Every row is encoded by
-    itself, repeated or not. Other columns pass through, unless a result has their name.
+    itself, repeated or not. Other columns pass through, unless a result has their name. An empty
+    table gives an empty result.
     """
 
     def prepare() -> BatchFunction:

@@ -1,4 +1,4 @@
-"""Near-duplicate documents by a chosen-path set similarity join (Christiani, Pagh, Sivertsen, 2018).
+"""Near-duplicate documents by a chosen-path set similarity join (Christiani et al., 2018).
 
 1. Every document gets a MinHash sketch, and one representative stands for each distinct set.
 2. In several independent trees, a node selects some tokens of the sketch and branches its documents
@@ -106,7 +106,8 @@ def near_duplicate_components(
 
     A null or blank text has no shingles and links with nothing; a long one is used whole. Rows that
     share a key are each returned, and are one document with the links of them all. A row with a
-    null key links with nothing, has no component and is kept. Other columns are ignored.
+    null key links with nothing, has no component and is kept. Other columns are ignored. An empty
+    table gives an empty result.
     """
     texts = documents.select(
         F.col(key).cast("long").alias("doc_id"), text_or_empty(text).alias("text")
@@ -260,7 +261,8 @@ def _full_sets(texts: DataFrame, candidates: DataFrame, join: ChosenPath) -> Dat
 
     members = texts.join(_partitioned(group_members(candidates, "doc_id")), "doc_id").distinct()
     fields = map_batches(F.col("text"), "shingles binary, weight double", lambda: shingle)
-    return with_fields(members, fields).withColumn("member", F.xxhash64("doc_id", "text")).drop("text")
+    hashed = members.withColumn("member", F.xxhash64("doc_id", "text"))
+    return with_fields(hashed, fields).drop("text")
 
 
 def _confirmed_links(members: DataFrame, join: ChosenPath) -> DataFrame:
@@ -270,22 +272,26 @@ def _confirmed_links(members: DataFrame, join: ChosenPath) -> DataFrame:
     that reach the panel's largest component are settled: no link between two of them can add
     anything. Only pairs with an unsettled member are then looked for across the other chunks.
     """
+    first = materialize(_compare_with_panel(members, join))
+    standing = first.where(~F.col("in_panel")).select("doc_id", "member", "settled")
+    second = _compare_unsettled(members.join(standing, ["doc_id", "member"]), join)
+    return first.select("doc_id", "root").union(second)
+
 
-    def with_panel(batch: pa.RecordBatch, tiles: list[slice]) -> Iterator[tuple]:
-        ids, hashes, in_panel = (np.asarray(batch[name]) for name in ("doc_id", "member", "in_panel"))
+def _compare_with_panel(members: DataFrame, join: ChosenPath) -> DataFrame:
+    """Each member's ``root`` in the tile of its chunk and the panel, and if it is ``settled``."""
+
+    def compare(batch: pa.RecordBatch, tiles: list[slice]) -> Iterator[tuple]:
+        ids, hashes = batch["doc_id"].to_numpy(), batch["member"].to_numpy()
+        in_panel = batch["in_panel"].to_numpy(zero_copy_only=False)
         for tile in tiles:
-            links, panel = _link_matrix(batch["shingles"][tile], join), np.flatnonzero(in_panel[tile])
-            roots, anchor = roots_of(links), -1
+            links = _link_matrix(batch["shingles"][tile], join)
+            roots, panel, anchor = roots_of(links), np.flatnonzero(in_panel[tile]), -1
             if 0 < len(panel) < len(links):
                 largest = np.bincount(roots_of(links[np.ix_(panel, panel)])).argmax()
                 anchor = roots[panel[largest]]
             yield ids[tile], ids[tile][roots], hashes[tile], in_panel[tile], roots == anchor
 
-    def across(batch: pa.RecordBatch, tiles: list[slice]) -> Iterator[tuple]:
-        ids = batch["doc_id"].to_numpy()
-        for tile in tiles:
-            yield ids[tile], ids[tile][roots_of(_link_matrix(batch["shingles"][tile], join))]
-
     sizes = members.groupBy("group").agg(chunks_for(F.col("weight")).alias("chunks"))
     chunk = F.pmod("member", "chunks")
     others = F.sequence(F.lit(1), F.greatest(F.lit(1), F.col("chunks") - 1))
@@ -299,13 +305,19 @@ def _confirmed_links(members: DataFrame, join: ChosenPath) -> DataFrame:
         "shingles",
     )
     fields = "doc_id long, root long, member long, in_panel boolean, settled boolean"
-    first = materialize(map_blocks(placed, with_panel, fields, ["doc_id", "member"]))
-    standing = first.where(~F.col("in_panel")).select("doc_id", "member", "settled")
-    remaining = open_tiles(members.join(standing, ["doc_id", "member"]))
-    second = map_blocks(
-        remaining.select("block", "doc_id", "shingles"), across, "doc_id long, root long", ["doc_id"]
-    )
-    return first.select("doc_id", "root").union(second)
+    return map_blocks(placed, compare, fields, ["doc_id", "member"])
+
+
+def _compare_unsettled(members: DataFrame, join: ChosenPath) -> DataFrame:
+    """Each member's ``root`` in every tile in which it meets unsettled members."""
+
+    def compare(batch: pa.RecordBatch, tiles: list[slice]) -> Iterator[tuple]:
+        ids = batch["doc_id"].to_numpy()
+        for tile in tiles:
+            yield ids[tile], ids[tile][roots_of(_link_matrix(batch["shingles"][tile], join))]
+
+    placed = open_tiles(members).select("block", "doc_id", "shingles")
+    return map_blocks(placed, compare, "doc_id long, root long", ["doc_id"])
 
 
 def _link_matrix(packed: pa.Array, join: ChosenPath) -> np.ndarray:

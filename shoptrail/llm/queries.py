@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.llm import pii_candidates, secret_scan
-from shoptrail.llm.byte_bpe import Vocabulary, decode_ids, encode_texts
+from shoptrail.llm.byte_bpe import Vocabulary, encode_texts
 from shoptrail.llm.embedding_dedup import near_duplicate_vectors
 from shoptrail.llm.html_extraction import extract_main_text
 from shoptrail.llm.license_scan import scan_licenses
