@@ -196,7 +196,8 @@ class UpsertTable(_BatchTable):
     def _write(self, rows: DataFrame, folder: str, parts: int) -> list[list[str]]:
         """Write rows by part, and return each part's new layer, if it got one."""
         parted = rows.withColumn("_part", hash_below(parts, self._part_by))
-        parted.hint("rebalance", "_part").write.partitionBy("_part").parquet(f"{self.path}/{folder}")
+        writer = parted.hint("rebalance", "_part").write.partitionBy("_part")
+        writer.parquet(f"{self.path}/{folder}")
         written = set(filesystem.list_names(self.spark, f"{self.path}/{folder}"))
         names = [f"_part={part}" for part in range(parts)]
         return [[f"{folder}/{name}"] if name in written else [] for name in names]
