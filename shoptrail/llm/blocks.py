@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from shoptrail.llm.batches import whole_groups
 from shoptrail.operators.joins import join_aggregate
-from shoptrail.runtime import shuffle_partitions
+from shoptrail.runtime import materialize, shuffle_partitions
 
 BlockFunction = Callable[[pa.RecordBatch, list[slice]], Iterable[Sequence[np.ndarray]]]
 
@@ -27,8 +27,7 @@ def map_blocks(
 
     ``compare`` is given a batch with its blocks, and yields one array per field for each of them.
     Without ``max_rows`` blocks stay whole, and the caller must have bounded them. With it, a larger
-    block is cut along its order into parts, which several tasks share, and so is the one block
-    that lies on the border between two tasks.
+    block is cut along its order into parts, which several tasks share.
     """
     schema = StructType.fromDDL(fields)
     arrow_schema = to_arrow_schema(schema)
@@ -41,7 +40,10 @@ def map_blocks(
     # Blocks are small in bytes but large in work, so their partitions must not be coalesced.
     tasks = shuffle_partitions(rows.sparkSession)
     if max_rows:
-        dealt = rows.repartitionByRange(tasks, "block", *order)
+        large = materialize(rows.groupBy("block").count().where(F.col("count") > max_rows))
+        within = F.when(F.isnotnull("count"), F.struct(*order))
+        marked = rows.join(large, "block", "left")
+        dealt = marked.repartitionByRange(tasks, "block", within).drop("count")
     else:
         dealt = rows.repartition(tasks, "block")
     return dealt.sortWithinPartitions("block", *order).mapInArrow(run, schema)

@@ -57,6 +57,6 @@ def test_small_blocks_stay_whole_in_large_partitions_and_a_hot_one_is_shared(spa
         return [(blocks[part][:1], [len(blocks[part])], [task]) for part in parts]
 
     found = map_blocks(rows, sizes, "block long, size long, task long", ["id"], 100).collect()
-    assert sum(row.size == 5 for row in found if row.block >= 0) > 4_000 - 8
+    assert [row.size for row in found if row.block >= 0] == [5] * 4_000
     assert max(row.size for row in found) == 100
     assert len({row.task for row in found if row.block < 0}) > 1
