@@ -23,6 +23,8 @@ STEPS_PER_PASS = 10
 MAX_LINKS_PER_SHARD = 100_000
 
 _RESIDUALS = [f"residual_{step}" for step in range(STEPS_PER_PASS + 1)]
+# The steps of one table share their shuffles, but its plan grows with the square of their number.
+_STEPS_PER_TABLE = 4
 _SMALLEST_SCALE = 1e-3
 # A pass is slow if it leaves more than this share of the squared residual.
 _SLOW = 0.1
@@ -100,12 +102,22 @@ def _take_steps(
     state: DataFrame, earlier: DataFrame, keys: list[str], push: _Push, count: int
 ) -> DataFrame:
     """In place of the ``earlier`` steps: what becomes of the residual after each of ``count``."""
-    columns = [state.select(*keys, F.col("residual_0").alias("value"))]
-    for _ in range(count):
-        columns.append(materialize(push(columns[-1])))
-    columns.append(state.select(*keys, "amount"))
-    steps = supersede(earlier, _side_by_side(columns, [*_RESIDUALS[: count + 1], "amount"]))
-    release(*columns)
+
+    def at(step: int, values: DataFrame) -> DataFrame:
+        return values.toDF(*keys, "value").withColumn("step", F.lit(step))
+
+    tables = [at(-1, state.select(*keys, "amount")), at(0, state.select(*keys, "residual_0"))]
+    for done in range(0, count, _STEPS_PER_TABLE):
+        values, taken = tables[-1].where(F.col("step") == done), []
+        for step in range(done, min(done + _STEPS_PER_TABLE, count)):
+            values = push(values)
+            taken.append(at(step + 1, values))
+        tables.append(materialize(functools.reduce(DataFrame.union, taken)))
+    names = enumerate(["amount", *_RESIDUALS[: count + 1]], start=-1)
+    columns = [F.expr(f"sum(if(step = {step}, value, 0)) AS {name}") for step, name in names]
+    side_by_side = functools.reduce(DataFrame.union, tables).groupBy(keys).agg(*columns)
+    steps = supersede(earlier, side_by_side)
+    release(*tables)
     return steps
 
 
@@ -125,13 +137,6 @@ def _doubled(links: DataFrame, affordable_steps: int) -> DataFrame | None:
     return doubled
 
 
-def _side_by_side(columns: list[DataFrame], names: list[str]) -> DataFrame:
-    """One row per key with the ``value`` that each table has for it, or 0."""
-    numbered = [column.withColumn("place", F.lit(at)) for at, column in enumerate(columns)]
-    values = [F.expr(f"sum(if(place = {at}, value, 0)) AS {name}") for at, name in enumerate(names)]
-    return functools.reduce(DataFrame.union, numbered).groupBy(columns[0].columns[:-1]).agg(*values)
-
-
 def _best_mix(steps: DataFrame) -> tuple[list[float], float]:
     """The weights of the steps that leave the least residual, and the share left of its square.
 
