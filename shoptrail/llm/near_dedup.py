@@ -16,7 +16,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.graph.components import connected_components
@@ -29,8 +29,9 @@ from shoptrail.llm.blocks import (
     open_tiles,
     roots_of,
 )
-from shoptrail.llm.columns import text_or_empty, with_fields
+from shoptrail.llm.columns import let, text_or_empty, with_fields
 from shoptrail.llm.shingles import (
+    SHINGLE_BYTES,
     SKETCH_TOKENS,
     TOKEN_BYTES,
     intersection_sizes,
@@ -38,7 +39,7 @@ from shoptrail.llm.shingles import (
     sketch,
 )
 from shoptrail.operators.joins import join_aggregate
-from shoptrail.runtime import materialize, release
+from shoptrail.runtime import materialize, release, supersede
 
 # A path moves on through the sketch by at most so many tokens, and so selects none of them twice.
 _STRIDE = 6
@@ -101,8 +102,9 @@ def near_duplicate_components(
     """For each row, its integer ``key``, ``n_shingles``, ``component_id`` and ``kept``.
 
     The component is the smallest key that links lead to, and its own document is the one kept.
-    Copies, exact or near, take time in proportion to their number. Only a large group of documents
-    that all just miss one another's threshold is compared pair by pair, spread over tiles.
+    Copies, exact or near, take time in proportion to their number. So do documents that fill one
+    template with too much text of their own to link. Only the rest of a large group of similar
+    documents is compared with that whole group, spread over tiles.
 
     A null or blank text has no shingles and links with nothing; a long one is used whole. Rows that
     share a key are each returned, and are one document with the links of them all. A row with a
@@ -273,9 +275,12 @@ def _confirmed_links(members: DataFrame, join: ChosenPath) -> DataFrame:
     anything. Only pairs with an unsettled member are then looked for across the other chunks.
     """
     first = materialize(_compare_with_panel(members, join))
+    links = first.select("doc_id", "root")
     standing = first.where(~F.col("in_panel")).select("doc_id", "member", "settled")
-    second = _compare_unsettled(members.join(standing, ["doc_id", "member"]), join)
-    return first.select("doc_id", "root").union(second)
+    if standing.where(~F.col("settled")).isEmpty():
+        return links
+    standing = _settle_loners(members.join(standing, ["doc_id", "member"]), join)
+    return links.union(_compare_unsettled(members.join(standing, ["doc_id", "member"]), join))
 
 
 def _compare_with_panel(members: DataFrame, join: ChosenPath) -> DataFrame:
@@ -308,6 +313,42 @@ def _compare_with_panel(members: DataFrame, join: ChosenPath) -> DataFrame:
     return map_blocks(placed, compare, fields, ["doc_id", "member"])
 
 
+def _settle_loners(members: DataFrame, join: ChosenPath) -> DataFrame:
+    """Who is ``settled`` in each unfinished group: its loners, if they outnumber those so far.
+
+    A shingle that no other member has adds to every union and to no intersection. A loner has too
+    many of those to link with any member that has as many or more. Of two loners one has at least
+    as many as the other, so no two of them link, and they need not be compared either.
+    """
+
+    def unpacked(packed: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.length(packed), F.lit(SHINGLE_BYTES))
+        return F.transform(starts, lambda start: F.substring(packed, start, SHINGLE_BYTES))
+
+    unfinished = members.where(~F.col("settled")).select("group").distinct()
+    sized = members.withColumn("size", F.length("shingles") / SHINGLE_BYTES)
+    members = join_aggregate(sized, unfinished, "group")
+    size, own = F.col("size"), F.zeroifnull("count")
+    shingle = F.explode(let(F.col("shingles"), unpacked)).alias("shingle")
+    holders = (
+        members.where(size > 0)
+        .select("group", "doc_id", "member", shingle)
+        .groupBy(F.xxhash64("group", "shingle"))
+        .agg(*[F.min(name).alias(name) for name in ("doc_id", "member")], F.count("*").alias("n"))
+    )
+    owned = holders.where(F.col("n") == 1).groupBy("doc_id", "member").count()
+    is_loner = 100 * (size - own) < join.percent * (size + own)
+    marked = materialize(
+        members.join(owned, ["doc_id", "member"], "left").select(
+            "group", "doc_id", "member", "settled", is_loner.alias("loner")
+        )
+    )
+    votes = marked.groupBy("group").agg((F.count_if("loner") > F.count_if("settled")).alias("most"))
+    settled = F.when(F.col("most"), F.col("loner")).otherwise(F.col("settled")).alias("settled")
+    standing = join_aggregate(marked, votes, "group").select("doc_id", "member", settled)
+    return supersede(marked, standing)
+
+
 def _compare_unsettled(members: DataFrame, join: ChosenPath) -> DataFrame:
     """Each member's ``root`` in every tile in which it meets unsettled members."""
 

@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shoptrail.llm import queries, sql
+from shoptrail.llm import near_dedup, queries, sql
+from shoptrail.llm.blocks import open_tiles
 from shoptrail.llm.near_dedup import ChosenPath, drop_near_duplicates, near_duplicate_components
 from shoptrail.llm.shingles import intersection_sizes, shingle_sets, sketch
 from tests.llm.corpus import ODD_TEXTS, assert_matches_sql, documents, prose, with_clashing_columns
@@ -83,6 +84,24 @@ def test_components_equal_those_of_all_pairs(spark, join):
     assert tuples(near_duplicate_components(rows, join)) == by_all_pairs(texts)
 
 
+def test_pages_of_one_template_are_not_compared_pair_by_pair(spark, monkeypatch):
+    # Any two pages overlap by 0.83. Three of them have a near copy.
+    template = numbered(0, 154)
+    texts = [f"{template} {numbered(at, at + 15)}" for at in range(1_000, 31_000, 100)]
+    texts += [f"{text} again" for text in texts[:3]]
+    shipped = []
+
+    def counted_tiles(members):
+        tiles = open_tiles(members)
+        shipped.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(near_dedup, "open_tiles", counted_tiles)
+    found = near_duplicate_components(documents(spark, texts), ChosenPath(chunk_documents=10))
+    assert tuples(found) == by_all_pairs(texts)
+    assert 0 < sum(shipped) < 3 * len(texts)
+
+
 def test_repeated_and_null_keys(spark):
     one, other = prose(1, 30), prose(2, 30)
     rows = [(1, one), (1, one), (2, one), (2, other), (3, other), (None, one), (4, None), (5, None)]
