@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.llm.columns import let, text_or_empty
-from shoptrail.llm.license_texts import known_texts
+from shoptrail.llm.license_texts import DIGESTS, known_texts
 from shoptrail.operators.joins import broadcast_up_to
 from shoptrail.runtime import materialize
 
@@ -24,8 +24,14 @@ EQUIVALENT_SPELLINGS = {
 }
 
 # What may open a line without being part of the licence: a copyright statement, or a list number.
-_COPYRIGHT = r"(?:copyright *+(?:\(c\)|[©<\[]|\d{4})|©|\(c\) *+\d{4}).*?(?=all rights reserved|$)"
+_COPYRIGHT = r"(?:copyright *+(?:\(c\)|[©<\[{]|\d{4})|©|\(c\) *+\d{4}).*?(?=all rights reserved|$)"
 _LINE_OPENING = rf"(?md)^[ \t#*/;!%-]*+(?:{_COPYRIGHT}|\(?[0-9a-z][.)] ++(?=\p{{L}}))"
+# The clauses into which holders write their own name, as they read without spaces and punctuation.
+_LIABILITY = "beliablefor"
+_HOLDER_NAME = (
+    "(neitherthenameof|thissoftwareisprovidedby|innoeventshall).{1,80}?"
+    f"(northenamesof|asisandany|{_LIABILITY})"
+)
 
 
 def canonical_lines(text: Column) -> Column:
@@ -39,14 +45,25 @@ def _unbroken(lines: Column) -> Column:
 
 
 def _digest(canonical: Column) -> Column:
+    nameless = F.regexp_replace(canonical, _HOLDER_NAME, "$1$2")
+    canonical = F.when(canonical.contains(_LIABILITY), nameless).otherwise(canonical)
     for variant, spelling in EQUIVALENT_SPELLINGS.items():
         canonical = F.replace(canonical, F.lit(variant), F.lit(spelling))
     return F.sha2(canonical, 256)
 
 
+def catalog_of(texts: DataFrame) -> DataFrame:
+    """Rows of ``license`` and ``text`` as a catalog. Texts without any wording are left out."""
+    wording = _unbroken(canonical_lines(text_or_empty("text")))
+    worded = texts.select("license", wording.alias("wording")).where(F.col("wording") != "")
+    return worded.select("license", _digest(F.col("wording")).alias("digest"))
+
+
 def default_catalog(spark: SparkSession) -> DataFrame:
-    """The common open licences and their notices, as ``license`` and ``text``."""
-    return spark.createDataFrame(pa.table([*zip(*known_texts())], names=["license", "text"]))
+    """The common open licences and their notices, as ``license`` and ``digest``."""
+    texts = pa.table([*zip(*known_texts())], names=["license", "text"])
+    digests = pa.table({"license": list(DIGESTS.values()), "digest": list(DIGESTS)})
+    return catalog_of(spark.createDataFrame(texts)).union(spark.createDataFrame(digests))
 
 
 def scan_licenses(
@@ -56,17 +73,17 @@ def scan_licenses(
 
     The entire text is looked up among the digests of ``catalog``, which finds licence files. So is
     each entire paragraph and line, which finds the notices in other documents. A licence that a
-    sentence merely mentions, or whose wording was changed, doesn't match. The catalog is broadcast
-    if its size allows, and then only keys and licence names are shuffled.
+    sentence merely mentions, or in which more than the holder's name was changed, doesn't match.
+    The catalog has a ``license`` with its ``text`` or ``digest`` in each row. It is broadcast if
+    its size allows, and then only keys and licence names are shuffled.
 
     A null or empty text has no licences, and a long one is read whole. Rows that share a key, null
     included, are one document with the licences of them all. Other columns are ignored. An empty
     table gives an empty result.
     """
     catalog = default_catalog(documents.sparkSession) if catalog is None else catalog
-    wording = _unbroken(canonical_lines(F.col("text")))
-    known = catalog.where(wording != "").select(_digest(wording).alias("digest"), "license")
-    known = materialize(known.distinct())
+    known = catalog_of(catalog) if "text" in catalog.columns else catalog
+    known = materialize(known.select("digest", "license").distinct())
 
     def units(lines: Column) -> Column:
         passages = F.transform(F.concat(F.array(lines), F.split(lines, "\n\n")), _unbroken)

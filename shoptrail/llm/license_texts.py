@@ -95,6 +95,31 @@ TEXTS = {
     "MPL-2.0": _MPL,
 }
 
+# The long licences, by the digests that license_scan.catalog_of gives their published texts. One
+# with an appendix on how to apply it is listed in full, and then as projects shorten it.
+DIGESTS = {
+    "4ec945fe81dfb75c7d4dced438925b1a58e0772b4f70be5c1be469e538c04115": "Apache-2.0",
+    "c5a8266adae50e6664952f941281a23090425126dff807ed438062b5605be5d3": "Apache-2.0",
+    "01d01e418788becc506302a60717cea395be70b75dbb87976c0421eefe399bec": "Apache-2.0",
+    "4892d279102b5b6bf6a667759715f89973fe02be48fa77255c8cae58dfc060ee": "Artistic-1.0-Perl",
+    "02b42c1edd3a5e8a05bbe6c04278d77d18b4d93041d16ce3a0235ec044963a75": "CC0-1.0",
+    "c37bf53bda53c8cf4bc4e078537ec77b48fe48067d5edbe6dbebd851f155ee76": "GFDL-1.2-only",
+    "4e97e417765e25c86041f63be0e264bb10cbb9238b5effd3bd1bd080398aa310": "GFDL-1.3-only",
+    "447ac892c60d1e70413dcc25f9214fc6f9124f7e845c171e12b519de60c1dcdf": "GPL-1.0-only",
+    "03f9c957a0c5bd9c38ce2481807b158fc9492e33d9751d4d70f48899a3fdd908": "GPL-1.0-only",
+    "6df95d1c943515aee69005a5356b7594bc22c5d0fd44ac49a76103240f8aafb3": "GPL-2.0-only",
+    "c6ee5d1c36b25a46638a4eb93c916ab53d19ba642cd1316768b54df36a81ae70": "GPL-2.0-only",
+    "ee2d8ae04714f4129f22d5b0399a4b5de919d156925ee31e1aa5ab355059c7d0": "GPL-3.0-only",
+    "d337867d2e90806d1b843e8e139acea216fc3a7b7f98e9d6fdd9d0128f5cdd76": "GPL-3.0-only",
+    "5df7f47b6d48d8eb1dc8ddf5e8a67226122ee6094161c04cfeb9a842e326260b": "LGPL-2.0-only",
+    "5e6d84c3d9a79c18b6f74d9f7e3a07bded5c3fcc7cffa4f1dac28d2b99635226": "LGPL-2.0-only",
+    "44b978ad3633b1f19fedfcf6daa70dbc070070a31d507ec05869db47c9354990": "LGPL-2.1-only",
+    "ea5f678af5bf4917e8fb3ef4660b1b2889897d16ea48343ff42e5c966c0a193e": "LGPL-2.1-only",
+    "9e369942608276ed2e294e88f1b0f850fa7a34933943411396e187f4e0cf6c39": "LGPL-3.0-only",
+    "c96656478304d7215f817beef756829f127bd04348c026c753f391364b5e95f7": "MPL-1.1",
+    "b920c2da7393176ce18e1a90741b58bd9832f7d4916eab5e43e7a52d37896e84": "MPL-2.0",
+}
+
 # What notices call each licence, besides its SPDX identifier.
 NAMES = {
     "0BSD": ["BSD Zero Clause"],

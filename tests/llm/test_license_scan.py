@@ -2,8 +2,10 @@
 
 import re
 import textwrap
+from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from shoptrail.llm import queries
 from shoptrail.llm.license_scan import scan_licenses
@@ -12,6 +14,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, plan_of, prose, with_clashing
 from tests.shops import frame, tuples
 
 RESERVED = "LicenseRef-All-Rights-Reserved"
+PUBLISHED = Path("/usr/share/common-licenses")
 
 
 def test_entire_texts_paragraphs_and_lines_are_recognized(spark):
@@ -19,12 +22,15 @@ def test_entire_texts_paragraphs_and_lines_are_recognized(spark):
     respelled = mit.replace("sublicense", "sub-licence").replace(" and ", " & ").replace('"', "”")
     commented = textwrap.indent(textwrap.fill(TEXTS["Apache-2.0"], 60), " * ")
     bulleted = re.sub(r"(?m)^\d\.", "*", bsd).replace("HOLDER OR", "OWNER OR")
+    named = bsd.replace("the copyright holder", "Nocorp, Inc.").replace("COPYRIGHT", "NOCORP")
     heading = "The MIT License (MIT)\n\nCopyright (c) 2020 A. Nobody"
     cases = {
         **{text: ([name], True) for name, text in TEXTS.items()},
         f"{heading}\n\n{respelled.upper()}": (["MIT"], True),
         f"/* © 2019 Nocorp\n{commented}\n */".replace("\n", "\r\n"): (["Apache-2.0"], True),
         f"(c) 2001 Nocorp. All rights reserved.\n{bulleted}": (["BSD-3-Clause", RESERVED], True),
+        named: (["BSD-3-Clause"], True),
+        named.replace("may be used", "must be used"): ([], False),
         f"{prose(1, 30)}\n\n{mit}": (["MIT"], False),
         f"{prose(1, 50_000)}\n// SPDX-License-Identifier: MPL-2.0": (["MPL-2.0"], False),
         "Licenced under CC BY-NC 4.0.\nLicence: ISC": (["CC-BY-NC-4.0", "ISC"], False),
@@ -37,6 +43,23 @@ def test_entire_texts_paragraphs_and_lines_are_recognized(spark):
     assert [row[1:] for row in found] == list(cases.values())
 
 
+@pytest.mark.skipif(not PUBLISHED.is_dir(), reason="the system keeps no licence texts")
+def test_long_licences_are_known_by_their_digests(spark):
+    files = {"Apache-2.0": "Apache-2.0", "CC0-1.0": "CC0-1.0", "MPL-2.0": "MPL-2.0"}
+    files |= {"GPL-2": "GPL-2.0-only", "GPL-3": "GPL-3.0-only", "LGPL-3": "LGPL-3.0-only"}
+    cases = {(PUBLISHED / file).read_text(): name for file, name in files.items()}
+    apache = (PUBLISHED / "Apache-2.0").read_text()
+    terms = apache.partition("END OF TERMS")[0]
+    filled = apache.replace("[yyyy] [name of copyright owner]", "2020 A. Nobody")
+    braced = apache.replace("[", "{").replace("]", "}").replace("http:", "https:")
+    cases |= dict.fromkeys([terms, filled, braced], "Apache-2.0")
+    changed = terms.replace("royalty-free", "royalty-bearing")
+    *found, last = tuples(scan_licenses(documents(spark, [*cases, changed])))
+    for name, (_, licenses, is_license_text) in zip(cases.values(), found, strict=True):
+        assert name in licenses and is_license_text
+    assert last[1:] == ([], False)
+
+
 def test_rows_that_share_a_key_are_one_document_and_a_catalog_can_be_given(spark):
     entries = [("Own", "Use it kindly."), ("Own", "use it KINDLY"), ("Other", "Ask.")]
     catalog = frame(spark, "license string, text string", [*entries, ("Null", None)])
