@@ -1,8 +1,9 @@
 """Finding credentials by what they are assigned to.
 
 A lexer reads the assignments of source code, shell scripts, JSON, YAML, INI and XML as pairs of a
-name and a value. Constants are carried from one assignment to the next, so a literal is judged by
-every name that it ends up in, however harmless the one it was first given.
+name and a value. It reads calls like ``setProperty(name, value)`` and name-value records alike.
+Constants are carried from one assignment to the next, so a literal is judged by every name that it
+ends up in, however harmless the one it was first given.
 """
 
 import re
@@ -27,6 +28,10 @@ SENSITIVE_NAMES = {
 HARMLESS_NAMES = "publickey pubkey primarykey foreignkey sortkey partitionkey cachekey"
 # Words that may follow those without changing what the name holds.
 NEUTRAL_ENDINGS = "value val str string text raw hex base b prod production dev test live old new"
+# Endings of the functions that take a setting's name, and then its value or its default.
+SETTING_CALLS = "config default define env fetch get header option property put set"
+# The fields of a record that name the field "value" after them.
+LABEL_FIELDS = ("key", "name")
 
 _BASE_ASSIGNMENT = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
@@ -35,21 +40,27 @@ _BASE_ASSIGNMENT = re.compile(
 _BASE_VALUE_LENGTH = 12
 _BASE_SHAPES = {"access": re.compile("AKIA[A-Z0-9]{14,}"), "hex": re.compile("[0-9a-f]{16,}")}
 
-_SYNTAX = re.compile(r"[=:<#]|--")
+_SYNTAX = re.compile(r"""[=:<#]|--|\(["']|ENV """)
+_AFTER_SETTING_CALL = "|".join(rf"(?<={ending}\()" for ending in SETTING_CALLS.split())
 _TARGET = re.compile(
-    r"""(?<![\w.-]) (?:
-          \#define [ \t]+ (?P<macro>\w+) [ \t]+
+    rf"""(?<![\w.-]) (?:
+          (?: \#define | ENV ) [ \t]+ (?P<macro>\w+) [ \t]+ (?![ \t=])
         | < (?P<element>[A-Za-z_][\w.-]*) >
         | -- (?P<flag>[A-Za-z][\w-]*) [ =]
-        | (?P<name>[A-Za-z_][\w.-]*) ["']? \]? (?: :[ ]?&?[A-Za-z]+(?=[ ]=[ ]) )?
-          [ \t]* (?: := | => | =(?![=~]) | :(?![:/]) ) [ \t]*
-    )""",
+        | (?P<name>[A-Za-z_][\w.-]*) ["']? \]?
+          (?: (?: :[ ]?&?[A-Za-z]+ (?: \[\w+\] | \? )? | [ ]string | \[\d*\] ) (?=[ ]=[ ]) )?
+          [ \t]* (?: := | => | <- | =(?![=~]) | :(?![:/]) ) [ \t]*
+      )
+      | \( (?i:{_AFTER_SETTING_CALL}) ["'] (?P<setting>[\w.-]+) ["']
+        (?: , | \)[ ](?: or\b | \|\| | \?\? ) ) [ \t]* (?: default= )? (?![ \t]|\w+=)""",
     re.VERBOSE,
 )
 _TERM = re.compile(
     r"""  [bfru]? (?P<quote>\"{3}|'{3}) (?P<block>[\s\S]*?) (?P=quote)
-        | [bfru]? (?: "(?P<double>[^"\\\n]*(?:\\.[^"\\\n]*)*)"
-                    | '(?P<single>[^'\\\n]*(?:\\.[^'\\\n]*)*)' | `(?P<template>[^`\n]*)` )
+        | [bfru@]? (?: "(?P<double>[^"\\\n]*(?:\\.[^"\\\n]*)*)"
+                     | '(?P<single>[^'\\\n]*(?:\\.[^'\\\n]*)*)' | `(?P<template>[^`\n]*)` )
+        | [|>][+-]? \r?\n (?P<indent>[ ]+)
+          (?P<scalar> [\w+/.-]+ (?: \r?\n (?P=indent) [\w+/.-]+ )* ={0,2} ) (?=\r?\n|\Z)
         | (?P<bare>(?:\$\{\w+\}|[^\s"'`,;&<>(){}\[\]]+)+)""",
     re.VERBOSE,
 )
@@ -123,7 +134,7 @@ def assignments(text: str) -> Iterator[tuple[str, Value]]:
     for url in _URL_PASSWORD.finditer(text):
         yield "password", Value.joined(_interpolated(text, *url.span(1), {}))
     constants: dict[str, Value] = {}
-    position = line_end = 0
+    position, line_end, label = 0, 0, None
     while True:
         # Only lines with an operator are lexed, which passes over prose quickly.
         if position >= line_end:
@@ -135,7 +146,8 @@ def assignments(text: str) -> Iterator[tuple[str, Value]]:
         if target := _TARGET.search(text, position, line_end):
             name = target[target.lastgroup]
             constants[name], position = _expression(text, target.end(), constants)
-            yield name, constants[name]
+            yield label if label and name.lower() == "value" else name, constants[name]
+            label = text[target.end() : position] if name.lower() in LABEL_FIELDS else None
         else:
             position = line_end
 

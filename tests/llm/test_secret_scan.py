@@ -61,6 +61,23 @@ def test_base_spans_match_the_plain_patterns():
         ('private_key = """Zq8#mm\nPx41"""', ["Zq8#mm\nPx41"]),
         ("url = 'postgres://ann:s3cr3tpw@db/shop'", ["s3cr3tpw"]),
         ("Authorization: Bearer eyJhbG.abc123", ["eyJhbG.abc123"]),
+        ('props.setProperty("db.password", "Zq8#mmPx41");', ["Zq8#mmPx41"]),
+        ("x = 'Zq8#mmPx41'\ndefine('DB_PASSWORD', x);", ["Zq8#mmPx41"]),
+        ('x = os.environ.get("DB_PWD", "Zq8#mmPx41")', ["Zq8#mmPx41"]),
+        ('x = os.getenv("DB_PWD") or "Zq8#mmPx41"', ["Zq8#mmPx41"]),
+        ('x = config("DB_PWD", default="Zq8#mmPx41")', ["Zq8#mmPx41"]),
+        ('client.get("orders", pwd="Zq8#mmPx41")', ["Zq8#mmPx41"]),
+        ('<add key="ApiKey" value="Zq8#mmPx41"/>', ["Zq8#mmPx41"]),
+        ("<name>db.password</name>\n<value>Zq8#mmPx41</value>", ["Zq8#mmPx41"]),
+        ("- name: DB_PASSWORD\n  value: Zq8mmPx41", ["Zq8mmPx41"]),
+        ("signing_key: |\n  MadeUp01\n  NotAKey=\nport: 1", ["MadeUp01\n  NotAKey="]),
+        ("script: |\n  set\n  DB_PWD=Zq8mmPx41\n", ["Zq8mmPx41"]),
+        ("ENV DB_PASSWORD Zq8mmPx41", ["Zq8mmPx41"]),
+        ('pwd <- "Zq8#mmPx41"', ["Zq8#mmPx41"]),
+        ('var pwd string = "Zq8#mmPx41"', ["Zq8#mmPx41"]),
+        ('char pwd[] = "Zq8#mmPx41";', ["Zq8#mmPx41"]),
+        ('pwd: Optional[str] = "Zq8#mmPx41"', ["Zq8#mmPx41"]),
+        ('string pwd = @"Zq8#mmPx41";', ["Zq8#mmPx41"]),
         ("Server=db;Pwd=opensesame;Port=1", ["opensesame"]),
         ("-----BEGIN EC PRIVATE KEY-----\nMadeUp01\nNotAKey=\n-----END", ["MadeUp01\nNotAKey="]),
     ],
@@ -80,6 +97,10 @@ def test_literals_are_found_by_the_names_they_reach(text, wanted):
         'if pwd == "Zq8#mmPx41":',
         'pwd = "${UNSET_PWD_2}"',
         'pwd = "changeme123"',
+        'rename("password", "password_hash2")',
+        'x = os.getenv("DB_PWD", None)',
+        '<add key="Theme" value="Zq8#mmPx41"/>',
+        "- name: DB_PASSWORD\n- name: BUILD\n  value: Zq8mmPx41",
         'pwd = "Enter it below"',
         "-----BEGIN CERTIFICATE-----\nMadeUp01\n-----END CERTIFICATE-----",
         "-----BEGIN PUBLIC KEY-----\nMadeUp01MadeUp02MadeUp03\n-----END PUBLIC KEY-----",
@@ -92,7 +113,8 @@ def test_harmless_assignments_are_left_alone(text):
 
 @pytest.mark.parametrize(
     "unit",
-    ["a = a + a\n", 'a="', "a='''", "a", "a ", "=", "a: ", "--a", "<a", 'k="{a" + ', "a=(\n"],
+    ["a = a + a\n", 'a="', "a='''", "a", "a ", "=", "a: ", "--a", "<a", 'k="{a" + ', "a=(\n"]
+    + ['get("a", ', "a: |\n ", "ENV ", "name=a value="],
 )
 def test_hostile_texts_take_linear_time(unit):
     began = time.process_time()
