@@ -9,7 +9,6 @@ import xxhash
 
 from shoptrail.llm.batches import offsets_of
 
-SHINGLE_BYTES = 8
 SKETCH_TOKENS = 128
 TOKEN_BYTES = 4
 
