@@ -2,8 +2,9 @@
 
 Random projections seed a list of neighbours for every vector. Each round then joins every vector's
 neighbours with one another and keeps the best. A list that fills up with links is enlarged. An
-audit against exact search decides whether to go on. Regions too crowded for any list are counted
-exactly, in tiles, and the edges at or above the threshold are kept.
+audit against exact search decides whether to go on. Buckets too large for one task are searched in
+tiles, regions too crowded for any list are counted exactly, and the edges at or above the threshold
+are kept.
 """
 
 import logging
@@ -22,11 +23,12 @@ from shoptrail.llm.batches import map_batches
 from shoptrail.llm.blocks import group_members, map_blocks, open_tiles, roots_of
 from shoptrail.llm.columns import let, with_fields
 from shoptrail.operators.joins import join_aggregate
-from shoptrail.runtime import materialize, release, supersede
+from shoptrail.runtime import materialize, materialize_step, release, supersede
 
 log = logging.getLogger(__name__)
 
 _CODE_BITS = 40
+_ENTRY_FIELDS = "node long, other long, cosine double, ties boolean"
 _NO_COSINE = -2.0
 _ROUNDING = 1e-9
 
@@ -111,14 +113,13 @@ def neighbour_graph(vectors: DataFrame, descent: Descent) -> tuple[DataFrame, fl
     """
     planes, tables = descent.projections(vectors.count())
     expected = _exact_link_counts(vectors, descent)
-    graph = materialize(_best_lists(_seeds(vectors, planes, range(tables), descent), descent))
+    graph = _seed(None, vectors, planes, range(tables), descent)
     n_links, recall = _audit(graph, expected, descent)
     for number in range(1, descent.max_rounds + 1):
-        proposals = _neighbours_of_neighbours(graph, vectors, descent)
+        graph = _neighbours_of_neighbours(graph, vectors, descent)
         if number > 1 and recall < descent.recall:
             fresh = range(number * tables, (number + 1) * tables)
-            proposals = proposals.union(_seeds(vectors, planes, fresh, descent))
-        graph = supersede(graph, _best_lists(proposals.union(graph[proposals.columns]), descent))
+            graph = _seed(graph, vectors, planes, fresh, descent)
         before = n_links
         n_links, recall = _audit(graph, expected, descent)
         if recall >= descent.recall and before >= descent.recall * n_links:
@@ -146,8 +147,10 @@ def _by_length(vectors: pa.Array) -> dict[int, tuple[np.ndarray, np.ndarray]]:
     return {length: (at, _unit_rows(vectors.take(at))) for length, at in places.items()}
 
 
-def _seeds(vectors: DataFrame, planes: int, tables: range, descent: Descent) -> DataFrame:
-    """Neighbours among the vectors that lie on the same sides of a table's hyperplanes."""
+def _seed(
+    graph: DataFrame | None, vectors: DataFrame, planes: int, tables: range, descent: Descent
+) -> DataFrame:
+    """Introduce to one another the vectors that lie on the same sides of a table's hyperplanes."""
 
     def project(batch: pa.Array) -> list[list]:
         codes = np.zeros((len(batch), len(tables)), np.int64)
@@ -162,7 +165,7 @@ def _seeds(vectors: DataFrame, planes: int, tables: range, descent: Descent) ->
     bucket = F.xxhash64("table", F.size("vector"), F.shiftright("code", _CODE_BITS - planes))
     placed = placed.withColumns({"block": bucket, "floor": F.lit(_NO_COSINE)})
     # The code's further bits order a bucket, so one that is cut keeps its near vectors together.
-    return _propose(placed, ["code", "node"], 1 + descent.neighbours // len(tables), descent)
+    return _refine(graph, placed, ["code", "node"], 1 + descent.neighbours // len(tables), descent)
 
 
 def _neighbours_of_neighbours(graph: DataFrame, vectors: DataFrame, descent: Descent) -> DataFrame:
@@ -171,12 +174,39 @@ def _neighbours_of_neighbours(graph: DataFrame, vectors: DataFrame, descent: Des
     floors = lists.groupBy("node").agg(F.min("floor").alias("floor"))
     known = vectors.join(floors, "node")
     met = _both_ways(lists).toDF("block", "node").join(known.hint("rebalance"), "node")
-    return _propose(met, ["node"], descent.neighbours, descent)
+    return _refine(graph, met, ["node"], descent.neighbours, descent)
+
+
+def _refine(
+    graph: DataFrame | None, members: DataFrame, order: list[str], width: int, descent: Descent
+) -> DataFrame:
+    """Supersede ``graph`` so that every link within a block is listed or in a crowded region.
+
+    A block beyond ``block_size`` is first compared part by part, which reveals its crowded regions
+    in linear time. All its other pairs then meet in tiles.
+    """
+
+    def merged(lists: DataFrame | None, proposals: DataFrame) -> DataFrame:
+        entries = proposals if lists is None else proposals.union(lists[proposals.columns])
+        return _best_lists(entries, descent)
+
+    def step() -> DataFrame:
+        lists = merged(graph, _propose(members, order, width, descent))
+        sizes = members.groupBy("block").count()
+        large = materialize(sizes.where(F.col("count") > descent.block_size))
+        if large.isEmpty():
+            return lists
+        lists, cut = materialize(lists), members.join(large, "block", "left_semi")
+        return merged(lists, _links_across_parts(cut, _crowded_regions(lists), descent))
+
+    refined = materialize_step(step)
+    if graph is not None:
+        release(graph)
+    return refined
 
 
 def _propose(members: DataFrame, order: list[str], width: int, descent: Descent) -> DataFrame:
-    """Within each block, every vector's links and its ``width`` next best above its ``floor``."""
-    near = descent.cosine_at(1.5)
+    """The :func:`_entries` within each block, or within each part of one beyond ``block_size``."""
 
     def compare(batch: pa.RecordBatch, parts: list[slice]) -> Iterator[tuple]:
         all_nodes, floors = batch["node"].to_numpy(), batch["floor"].to_numpy()
@@ -185,27 +215,64 @@ def _propose(members: DataFrame, order: list[str], width: int, descent: Descent)
             rows = _unit_rows(batch["vector"][part])[at]
             cosines = rows @ rows.T
             np.fill_diagonal(cosines, _NO_COSINE)
-            linked = cosines >= descent.threshold
-            n_links = linked.sum(axis=1, keepdims=True)
-            best = np.argsort(-cosines, axis=1)[:, : descent.max_neighbours]
-            values = np.take_along_axis(cosines, best, axis=1)
-            improves = values > floors[part][at, None] + _ROUNDING
-            place = np.arange(best.shape[1])
-            row, place = np.nonzero((place < n_links) | (place < n_links + width) & improves)
-            yield nodes[row], nodes[best[row, place]], values[row, place], np.zeros(len(row), bool)
-            if n_links.any():
-                # Two crowds that nearly touch are tied too, as their lists would hide a link.
-                some, busy = np.flatnonzero(n_links), n_links >= descent.neighbours
-                tied = (linked | (cosines >= near) & busy & busy.T)[np.ix_(some, some)]
-                roots = nodes[some][roots_of(tied)]
-                yield nodes[some], roots, np.full(len(some), _NO_COSINE), np.ones(len(some), bool)
+            yield from _entries(nodes, cosines, floors[part][at, None], width, descent)
 
     rows = members.select("block", *order, "vector", "floor")
-    fields = "node long, other long, cosine double, ties boolean"
-    proposals = map_blocks(rows, compare, fields, order, descent.block_size)
+    proposals = map_blocks(rows, compare, _ENTRY_FIELDS, order, descent.block_size)
+    return proposals.withColumn("cosine", F.nullif("cosine", F.lit(_NO_COSINE)))
+
+
+def _links_across_parts(members: DataFrame, regions: DataFrame, descent: Descent) -> DataFrame:
+    """The :func:`_entries` for the links in blocks of any size, save those within one region."""
+
+    def compare(batch: pa.RecordBatch, tiles: list[slice]) -> Iterator[tuple]:
+        all_nodes, homes, sides = (batch[name].to_numpy() for name in ("node", "home", "side"))
+        for tile in tiles:
+            nodes, at = np.unique(all_nodes[tile], return_index=True)
+            rows = _unit_rows(batch["vector"][tile])[at]
+            home, side = homes[tile][at], sides[tile][at]
+            due = (side[:, None] == -side) & (home[:, None] != home)
+            cosines = np.where(due, rows @ rows.T, _NO_COSINE)
+            some = np.flatnonzero((cosines >= descent.threshold).any(axis=1))
+            yield from _entries(nodes[some], cosines[np.ix_(some, some)], _NO_COSINE, 0, descent)
+
+    home = F.coalesce("group", "node").alias("home")
+    placed = join_aggregate(members, regions, "node", "left")
+    placed = materialize(placed.select(F.col("block").alias("group"), "node", "vector", home))
+    sizes = placed.groupBy("group", "home").count()
+    largest = sizes.groupBy("group").agg(F.max(F.struct("count", "home"))["home"].alias("largest"))
+    # Settled members never meet one another, so only one region in a block can be settled.
+    marked = join_aggregate(placed, materialize(largest), "group").select(
+        *placed.columns,
+        (F.col("home") == F.col("largest")).alias("settled"),
+        F.xxhash64("node").alias("member"),
+        F.lit(2 / descent.block_size).alias("weight"),
+    )
+    tiles = open_tiles(marked).select("block", "side", "node", "home", "vector")
+    proposals = map_blocks(tiles, compare, _ENTRY_FIELDS, ["node"])
     return proposals.withColumn("cosine", F.nullif("cosine", F.lit(_NO_COSINE)))
 
 
+def _entries(
+    nodes: np.ndarray, cosines: np.ndarray, floors: np.ndarray | float, width: int, descent: Descent
+) -> Iterator[tuple]:
+    """Every node's best links, its ``width`` next best above its floor, and ties for all links."""
+    linked = cosines >= descent.threshold
+    n_links = linked.sum(axis=1, keepdims=True)
+    best = np.argsort(-cosines, axis=1)[:, : descent.max_neighbours]
+    values = np.take_along_axis(cosines, best, axis=1)
+    improves = values > floors + _ROUNDING
+    place = np.arange(best.shape[1])
+    row, place = np.nonzero((place < n_links) | (place < n_links + width) & improves)
+    yield nodes[row], nodes[best[row, place]], values[row, place], np.zeros(len(row), bool)
+    if n_links.any():
+        # Two crowds that nearly touch are tied too, as their lists would hide a link.
+        some, busy = np.flatnonzero(n_links), n_links >= descent.neighbours
+        tied = (linked | (cosines >= descent.cosine_at(1.5)) & busy & busy.T)[np.ix_(some, some)]
+        roots = nodes[some][roots_of(tied)]
+        yield nodes[some], roots, np.full(len(some), _NO_COSINE), np.ones(len(some), bool)
+
+
 def _best_lists(entries: DataFrame, descent: Descent) -> DataFrame:
     """Cut each list to its places. ``floor`` is the cosine that a newcomer has to beat."""
     merged = entries.groupBy("node", "other").agg(
@@ -269,6 +336,14 @@ def _audit(graph: DataFrame, expected: dict[int, int], descent: Descent) -> tupl
     return sum(found.values()), float(np.minimum(shares or 1, 1).mean())
 
 
+def _crowded_regions(graph: DataFrame) -> DataFrame:
+    """Each ``node`` that ties lead to from a saturated one, with its region as ``group``."""
+    tied = connected_components(graph.where("ties").select("node", "other"))
+    regions, saturated = group_members(tied, "node"), graph.where("saturated").select("node")
+    crowded = regions.join(saturated, "node", "left_semi").select("group").distinct()
+    return join_aggregate(regions, crowded, "group")
+
+
 def _final_links(
     graph: DataFrame, vectors: DataFrame, descent: Descent
 ) -> tuple[DataFrame, DataFrame]:
@@ -276,14 +351,9 @@ def _final_links(
     links = _listed_links(graph, descent)
     copies = vectors.select(F.col("node").alias("other"), F.col("copies").alias("n_links"))
     counts = links.join(copies, "other").select("node", "n_links")
-    saturated = graph.where("saturated").select("node")
-    if not saturated.isEmpty():
-        tied = connected_components(graph.where("ties").select("node", "other"))
-        regions = group_members(tied, "node")
-        crowded = regions.join(saturated, "node", "left_semi").select("group").distinct()
-        crowd = join_aggregate(regions, crowded, "group").join(vectors, "node")
-        exact = _count_crowds(materialize(crowd), descent)
-        release(tied)
+    if not graph.where("saturated").isEmpty():
+        crowd = materialize_step(lambda: _crowded_regions(graph).join(vectors, "node"))
+        exact = _count_crowds(crowd, descent)
         counts = counts.join(exact, "node", "left_anti").union(exact.select("node", "n_links"))
         links = links.join(exact, "node", "left_anti").union(exact.select("node", "root"))
     return links, counts.groupBy("node").agg(F.sum("n_links").alias("n_links"))

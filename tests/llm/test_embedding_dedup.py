@@ -18,6 +18,13 @@ def around(centre: np.ndarray, count: int, spread: float, draw: np.random.Genera
     return (centre / np.linalg.norm(centre) + noise).tolist()
 
 
+def on_the_rim(member: list, centre: np.ndarray) -> list:
+    """A vector that just links with ``member``, on its far side from the unit vector ``centre``."""
+    own = np.array(member) / np.linalg.norm(member)
+    outward = own * (own @ centre) - centre
+    return (own * math.cos(0.31) + outward / np.linalg.norm(outward) * math.sin(0.31)).tolist()
+
+
 def test_links_and_components_equal_those_of_all_pairs(spark, tmp_path):
     draw, axes = np.random.default_rng(1), np.eye(24)
     vectors = draw.normal(size=(400, 24)).tolist()
@@ -38,6 +45,22 @@ def test_links_and_components_equal_those_of_all_pairs(spark, tmp_path):
     assert_matches_sql(found, sql.EMBEDDING_DUPLICATES_SQL, "embeddings", path)
 
 
+def test_rim_copies_of_crowds_far_beyond_a_block_are_linked(spark, tmp_path):
+    draw, axes = np.random.default_rng(3), np.eye(32)
+    vectors = []
+    # The two crowds are near enough to share buckets, and too far apart to be one region.
+    for centre, count in [(axes[0], 500), (0.8 * axes[0] + 0.6 * axes[1], 200)]:
+        crowd = around(centre, count, 0.08, draw)
+        vectors += crowd + [on_the_rim(member, centre) for member in crowd[:20]]
+    table = frame(spark, SCHEMA, enumerate(vectors))
+    pq.write_table(table.toArrow(), path := str(tmp_path / "embeddings.parquet"))
+
+    # As in a large table, the audit sees too few vectors to notice the rim.
+    descent = Descent(neighbours=4, max_neighbours=8, bucket_size=20, block_size=24, audit_size=5)
+    found = near_duplicate_vectors(table, descent)
+    assert_matches_sql(found, sql.EMBEDDING_DUPLICATES_SQL, "embeddings", path)
+
+
 def test_neighbours_of_neighbours_find_what_one_seed_table_misses(spark, monkeypatch):
     draw = np.random.default_rng(2)
     vectors = [v for centre in draw.normal(size=(12, 16)) for v in around(centre, 20, 0.15, draw)]
