@@ -18,6 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptrail.functions.columns import hash_below
 from shoptrail.graph.components import connected_components
 from shoptrail.llm.batches import map_batches
 from shoptrail.llm.blocks import group_members, map_blocks, open_tiles, roots_of
@@ -40,8 +41,9 @@ class Descent:
     Vectors link at a cosine of ``threshold`` or more. A list has ``neighbours`` places, or twice as
     many as it has links, up to ``max_neighbours``; beyond that its region is counted exactly. Seed
     buckets hold about ``bucket_size`` vectors, and no task compares more than ``block_size`` with
-    one another. The audit searches exactly for a sample of ``audit_size`` vectors. Rounds go on
-    until links stop coming and the audit shows ``recall``, or end with a warning at ``max_rounds``.
+    one another. The audit searches exactly for samples of about ``audit_size`` vectors, as many as
+    make up ``audit_share`` of the table. Rounds go on until links stop coming and the audit doesn't
+    fall short of ``recall``, or end with a warning at ``max_rounds``.
     """
 
     threshold: float = 0.95
@@ -52,10 +54,13 @@ class Descent:
     block_size: int = 1_000
     audit_size: int = 1_000
     max_rounds: int = 20
+    audit_share: float = 0.01
 
     def __post_init__(self):
         if not (0 < self.threshold < 1 and 0 < self.recall < 1):
             raise ValueError("threshold and recall must lie strictly between 0 and 1.")
+        if not 0 < self.audit_share <= 1:
+            raise ValueError("audit_share must be above 0 and at most 1.")
 
     def cosine_at(self, angles: float) -> float:
         """The cosine at so many times the threshold's angle."""
@@ -78,6 +83,8 @@ def near_duplicate_vectors(
 
     ``n_links`` counts the other vectors linked directly, by cosine in double precision. The
     component is the smallest key that links lead to, and its own vector is the one kept.
+    ``audited_recall`` is the mean share of their links that the audited vectors were given. It is
+    null if none of them links with anything but its exact copies, as nothing was then measured.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing;
     nor do vectors of different lengths link. Rows that share a key are one vector, the smallest
@@ -91,41 +98,61 @@ def near_duplicate_vectors(
     distinct = keyed.where(F.isnotnull("vector")).groupBy("vector")
     vectors = materialize(distinct.agg(F.min("id").alias("node"), F.count("*").alias("copies")))
 
-    graph, recall = neighbour_graph(vectors.drop("copies"), descent)
-    links, counts = _final_links(graph, vectors, descent)
-    components = connected_components(links)
-    per_node = vectors.join(counts, "node", "left").join(components, "node", "left")
+    graph, links, recall = _descend(vectors, descent)
+    release(graph)
+    components = connected_components(links.select("node", "other"))
+    per_node = vectors.join(_link_counts(links), "node", "left").join(components, "node", "left")
     component = F.coalesce("root", "node", "id")
     return keyed.join(per_node, "vector", "left").select(
         F.col("id").alias(key),
         F.zeroifnull(F.col("copies") - 1 + F.zeroifnull("n_links")).alias("n_links"),
         component.alias("component_id"),
         component.eqNullSafe(F.col("id")).alias("kept"),
-        F.lit(recall).alias("audited_recall"),
+        F.lit(recall).cast("double").alias("audited_recall"),
     )
 
 
-def neighbour_graph(vectors: DataFrame, descent: Descent) -> tuple[DataFrame, float]:
+def neighbour_graph(vectors: DataFrame, descent: Descent) -> tuple[DataFrame, float | None]:
     """The refined lists of distinct, usable ``vectors``, and the recall that the audit measured.
 
     A row is a ``node``, an ``other`` and their ``cosine``. Rows marked ``ties`` join the nodes
     among which links were seen, whether or not a list had room for those; they may have no cosine.
+    The recall is ``None`` if no audited vector has a link.
     """
-    planes, tables = descent.projections(vectors.count())
-    expected = _exact_link_counts(vectors, descent)
+    graph, links, recall = _descend(vectors.withColumn("copies", F.lit(1).cast("long")), descent)
+    release(links)
+    return graph, recall
+
+
+def _descend(vectors: DataFrame, descent: Descent) -> tuple[DataFrame, DataFrame, float | None]:
+    """The refined lists, their :func:`_final_links`, and the audited recall of those."""
+    n_vectors = vectors.count()
+    planes, tables = descent.projections(n_vectors)
+    expected = materialize_step(_exact_link_counts, vectors, n_vectors, descent)
+    # A sample with no link outside the crowds says nothing about the lists. Fresh seeds then have
+    # to show that links have stopped coming.
+    reseed = expected.where(F.col("n_links") < descent.max_neighbours).isEmpty()
     graph = _seed(None, vectors, planes, range(tables), descent)
-    n_links, recall = _audit(graph, expected, descent)
+    n_links = _count_listed(graph, descent)
     for number in range(1, descent.max_rounds + 1):
         graph = _neighbours_of_neighbours(graph, vectors, descent)
-        if number > 1 and recall < descent.recall:
+        if reseed:
             fresh = range(number * tables, (number + 1) * tables)
             graph = _seed(graph, vectors, planes, fresh, descent)
-        before = n_links
-        n_links, recall = _audit(graph, expected, descent)
-        if recall >= descent.recall and before >= descent.recall * n_links:
-            return graph, recall
-    log.warning("The neighbour graph hadn't settled; its audited recall is %.4f.", recall)
-    return graph, recall
+        before, n_links = n_links, _count_listed(graph, descent)
+        if before >= descent.recall * n_links:
+            links = materialize_step(_final_links, graph, vectors, descent)
+            recall = _audit(links, expected)
+            if recall is None or recall >= descent.recall:
+                break
+            release(links)
+            reseed = True
+    else:
+        links = materialize_step(_final_links, graph, vectors, descent)
+        recall = _audit(links, expected)
+        log.warning("The neighbour graph hadn't settled; its audited recall is %s.", recall)
+    release(expected)
+    return graph, links, recall
 
 
 def _is_usable(vector: Column) -> Column:
@@ -307,33 +334,54 @@ def _listed_links(graph: DataFrame, descent: Descent) -> DataFrame:
     return _both_ways(graph.where(F.col("cosine") >= descent.threshold)).distinct()
 
 
-def _exact_link_counts(vectors: DataFrame, descent: Descent) -> dict[int, int]:
-    """Search all vectors for a bounded sample of them; return the link counts above zero."""
-    sample = vectors.orderBy(F.xxhash64("node"), "node").limit(descent.audit_size).toArrow()
-    sampled, queries = sample["node"].to_numpy(), _by_length(sample["vector"].combine_chunks())
+def _count_listed(graph: DataFrame, descent: Descent) -> int:
+    """The links found, as far as lists have room."""
+    degrees = _listed_links(graph, descent).groupBy("node").count()
+    return degrees.agg(F.sum(F.least("count", F.lit(descent.max_neighbours)))).first()[0] or 0
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hits = np.zeros(len(sampled), np.int64)
-        for batch in batches:
-            for first in range(0, len(batch), descent.block_size):
-                block = _by_length(batch["vector"].slice(first, descent.block_size))
-                for length in block.keys() & queries.keys():
-                    (at, asked), (_, rows) = queries[length], block[length]
-                    hits[at] += (asked @ rows.T >= descent.threshold).sum(axis=1)
-        yield pa.record_batch({"node": sampled[hits > 0], "hits": hits[hits > 0]})
 
-    totals = vectors.mapInArrow(search, "node long, hits long").groupBy("node").sum("hits")
-    return {node: hits - 1 for node, hits in totals.collect() if hits > 1}
+def _link_counts(links: DataFrame) -> DataFrame:
+    return links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
 
 
-def _audit(graph: DataFrame, expected: dict[int, int], descent: Descent) -> tuple[int, float]:
-    """The links found, and the audited vectors' mean recall, both as far as lists have room."""
-    degrees = _listed_links(graph, descent).groupBy("node").count()
-    audited = F.when(F.col("node").isin(list(expected)), F.col("node"))
-    within_room = F.sum(F.least("count", F.lit(descent.max_neighbours)))
-    found = dict(degrees.groupBy(audited).agg(within_room).collect())
-    shares = [found.get(node, 0) / min(n, descent.max_neighbours) for node, n in expected.items()]
-    return sum(found.values()), float(np.minimum(shares or 1, 1).mean())
+def _exact_link_counts(vectors: DataFrame, n_vectors: int, descent: Descent) -> DataFrame:
+    """The true ``n_links`` of the audited vectors that have any, their own copies aside.
+
+    All vectors are searched for one sample after another, so only one is in memory at a time.
+    """
+
+    def search_for(sample: pa.Table) -> DataFrame:
+        sampled, queries = sample["node"].to_numpy(), _by_length(sample["vector"].combine_chunks())
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            hits = np.zeros(len(sampled), np.int64)
+            for batch in batches:
+                for first in range(0, len(batch), descent.block_size):
+                    part = batch.slice(first, descent.block_size)
+                    nodes, copies = part["node"].to_numpy(), part["copies"].to_numpy()
+                    block = _by_length(part["vector"])
+                    for length in block.keys() & queries.keys():
+                        (at, asked), (places, rows) = queries[length], block[length]
+                        query, row = np.nonzero(asked @ rows.T >= descent.threshold)
+                        query, row = at[query], places[row]
+                        np.add.at(hits, query, copies[row] * (sampled[query] != nodes[row]))
+            yield pa.record_batch({"node": sampled[hits > 0], "n_links": hits[hits > 0]})
+
+        return materialize(_link_counts(vectors.mapInArrow(search, "node long, n_links long")))
+
+    n_samples = max(1, n_vectors // descent.audit_size)
+    counts = None
+    for number in range(math.ceil(n_samples * descent.audit_share)):
+        found = search_for(vectors.where(hash_below(n_samples, "node") == number).toArrow())
+        counts = found if counts is None else supersede(counts, counts.union(found))
+    return counts
+
+
+def _audit(links: DataFrame, expected: DataFrame) -> float | None:
+    """The mean share of their ``expected`` links that the audited vectors have, if any has one."""
+    found = _link_counts(links).withColumnRenamed("n_links", "found")
+    share = F.least(F.zeroifnull("found") / F.col("n_links"), F.lit(1.0))
+    return expected.join(found, "node", "left").agg(F.avg(share)).first()[0]
 
 
 def _crowded_regions(graph: DataFrame) -> DataFrame:
@@ -344,19 +392,18 @@ def _crowded_regions(graph: DataFrame) -> DataFrame:
     return join_aggregate(regions, crowded, "group")
 
 
-def _final_links(
-    graph: DataFrame, vectors: DataFrame, descent: Descent
-) -> tuple[DataFrame, DataFrame]:
-    """Links enough to connect all components, and each node's ``n_links`` with copies counted."""
-    links = _listed_links(graph, descent)
+def _final_links(graph: DataFrame, vectors: DataFrame, descent: Descent) -> DataFrame:
+    """Links from a ``node`` to an ``other``, enough to connect all components.
+
+    Their ``n_links`` add up to each node's links, with copies counted.
+    """
     copies = vectors.select(F.col("node").alias("other"), F.col("copies").alias("n_links"))
-    counts = links.join(copies, "other").select("node", "n_links")
-    if not graph.where("saturated").isEmpty():
-        crowd = materialize_step(lambda: _crowded_regions(graph).join(vectors, "node"))
-        exact = _count_crowds(crowd, descent)
-        counts = counts.join(exact, "node", "left_anti").union(exact.select("node", "n_links"))
-        links = links.join(exact, "node", "left_anti").union(exact.select("node", "root"))
-    return links, counts.groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    links = _listed_links(graph, descent).join(copies, "other").select("node", "other", "n_links")
+    if graph.where("saturated").isEmpty():
+        return links
+    crowd = materialize_step(lambda: _crowded_regions(graph).join(vectors, "node"))
+    exact = _count_crowds(crowd, descent)
+    return links.join(exact, "node", "left_anti").union(exact.select("node", "root", "n_links"))
 
 
 def _count_crowds(crowd: DataFrame, descent: Descent) -> DataFrame:

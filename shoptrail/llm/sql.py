@@ -104,7 +104,7 @@ WITH RECURSIVE usable AS MATERIALIZED (
         AND len([x FOR x IN embedding IF x <> 0]) > 0
 ),
 links AS MATERIALIZED (
-    SELECT a.vec_id, b.vec_id AS other_id
+    SELECT a.vec_id, b.vec_id AS other_id, a.vector <> b.vector AS differ
     FROM usable AS a JOIN usable AS b ON a.vec_id <> b.vec_id
     WHERE if(len(a.vector) = len(b.vector), list_cosine_similarity(a.vector, b.vector), 0) >= 0.95
 ),
@@ -117,7 +117,7 @@ SELECT vec_id,
     (SELECT count(*) FROM links WHERE links.vec_id = reach.vec_id) AS n_links,
     min(other_id) AS component_id,
     vec_id = min(other_id) AS kept,
-    1.0::DOUBLE AS audited_recall
+    (SELECT max(1.0::DOUBLE) FROM links WHERE differ) AS audited_recall
 FROM reach
 GROUP BY vec_id
 """

@@ -73,6 +73,25 @@ def test_neighbours_of_neighbours_find_what_one_seed_table_misses(spark, monkeyp
     assert longest == 19 > Descent().neighbours
 
 
+def test_an_audit_without_a_link_reports_no_recall(spark, tmp_path):
+    table = frame(spark, SCHEMA, enumerate(np.eye(8).tolist() * 2))
+    pq.write_table(table.toArrow(), path := str(tmp_path / "embeddings.parquet"))
+    found = near_duplicate_vectors(table)
+    assert tuples(found.select("audited_recall").distinct()) == [(None,)]
+    assert dict(found.dtypes)["audited_recall"] == "double"
+    assert_matches_sql(found, sql.EMBEDDING_DUPLICATES_SQL, "embeddings", path)
+
+
+def test_the_audit_grows_with_the_table_and_notices_rare_lost_links(spark, monkeypatch):
+    draw = np.random.default_rng(4)
+    vectors = draw.normal(size=(1800, 48)).tolist()
+    vectors += [v for centre in draw.normal(size=(100, 48)) for v in around(centre, 2, 0.18, draw)]
+    table = frame(spark, "node long, vector array<double>", enumerate(vectors)).coalesce(2)
+    monkeypatch.setattr(Descent, "projections", lambda *_: (40, 1))
+    _, recall = neighbour_graph(table, Descent(audit_size=2, max_rounds=0))
+    assert recall < 0.9
+
+
 def test_repeated_and_null_keys(spark):
     rows = [(1, [1, 0]), (1, [1, 0]), (1, None), (2, [9, 1]), (None, [1, 0]), (3, None)]
     assert tuples(near_duplicate_vectors(frame(spark, SCHEMA, rows)).drop("audited_recall")) == [
