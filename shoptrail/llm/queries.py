@@ -10,10 +10,14 @@ from shoptrail.llm.html_extraction import extract_main_text
 from shoptrail.llm.license_scan import scan_licenses
 from shoptrail.llm.near_dedup import near_duplicate_components
 from shoptrail.llm.packing import pack_documents
+from shoptrail.llm.periodic_runs import find_periodic_runs
 from shoptrail.llm.pii import scan_personal_data
 from shoptrail.llm.quality import judge_quality
+from shoptrail.llm.source_divergence import audit_sources
+from shoptrail.llm.substring_dedup import remove_repeated_passages
 from shoptrail.llm.token_counts import UnigramModel, count_tokens
 from shoptrail.llm.vocabularies import vocabulary_file
+from shoptrail.llm.words import single_spaced
 
 PACKING_VOCABULARY = "byte_bpe_50k.json"
 MULTILINGUAL_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -100,6 +104,40 @@ def personal_data_findings(spark: SparkSession, source: str) -> DataFrame:
     return _span_report(scan_personal_data(read_corpus(spark, source)), pii_candidates.BASE_KINDS)
 
 
+def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
+    """How many words every document loses to passages of 13 words that an earlier one has."""
+    cut = remove_repeated_passages(read_corpus(spark, source))
+    digest = F.sha2(single_spaced("kept_text"), 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_words", "n_removed", digest)
+
+
+def source_divergences(spark: SparkSession, source: str) -> DataFrame:
+    """How far each source's vocabulary is from the others of its language, and in which terms."""
+    return audit_sources(read_corpus(spark, source))
+
+
+def periodic_run_report(documents: DataFrame) -> DataFrame:
+    """Every document's number of periodic runs, its longest one, and digests of the whole outcome.
+
+    Of equally long runs, the first by start and then period is reported.
+    """
+
+    def line(run: Column) -> Column:
+        return F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"])
+
+    lengths = F.col("runs.length")
+    longest = F.get("runs", (F.array_position(lengths, F.array_max(lengths)) - 1).cast("int"))
+    return find_periodic_runs(documents).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        *[longest[name].alias(name) for name in ("start", "length", "period")],
+        F.floor(1000 * longest["length"] / longest["period"]).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2(single_spaced("collapsed_text"), 256).alias("collapsed_sha256"),
+        "n_dropped",
+    )
+
+
 def _span_report(scanned: DataFrame, base_kinds: tuple[str, ...]) -> DataFrame:
     """Counts and a digest of the spans that fixed patterns found, and a listing of all spans."""
 

@@ -17,13 +17,14 @@ _SHINGLES_AT_ONCE = 1_024
 _COLUMNS_AT_ONCE = 4_096
 
 
-def _scrambled(values: np.ndarray) -> np.ndarray:
+def scrambled(values: np.ndarray) -> np.ndarray:
+    """A fixed permutation of the 64-bit numbers that spreads every bit over the others."""
     values = values * _GOLDEN
     return values ^ (values >> np.uint64(29))
 
 
 # Multiplying by an odd number permutes the 64-bit hashes; there is one such order per token.
-_ORDERS = _scrambled(_scrambled(np.arange(1, SKETCH_TOKENS + 1, dtype=np.uint64))) | np.uint64(1)
+_ORDERS = scrambled(scrambled(np.arange(1, SKETCH_TOKENS + 1, dtype=np.uint64))) | np.uint64(1)
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -46,7 +47,7 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     padded[np.arange(len(owners)) + owners * width] = hashes[encoded.indices.to_numpy()]
     windows = np.zeros(starts[-1], np.uint64)
     for step in range(width):
-        windows = _scrambled(windows + padded[step : step + len(windows)])
+        windows = scrambled(windows + padded[step : step + len(windows)])
     sizes = np.minimum(counts, np.maximum(counts - width + 1, 1))
     return [_distinct(windows[start : start + size]) for start, size in zip(starts, sizes)]
 

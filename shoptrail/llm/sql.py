@@ -121,3 +121,75 @@ SELECT vec_id,
 FROM reach
 GROUP BY vec_id
 """
+
+REPEATED_PASSAGES_SQL = f"""
+WITH parts AS (SELECT doc_id, {_WORDS.format("text")} AS words FROM documents),
+words AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM parts),
+windows AS (
+    SELECT doc_id, place, string_agg(word, ' ') OVER ahead AS passage
+    FROM words
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)
+    QUALIFY count(*) OVER ahead = 13
+),
+removed AS (
+    SELECT doc_id, place + step AS place
+    FROM (FROM windows QUALIFY doc_id > min(doc_id) OVER (PARTITION BY passage)),
+        range(13) AS steps(step)
+),
+kept AS (
+    SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS text
+    FROM words ANTI JOIN removed USING (doc_id, place)
+    GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed,
+    sha256(coalesce(text, '')) AS kept_sha256
+FROM parts LEFT JOIN kept USING (doc_id)
+"""
+
+SOURCE_DIVERGENCES_SQL = rf"""
+WITH filled AS (
+    SELECT row_number() OVER () AS document, coalesce(lang, '') AS lang,
+        coalesce(source, '') AS source,
+        translate(coalesce(text, ''), '{_ALPHABET.upper()}', '{_ALPHABET}') AS text
+    FROM documents
+),
+uses AS MATERIALIZED (
+    SELECT document, lang, source,
+        unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM filled
+),
+kept AS (SELECT lang, term FROM uses GROUP BY ALL HAVING count(DISTINCT document) >= 10),
+sources AS (SELECT DISTINCT lang, source FROM filled),
+counts AS (
+    SELECT lang, source, term, count(document)::HUGEINT AS n
+    FROM sources JOIN kept USING (lang) LEFT JOIN uses USING (lang, source, term)
+    GROUP BY ALL
+),
+shares AS MATERIALIZED (
+    SELECT *, 1 + 1000000000 * (n + 2) // sum(n + 2) OVER (PARTITION BY lang, source) AS p
+    FROM counts
+),
+usual AS (
+    SELECT lang, term, 1 + 1000000000 * (n + 2) // sum(n + 2) OVER (PARTITION BY lang) AS q
+    FROM (SELECT lang, term, sum(n) AS n FROM counts GROUP BY ALL)
+),
+pair_sums AS (
+    SELECT lang, a.source, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // (a.p + b.p)) AS value
+    FROM shares AS a JOIN shares AS b USING (lang, term)
+    GROUP BY ALL
+),
+items AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
+    FROM sources JOIN (SELECT lang, source AS item FROM sources) USING (lang)
+        LEFT JOIN pair_sums USING (lang, source, item)
+    WHERE item <> source
+    UNION ALL
+    SELECT lang, source, 'term', term, (p - q) * (p - q) // (p + q)
+    FROM shares JOIN usual USING (lang, term)
+    WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+    row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank
+FROM items
+QUALIFY part = 'pair' OR rank <= 10
+"""

@@ -4,6 +4,7 @@ import pytest
 
 from shoptrail.llm.byte_bpe import encode_texts
 from shoptrail.llm.html_extraction import extract_main_text
+from shoptrail.llm.periodic_runs import find_periodic_runs
 from shoptrail.llm.pii import scan_personal_data
 from shoptrail.llm.quality import judge_quality
 from shoptrail.llm.secret_scan import scan_secrets
@@ -19,6 +20,7 @@ OPERATORS = {
     "encoding": (lambda rows, vocabulary: encode_texts(rows, vocabulary, "body"), "ids", []),
     "pages": (lambda rows, _: extract_main_text(rows, html="body"), "text", ""),
     "personal data": (lambda rows, _: scan_personal_data(rows, text="body"), "spans", []),
+    "runs": (lambda rows, _: find_periodic_runs(rows, text="body"), "collapsed_text", ""),
 }
 
 
