@@ -143,7 +143,7 @@ def lyndon_array(symbols: list[int]) -> list[int]:
 
 
 def _common_extension(symbols: list[int], earlier: int, later: int) -> int:
-    """How many symbols agree from two places on. The step doubles while they do, and else halves."""
+    """How many symbols agree from two places on. The step doubles while they do, else halves."""
     at, step, shift = earlier, 1, later - earlier
     while step:
         piece = symbols[at + shift : at + shift + step]

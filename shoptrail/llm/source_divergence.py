@@ -27,7 +27,7 @@ from shoptrail.llm.words import Words
 from shoptrail.operators.joins import join_aggregate
 from shoptrail.runtime import materialize, shuffle_partitions
 
-_LETTERS = np.array([byte > 127 or chr(byte).isalpha() for byte in range(256)])
+_LETTERS = bytes(byte > 127 or chr(byte).isalpha() for byte in range(256))
 # No term is empty, so this one's stripe is free to list the sources that have any document.
 _ROLL_CALL = ""
 _CELL = ["lang", "term", "source"]

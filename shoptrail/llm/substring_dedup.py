@@ -14,18 +14,17 @@ A shard asks about each distinct fingerprint once, so a passage that is in a thi
 makes one question per shard and never a pair. The texts cross one shuffle, which all steps read.
 """
 
-import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shoptrail.functions.columns import hash_below
+from shoptrail.llm.batches import SLICE_SIZE
 from shoptrail.llm.columns import text_or_empty
 from shoptrail.llm.shingles import scrambled
 from shoptrail.llm.words import Words
@@ -50,7 +49,7 @@ class DifferenceCover:
     window: int = 13
     period: int = 7
     residues: tuple[int, ...] = (0, 1, 3)
-    shard_bytes: int = 4 << 20
+    shard_bytes: int = SLICE_SIZE
 
     def __post_init__(self):
         if not 0 < self.period <= self.window:
@@ -87,7 +86,7 @@ def remove_repeated_passages(
     )
     size = texts.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
     tasks = shuffle_partitions(documents.sparkSession)
-    shards = max(4 * tasks, math.ceil(size / cover.shard_bytes))
+    shards = size // cover.shard_bytes + 1
 
     def dealt(rows: DataFrame, by: str) -> GroupedData:
         return rows.repartition(tasks, by).groupBy(by)
@@ -145,12 +144,15 @@ class _Shard:
     def __init__(self, rows: pa.Table, cover: DifferenceCover):
         self.number, self._ids, self._cover = rows["shard"][0].as_py(), rows["doc_id"], cover
         self._words = words = Words(rows["text"].combine_chunks())
-        digests = b"".join(map(xxhash.xxh3_128_digest, words.distinct.to_numpy(False)))
-        self._hashes = dict(zip(("high", "low"), np.frombuffer(digests, "u8").reshape(-1, 2).T))
         numbers = np.arange(len(words)) - words.offsets[words.owners]
         in_cover = np.isin(np.arange(cover.period), cover.residues)[numbers % cover.period]
         has_key = self._ids.is_valid().to_numpy()[words.owners]
-        self.anchors = self._stretches(in_cover & has_key, cover.anchor, ["high"])
+        starts, keys = self._with_room(in_cover & has_key, cover.anchor)
+        # Anchors that are alike by chance only cost an extension, so a rough hash will do.
+        hashes, prints = scrambled(words.rough_hashes()), np.zeros(len(starts), np.uint64)
+        for step in range(cover.anchor):
+            prints = scrambled(prints + hashes[step:][starts])
+        self.anchors = _Stretches(starts, keys, {"high": prints.view(np.int64)})
 
     def extended(self, answers: pa.Table) -> _Stretches:
         """The windows around the anchors that any other document has too."""
@@ -160,7 +162,9 @@ class _Shard:
         text_starts = self._words.offsets[self._words.owners[shared]]
         leftmost = np.maximum(shared - self._cover.period + 1, text_starts)
         around = self._words.covered_by(leftmost, shared + 1)
-        return self._stretches(around, self._cover.window, ["high", "low"])
+        starts, keys = self._with_room(around, self._cover.window)
+        high, low = self._words.digests(starts, self._cover.window).T
+        return _Stretches(starts, keys, {"high": high, "low": low})
 
     def without_repeats(self, answers: pa.Table) -> pa.Table:
         """The result for the shard's documents."""
@@ -178,24 +182,21 @@ class _Shard:
             }
         )
 
-    def _stretches(self, is_start: np.ndarray, length: int, halves: list[str]) -> _Stretches:
-        """The stretches of ``length`` words from the marked ones, where their text has room."""
-        words, starts = self._words, np.flatnonzero(is_start)
-        starts = starts[starts + length <= words.offsets[words.owners[starts] + 1]]
-        prints = {half: np.zeros(len(starts), np.uint64) for half in halves}
-        for step in range(length):
-            ids = words.ids[starts + step]
-            prints = {half: scrambled(prints[half] + self._hashes[half][ids]) for half in halves}
-        keys = self._ids.fill_null(0).to_numpy()[words.owners[starts]]
-        return _Stretches(starts, keys, {half: prints[half].view(np.int64) for half in halves})
+    def _with_room(self, marked: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """The marked words from which ``length`` fit into their text, and their documents' keys."""
+        starts = np.flatnonzero(marked)
+        owners = self._words.owners[starts]
+        fits = starts + length <= self._words.offsets[1:][owners]
+        return starts[fits], self._ids.fill_null(0).to_numpy()[owners[fits]]
 
 
 def _classes(high: np.ndarray, low: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Each fingerprint's rank among the distinct ones, and a place at which each of those is."""
-    order = np.argsort(high) if low is None else np.lexsort((low, high))
+    order = np.argsort(high)
     is_new = np.ones(len(order), bool)
     is_new[1:] = np.diff(high[order]) != 0
-    if low is not None:
+    if low is not None and np.diff(low[order])[~is_new[1:]].any():
+        order = np.lexsort((low, high))
         is_new[1:] |= np.diff(low[order]) != 0
     classes = np.empty(len(order), np.int64)
     classes[order] = np.cumsum(is_new) - 1

@@ -1,46 +1,82 @@
 """The words of a batch of texts as flat arrays, and the texts with some of their words cut out."""
 
+from functools import cached_property
+
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shoptrail.llm.batches import binary_array, offsets_of, utf8_bytes
 
-NOT_WHITE_SPACE = ~np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+NOT_WHITE_SPACE = bytes(byte not in b" \t\n\v\f\r" for byte in range(256))
 
 
 class Words:
     """The longest runs of bytes that ``alphabet`` marks, numbered through all texts of a batch.
 
-    ``ids`` are the words' places in ``distinct``, ``owners`` the numbers of their texts, and
-    ``offsets`` say at which word each text starts and the last one ends.
+    ``owners`` are the numbers of the words' texts, and ``offsets`` say at which word each text
+    starts and the last one ends.
     """
 
-    def __init__(self, texts: pa.Array, alphabet: np.ndarray = NOT_WHITE_SPACE):
+    def __init__(self, texts: pa.Array, alphabet: bytes = NOT_WHITE_SPACE):
         self._data, self._text_starts = utf8_bytes(texts)
-        inside = alphabet[self._data]
-        after_gap = np.append(True, ~inside)
-        after_gap[self._text_starts] = True
-        opens = inside & after_gap[:-1]
-        self._starts = np.flatnonzero(opens)
-        bounds = np.flatnonzero(np.append(opens[inside], True))
-        encoded = binary_array(self._data[inside], bounds).dictionary_encode()
-        self.distinct, self.ids = encoded.dictionary, encoded.indices.to_numpy()
+        self._inside = inside = np.frombuffer(self._data.tobytes().translate(alphabet), bool)
+        joined = np.zeros(len(inside) + 1, bool)
+        joined[1:-1] = inside[1:] & inside[:-1]
+        joined[self._text_starts] = False
+        self._starts = np.flatnonzero(inside > joined[:-1])
+        self._ends = np.flatnonzero(inside > joined[1:]) + 1
         self.offsets = np.searchsorted(self._starts, self._text_starts)
         self.owners = np.repeat(np.arange(len(texts)), np.diff(self.offsets))
 
     def __len__(self) -> int:
-        return len(self.ids)
+        return len(self._starts)
+
+    @cached_property
+    def _encoded(self) -> pa.DictionaryArray:
+        bounds = np.append(np.stack([self._starts, self._ends], axis=1), len(self._data))
+        words = binary_array(self._data, bounds).take(np.arange(0, 2 * len(self), 2))
+        return words.dictionary_encode()
+
+    @property
+    def distinct(self) -> pa.Array:
+        """The different words."""
+        return self._encoded.dictionary
+
+    @cached_property
+    def ids(self) -> np.ndarray:
+        """Each word's place in ``distinct``."""
+        return self._encoded.indices.to_numpy()
+
+    def rough_hashes(self) -> np.ndarray:
+        """A quick number for each word, from its length and its first and last eight bytes."""
+        padded, lengths = np.append(self._data, np.zeros(8, np.uint8)), self._ends - self._starts
+        eights = np.ndarray(len(self._data), "<i8", padded, strides=1)
+        first, last = eights[self._starts], eights[np.maximum(self._starts, self._ends - 8)]
+        return (((first + 2 * last) << (64 - 8 * lengths.clip(max=8))) + lengths).view(np.uint64)
+
+    def digests(self, firsts: np.ndarray, length: int) -> np.ndarray:
+        """Two longs that stand for ``length`` words from each of ``firsts``, whatever the gaps."""
+        stays = np.append(self._inside, False)
+        stays[self._ends] = True
+        spaced = np.where(self._inside, self._data, ord(" "))[stays[:-1]].tobytes()
+        gone = np.flatnonzero(~stays)
+        ends = self._starts[firsts], self._ends[firsts + length - 1]
+        pieces = map(slice, *((at - np.searchsorted(gone, at)).tolist() for at in ends))
+        hashed = b"".join(map(xxhash.xxh3_128_digest, map(spaced.__getitem__, pieces)))
+        return np.frombuffer(hashed, np.int64).reshape(-1, 2)
 
     def covered_by(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Which words lie in any of the stretches from ``starts`` up to ``ends``."""
-        opened, closed = (np.bincount(at, minlength=len(self) + 1) for at in (starts, ends))
-        return np.cumsum(opened - closed)[:-1] > 0
+        """Which words lie in any stretch from ``starts`` up to ``ends``, both of which ascend."""
+        bounds = np.concatenate([[0], np.stack([starts, ends], axis=1).ravel(), [len(self)]])
+        lengths = np.diff(np.maximum.accumulate(bounds))
+        return np.repeat(np.arange(len(lengths)) % 2 == 1, lengths)
 
     def count_per_text(self, marked: np.ndarray) -> np.ndarray:
         """How many of each text's words are ``marked``."""
-        return np.diff(offsets_of(marked)[self.offsets])
+        return np.diff(np.searchsorted(np.flatnonzero(marked), self.offsets))
 
     def texts_without(self, marked: np.ndarray) -> pa.Array:
         """The texts without the ``marked`` words, each of which takes the gap after it along."""

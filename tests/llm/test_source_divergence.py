@@ -64,7 +64,7 @@ def test_divergences_equal_those_of_plain_counting(spark, audit):
         (draw.choice(["en", "de", None, ""]), draw.choice(sources), " ".join(words))
         for words in (draw.choices(terms, k=draw.randrange(12)) for _ in range(300))
     ]
-    # Ties among terms and among sources, a language that keeps nothing, and both sides of the limit.
+    # Tied terms and sources, a language that keeps nothing, and both sides of the limit.
     rows += [("fr", source, " ".join(terms)) for source in "ab" for _ in range(5)]
     rows += [("fr", "c", "the " * 600_000), ("fr", "mute", None), ("fr", "still", "42")]
     rows += [("es", "a", "nine")] * 9 + [("es", "b", "")] + [("it", "alone", "ten")] * 10

@@ -41,7 +41,7 @@ def test_a_single_window_is_found_at_every_pair_of_shifts(spark):
         whole, too_short = prose(seed, 13), prose(100 + seed, 12)
         for copy, shift in enumerate(divmod(seed, 7)):
             texts.append(f"{f'own{seed}-{copy} ' * shift}{whole} only{seed}-{copy} {too_short}")
-    found = remove_repeated_passages(documents(spark, texts))
+    found = remove_repeated_passages(documents(spark, texts), DifferenceCover(shard_bytes=4_000))
     assert spelled_out(found) == by_all_windows(texts, 13)
     assert [row[2] for row in by_all_windows(texts, 13)] == [0, 13] * 49
 
@@ -50,8 +50,8 @@ def test_a_single_window_is_found_at_every_pair_of_shifts(spark):
     "cover",
     [
         DifferenceCover(),
-        DifferenceCover(window=13, period=13, residues=(0, 1, 3, 9), shard_bytes=500),
-        DifferenceCover(window=1, period=1, residues=(0,)),
+        DifferenceCover(window=13, period=13, residues=(0, 1, 3, 9), shard_bytes=20_000),
+        DifferenceCover(window=1, period=1, residues=(0,), shard_bytes=200_000),
     ],
     ids=["default", "one-word anchors in tiny shards", "every word"],
 )
@@ -87,14 +87,15 @@ def test_an_empty_table_has_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 
 
-@pytest.mark.parametrize("wrong", [{"residues": (0, 1, 2)}, {"residues": (0, 1, 10)}, {"window": 6}])
+@pytest.mark.parametrize("wrong", [{"residues": (0, 1, 2)}, {"residues": (7, 8, 3)}, {"window": 6}])
 def test_parameters_that_could_miss_a_repeat_are_refused(wrong):
     with pytest.raises(ValueError):
         DifferenceCover(**wrong)
 
 
 def test_texts_are_shuffled_once_and_copies_ask_once_per_shard(spark):
-    copies = remove_repeated_passages(documents(spark, [prose(1, 100)] * 10_000)).drop("kept_text")
+    rows, cover = documents(spark, [prose(1, 100)] * 2_000), DifferenceCover(shard_bytes=100_000)
+    copies = remove_repeated_passages(rows, cover).drop("kept_text")
     exchanges = [node for node in executed_nodes(copies) if node.nodeName() == "Exchange"]
     *others, texts = sorted(metric(node, "dataSize") for node in exchanges)
     assert sum(others) < texts / 10
