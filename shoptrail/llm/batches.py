@@ -88,21 +88,17 @@ def gather_runs(
 
 
 def whole_groups(
-    batches: Iterable[pa.RecordBatch], key: str, max_rows: int | None = None
+    batches: Iterable[pa.RecordBatch], key: str
 ) -> Iterator[tuple[pa.RecordBatch, list[slice]]]:
     """Recut batches that are sorted by the integer ``key`` so that no group spans two of them.
 
-    Each batch comes with its groups. A group beyond ``max_rows`` comes as several of that size.
+    Each batch comes with its groups.
     """
     held = None
     for batch in filter(len, batches):
         batch = batch if held is None else pa.concat_batches([held, batch])
         keys = batch[key].to_numpy()
-        is_start = np.append(True, keys[1:] != keys[:-1])
-        if max_rows:
-            rows = np.arange(len(keys))
-            is_start = (rows - np.maximum.accumulate(rows * is_start)) % max_rows == 0
-        starts = np.flatnonzero(is_start).tolist()
+        starts = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])).tolist()
         held = batch.slice(starts[-1])
         if len(starts) > 1:
             yield batch.slice(0, starts[-1]), [slice(*ends) for ends in pairwise(starts)]

@@ -9,43 +9,34 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shoptrail.functions.columns import hash_below
 from shoptrail.llm.batches import whole_groups
 from shoptrail.operators.joins import join_aggregate
-from shoptrail.runtime import materialize, shuffle_partitions
+from shoptrail.runtime import shuffle_partitions
 
 BlockFunction = Callable[[pa.RecordBatch, list[slice]], Iterable[Sequence[np.ndarray]]]
 
+_MAX_FILTER_WORDS = 1 << 21
+
 
 def map_blocks(
-    rows: DataFrame,
-    compare: BlockFunction,
-    fields: str,
-    order: Sequence[str],
-    max_rows: int | None = None,
+    rows: DataFrame, compare: BlockFunction, fields: str, order: Sequence[str]
 ) -> DataFrame:
     """Bring together the rows of each ``block``, in ``order``, and apply ``compare`` to them.
 
     ``compare`` is given a batch with its blocks, and yields one array per field for each of them.
-    Without ``max_rows`` blocks stay whole, and the caller must have bounded them. With it, a larger
-    block is cut along its order into parts, which several tasks share.
+    Blocks stay whole, so the caller must have bounded them.
     """
     schema = StructType.fromDDL(fields)
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, blocks in whole_groups(batches, "block", max_rows):
+        for batch, blocks in whole_groups(batches, "block"):
             if results := list(compare(batch, blocks)):
                 yield pa.record_batch(list(map(np.concatenate, zip(*results))), arrow_schema)
 
     # Blocks are small in bytes but large in work, so their partitions must not be coalesced.
-    tasks = shuffle_partitions(rows.sparkSession)
-    if max_rows:
-        large = materialize(rows.groupBy("block").count().where(F.col("count") > max_rows))
-        within = F.when(F.isnotnull("count"), F.struct(*order))
-        marked = rows.join(large, "block", "left")
-        dealt = marked.repartitionByRange(tasks, "block", within).drop("count")
-    else:
-        dealt = rows.repartition(tasks, "block")
+    dealt = rows.repartition(shuffle_partitions(rows.sparkSession), "block")
     return dealt.sortWithinPartitions("block", *order).mapInArrow(run, schema)
 
 
@@ -106,3 +97,23 @@ def group_members(components: DataFrame, name: str) -> DataFrame:
     """Connected components as rows of ``name`` and ``group``, with a row for each root too."""
     roots = components.select("root").distinct().select("root", "root")
     return components.select("node", "root").union(roots).toDF(name, "group")
+
+
+def possibly_among(key: Column, ids: DataFrame) -> Column:
+    """True if the long ``key`` is in any column of the stored table ``ids``, and seldom otherwise.
+
+    It spares most rows the shuffle of the exact join that has to follow. The test is one bit in a
+    table of at most 16 MB, which lets more rows through once it has millions of ids.
+    """
+    words = min(_MAX_FILTER_WORDS, ids.count() // 2 + 1)
+
+    def place(value: Column) -> tuple[Column, Column]:
+        return hash_below(words, value).cast("int"), hash_below(64, value, value).cast("int")
+
+    marks = ids.select(F.explode(F.array("*")).alias("id")).select(*place(F.col("id")))
+    blank = ids.sparkSession.range(words).withColumn("bits", F.lit(0))
+    filled = blank.union(marks.toDF("id", "bit").selectExpr("id", "shiftleft(1L, bit)"))
+    merged = filled.groupBy("id").agg(F.bit_or("bits").alias("bits"))
+    table = merged.agg(F.sort_array(F.collect_list(F.struct("id", "bits")))["bits"]).scalar()
+    word, bit = place(key)
+    return F.getbit(F.get(table, word), bit) == 1

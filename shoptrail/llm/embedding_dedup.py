@@ -1,13 +1,12 @@
 """Near-duplicate vectors by NN-descent (Dong, Charikar and Li, 2011).
 
-Random projections seed a list of neighbours for every vector. Each round then joins every vector's
-neighbours with one another and keeps the best. A list that fills up with links is enlarged. An
-audit against exact search decides whether to go on. Buckets too large for one task are searched in
-tiles, regions too crowded for any list are counted exactly, and the edges at or above the threshold
-are kept.
+Every vector is first introduced to a few that stand near it in a random order of hyperplane codes.
+Each round then joins the neighbours of every vector that has a new one, and keeps the best. All
+cosines are computed in those joins. A list that fills up with links is enlarged, and a region too
+crowded for any list is counted exactly. An audit against exact search decides whether to introduce
+the vectors anew and descend again. In the end the edges at or above the threshold are kept.
 """
 
-import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -18,42 +17,45 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.columns import hash_below
+from shoptrail.functions.columns import hash_below, hash_fraction, or_zero, sums
 from shoptrail.graph.components import connected_components
 from shoptrail.llm.batches import map_batches
 from shoptrail.llm.blocks import group_members, map_blocks, open_tiles, roots_of
 from shoptrail.llm.columns import let, with_fields
 from shoptrail.operators.joins import join_aggregate
+from shoptrail.operators.ranking import top_per_group
 from shoptrail.runtime import materialize, materialize_step, release, supersede
 
-log = logging.getLogger(__name__)
-
 _CODE_BITS = 40
-_ENTRY_FIELDS = "node long, other long, cosine double, ties boolean"
+_SIGNATURE_BITS = 256
+_AUDIT_TILE = 10_000
+_QUERIES_AT_ONCE = 256
 _NO_COSINE = -2.0
 _ROUNDING = 1e-9
+_BEYOND_BAD_LUCK = 1e-15
 
 
 @dataclass(frozen=True)
 class Descent:
     """The search's parameters.
 
-    Vectors link at a cosine of ``threshold`` or more. A list has ``neighbours`` places, or twice as
-    many as it has links, up to ``max_neighbours``; beyond that its region is counted exactly. Seed
-    buckets hold about ``bucket_size`` vectors, and no task compares more than ``block_size`` with
-    one another. The audit searches exactly for samples of about ``audit_size`` vectors, as many as
-    make up ``audit_share`` of the table. Rounds go on until links stop coming and the audit doesn't
-    fall short of ``recall``, or end with a warning at ``max_rounds``.
+    Vectors link at a cosine of ``threshold`` or more. A list holds only vectors within twice that
+    angle, as no other can share a link with its own. It has ``neighbours`` places, or twice as many
+    as it has links, up to ``max_neighbours``; beyond that its region is counted exactly, in tiles
+    of ``block_size`` vectors. The search starts from ``seed_orders`` orders, in which a vector
+    looks at the ``window`` before it. The audit searches exactly for ``audit_share`` of the table,
+    and for about ``audit_size`` vectors at least. No result is returned that falls short of
+    ``recall`` there.
     """
 
     threshold: float = 0.95
     neighbours: int = 8
     max_neighbours: int = 64
     recall: float = 0.999
-    bucket_size: int = 200
+    seed_orders: int = 2
+    window: int = 200
     block_size: int = 1_000
     audit_size: int = 1_000
-    max_rounds: int = 20
     audit_share: float = 0.01
 
     def __post_init__(self):
@@ -66,11 +68,10 @@ class Descent:
         """The cosine at so many times the threshold's angle."""
         return math.cos(angles * math.acos(self.threshold))
 
-    def projections(self, n_vectors: int) -> tuple[int, int]:
-        """The hyperplanes per seed table, and the tables that a link needs to share a bucket."""
-        planes = max(0, math.ceil(math.log2(max(n_vectors, 1) / self.bucket_size)))
-        together = (1 - math.acos(self.threshold) / math.pi) ** planes
-        return planes, math.ceil(math.log(1 - self.recall, 1 - together)) if planes else 1
+    def miss_chance(self, n_vectors: int) -> float:
+        """About how often one order fails to introduce two vectors that only just link."""
+        planes = max(1, math.log2(max(n_vectors, 1) / self.window))
+        return 1 - (1 - math.acos(self.threshold) / math.pi) ** planes
 
 
 def near_duplicate_vectors(
@@ -95,15 +96,33 @@ def near_duplicate_vectors(
     usable = F.when(F.isnotnull(key) & _is_usable(F.col(vector)), F.col(vector))
     by_key = embeddings.groupBy(F.col(key).cast("long").alias("id"))
     keyed = materialize(by_key.agg(F.min(usable).alias("vector")))
-    distinct = keyed.where(F.isnotnull("vector")).groupBy("vector")
-    vectors = materialize(distinct.agg(F.min("id").alias("node"), F.count("*").alias("copies")))
-
-    graph, links, recall = _descend(vectors, descent)
+    salt = hash_below(64, "id").cast("int")
+    vectors = materialize(
+        keyed.where(F.isnotnull("vector"))
+        .groupBy("vector")
+        .agg(
+            F.min("id").alias("node"),
+            F.count("*").alias("copies"),
+            F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), salt)).alias("salts"),
+        )
+    )
+    graph, links, recall = _descend(vectors.drop("salts"), descent)
     release(graph)
     components = connected_components(links.select("node", "other"))
-    per_node = vectors.join(_link_counts(links), "node", "left").join(components, "node", "left")
+
+    # Copies find their vector by a 128-bit digest, and a common one in as many tasks as it has
+    # salts.
+    digest = F.struct(*[F.xxhash64(F.lit(half), "vector").alias(half) for half in ("high", "low")])
+    salts = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda bit: F.getbit("salts", bit) == 1)
+    per_node = (
+        vectors.select("node", "copies", digest.alias("digest"), F.explode(salts).alias("salt"))
+        .join(_link_counts(links), "node", "left")
+        .join(components, "node", "left")
+    )
+    own_salt = F.when(F.isnotnull("vector"), salt).otherwise(F.hash("id"))
+    rows = keyed.select("id", digest.alias("digest"), own_salt.alias("salt"))
     component = F.coalesce("root", "node", "id")
-    return keyed.join(per_node, "vector", "left").select(
+    return rows.join(per_node, ["digest", "salt"], "left").select(
         F.col("id").alias(key),
         F.zeroifnull(F.col("copies") - 1 + F.zeroifnull("n_links")).alias("n_links"),
         component.alias("component_id"),
@@ -125,34 +144,34 @@ def neighbour_graph(vectors: DataFrame, descent: Descent) -> tuple[DataFrame, fl
 
 
 def _descend(vectors: DataFrame, descent: Descent) -> tuple[DataFrame, DataFrame, float | None]:
-    """The refined lists, their :func:`_final_links`, and the audited recall of those."""
+    """The refined lists, their :func:`_final_links`, and the audited recall of those.
+
+    No descent finds a pair that has no third vector nearby. ``doubt`` is the share of links that
+    may still be missing, with one audited vector assumed lost; it sets how many more orders are
+    tried.
+    """
     n_vectors = vectors.count()
-    planes, tables = descent.projections(n_vectors)
-    expected = materialize_step(_exact_link_counts, vectors, n_vectors, descent)
-    # A sample with no link outside the crowds says nothing about the lists. Fresh seeds then have
-    # to show that links have stopped coming.
-    reseed = expected.where(F.col("n_links") < descent.max_neighbours).isEmpty()
-    graph = _seed(None, vectors, planes, range(tables), descent)
-    n_links = _count_listed(graph, descent)
-    for number in range(1, descent.max_rounds + 1):
-        graph = _neighbours_of_neighbours(graph, vectors, descent)
-        if reseed:
-            fresh = range(number * tables, (number + 1) * tables)
-            graph = _seed(graph, vectors, planes, fresh, descent)
-        before, n_links = n_links, _count_listed(graph, descent)
-        if before >= descent.recall * n_links:
+    expected = materialize(_exact_link_counts(vectors, n_vectors, descent))
+    miss, allowed = descent.miss_chance(n_vectors), 1 - descent.recall
+    graph, orders, doubt = None, range(descent.seed_orders), 1.0
+    while miss**orders.start > _BEYOND_BAD_LUCK:
+        graph = refine(graph, introductions(vectors, orders, descent), vectors, descent)
+        doubt *= miss ** len(orders)
+        if doubt > allowed:
+            listed = graph.where(F.col("cosine") >= descent.threshold)
+            room = F.least("n_nodes", F.lit(descent.max_neighbours))
+            audited, lost = _audit(listed.withColumn("n_links", F.lit(1)), expected, room)
+            doubt = min(doubt, (lost + 1) / (audited + 1))
+        if doubt <= allowed:
             links = materialize_step(_final_links, graph, vectors, descent)
-            recall = _audit(links, expected)
-            if recall is None or recall >= descent.recall:
-                break
+            audited, lost = _audit(links, expected, F.col("n_links"))
+            if lost <= allowed * audited:
+                release(expected)
+                return graph, links, 1 - lost / audited if audited else None
             release(links)
-            reseed = True
-    else:
-        links = materialize_step(_final_links, graph, vectors, descent)
-        recall = _audit(links, expected)
-        log.warning("The neighbour graph hadn't settled; its audited recall is %s.", recall)
-    release(expected)
-    return graph, links, recall
+            doubt = (lost + 1) / (audited + 1)
+        orders = range(orders.stop, orders.stop + math.ceil(math.log(allowed / doubt, miss)))
+    raise RuntimeError(f"After {orders.start} orders, the audit still misses {doubt:.1%} of links.")
 
 
 def _is_usable(vector: Column) -> Column:
@@ -174,123 +193,141 @@ def _by_length(vectors: pa.Array) -> dict[int, tuple[np.ndarray, np.ndarray]]:
     return {length: (at, _unit_rows(vectors.take(at))) for length, at in places.items()}
 
 
-def _seed(
-    graph: DataFrame | None, vectors: DataFrame, planes: int, tables: range, descent: Descent
-) -> DataFrame:
-    """Introduce to one another the vectors that lie on the same sides of a table's hyperplanes."""
+def introductions(vectors: DataFrame, orders: range, descent: Descent) -> DataFrame:
+    """For each ``node`` and order, up to three ``other`` nodes, with a guess at their ``cosine``.
+
+    Only signatures of hyperplane bits are sorted, never the vectors. An order is cut into ranges
+    wherever it has to be, so equal codes don't make a hot key.
+    """
 
     def project(batch: pa.Array) -> list[list]:
-        codes = np.zeros((len(batch), len(tables)), np.int64)
+        codes = np.zeros((len(batch), len(orders)), np.int64)
+        signatures = np.zeros((len(batch), _SIGNATURE_BITS // 8), np.uint8)
         for length, (at, rows) in _by_length(batch).items():
-            for column, table in enumerate(tables):
-                normals = np.random.RandomState(table).standard_normal((length, _CODE_BITS))
-                codes[at, column] = (rows @ normals > 0) @ (1 << np.arange(_CODE_BITS))
-        return [list(codes)]
-
-    coded = with_fields(vectors, map_batches(F.col("vector"), "codes array<long>", lambda: project))
-    placed = coded.select("node", "vector", F.posexplode("codes").alias("table", "code"))
-    bucket = F.xxhash64("table", F.size("vector"), F.shiftright("code", _CODE_BITS - planes))
-    placed = placed.withColumns({"block": bucket, "floor": F.lit(_NO_COSINE)})
-    # The code's further bits order a bucket, so one that is cut keeps its near vectors together.
-    return _refine(graph, placed, ["code", "node"], 1 + descent.neighbours // len(tables), descent)
-
-
-def _neighbours_of_neighbours(graph: DataFrame, vectors: DataFrame, descent: Descent) -> DataFrame:
-    """Introduce to one another all vectors that a vector lists or is listed by."""
-    lists = graph.where(F.isnotnull("cosine") & ~F.col("saturated"))
-    floors = lists.groupBy("node").agg(F.min("floor").alias("floor"))
-    known = vectors.join(floors, "node")
-    met = _both_ways(lists).toDF("block", "node").join(known.hint("rebalance"), "node")
-    return _refine(graph, met, ["node"], descent.neighbours, descent)
-
-
-def _refine(
-    graph: DataFrame | None, members: DataFrame, order: list[str], width: int, descent: Descent
-) -> DataFrame:
-    """Supersede ``graph`` so that every link within a block is listed or in a crowded region.
-
-    A block beyond ``block_size`` is first compared part by part, which reveals its crowded regions
-    in linear time. All its other pairs then meet in tiles.
-    """
+            normals = np.random.RandomState(orders.start).standard_normal
+            signatures[at] = np.packbits(rows @ normals((length, _SIGNATURE_BITS)) > 0, axis=1)
+            for column in range(len(orders)):
+                sides = rows @ normals((length, _CODE_BITS)) > 0
+                codes[at, column] = sides @ (1 << np.arange(_CODE_BITS))
+        return [list(codes), list(map(bytes, signatures))]
+
+    def look_back(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        earlier = []
+        for batch in filter(len, batches):
+            rows = pa.concat_batches([*earlier, batch])
+            yield _nearest_before(rows, len(rows) - len(batch), descent)
+            earlier = [rows[-descent.window :]]
+
+    fields = map_batches(F.col("vector"), "codes array<long>, signature binary", lambda: project)
+    placed = with_fields(vectors, fields).select(
+        F.size("vector").alias("length"),
+        F.posexplode("codes").alias("order", "code"),
+        "node",
+        "signature",
+    )
+    keys = "length", "order", "code", F.xxhash64("order", "node")
+    ordered = placed.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    return ordered.mapInArrow(look_back, "node long, other long, cosine double, place int")
 
-    def merged(lists: DataFrame | None, proposals: DataFrame) -> DataFrame:
-        entries = proposals if lists is None else proposals.union(lists[proposals.columns])
-        return _best_lists(entries, descent)
 
-    def step() -> DataFrame:
-        lists = merged(graph, _propose(members, order, width, descent))
-        sizes = members.groupBy("block").count()
-        large = materialize(sizes.where(F.col("count") > descent.block_size))
-        if large.isEmpty():
-            return lists
-        lists, cut = materialize(lists), members.join(large, "block", "left_semi")
-        return merged(lists, _links_across_parts(cut, _crowded_regions(lists), descent))
+def _nearest_before(rows: pa.RecordBatch, first: int, descent: Descent) -> pa.RecordBatch:
+    """Of those within reach in its window, each row's two nearest and the one of the smallest key.
 
-    refined = materialize_step(step)
-    if graph is not None:
-        release(graph)
-    return refined
+    Many rows pick the same smallest key, and so become neighbours of a neighbour.
+    """
+    nodes, lengths, orders = (rows[name].to_numpy() for name in ("node", "length", "order"))
+    words = np.frombuffer(b"".join(rows["signature"].to_pylist()), np.uint64)
+    words = words.reshape(len(rows), -1).T.copy()
+    distances = np.full((descent.window, len(rows)), _SIGNATURE_BITS, np.int16)
+    for back in range(1, min(descent.window + 1, len(rows))):
+        differing = np.bitwise_count(words[:, back:] ^ words[:, :-back]).sum(0, np.int16)
+        comparable = (lengths[back:] == lengths[:-back]) & (orders[back:] == orders[:-back])
+        np.copyto(distances[back - 1, back:], differing, where=comparable)
+
+    reach = _SIGNATURE_BITS * 2 * math.acos(descent.threshold) / math.pi
+    at = first + np.flatnonzero((distances[:, first:] < reach).any(axis=0))
+    distances = distances[:, at]
+    others = nodes[(at - 1 - np.arange(descent.window)[:, None]).clip(0)]
+    smallest = np.where(distances < reach, others, np.iinfo(np.int64).max).argmin(axis=0)
+    picks = np.vstack([np.argsort(distances, axis=0, kind="stable")[:2], smallest])
+    pick, row = np.nonzero(np.take_along_axis(distances, picks, axis=0) < reach)
+    chosen = picks[pick, row], row
+    return pa.record_batch(
+        {
+            "node": nodes[at[row]],
+            "other": others[chosen],
+            "cosine": np.cos(distances[chosen] * (math.pi / _SIGNATURE_BITS)),
+            "place": (len(picks) * orders[at[row]] + pick + 1).astype(np.int32),
+        }
+    )
 
 
-def _propose(members: DataFrame, order: list[str], width: int, descent: Descent) -> DataFrame:
-    """The :func:`_entries` within each block, or within each part of one beyond ``block_size``."""
+def refine(
+    graph: DataFrame | None, introduced: DataFrame, vectors: DataFrame, descent: Descent
+) -> DataFrame:
+    """Supersede ``graph`` by rounds of descent from new introductions, until its lists settle."""
+    in_open_list = F.isnotnull("cosine") & ~F.col("saturated")
+    lists = introduced.withColumn("is_new", F.lit(True))
+    if graph is not None:
+        lists = lists.union(graph.where(in_open_list).select(lists.columns))
+    while True:
+        entries = _neighbours_of_neighbours(lists, vectors, descent)
+        entries = entries.withColumn("is_new", F.lit(True))
+        if graph is None:
+            graph = materialize(_best_lists(entries, descent))
+        else:
+            known = graph.withColumn("is_new", F.lit(False)).select(entries.columns)
+            graph = supersede(graph, _best_lists(entries.union(known), descent))
+        lists = graph.where(in_open_list)
+        listed, new = lists.agg(F.count("*"), F.count_if("is_new")).first()
+        if new <= (1 - descent.recall) * listed:
+            return graph
+
+
+def _neighbours_of_neighbours(lists: DataFrame, vectors: DataFrame, descent: Descent) -> DataFrame:
+    """Compare all that a vector lists or is listed by with one another, unless both are old.
+
+    Linked vectors have nearly the same neighbours. So a vector's join is hosted by the smallest one
+    that has it among its first links, and a host receives each vector once. A hub's join takes its
+    nearest listers, and every other lister meets the hub in its own.
+    """
 
-    def compare(batch: pa.RecordBatch, parts: list[slice]) -> Iterator[tuple]:
-        all_nodes, floors = batch["node"].to_numpy(), batch["floor"].to_numpy()
-        for part in parts:
-            nodes, at = np.unique(all_nodes[part], return_index=True)
-            rows = _unit_rows(batch["vector"][part])[at]
-            cosines = rows @ rows.T
+    def compare(batch: pa.RecordBatch, blocks: list[slice]) -> Iterator[tuple]:
+        nodes, is_new = batch["node"].to_numpy(), batch["is_new"].to_numpy(zero_copy_only=False)
+        for block in blocks:
+            rows = _unit_rows(batch["vector"][block])
+            cosines = np.where(is_new[block, None] | is_new[block], rows @ rows.T, _NO_COSINE)
             np.fill_diagonal(cosines, _NO_COSINE)
-            yield from _entries(nodes, cosines, floors[part][at, None], width, descent)
-
-    rows = members.select("block", *order, "vector", "floor")
-    proposals = map_blocks(rows, compare, _ENTRY_FIELDS, order, descent.block_size)
-    return proposals.withColumn("cosine", F.nullif("cosine", F.lit(_NO_COSINE)))
-
-
-def _links_across_parts(members: DataFrame, regions: DataFrame, descent: Descent) -> DataFrame:
-    """The :func:`_entries` for the links in blocks of any size, save those within one region."""
-
-    def compare(batch: pa.RecordBatch, tiles: list[slice]) -> Iterator[tuple]:
-        all_nodes, homes, sides = (batch[name].to_numpy() for name in ("node", "home", "side"))
-        for tile in tiles:
-            nodes, at = np.unique(all_nodes[tile], return_index=True)
-            rows = _unit_rows(batch["vector"][tile])[at]
-            home, side = homes[tile][at], sides[tile][at]
-            due = (side[:, None] == -side) & (home[:, None] != home)
-            cosines = np.where(due, rows @ rows.T, _NO_COSINE)
-            some = np.flatnonzero((cosines >= descent.threshold).any(axis=1))
-            yield from _entries(nodes[some], cosines[np.ix_(some, some)], _NO_COSINE, 0, descent)
-
-    home = F.coalesce("group", "node").alias("home")
-    placed = join_aggregate(members, regions, "node", "left")
-    placed = materialize(placed.select(F.col("block").alias("group"), "node", "vector", home))
-    sizes = placed.groupBy("group", "home").count()
-    largest = sizes.groupBy("group").agg(F.max(F.struct("count", "home"))["home"].alias("largest"))
-    # Settled members never meet one another, so only one region in a block can be settled.
-    marked = join_aggregate(placed, materialize(largest), "group").select(
-        *placed.columns,
-        (F.col("home") == F.col("largest")).alias("settled"),
-        F.xxhash64("node").alias("member"),
-        F.lit(2 / descent.block_size).alias("weight"),
+            yield from _entries(nodes[block], cosines, descent)
+
+    ends = F.stack(F.lit(2), "node", "other", F.lit(False), "other", "node", F.lit(True))
+    both = lists.select("cosine", "place", "is_new", ends.alias("pivot", "member", "is_lister"))
+    order = ["is_lister", F.desc("cosine"), "member", "is_new", "place"]
+    hosts = F.col("is_lister") & (F.col("place") <= descent.neighbours)
+    host = F.min(F.when(hosts & (F.col("cosine") >= descent.threshold), F.col("member")))
+    whole = Window.partitionBy("pivot")
+    members = (
+        top_per_group(both, ["pivot"], order, 2 * descent.max_neighbours)
+        .withColumns({"host": host.over(whole), "has_news": F.bool_or("is_new").over(whole)})
+        .where("has_news")
+        .withColumn("node", F.explode(F.array("pivot", "member")))
+        .groupBy(F.least("pivot", "host").alias("block"), "node")
+        .agg(F.bool_or("is_new").alias("is_new"))
+        .join(vectors.select("node", "vector"), "node")
     )
-    tiles = open_tiles(marked).select("block", "side", "node", "home", "vector")
-    proposals = map_blocks(tiles, compare, _ENTRY_FIELDS, ["node"])
-    return proposals.withColumn("cosine", F.nullif("cosine", F.lit(_NO_COSINE)))
+    fields = "node long, other long, cosine double, ties boolean"
+    entries = map_blocks(members, compare, fields, ["node"])
+    return entries.withColumn("cosine", F.nullif("cosine", F.lit(_NO_COSINE)))
 
 
-def _entries(
-    nodes: np.ndarray, cosines: np.ndarray, floors: np.ndarray | float, width: int, descent: Descent
-) -> Iterator[tuple]:
-    """Every node's best links, its ``width`` next best above its floor, and ties for all links."""
+def _entries(nodes: np.ndarray, cosines: np.ndarray, descent: Descent) -> Iterator[tuple]:
+    """Every node's best links, its next best neighbours within reach, and ties for all links."""
     linked = cosines >= descent.threshold
     n_links = linked.sum(axis=1, keepdims=True)
     best = np.argsort(-cosines, axis=1)[:, : descent.max_neighbours]
     values = np.take_along_axis(cosines, best, axis=1)
-    improves = values > floors + _ROUNDING
-    place = np.arange(best.shape[1])
-    row, place = np.nonzero((place < n_links) | (place < n_links + width) & improves)
+    has_room = np.arange(best.shape[1]) < n_links + descent.neighbours
+    row, place = np.nonzero(has_room & (values >= descent.cosine_at(2)))
     yield nodes[row], nodes[best[row, place]], values[row, place], np.zeros(len(row), bool)
     if n_links.any():
         # Two crowds that nearly touch are tied too, as their lists would hide a link.
@@ -301,43 +338,34 @@ def _entries(
 
 
 def _best_lists(entries: DataFrame, descent: Descent) -> DataFrame:
-    """Cut each list to its places. ``floor`` is the cosine that a newcomer has to beat."""
+    """Cut each list to its places. An entry ``is_new`` unless it was listed before."""
     merged = entries.groupBy("node", "other").agg(
-        F.max("cosine").alias("cosine"), F.bool_or("ties").alias("ties")
+        F.max("cosine").alias("cosine"),
+        F.bool_or("ties").alias("ties"),
+        F.bool_and(F.col("is_new") | F.isnull("cosine")).alias("is_new"),
     )
     whole = Window.partitionBy("node")
     counted = merged.select(
         "*",
         F.row_number().over(whole.orderBy(F.desc("cosine"), "other")).alias("place"),
         F.count_if(F.col("cosine") >= descent.threshold).over(whole).alias("links"),
-        F.count("cosine").over(whole).alias("entries"),
     )
     enlarged = F.greatest(F.lit(descent.neighbours), 2 * F.col("links"))
-    places = F.least(enlarged, F.lit(descent.max_neighbours))
-    listed = F.col("place") <= places
+    listed = F.col("place") <= F.least(enlarged, F.lit(descent.max_neighbours))
     return counted.where(listed | F.col("ties")).select(
         "node",
         "other",
         F.when(listed, F.col("cosine")).alias("cosine"),
         "ties",
-        F.when(F.col("entries") >= places, F.col("cosine")).otherwise(_NO_COSINE).alias("floor"),
+        "is_new",
+        "place",
         (F.col("links") >= descent.max_neighbours).alias("saturated"),
     )
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    reverse = F.struct(F.col("other").alias("node"), F.col("node").alias("other"))
-    return edges.select(F.inline(F.array(F.struct("node", "other"), reverse)))
-
-
 def _listed_links(graph: DataFrame, descent: Descent) -> DataFrame:
-    return _both_ways(graph.where(F.col("cosine") >= descent.threshold)).distinct()
-
-
-def _count_listed(graph: DataFrame, descent: Descent) -> int:
-    """The links found, as far as lists have room."""
-    degrees = _listed_links(graph, descent).groupBy("node").count()
-    return degrees.agg(F.sum(F.least("count", F.lit(descent.max_neighbours)))).first()[0] or 0
+    both_ways = F.stack(F.lit(2), "node", "other", "other", "node").alias("node", "other")
+    return graph.where(F.col("cosine") >= descent.threshold).select(both_ways).distinct()
 
 
 def _link_counts(links: DataFrame) -> DataFrame:
@@ -345,49 +373,50 @@ def _link_counts(links: DataFrame) -> DataFrame:
 
 
 def _exact_link_counts(vectors: DataFrame, n_vectors: int, descent: Descent) -> DataFrame:
-    """The true ``n_links`` of the audited vectors that have any, their own copies aside.
+    """For the audited vectors that have any: the ``n_nodes`` linked, and ``n_links`` with copies.
 
-    All vectors are searched for one sample after another, so only one is in memory at a time.
+    Audited vectors and all vectors are each cut into blocks, and every two blocks meet in a tile.
     """
 
-    def search_for(sample: pa.Table) -> DataFrame:
-        sampled, queries = sample["node"].to_numpy(), _by_length(sample["vector"].combine_chunks())
-
-        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            hits = np.zeros(len(sampled), np.int64)
-            for batch in batches:
-                for first in range(0, len(batch), descent.block_size):
-                    part = batch.slice(first, descent.block_size)
-                    nodes, copies = part["node"].to_numpy(), part["copies"].to_numpy()
-                    block = _by_length(part["vector"])
-                    for length in block.keys() & queries.keys():
-                        (at, asked), (places, rows) = queries[length], block[length]
-                        query, row = np.nonzero(asked @ rows.T >= descent.threshold)
-                        query, row = at[query], places[row]
-                        np.add.at(hits, query, copies[row] * (sampled[query] != nodes[row]))
-            yield pa.record_batch({"node": sampled[hits > 0], "n_links": hits[hits > 0]})
-
-        return materialize(_link_counts(vectors.mapInArrow(search, "node long, n_links long")))
-
-    n_samples = max(1, n_vectors // descent.audit_size)
-    counts = None
-    for number in range(math.ceil(n_samples * descent.audit_share)):
-        found = search_for(vectors.where(hash_below(n_samples, "node") == number).toArrow())
-        counts = found if counts is None else supersede(counts, counts.union(found))
-    return counts
-
-
-def _audit(links: DataFrame, expected: DataFrame) -> float | None:
-    """The mean share of their ``expected`` links that the audited vectors have, if any has one."""
+    def search(batch: pa.RecordBatch, tiles: list[slice]) -> Iterator[tuple]:
+        for tile in tiles:
+            part = batch[tile]
+            nodes, copies = part["node"].to_numpy(), part["copies"].to_numpy()
+            rows, size = _unit_rows(part["vector"]), part["is_query"].false_count
+            for first in range(size, len(part), _QUERIES_AT_ONCE):
+                asked = slice(first, first + _QUERIES_AT_ONCE)
+                # A link that hangs on rounding might never be confirmed, so it isn't demanded.
+                linked = rows[asked] @ rows[:size].T >= descent.threshold + _ROUNDING
+                linked &= nodes[asked, None] != nodes[:size]
+                some = linked.any(axis=1)
+                yield nodes[asked][some], linked[some].sum(axis=1), linked[some] @ copies[:size]
+
+    share = min(1, max(descent.audit_share, descent.audit_size / max(n_vectors, 1)))
+    counts = [math.floor(size / _AUDIT_TILE) + 1 for size in (n_vectors, share * n_vectors)]
+    own = [hash_below(count, "node") for count in counts]
+    every = [F.explode(F.sequence(F.lit(0), F.lit(count - 1))) for count in counts]
+    rows = vectors.select("node", "copies", "vector")
+    queries = rows.where(hash_fraction("node") < share).select("*", F.lit(True), every[0], own[1])
+    placed = rows.select("*", F.lit(False), own[0], every[1]).union(queries)
+    placed = placed.toDF(*rows.columns, "is_query", "down", "across")
+    tiles = placed.withColumn("block", F.xxhash64("down", "across", F.size("vector")))
+    found = map_blocks(tiles, search, "node long, n_nodes long, n_links long", ["is_query"])
+    return found.groupBy("node").agg(*sums("n_nodes", "n_links"))
+
+
+def _audit(links: DataFrame, expected: DataFrame, due: Column) -> tuple[int, float]:
+    """The audited vectors with a link, and the summed shares of the links ``due`` they lack."""
     found = _link_counts(links).withColumnRenamed("n_links", "found")
-    share = F.least(F.zeroifnull("found") / F.col("n_links"), F.lit(1.0))
-    return expected.join(found, "node", "left").agg(F.avg(share)).first()[0]
+    lacking = 1 - F.least(or_zero("found") / due, F.lit(1.0))
+    return expected.join(found, "node", "left").agg(F.count("*"), or_zero(F.sum(lacking))).first()
 
 
 def _crowded_regions(graph: DataFrame) -> DataFrame:
-    """Each ``node`` that ties lead to from a saturated one, with its region as ``group``."""
-    tied = connected_components(graph.where("ties").select("node", "other"))
-    regions, saturated = group_members(tied, "node"), graph.where("saturated").select("node")
+    """Each ``node`` that lists or is tied to a saturated one, with its region as ``group``."""
+    saturated = graph.where(F.col("saturated") & (F.col("place") == 1)).select("node")
+    fringe = graph.where(~F.col("saturated")).join(saturated.toDF("other"), "other", "left_semi")
+    edges = graph.where("ties").unionByName(fringe).select("node", "other")
+    regions = group_members(connected_components(edges), "node")
     crowded = regions.join(saturated, "node", "left_semi").select("group").distinct()
     return join_aggregate(regions, crowded, "group")
 

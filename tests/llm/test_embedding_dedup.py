@@ -4,9 +4,16 @@ import math
 
 import numpy as np
 import pyarrow.parquet as pq
-
-from shoptrail.llm import queries, sql
-from shoptrail.llm.embedding_dedup import Descent, near_duplicate_vectors, neighbour_graph
+import pytest
+
+from shoptrail.llm import embedding_dedup, queries, sql
+from shoptrail.llm.embedding_dedup import (
+    Descent,
+    introductions,
+    near_duplicate_vectors,
+    neighbour_graph,
+    refine,
+)
 from tests.llm.corpus import assert_matches_sql, with_clashing_columns
 from tests.shops import frame, tuples
 
@@ -40,7 +47,7 @@ def test_links_and_components_equal_those_of_all_pairs(spark, tmp_path):
     table = frame(spark, SCHEMA, zip(draw.permutation(len(vectors)).tolist(), vectors))
     pq.write_table(table.toArrow(), path := str(tmp_path / "embeddings.parquet"))
 
-    descent = Descent(neighbours=4, max_neighbours=16, bucket_size=60, block_size=80)
+    descent = Descent(neighbours=4, max_neighbours=16, window=60, block_size=80)
     found = near_duplicate_vectors(with_clashing_columns(table, ["vector", "id", "kept"]), descent)
     assert_matches_sql(found, sql.EMBEDDING_DUPLICATES_SQL, "embeddings", path)
 
@@ -56,20 +63,32 @@ def test_rim_copies_of_crowds_far_beyond_a_block_are_linked(spark, tmp_path):
     pq.write_table(table.toArrow(), path := str(tmp_path / "embeddings.parquet"))
 
     # As in a large table, the audit sees too few vectors to notice the rim.
-    descent = Descent(neighbours=4, max_neighbours=8, bucket_size=20, block_size=24, audit_size=5)
+    descent = Descent(neighbours=4, max_neighbours=8, window=20, block_size=24, audit_size=5)
     found = near_duplicate_vectors(table, descent)
     assert_matches_sql(found, sql.EMBEDDING_DUPLICATES_SQL, "embeddings", path)
 
 
-def test_neighbours_of_neighbours_find_what_one_seed_table_misses(spark, monkeypatch):
+def true_links(vectors: list) -> set[tuple]:
+    rows = np.array(vectors) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    return set(map(tuple, np.argwhere(np.triu(rows @ rows.T >= 0.95, 1)).tolist()))
+
+
+def pairs_of(edges) -> set[tuple]:
+    return {tuple(sorted(pair)) for pair in tuples(edges, "node", "other")}
+
+
+def test_with_default_parameters_the_descent_finds_most_links(spark):
     draw = np.random.default_rng(2)
-    vectors = [v for centre in draw.normal(size=(12, 16)) for v in around(centre, 20, 0.15, draw)]
-    table = frame(spark, "node long, vector array<double>", enumerate(vectors))
-    monkeypatch.setattr(Descent, "projections", lambda *_: (9, 2))
-    _, seeded = neighbour_graph(table, Descent(max_rounds=0))
-    graph, refined = neighbour_graph(table, Descent(max_rounds=1))
-    assert seeded < 0.9 < refined
-    longest = graph.where("cosine >= 0.95").groupBy("node").count().agg({"count": "max"}).first()[0]
+    vectors = [v for centre in draw.normal(size=(100, 32)) for v in around(centre, 20, 0.2, draw)]
+    vectors += draw.normal(size=(3_000, 32)).tolist()
+    table = frame(spark, "node long, vector array<double>", enumerate(vectors)).coalesce(2)
+    introduced = introductions(table, range(Descent().seed_orders), Descent())
+    links = refine(None, introduced, table, Descent()).where("cosine >= 0.95")
+    wanted, found = true_links(vectors), pairs_of(links)
+    assert found <= wanted
+    assert len(pairs_of(introduced) & wanted) < 0.5 * len(wanted)
+    assert len(found) > 0.98 * len(wanted)
+    longest = links.groupBy("node").count().agg({"count": "max"}).first()[0]
     assert longest == 19 > Descent().neighbours
 
 
@@ -82,14 +101,16 @@ def test_an_audit_without_a_link_reports_no_recall(spark, tmp_path):
     assert_matches_sql(found, sql.EMBEDDING_DUPLICATES_SQL, "embeddings", path)
 
 
-def test_the_audit_grows_with_the_table_and_notices_rare_lost_links(spark, monkeypatch):
+def test_the_audit_grows_with_the_table_and_lets_no_failed_graph_pass(spark, monkeypatch):
     draw = np.random.default_rng(4)
-    vectors = draw.normal(size=(1800, 48)).tolist()
-    vectors += [v for centre in draw.normal(size=(100, 48)) for v in around(centre, 2, 0.18, draw)]
+    vectors = draw.normal(size=(1600, 48)).tolist()
+    vectors += [v for centre in draw.normal(size=(200, 48)) for v in around(centre, 2, 0.18, draw)]
     table = frame(spark, "node long, vector array<double>", enumerate(vectors)).coalesce(2)
-    monkeypatch.setattr(Descent, "projections", lambda *_: (40, 1))
-    _, recall = neighbour_graph(table, Descent(audit_size=2, max_rounds=0))
-    assert recall < 0.9
+    nobody = frame(spark, "node long, other long, cosine double, place int", [])
+    monkeypatch.setattr(embedding_dedup, "introductions", lambda *_: nobody)
+    monkeypatch.setattr(Descent, "miss_chance", lambda *_: 1e-6)
+    with pytest.raises(RuntimeError, match="After 3 orders, the audit still misses 100"):
+        neighbour_graph(table, Descent(audit_size=2))
 
 
 def test_repeated_and_null_keys(spark):
