@@ -5,6 +5,9 @@
    by their values, recursively. Small nodes are compared exhaustively, by sketch.
 3. The likely pairs form candidate groups, within which links are confirmed on the full sets. So a
    set is shipped to its group once, however many trees proposed it.
+4. A group that is too large for one task, such as the pages of one template, is thinned by an exact
+   prefix filter (Xiao et al., 2008): two sets can link only if they share one of their rarest
+   shingles.
 """
 
 import functools
@@ -27,6 +30,7 @@ from shoptrail.llm.blocks import (
     group_members,
     map_blocks,
     open_tiles,
+    possibly_among,
     roots_of,
 )
 from shoptrail.llm.columns import text_or_empty, with_fields
@@ -34,6 +38,7 @@ from shoptrail.llm.shingles import (
     SKETCH_TOKENS,
     TOKEN_BYTES,
     intersection_sizes,
+    rarest_first,
     shingle_sets,
     sketch,
 )
@@ -43,6 +48,7 @@ from shoptrail.runtime import materialize, release
 # A path moves on through the sketch by at most so many tokens, and so selects none of them twice.
 _STRIDE = 6
 _DRAWS = 1 << 20
+_NO_ROOM = -1
 
 
 @dataclass(frozen=True)
@@ -101,8 +107,9 @@ def near_duplicate_components(
     """For each row, its integer ``key``, ``n_shingles``, ``component_id`` and ``kept``.
 
     The component is the smallest key that links lead to, and its own document is the one kept.
-    Copies, exact or near, take time in proportion to their number. Only a large group of documents
-    that all just miss one another's threshold is compared pair by pair, spread over tiles.
+    Copies, exact or near, and pages of one template take time in proportion to their number. Only
+    documents that share even their rarest shingles and still don't link are compared pair by pair,
+    spread over tiles.
 
     A null or blank text has no shingles and links with nothing; a long one is used whole. Rows that
     share a key are each returned, and are one document with the links of them all. A row with a
@@ -141,10 +148,14 @@ def drop_near_duplicates(
     per_key = judged.groupBy(key).agg(F.bool_and("kept").alias("kept"), F.count("*").alias("rows"))
     affected = materialize(per_key.where(~F.col("kept") | (F.col("rows") > 1)))
 
+    may_be_affected = possibly_among(F.col(key).cast("long"), affected.select(key))
+
     def among(keys: DataFrame, how: str) -> DataFrame:
-        return documents.join(_partitioned(keys), documents[key] == keys[key], how)
+        suspects = documents.where(may_be_affected)
+        return suspects.join(_partitioned(keys), suspects[key] == keys[key], how)
 
-    untouched, repeated = among(affected, "left_anti"), affected.where("kept")
+    untouched = documents.where(~may_be_affected).union(among(affected, "left_anti"))
+    repeated = affected.where("kept")
     if repeated.isEmpty():
         return untouched
     smallest = F.min_by(F.struct("*"), text_or_empty(text))
@@ -259,7 +270,8 @@ def _full_sets(texts: DataFrame, candidates: DataFrame, join: ChosenPath) -> Dat
         shares = np.array(list(map(len, sets))) / join.chunk_shingles
         return [[members.tobytes() for members in sets], shares.clip(1 / join.chunk_documents, 1)]
 
-    members = texts.join(_partitioned(group_members(candidates, "doc_id")), "doc_id").distinct()
+    wanted = texts.where(possibly_among(F.col("doc_id"), candidates))
+    members = wanted.join(_partitioned(group_members(candidates, "doc_id")), "doc_id").distinct()
     fields = map_batches(F.col("text"), "shingles binary, weight double", lambda: shingle)
     hashed = members.withColumn("member", F.xxhash64("doc_id", "text"))
     return with_fields(hashed, fields).drop("text")
@@ -270,58 +282,118 @@ def _confirmed_links(members: DataFrame, join: ChosenPath) -> DataFrame:
 
     Every chunk of a group is compared within itself and with the first chunk, the panel. Members
     that reach the panel's largest component are settled: no link between two of them can add
-    anything. Only pairs with an unsettled member are then looked for across the other chunks.
+    anything. Across the other chunks, only pairs with an unsettled member are then looked for, and
+    only among the members that share a rare shingle.
     """
     first = materialize(_compare_with_panel(members, join))
-    standing = first.where(~F.col("in_panel")).select("doc_id", "member", "settled")
-    second = _compare_unsettled(members.join(standing, ["doc_id", "member"]), join)
-    return first.select("doc_id", "root").union(second)
+    links = first.where(F.col("room") == _NO_ROOM).select("doc_id", "root")
+    suspects = materialize(_sharing_rare_shingles(first.where(F.col("room") != _NO_ROOM)))
+    if suspects.where(~F.col("settled")).isEmpty():
+        return links
+    return links.union(_compare_unsettled(suspects, members, join))
 
 
 def _compare_with_panel(members: DataFrame, join: ChosenPath) -> DataFrame:
-    """Each member's ``root`` in the tile of its chunk and the panel, and if it is ``settled``."""
+    """Each member's ``root`` in the tile of its chunk and the panel, and if it is ``settled``.
+
+    Where a group has further chunks to meet, a member also gets a row for each ``shingle`` of its
+    prefix. All tiles of a group hold the same panel, and so agree on which shingles are rare.
+    """
 
     def compare(batch: pa.RecordBatch, tiles: list[slice]) -> Iterator[tuple]:
-        ids, hashes = batch["doc_id"].to_numpy(), batch["member"].to_numpy()
-        in_panel = batch["in_panel"].to_numpy(zero_copy_only=False)
+        ids, hashes, weights, groups, chunks, in_panel = (
+            batch[name].to_numpy(zero_copy_only=False)
+            for name in ("doc_id", "member", "weight", "group", "chunks", "in_panel")
+        )
         for tile in tiles:
-            links = _link_matrix(batch["shingles"][tile], join)
+            sets = _unpacked(batch["shingles"][tile])
+            links, sizes = _link_matrix(sets, join), np.array(list(map(len, sets)))
             roots, panel, anchor = roots_of(links), np.flatnonzero(in_panel[tile]), -1
             if 0 < len(panel) < len(links):
                 largest = np.bincount(roots_of(links[np.ix_(panel, panel)])).argmax()
                 anchor = roots[panel[largest]]
-            yield ids[tile], ids[tile][roots], hashes[tile], in_panel[tile], roots == anchor
+            facts = ids[tile], ids[tile][roots], hashes[tile], weights[tile], roots == anchor, sizes
+            yield *facts, np.zeros_like(sizes), np.full_like(sizes, _NO_ROOM)
+            if chunks[tile.start] > 2 and len(panel) < len(sets):
+                owners, shingles, rooms = _prefixes(sets, in_panel[tile], join)
+                yield *(fact[owners] for fact in facts), shingles ^ groups[tile.start], rooms
 
     sizes = members.groupBy("group").agg(chunks_for(F.col("weight")).alias("chunks"))
-    chunk = F.pmod("member", "chunks")
+    # A group's first document is often the original of the others, so it always sits on the panel.
+    chunk = F.when(F.col("doc_id") == F.col("group"), 0).otherwise(F.pmod("member", "chunks"))
     others = F.sequence(F.lit(1), F.greatest(F.lit(1), F.col("chunks") - 1))
     tiles = F.explode(F.when(chunk == 0, others).otherwise(F.array(chunk)))
     placed = join_aggregate(members, sizes, "group").withColumn("tile", tiles)
-    placed = placed.select(
-        F.xxhash64("group", "tile").alias("block"),
-        (chunk == 0).alias("in_panel"),
-        "doc_id",
-        "member",
-        "shingles",
+    placed = placed.withColumns({"block": F.xxhash64("group", "tile"), "in_panel": chunk == 0})
+    fields = (
+        "doc_id long, root long, member long, weight double, settled boolean, size long, "
+        "shingle long, room long"
     )
-    fields = "doc_id long, root long, member long, in_panel boolean, settled boolean"
     return map_blocks(placed, compare, fields, ["doc_id", "member"])
 
 
-def _compare_unsettled(members: DataFrame, join: ChosenPath) -> DataFrame:
-    """Each member's ``root`` in every tile in which it meets unsettled members."""
+def _prefixes(sets: list[np.ndarray], in_panel: np.ndarray, join: ChosenPath) -> list[np.ndarray]:
+    """The owner, shingle and room of each place in the prefixes of the sets outside the panel.
+
+    If a shingle is the rarest that two sets share, they share at most it and those after it. Its
+    room is the size of the largest set that could link on so many. A prefix ends where none could.
+    """
+    ordered = rarest_first([sets[at] for at in np.flatnonzero(in_panel)])
+    places = []
+    for owner in np.flatnonzero(~in_panel):
+        size = len(sets[owner])
+        left = np.arange(size, (size * join.percent - 1) // 100, -1)
+        rooms = left * (100 + join.percent) // join.percent - size
+        shingles = ordered(sets[owner])[: len(left)].view(np.int64)
+        places.append((np.full(len(left), owner), shingles, rooms))
+    return list(map(np.concatenate, zip(*places)))
+
+
+def _sharing_rare_shingles(prefixes: DataFrame) -> DataFrame:
+    """Smaller groups of members, of which one holds any pair that may still add a link.
+
+    The smaller set of such a pair has room for its own size at their rarest shared shingle, and the
+    larger one has room for the smaller. Shingles with the same first member make one ``group``. In
+    it, a member counts as ``settled`` unless it is one that has to look for its partners.
+    """
+    size, room, settled = F.col("size"), F.col("room"), F.col("settled")
+    may_be_smaller = room >= size
+    holders = prefixes.groupBy("shingle").agg(
+        F.count("*").alias("holders"),
+        F.min("member").alias("group"),
+        F.min(F.when(may_be_smaller, size)).alias("smallest"),
+        F.min(F.when(may_be_smaller & settled, size)).alias("smallest_settled"),
+        F.max(F.when(~settled, room)).alias("unsettled_room"),
+    )
+    shared = holders.where((F.col("holders") > 1) & (F.col("unsettled_room") >= F.col("smallest")))
+    searches = ~settled & (room >= F.least(size, "smallest_settled"))
+    return (
+        join_aggregate(prefixes, shared, "shingle")
+        .where((room >= F.col("smallest")) & (~settled | (size <= F.col("unsettled_room"))))
+        .groupBy("group", "member", "weight")
+        .agg(F.bool_and(~searches).alias("settled"))
+    )
+
+
+def _compare_unsettled(suspects: DataFrame, members: DataFrame, join: ChosenPath) -> DataFrame:
+    """Each suspect's ``root`` in every tile in which it meets unsettled ones."""
 
     def compare(batch: pa.RecordBatch, tiles: list[slice]) -> Iterator[tuple]:
         ids = batch["doc_id"].to_numpy()
         for tile in tiles:
-            yield ids[tile], ids[tile][roots_of(_link_matrix(batch["shingles"][tile], join))]
+            links = _link_matrix(_unpacked(batch["shingles"][tile]), join)
+            yield ids[tile], ids[tile][roots_of(links)]
+
+    placed = members.join(_partitioned(open_tiles(suspects).select("block", "member")), "member")
+    rows = placed.select("block", "doc_id", "shingles")
+    return map_blocks(rows, compare, "doc_id long, root long", ["doc_id"])
+
 
-    placed = open_tiles(members).select("block", "doc_id", "shingles")
-    return map_blocks(placed, compare, "doc_id long, root long", ["doc_id"])
+def _unpacked(packed: pa.Array) -> list[np.ndarray]:
+    return [np.frombuffer(members, np.uint64) for members in packed.to_pylist()]
 
 
-def _link_matrix(packed: pa.Array, join: ChosenPath) -> np.ndarray:
-    sets = [np.frombuffer(members, np.uint64) for members in packed.to_pylist()]
+def _link_matrix(sets: list[np.ndarray], join: ChosenPath) -> np.ndarray:
     shared = intersection_sizes(sets)
     sizes = shared.diagonal()
     return 100 * shared >= join.percent * (sizes[:, None] + sizes - shared)

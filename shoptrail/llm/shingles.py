@@ -1,5 +1,6 @@
 """Sets of word shingles as sorted 64-bit hashes, their MinHash sketches and their overlaps."""
 
+from collections.abc import Callable
 from itertools import pairwise
 
 import numpy as np
@@ -67,6 +68,17 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     return lowest.astype(np.uint32)
 
 
+def rarest_first(sample: list[np.ndarray]) -> Callable[[np.ndarray], np.ndarray]:
+    """A function that orders a set by how many of ``sample`` hold each member, then by hash."""
+    held = np.sort(np.concatenate([np.empty(0, np.uint64), *sample]))
+
+    def ordered(shingles: np.ndarray) -> np.ndarray:
+        holders = np.searchsorted(held, shingles, "right") - np.searchsorted(held, shingles)
+        return shingles[np.argsort(holders, kind="stable")]
+
+    return ordered
+
+
 def intersection_sizes(sets: list[np.ndarray]) -> np.ndarray:
     """The matrix of how many members any two of the sets share."""
     sizes = [len(members) for members in sets]

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shoptrail.llm import queries, sql
+from shoptrail.llm import near_dedup, queries, sql
 from shoptrail.llm.near_dedup import ChosenPath, drop_near_duplicates, near_duplicate_components
 from shoptrail.llm.shingles import intersection_sizes, shingle_sets, sketch
 from tests.llm.corpus import ODD_TEXTS, assert_matches_sql, documents, prose, with_clashing_columns
@@ -75,6 +75,7 @@ def test_components_equal_those_of_all_pairs(spark, join):
     texts += [edited(template, draw, draw.choice([1, 1, 2, 2, 3])) for _ in range(60)]
     texts += [edited(text, draw, 1) for text in texts[-25:]]
     texts += [f"{passage} {prose(seed, 30)}" for seed in range(10, 40)]
+    texts += [f"{prose(5, 160)} {prose(100 + words, words)}" for words in range(5, 45)]
     texts += [numbered(7 * step, 7 * step + 104) for step in range(12)]
     # Exactly at the threshold, and just under it.
     texts += [numbered(500, 604), numbered(500, 589), numbered(700, 804), numbered(700, 788)]
@@ -83,6 +84,22 @@ def test_components_equal_those_of_all_pairs(spark, join):
     assert tuples(near_duplicate_components(rows, join)) == by_all_pairs(texts)
 
 
+def test_pages_of_one_template_are_shipped_to_a_linear_number_of_tiles(spark, monkeypatch):
+    draw, template, shipped, map_blocks = random.Random(5), prose(1, 160), [], near_dedup.map_blocks
+
+    def counting(rows, *arguments):
+        shipped.append(rows.count() if "shingles" in rows.columns else 0)
+        return map_blocks(rows, *arguments)
+
+    texts = [f"{template} {prose(seed, draw.choice([20, 40]))}" for seed in range(10, 410)]
+    texts += [edited(text, draw, 2) for text in texts[:20]]
+    monkeypatch.setattr(near_dedup, "map_blocks", counting)
+    join = ChosenPath(chunk_documents=20)
+    assert tuples(near_duplicate_components(documents(spark, texts), join)) == by_all_pairs(texts)
+    # Comparing all 21 chunks with one another would ship every page over 20 times.
+    assert sum(shipped) < 3 * len(texts)
+
+
 def test_repeated_and_null_keys(spark):
     one, other = prose(1, 30), prose(2, 30)
     rows = [(1, one), (1, one), (2, one), (2, other), (3, other), (None, one), (4, None), (5, None)]
