@@ -28,7 +28,7 @@ _FURNITURE_TAGS = _names("aside dialog footer menu nav")
 _FURNITURE_WORDS = _names(
     "comment commentlist comments complementary contentinfo disqus related replies reply"
 )
-# These do so too, but also turn up on wrappers of the whole page, so an article inside overrules.
+# These do so too, but also turn up on wrappers of the whole page.
 _WEAK_FURNITURE_WORDS = _names(
     """ad ads adsbygoogle advert advertisement adverts alert banner breadcrumb breadcrumbs consent
     cookie cookies copyright foot footer gdpr masthead menu modal nav navbar navigation newsletter
@@ -36,6 +36,14 @@ _WEAK_FURNITURE_WORDS = _names(
     subscribe toolbar topbar widget"""
 )
 _CONTENT_WORDS = _names("article content entry main post story")
+# Words that only place or shape a part. Any other word may make a name mean something else.
+_LAYOUT_WORDS = _names(
+    """area articles bar block body bottom box buttons col column container form header inline inner
+    item left links list outer page panel posts primary reader right secondary section site slot
+    stories text thread top unit user wrap wrapper"""
+)
+_ALL_FURNITURE_WORDS = _FURNITURE_WORDS | _WEAK_FURNITURE_WORDS
+_KNOWN_WORDS = _ALL_FURNITURE_WORDS | _CONTENT_WORDS | _LAYOUT_WORDS
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
@@ -50,18 +58,34 @@ _MODIFIER_CLASS = re.compile(r"\b(?:has|with|no|tag|category)-\S*")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _RAW_TEXT_END = {name: re.compile(rf"</{name}(?=[\s/>])", re.IGNORECASE) for name in _RAW_TEXT}
 _LONG_REFERENCE = re.compile(r"&#(\d{9,})")
+# Thai, Lao, Myanmar, Khmer, kana and Han, which are written without spaces between words.
+_UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff]")
+_LETTERS_PER_UNSPACED_WORD = 2
+_OUTER_CLAIMS = 7
 
 UNMARKED, CONTENT, ARTICLE = range(3)
+# A furniture word in a longer name, a name that says no more than that, and one that can't mislead.
+UNCLAIMED, HINTED, NAMED, DECLARED = range(4)
+
+
+class Mark(NamedTuple):
+    """How strongly the page's ``element`` of that number says something about what it holds."""
+
+    strength: int = 0
+    element: int = -1
 
 
 class Setting(NamedTuple):
-    """What the markup around a text says about it. ``tag`` is the nearest block element."""
+    """What the markup around a text says about it. ``tag`` is the nearest block element.
+
+    ``container`` is the strongest sign of content, and ``innermost`` the last element that gave
+    one. ``claims`` are the signs of furniture.
+    """
 
     tag: str = "body"
-    container: int = UNMARKED
-    furniture: bool = False
-    weak_furniture: bool = False
-    form: bool = False
+    container: Mark = Mark()
+    innermost: int = -1
+    claims: tuple[Mark, ...] = ()
     article_header: bool = False
     link: bool = False
     unseen: bool = False
@@ -88,7 +112,7 @@ def text_blocks(html: str) -> list[Block]:
             if closed == name:
                 break
 
-    for text, name, attributes in _tokens(html):
+    for number, (text, name, attributes) in enumerate(_tokens(html)):
         setting = stack[-1][1]
         if text and not setting.unseen:
             runs.append((_decoded(text), setting))
@@ -106,7 +130,7 @@ def text_blocks(html: str) -> list[Block]:
             if name == "a":
                 close(name)
             if name not in _VOID and not (attributes.endswith("/") and name != "a"):
-                stack.append((name, _entered(stack[-1][1], name, attributes)))
+                stack.append((name, _entered(stack[-1][1], name, attributes, number)))
                 open_count[name] += 1
     return found
 
@@ -133,33 +157,53 @@ def _decoded(text: str) -> str:
     return unescape(text)
 
 
-def _entered(outer: Setting, name: str, attribute_text: str) -> Setting:
+def _entered(outer: Setting, name: str, attribute_text: str, number: int) -> Setting:
     """The setting inside an element."""
-    words, unseen = frozenset(), outer.unseen or name in _UNSEEN
+    labels, unseen = [], outer.unseen or name in _UNSEEN
     if attribute_text and name not in ("html", "body"):
         given = {key.lower(): value for key, value in _ATTRIBUTE.findall(attribute_text)}
-        labels = " ".join(given.get(key, "") for key in ("class", "id", "role", "itemprop"))
-        words = frozenset(map(str.lower, _NAME_WORD.findall(_MODIFIER_CLASS.sub("", labels))))
         unseen |= "hidden" in given or bool(_INVISIBLE_STYLE.search(given.get("style", "")))
+        # A heading's id is usually its own text, and says nothing about its part in the page.
+        if not name[1:].isdigit():
+            listed = " ".join(given.get(key, "") for key in ("class", "id", "role", "itemprop"))
+            labels = list(map(_words_of, _MODIFIER_CLASS.sub("", listed).split()))
+    strength = max(map(_claim_of, labels), default=UNCLAIMED)
     if name not in _BLOCK:
-        aside = outer.tag != "p" and bool(words & _WEAK_FURNITURE_WORDS or words & _FURNITURE_WORDS)
         link = outer.link or name == "a" and "href" in attribute_text.lower()
-        return outer._replace(link=link, unseen=unseen, weak_furniture=outer.weak_furniture | aside)
-
-    # A heading's id is usually its own text, and says nothing about its part in the page.
-    words = frozenset() if name[1:].isdigit() else words
-    is_header = name == "header" or "header" in words
-    is_weak = bool(words & _WEAK_FURNITURE_WORDS)
-    weak = outer.weak_furniture or is_weak or is_header and outer.container == UNMARKED
-    container = max(outer.container, CONTENT if words & _CONTENT_WORDS else UNMARKED)
-    if name in ("article", "main"):
-        container = max(container, ARTICLE if name == "article" else CONTENT)
-        weak = is_weak or outer.weak_furniture and name == "article" and outer.container > UNMARKED
-    # Some sites wrap the whole page in a form, so a container of content inside one overrules it.
-    form = name == "form" or outer.form and container == outer.container
-    furniture = outer.furniture or name in _FURNITURE_TAGS or bool(words & _FURNITURE_WORDS)
-    article_header = outer.article_header or is_header and outer.container > UNMARKED
-    return Setting(name, container, furniture, weak, form, article_header, outer.link, unseen)
+        claims = outer.claims if outer.tag == "p" else _with_claim(outer, strength, number)
+        return outer._replace(link=link, unseen=unseen, claims=claims)
+
+    container, innermost, in_content = outer.container, outer.innermost, outer.innermost >= 0
+    is_header = name == "header" or any("header" in words for words in labels)
+    if name in _FURNITURE_TAGS:
+        strength = DECLARED
+    elif name == "form" or is_header and not in_content:
+        strength = max(strength, NAMED)
+    is_content = any(words & _CONTENT_WORDS and not _claim_of(words) for words in labels)
+    if is_content or name in ("article", "main"):
+        innermost, level = number, ARTICLE if name == "article" else CONTENT
+        container = Mark(level, number) if level > container.strength else container
+    claims = _with_claim(outer, strength, number)
+    article_header = outer.article_header or is_header and in_content
+    return Setting(name, container, innermost, claims, article_header, outer.link, unseen)
+
+
+def _words_of(label: str) -> frozenset[str]:
+    return frozenset(map(str.lower, _NAME_WORD.findall(label)))
+
+
+def _claim_of(words: frozenset[str]) -> int:
+    """How surely one class or id names furniture: ``related-posts`` does, ``related-work`` may."""
+    if not words & _ALL_FURNITURE_WORDS:
+        return UNCLAIMED
+    if not words <= _KNOWN_WORDS:
+        return HINTED
+    return DECLARED if words & _FURNITURE_WORDS else NAMED
+
+
+def _with_claim(outer: Setting, strength: int, number: int) -> tuple[Mark, ...]:
+    """The claims within an element. Of very many, the outer ones and the last are enough."""
+    return (*outer.claims[:_OUTER_CLAIMS], Mark(strength, number)) if strength else outer.claims
 
 
 def _block(runs: list[tuple[str, Setting]]) -> list[Block]:
@@ -170,4 +214,6 @@ def _block(runs: list[tuple[str, Setting]]) -> list[Block]:
     lengths = [len(text.strip()) for text, _ in runs]
     linked = sum(length for length, (_, setting) in zip(lengths, runs) if setting.link)
     _, setting = runs[lengths.index(max(lengths))]
-    return [Block(" ".join(words), len(words), linked / sum(lengths), setting)]
+    whole = " ".join(words)
+    unspaced = 0 if whole.isascii() else len(_UNSPACED.findall(whole)) // _LETTERS_PER_UNSPACED_WORD
+    return [Block(whole, len(words) + unspaced, linked / sum(lengths), setting)]

@@ -2,7 +2,8 @@
 
 Its pages are made up. They combine the usual parts of a page in three styles of markup: semantic
 elements, telling class names, and bare ``div`` elements that give nothing away. Some mark their
-furniture but not their article.
+furniture but not their article. In many the markup misleads: the article or one of its sections has
+a name that sounds like furniture, or a teaser is an ``article`` element too.
 """
 
 import random
@@ -20,6 +21,9 @@ _PARTS = {
     "comments": ("aside", "comments"),
     "footer": ("footer", "footer"),
 }
+# Names with a word for furniture in them, which may be given to anything.
+_AMBIGUOUS_NAMES = ("social-history", "share-prices", "related-ideas", "menu-planning")
+_WRAPPERS = ('<div class="layout sidebar-left">', '<div id="nav-wrap">', "<form>", *["<div>"] * 9)
 
 
 class _Page:
@@ -54,9 +58,14 @@ class _Page:
             self._part("sidebar", self._line(1, 3, "h3") + self._links()),
             self._part("comments", filler(0) + filler(0) + filler(0)) if marked else "",
             self._line(1, 90, pick(["p", "div"])) if self._article_marked else self._links(),
+            self._ambiguous(filler(0)) if self._article_marked else "",
             self._part("footer", filler(10)),
         ]
-        return self._some(top) + self._article() + self._some(bottom)
+        article = self._article()
+        if self._random.random() < 0.3 and len(" ".join(self.main_blocks).split()) > 150:
+            headline = self._line(2, 9, pick(["h2", "h3"]), linked=pick([0, 1]))
+            bottom.insert(0, f"<article>{headline}{self._line(4, 45, 'p')}</article>")
+        return pick(_WRAPPERS) + self._some(top) + article + self._some(bottom)
 
     def _article(self) -> str:
         marked, chance, pick = self._article_marked, self._random.random, self._random.choice
@@ -73,6 +82,8 @@ class _Page:
                 body += "".join(self._line(1, 20, "li", main=True) for _ in range(3))
             if marked and chance() < 0.15:
                 body += self._part("advert", self._line(1, 80, pick(["p", "div", "h3"])))
+            if self._style != "bare" and chance() < 0.2:
+                body += self._ambiguous(self._section() if chance() < 0.5 else self._widget())
             tag = pick(["p", "p", "p", "p", "div", "blockquote"])
             linked = pick([0, 0, 0, 0.1, 0.3, *([0.6, 1] if marked and tag == "p" else [])])
             body += self._line(1 if marked or tag == "p" else 20, 400, tag, True, linked)
@@ -80,6 +91,18 @@ class _Page:
             body += self._links()
         return above + (self._part("article", body) if marked else f"<div>{body}</div>")
 
+    def _section(self) -> str:
+        heading = self._line(1, 6, "h2", main=True) if self._random.random() < 0.8 else ""
+        lengths = [(18, 200), *[(2, 200)] * self._random.randrange(3)]
+        return heading + "".join(self._line(*length, "p", main=True) for length in lengths)
+
+    def _widget(self) -> str:
+        label = self._line(1, 12, self._random.choice(["h2", "h3", "p", "div"]))
+        return label + (self._links() if self._random.random() < 0.6 else "")
+
+    def _ambiguous(self, inner: str) -> str:
+        return f'<section id="{self._random.choice(_AMBIGUOUS_NAMES)}">{inner}</section>'
+
     def _some(self, parts: list[str]) -> str:
         return "".join(part for part in parts if self._random.random() < 0.7)
 

@@ -1,6 +1,7 @@
 """The main text of web pages, by a decision tree over flat blocks (Kohlschütter et al., 2010)."""
 
 import functools
+from collections import Counter, defaultdict
 from collections.abc import Iterable
 from itertools import compress
 
@@ -11,7 +12,18 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.batches import map_batches, offsets_of
 from shoptrail.llm.columns import text_or_empty, with_fields
-from shoptrail.llm.html_blocks import UNMARKED, Block, text_blocks
+from shoptrail.llm.html_blocks import (
+    ARTICLE,
+    DECLARED,
+    HINTED,
+    NAMED,
+    UNCLAIMED,
+    UNMARKED,
+    Block,
+    Mark,
+    Setting,
+    text_blocks,
+)
 from shoptrail.llm.html_examples import labelled_pages
 from shoptrail.llm.trees import Tree, fit_decision_tree
 
@@ -25,7 +37,9 @@ FEATURES = (
     "link_density",
     "next_words",
     "next_link_density",
-    "in_furniture",
+    "part_words",
+    "part_link_density",
+    "furniture_claim",
     "outside_article",
     "in_article",
     "is_title",
@@ -38,38 +52,77 @@ _RUNNING_TEXT = frozenset("blockquote dd dt h1 h2 h3 h4 h5 h6 li p pre".split())
 _TREE_DEPTH = 12
 _MIN_LEAF = 4
 
+# What the words of a part count for in the search for the story, by the claim that it lies under.
+_TRUST = {UNCLAIMED: 1.0, HINTED: 0.7, NAMED: 0.15, DECLARED: 0.0}
+_MIN_CLAIMED_STORY = 20
+_WORTH_OF_A_TITLE = 100
+_TEASER_SHARE = 1 / 2
+
 
 def block_features(blocks: list[Block]) -> list[tuple]:
     """The ``FEATURES`` of each block of a page.
 
     Word counts and link densities can't tell a short paragraph from an advert of the same length,
-    so the tree is also told what the markup claims, where it claims anything.
+    so the tree is also told what the markup claims. But markup misleads. Whatever wraps the page's
+    weightiest prose is no furniture, and a container with little of it is no article. Each other
+    claim comes with the words and the link density of its whole part, for the tree to weigh.
     """
-
-    def is_furniture(block: Block) -> bool:
-        setting = block.setting
-        is_byline = setting.article_header and not setting.tag[1:].isdigit()
-        return setting.furniture or setting.weak_furniture or setting.form or is_byline
-
-    furniture = list(map(is_furniture, blocks))
-    prose = (b for b, aside in zip(blocks, furniture) if not aside and b.link_density < 0.5)
-    article = max((block.setting.container for block in prose), default=UNMARKED)
+    story, story_words = _story(blocks)
+    claims = [max(set(b.setting.claims) - set(story.claims), default=Mark()) for b in blocks]
+    parts = [(claim, block.setting.container) for claim, block in zip(claims, blocks)]
+    words, linked, prose = Counter(), Counter(), Counter()
+    for (claim, container), block in zip(parts, blocks):
+        words[claim, container] += block.words
+        linked[claim, container] += block.words * block.link_density
+        prose[container] += _prose(block) if claim.strength < NAMED else 0
+    weighty = {container for container in prose if prose[container] > _TEASER_SHARE * story_words}
+    article = max({story.container, *weighty}).strength
     shapes = [(0, 0.0), *((block.words, block.link_density) for block in blocks), (0, 0.0)]
-    return [
-        (
+
+    def features(at: int, setting: Setting) -> tuple:
+        is_heading, level = setting.tag[1:].isdigit(), setting.container.strength
+        is_byline = setting.article_header and not is_heading
+        is_teaser = level == ARTICLE and setting.container not in weighty and story_words > 0
+        outside = level < article or is_teaser
+        return (
             *shapes[at],
             *shapes[at + 1],
             *shapes[at + 2],
-            furniture[at],
-            setting.container < article,
-            setting.container >= article > UNMARKED,
+            words[parts[at]],
+            linked[parts[at]] / words[parts[at]],
+            NAMED if is_byline else min(claims[at].strength, NAMED),
+            outside,
+            not outside and article > UNMARKED,
             setting.tag == "h1",
-            setting.tag[1:].isdigit(),
+            is_heading,
             setting.tag == "p",
             setting.tag in _RUNNING_TEXT,
         )
-        for at, (*_, setting) in enumerate(blocks)
-    ]
+
+    return [features(at, block.setting) for at, block in enumerate(blocks)]
+
+
+def _prose(block: Block) -> int:
+    return block.words if block.link_density < 0.5 else 0
+
+
+def _story(blocks: list[Block]) -> tuple[Setting, int]:
+    """The setting and the words of the part of a page that has the weightiest prose."""
+    parts = defaultdict(list)
+    for block in blocks:
+        parts[block.setting.claims, block.setting.container].append(block)
+
+    def weight(part: list[Block]) -> float:
+        words, claim = sum(map(_prose, part)), max(part[0].setting.claims, default=Mark())
+        titled = len(part) > 1 and any(block.setting.tag == "h1" for block in part)
+        contained = any(block.setting.innermost >= max(claim.element, 0) for block in part)
+        if claim.strength >= NAMED and (words < _MIN_CLAIMED_STORY or not (titled or contained)):
+            return 0.0
+        worth = words + _WORTH_OF_A_TITLE * (titled and contained)
+        return worth * (4 if titled else 1) * (2 if contained else 1) * _TRUST[claim.strength]
+
+    best = max((part for part in parts.values() if weight(part)), key=weight, default=[])
+    return best[0].setting if best else Setting(), sum(map(_prose, best))
 
 
 def train_block_classifier(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> Tree:

@@ -56,6 +56,45 @@ def test_the_article_is_found_in_any_style_of_markup(page):
     assert main_texts([page], default_classifier()) == [STORY_TEXT]
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        f'<article class="post comments-open">{STORY}</article>',
+        f'<article class="post topic-social">{STORY}</article>',
+        f'<div class="content-sidebar-wrap"><div class="entry-content">{STORY}</div></div>',
+        f'<div class="layout sidebar-right"><div id="content">{STORY}</div></div>',
+        f'<div class="sidebar-left">{STORY}</div>',
+        f"<main>{STORY}</main><article><h3>Elsewhere</h3><p>{prose(4, 15)}</article>",
+    ],
+    ids=["state", "topic", "wrapper", "layout", "nothing but a wrapper", "teaser"],
+)
+@pytest.mark.parametrize("furnished", [False, True], ids=["alone", "among furniture"])
+def test_the_weight_of_prose_overrules_misleading_markup(page, furnished):
+    if furnished:
+        sidebar = f'<div class="sidebar"><div class="content"><p>{CHATTER}</div></div>'
+        page = f'<nav>{LINKS}</nav>{page}{sidebar}<div id="comments"><p>{CHATTER * 9}</div>'
+    assert main_texts([page], default_classifier()) == [STORY_TEXT]
+
+
+@pytest.mark.parametrize("name", ["related-work", "side-effects"])
+def test_words_and_links_decide_between_parts_of_the_same_name(name):
+    parts = [f"<h2>More</h2><p>{CHATTER}", f"<h2>More</h2><ul>{LINKS}</ul>", "<p>Tell a friend"]
+    pages = [f'<article>{STORY}<section id="{name}">{part}</section></article>' for part in parts]
+    wanted = [f"{STORY_TEXT}\n\nMore\n\n{CHATTER}", STORY_TEXT, STORY_TEXT]
+    assert main_texts(pages, default_classifier()) == wanted
+
+
+def test_scripts_without_spaces_have_words_too():
+    first, second = "山水天地人日月星" * 31, "春夏秋冬东南西北" * 31
+    page = f"<ul>{LINKS}</ul><div>{first}</div><div>{second}</div><ul>{LINKS}</ul>"
+    assert main_texts([page], default_classifier()) == [f"{first}\n\n{second}"]
+
+
+def test_a_page_of_furniture_has_no_text():
+    page = f'<nav>{LINKS}</nav><div class="cookie-notice">{CHATTER}</div><footer>{FIRST}</footer>'
+    assert main_texts([page], default_classifier()) == [""]
+
+
 def test_held_out_layouts_are_classified_well():
     pages = labelled_pages(range(5_000, 5_150))
     texts = main_texts([page for page, _ in pages], default_classifier())
@@ -73,7 +112,8 @@ def test_a_classifier_learns_from_a_bounded_table_of_own_labels(spark):
 
 
 @pytest.mark.parametrize(
-    "unit", ["<div>", "</i>", "<b><p>x", "<a ", '<a b="', "<!--", "<", "&", "<li>"]
+    "unit",
+    ["<div>", "</i>", "<b><p>x", "<a ", '<a b="', "<!--", "<", "&", "<li>", "<div class=ad>x"],
 )
 def test_hostile_pages_take_linear_time(unit):
     classifier, began = default_classifier(), time.process_time()
