@@ -1,11 +1,14 @@
 """Recognizing licences by the digest of their canonical text, with built-in functions only."""
 
+import re
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.functions.columns import any_of
 from shoptrail.llm.columns import let, text_or_empty
-from shoptrail.llm.license_texts import DIGESTS, known_texts
+from shoptrail.llm.license_texts import DIGESTS, TEXTS, known_texts
 from shoptrail.operators.joins import broadcast_up_to
 from shoptrail.runtime import materialize
 
@@ -23,8 +26,18 @@ EQUIVALENT_SPELLINGS = {
     "whilst": "while",
 }
 
+# A copyright statement ends with its line, before the wording of a licence, or with its sentence.
+# The full stop after an initial or a short abbreviation doesn't end one.
+_WORDING = (
+    r"(?:licen[cs]ed|released|distributed|available) under|licen[cs]e:"
+    r"|this (?:work|file|project|software|code|program|source) "
+)
+_STATEMENT_END = (
+    r"$|all rights reserved|permission (?:is hereby|to use)|redistribution and use|spdx-"
+    rf"|[.,;>)-] ++(?:{_WORDING})|\.(?<=[a-z]{{4}}\.)(?: ++\S++){{3}}"
+)
 # What may open a line without being part of the licence: a copyright statement, or a list number.
-_COPYRIGHT = r"(?:copyright *+(?:\(c\)|[©<\[{]|\d{4})|©|\(c\) *+\d{4}).*?(?=all rights reserved|$)"
+_COPYRIGHT = rf"(?:copyright *+(?:\(c\)|[©<\[{{]|\d{{4}})|©|\(c\) *+\d{{4}}).*?(?={_STATEMENT_END})"
 _LINE_OPENING = rf"(?md)^[ \t#*/;!%-]*+(?:{_COPYRIGHT}|\(?[0-9a-z][.)] ++(?=\p{{L}}))"
 # The clauses into which holders write their own name, as they read without spaces and punctuation.
 _LIABILITY = "beliablefor"
@@ -32,12 +45,43 @@ _HOLDER_NAME = (
     "(neitherthenameof|thissoftwareisprovidedby|innoeventshall).{1,80}?"
     f"(northenamesof|asisandany|{_LIABILITY})"
 )
+_SPDX_TAG = "spdx-license-identifier:"
+_UP_TO_OPERATOR = rf"((?:{_SPDX_TAG}|\G(?<!\A))[ (]*+[\w.+-]++\)*+) ++(?:or|and|with) "
 
 
 def canonical_lines(text: Column) -> Column:
-    """A text in lower case, without copyright lines, and with only letters, digits and breaks."""
-    body = F.regexp_replace(F.lower(text), _LINE_OPENING, "")
-    return F.regexp_replace(F.replace(body, F.lit("&"), F.lit("and")), r"[^a-z\n\p{L}\p{N}]+", "")
+    """A text in lower case, without copyright statements, and with only letters, digits and breaks.
+
+    Each licence of an SPDX expression gets a line of its own, and a + is spelled out.
+    """
+
+    def expressions_split(lines: Column) -> Column:
+        split = F.regexp_replace(lines, _UP_TO_OPERATOR, f"$1\n{_SPDX_TAG}")
+        return F.when(lines.contains(_SPDX_TAG), split).otherwise(lines)
+
+    lines = _replaced(F.lower(text), {"\r\n": "\n", "\r": "\n"})
+    body = F.regexp_replace(let(lines, expressions_split), _LINE_OPENING, "")
+    body = _replaced(body, {"&": "and", "+": "orlater", "rights reserved. ": "rights reserved\n"})
+    return F.regexp_replace(body, r"[^a-z\n\p{L}\p{N}]+", "")
+
+
+def _replaced(text: Column, replacements: dict[str, str]) -> Column:
+    for old, new in replacements.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
+
+
+def _embedded_texts(wording: Column) -> Column:
+    """The stretches that open and close like one of the short licences, whatever surrounds them."""
+    ends = set()
+    for text in TEXTS.values():
+        letters = re.sub("[^a-z0-9]", "", text.lower())
+        closings = (letters[-size:] for size in range(12, len(letters)))
+        ends.add((letters[:24], next(one for one in closings if letters.count(one) == 1)))
+    longest = max(map(len, TEXTS.values()))
+    pattern = "|".join(f"{opening}.{{0,{longest}}}?{closing}" for opening, closing in sorted(ends))
+    has_any = any_of(wording.contains(opening) for opening, _ in sorted(ends))
+    return F.when(has_any, F.regexp_extract_all(wording, F.lit(pattern), 0)).otherwise(F.array())
 
 
 def _unbroken(lines: Column) -> Column:
@@ -47,9 +91,7 @@ def _unbroken(lines: Column) -> Column:
 def _digest(canonical: Column) -> Column:
     nameless = F.regexp_replace(canonical, _HOLDER_NAME, "$1$2")
     canonical = F.when(canonical.contains(_LIABILITY), nameless).otherwise(canonical)
-    for variant, spelling in EQUIVALENT_SPELLINGS.items():
-        canonical = F.replace(canonical, F.lit(variant), F.lit(spelling))
-    return F.sha2(canonical, 256)
+    return F.sha2(_replaced(canonical, EQUIVALENT_SPELLINGS), 256)
 
 
 def catalog_of(texts: DataFrame) -> DataFrame:
@@ -72,10 +114,11 @@ def scan_licenses(
     """One row per ``key`` with its sorted ``licenses``, and whether it ``is_license_text``.
 
     The entire text is looked up among the digests of ``catalog``, which finds licence files. So is
-    each entire paragraph and line, which finds the notices in other documents. A licence that a
-    sentence merely mentions, or in which more than the holder's name was changed, doesn't match.
-    The catalog has a ``license`` with its ``text`` or ``digest`` in each row. It is broadcast if
-    its size allows, and then only keys and licence names are shuffled.
+    each entire paragraph and line, which finds the notices in other documents, and each stretch
+    that opens and closes like a short licence, which finds file headers. A licence that a sentence
+    merely mentions, or in which more than the holder's name was changed, doesn't match. The catalog
+    has a ``license`` with its ``text`` or ``digest`` in each row. It is broadcast if its size
+    allows, and then only keys and licence names are shuffled.
 
     A null or empty text has no licences, and a long one is read whole. Rows that share a key, null
     included, are one document with the licences of them all. Other columns are ignored. An empty
@@ -87,12 +130,14 @@ def scan_licenses(
 
     def units(lines: Column) -> Column:
         passages = F.transform(F.concat(F.array(lines), F.split(lines, "\n\n")), _unbroken)
-        return F.array_distinct(F.concat(passages, F.split(lines, "\n")))
-
-    parts = F.posexplode(let(canonical_lines(text_or_empty(text)), units)).alias("part", "unit")
-    digests = documents.select(F.col(key).alias("key"), parts).select(
-        "key", "part", _digest(F.col("unit")).alias("digest")
-    )
+        found = let(passages, lambda whole: F.concat(whole, _embedded_texts(whole[0])))
+        return F.array_remove(F.array_distinct(F.concat(found, F.split(lines, "\n"))), "")
+
+    parts = F.posexplode_outer(let(canonical_lines(text_or_empty(text)), units))
+    # Texts without wording match nothing, and their keys keep them from meeting in one task.
+    digest = F.coalesce(_digest(F.col("unit")), F.hash("key").cast("string")).alias("digest")
+    listed = documents.select(F.col(key).alias("key"), parts.alias("part", "unit"))
+    digests = listed.select("key", "part", digest)
     matched = digests.join(broadcast_up_to(known, known.count()), "digest", "left")
     return matched.groupBy(F.col("key").alias(key)).agg(
         F.sort_array(F.collect_set("license")).alias("licenses"),

@@ -120,10 +120,34 @@ DIGESTS = {
     "b920c2da7393176ce18e1a90741b58bd9832f7d4916eab5e43e7a52d37896e84": "MPL-2.0",
 }
 
+# The GNU licences, with their full names and their versions.
+_GNU = {
+    "AGPL": ("GNU Affero General Public License", ["3.0"]),
+    "GFDL": ("GNU Free Documentation License", ["1.2", "1.3"]),
+    "GPL": ("GNU General Public License", ["1.0", "2.0", "3.0"]),
+    "LGPL": ("GNU Lesser General Public License", ["2.0", "2.1", "3.0"]),
+}
+
+
+def _gnu_names() -> dict[str, list[str]]:
+    names = {}
+    for family, (title, versions) in _GNU.items():
+        for version in versions:
+            short = version.removesuffix(".0")
+            spellings = [f"{title}, version {short}", f"{family}-{version}", f"{family}v{short}"]
+            names[f"{family}-{version}-only"] = spellings
+            names[f"{family}-{version}-or-later"] = [f"{name} or later" for name in spellings]
+    return names
+
+
+# Further SPDX identifiers, which are known only in a tag.
+TAGGED = """AFL-3.0 Apache-1.1 Artistic-1.0-Perl Artistic-2.0 BSD-4-Clause BSL-1.0 CC-BY-3.0
+CC-BY-NC-ND-4.0 CC-BY-NC-SA-4.0 CC-BY-SA-3.0 CDDL-1.0 EPL-1.0 EPL-2.0 EUPL-1.2 MIT-0 MPL-1.1 MS-PL
+ODbL-1.0 OFL-1.1 PostgreSQL PSF-2.0 WTFPL X11 Zlib""".split()
+
 # What notices call each licence, besides its SPDX identifier.
 NAMES = {
     "0BSD": ["BSD Zero Clause"],
-    "AGPL-3.0-only": ["GNU Affero General Public License, version 3", "AGPL-3.0", "AGPLv3"],
     "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0"],
     "BSD-2-Clause": ["2-Clause BSD", "Simplified BSD"],
     "BSD-3-Clause": ["3-Clause BSD", "New BSD"],
@@ -132,14 +156,11 @@ NAMES = {
     "CC-BY-ND-4.0": ["Creative Commons Attribution-NoDerivatives 4.0 International"],
     "CC-BY-SA-4.0": ["Creative Commons Attribution-ShareAlike 4.0 International"],
     "CC0-1.0": ["CC0", "CC0 1.0 Universal"],
-    "GPL-2.0-only": ["GNU General Public License, version 2", "GPL-2.0", "GPLv2"],
-    "GPL-3.0-only": ["GNU General Public License, version 3", "GPL-3.0", "GPLv3"],
-    "GPL-3.0-or-later": ["GNU General Public License, version 3 or later"],
     "ISC": [],
-    "LGPL-3.0-only": ["GNU Lesser General Public License, version 3", "LGPL-3.0", "LGPLv3"],
     "MIT": ["MIT License (MIT)"],
     "MPL-2.0": ["Mozilla Public License, version 2.0", "Mozilla Public License 2.0"],
     "Unlicense": [],
+    **_gnu_names(),
 }
 
 
@@ -151,12 +172,15 @@ def known_texts() -> list[tuple[str, str]]:
     usual phrases.
     """
     known = [("LicenseRef-All-Rights-Reserved", RESERVED)]
+    known += [(license_id, f"SPDX-License-Identifier: {license_id}") for license_id in TAGGED]
     subjects = ["", *(f"This {it} is" for it in ("work", "file", "project", "software", "code"))]
     verbs = ["licensed under", "released under", "distributed under", "available under"]
     phrases = ["SPDX-License-Identifier:", "License:", *map(" ".join, product(subjects, verbs))]
     openings = [text.partition("\n\n")[0] for text in TEXTS.values()]
     for license_id, names in NAMES.items():
-        titles = [*map(" ".join, product(["", "the", "a"], [license_id, *names], ["", "License"]))]
+        # Without its space, "a GPL" would be the AGPL.
+        articles = ["", "the"] if license_id.startswith("GPL") else ["", "the", "a"]
+        titles = [*map(" ".join, product(articles, [license_id, *names], ["", "License"]))]
         known += [(license_id, " ".join(notice)) for notice in product(phrases, titles)]
         if text := TEXTS.get(license_id):
             headed = product(["", *titles], ["", RESERVED], [text])

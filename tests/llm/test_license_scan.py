@@ -1,5 +1,6 @@
 """The licence scan on reformatted licences, notices and look-alikes. All holders are made up."""
 
+import random
 import re
 import textwrap
 from pathlib import Path
@@ -8,8 +9,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from shoptrail.llm import queries
-from shoptrail.llm.license_scan import scan_licenses
-from shoptrail.llm.license_texts import TEXTS
+from shoptrail.llm.license_scan import EQUIVALENT_SPELLINGS, scan_licenses
+from shoptrail.llm.license_texts import TEXTS, known_texts
 from tests.llm.corpus import ODD_TEXTS, documents, plan_of, prose, with_clashing_columns
 from tests.shops import frame, tuples
 
@@ -43,6 +44,56 @@ def test_entire_texts_paragraphs_and_lines_are_recognized(spark):
     assert [row[1:] for row in found] == list(cases.values())
 
 
+def test_tags_expressions_and_notices_after_a_copyright_statement(spark):
+    tag, holder, mit = "SPDX-License-Identifier:", "Copyright (c) 2020 Nocorp", TEXTS["MIT"]
+    header = textwrap.indent(f"{holder}\n\n{TEXTS['BSD-3-Clause']}", "# ", lambda _: True)
+    cases = {
+        f"{tag} GPL-2.0+": ["GPL-2.0-or-later"],
+        f"{tag} GPL-3.0+": ["GPL-3.0-or-later"],
+        f"{tag} GPL-2.0": ["GPL-2.0-only"],
+        f"{tag} GPL-2.0-or-later": ["GPL-2.0-or-later"],
+        f"{tag} AGPL-3.0": ["AGPL-3.0-only"],
+        f"{tag} LGPL-2.1-only": ["LGPL-2.1-only"],
+        f"{tag} MIT OR Apache-2.0": ["Apache-2.0", "MIT"],
+        f"x\n/* {tag} ((GPL-2.0+ WITH Some-note) OR Zlib) */\ny": ["GPL-2.0-or-later", "Zlib"],
+        f"Harvard or MIT\n{tag} ISC": ["ISC"],
+        "Copyright 2020 Acme. Licensed under the MIT License.": ["MIT"],
+        f"{holder}, Inc. Licensed under the MIT License.": ["MIT"],
+        f"{holder}. All rights reserved. Released under the ISC License.": ["ISC", RESERVED],
+        f"{holder}, Inc. Not licensed under the MIT License.": [],
+        f"{holder}. {' '.join(mit.split())}": ["MIT"],
+        f"{holder} {' '.join(mit.split())}": ["MIT"],
+        f"{holder}\n\n{mit}".replace("\n", "\r"): ["MIT"],
+        f"{header}\nimport os\n": ["BSD-3-Clause"],
+        f"{TEXTS['BSD-2-Clause']}\nint main() {{}}": ["BSD-2-Clause"],
+    }
+    found = tuples(scan_licenses(documents(spark, cases)))
+    assert dict(zip(cases, [row[1] for row in found])) == cases
+
+
+def test_reformatted_and_damaged_texts_match_as_in_plain_python(spark):
+    def wording(text: str) -> str:
+        letters = "".join(filter(str.isalnum, re.sub(r"(?m)^\W*\d\. ", "", text).lower()))
+        for variant, spelling in EQUIVALENT_SPELLINGS.items():
+            letters = letters.replace(variant, spelling)
+        return letters
+
+    draw, known = random.Random(1), {wording(text): name for name, text in known_texts()}
+    notices = [text for _, text in known_texts() if "\n" not in text]
+    changes = [str.upper, " * {}!".format, "{} too".format, lambda text: text[:-1]]
+    changes += [lambda text: text.replace("icense", "icence"), lambda text: text.replace(" ", "\n")]
+    texts = [draw.choice(changes)(draw.choice(notices).strip()) for _ in range(300)]
+    texts += [f"{prose(at, 9)}\n{one}\n\n{texts[at]}" for at, one in enumerate(texts[200:])]
+
+    def licences(text: str) -> list[str]:
+        units = map(wording, [text, *text.split("\n\n"), *text.split("\n")])
+        return sorted({known[unit] for unit in units if unit in known})
+
+    wanted = list(enumerate(map(licences, texts)))
+    assert tuples(scan_licenses(documents(spark, texts)), "doc_id", "licenses") == wanted
+    assert 200 < sum(bool(names) for _, names in wanted) < 380
+
+
 @pytest.mark.skipif(not PUBLISHED.is_dir(), reason="the system keeps no licence texts")
 def test_long_licences_are_known_by_their_digests(spark):
     files = {"Apache-2.0": "Apache-2.0", "CC0-1.0": "CC0-1.0", "MPL-2.0": "MPL-2.0"}
