@@ -39,6 +39,12 @@ _BASE_ASSIGNMENT = re.compile(
 )
 _BASE_VALUE_LENGTH = 12
 _BASE_SHAPES = {"access": re.compile("AKIA[A-Z0-9]{14,}"), "hex": re.compile("[0-9a-f]{16,}")}
+_DIGEST_CUE = re.compile(
+    r"\b(?:commits?|revision|rev|blob|tree|checksum|digest|md5|sha-?\d*)"
+    r"(?: id| hash)?[ :=/#\"']+\Z",
+    re.IGNORECASE,
+)
+_CUE_REACH = 24
 
 _SYNTAX = re.compile(r"""[=:<#]|--|\(["']|ENV """)
 _AFTER_SETTING_CALL = "|".join(rf"(?<={ending}\()" for ending in SETTING_CALLS.split())
@@ -74,9 +80,15 @@ _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _IDENTIFIER = re.compile(r"[^\W\d]+(?:[.-][^\W\d]+)*[.!?:]*")
 _PLACEHOLDER = re.compile(
     r"^(?:<.*>|\{\{.*\}\}|\$\{.*\}|\$[a-z_]+|\[redacted\]|none|null|true|false|undefined)$"
-    r"|change.?me|example|placeholder|dummy|^your[ _-]|xxxx|\*\*\*\*|^[.~]?/[a-z]+/|^\w+://[^@]*$",
+    r"|^your[ _-]|^[\w-]{0,10}(?:xxxx|\*\*\*\*)[x*_-]*$|^[.~]?/[a-z]+/|^\w+://[^@]*$",
     re.IGNORECASE,
 )
+# These words make a placeholder only of a value that is nothing but words and a number.
+_STAND_IN = re.compile(r"change.?me|example|placeholder|dummy", re.IGNORECASE)
+_PLAIN_WORDS = re.compile(r"[A-Za-z _.@-]+\d*!?")
+# A value that is spelled like the name of a setting, a column or a cache entry.
+_SLUG = re.compile(r"[a-z]{2,}(?:[_.:/-](?:[a-z]{2,}|v?\d{1,4}))+")
+_SLUG_LOOKS = 0.6
 _WEIGHTS = {name: weight for weight, names in SENSITIVE_NAMES.items() for name in names.split()}
 _HARMLESS = frozenset(HARMLESS_NAMES.split())
 _NEUTRAL = frozenset(NEUTRAL_ENDINGS.split())
@@ -91,18 +103,21 @@ class Value:
     alphabet: frozenset[str]
     place: tuple[int, int] | None = None
     parts: tuple["Value", ...] = ()
+    is_slug: bool = False
     reported: bool = False
 
     @classmethod
     def literal(cls, text: str, start: int, end: int) -> "Value":
-        return cls(end - start, frozenset(text[start:end]), (start, end))
+        is_slug = bool(_SLUG.fullmatch(text, start, end))
+        return cls(end - start, frozenset(text[start:end]), (start, end), is_slug=is_slug)
 
     @classmethod
     def joined(cls, parts: list["Value"]) -> "Value":
         """The parts are referred to, not copied, so doubling a value again and again is cheap."""
         length = min(_CONVINCING, sum(part.length for part in parts))
         alphabet = frozenset().union(*(part.alphabet for part in parts))
-        return cls(length, alphabet, parts=tuple(parts))
+        is_slug = all(part.is_slug for part in parts)
+        return cls(length, alphabet, parts=tuple(parts), is_slug=is_slug)
 
     def plausibility(self) -> float:
         """From 0 to 1, how much the value looks like a credential: long, varied and no sentence."""
@@ -111,6 +126,8 @@ class Value:
         tests = (str.islower, str.isupper, str.isdigit, "!#$%&*+/=?@^~".__contains__)
         classes = sum(any(map(test, self.alphabet)) for test in tests)
         looks = 0.3 + 0.25 * min(1, self.length / _CONVINCING) + 0.2 * min(classes, 2.25)
+        if self.is_slug:
+            return min(looks, _SLUG_LOOKS)
         is_sentence = " " in self.alphabet and not any(map(str.isdigit, self.alphabet))
         return looks * (0.5 if is_sentence and classes > 1 else 1)
 
@@ -186,11 +203,22 @@ def _interpolated(text: str, start: int, end: int, constants: dict[str, Value])
             stretches.append((start, mention.start()))
             start = mention.end()
     for first, last in [*stretches, (start, end)]:
-        if first < last and not _PLACEHOLDER.search(text[first:last]):
+        if first < last and not _is_placeholder(text[first:last]):
             parts.append(Value.literal(text, first, last))
     return parts
 
 
+def _is_placeholder(value: str) -> bool:
+    is_stand_in = _STAND_IN.search(value) and _PLAIN_WORDS.fullmatch(value)
+    return bool(is_stand_in or _PLACEHOLDER.search(value))
+
+
+def _shape_score(text: str, match: re.Match) -> float:
+    """0 for a long number, and for a hex string that is announced as a commit or a checksum."""
+    lead = text[max(0, match.start() - _CUE_REACH) : match.start()]
+    return 0.0 if match[0].isdigit() or _DIGEST_CUE.search(lead) else 1.0
+
+
 def base_spans(text: str) -> list[Span]:
     """What the fixed patterns find: plain assignments, cloud access keys and long hex strings."""
     spans = []
@@ -198,7 +226,7 @@ def base_spans(text: str) -> list[Span]:
         matches = _BASE_ASSIGNMENT.finditer(text)
         spans += [Span("assign", *m.span()) for m in matches if len(m[2]) >= _BASE_VALUE_LENGTH]
     for kind, shape in _BASE_SHAPES.items():
-        spans += [Span(kind, *match.span()) for match in shape.finditer(text)]
+        spans += [Span(kind, *m.span(), score=_shape_score(text, m)) for m in shape.finditer(text)]
     return spans
 
 
@@ -207,7 +235,8 @@ def find_secrets(text: str, min_score: float = MIN_SCORE) -> list[Span]:
     spans = base_spans(text)
     covered = bytearray(len(text))
     for span in spans:
-        covered[span.start : span.end] = b"\1" * (span.end - span.start)
+        if span.score:
+            covered[span.start : span.end] = b"\1" * (span.end - span.start)
     for name, value in assignments(text):
         score = sensitivity(name) * value.plausibility()
         pending = [value] if score >= min_score else []
@@ -226,10 +255,14 @@ def scan_secrets(
 ) -> DataFrame:
     """Append each text's secret ``spans``, and the text ``redacted`` of them.
 
-    A literal's score is its name's :func:`sensitivity` times the value's plausibility. Spans are
-    ordered by start, then as in ``KINDS``, and may overlap. A null or empty text has none and stays
-    as it is; a long one is scanned whole. Every row is scanned by itself, repeated or not. Other
-    columns pass through, unless a result has their name. An empty table gives an empty result.
+    A literal's score is its name's :func:`sensitivity` times the value's plausibility. A long
+    number or an announced commit id is reported as hex, but with a score of 0, and so isn't
+    redacted.
+
+    Spans are ordered by start, then as in ``KINDS``, and may overlap. A null or empty text has none
+    and stays as it is; a long one is scanned whole. Every row is scanned by itself, repeated or
+    not. Other columns pass through, unless a result has their name. An empty table gives an empty
+    result.
     """
 
     def find(texts: list[str]) -> list[list[Span]]:

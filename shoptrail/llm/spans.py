@@ -1,6 +1,7 @@
 """Stretches of text that a scan has found, and their redaction."""
 
 from collections.abc import Callable, Iterable, Sequence
+from operator import attrgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -24,9 +25,9 @@ class Span(NamedTuple):
 
 
 def redact(text: str, spans: Iterable[Span], mask: str = MASK) -> str:
-    """Replace the spans, ordered by start, by ``mask``. Those that overlap share one."""
+    """Replace the spans that have a score, ordered by start, by ``mask``. Overlaps share one."""
     parts, done = [], 0
-    for span in spans:
+    for span in filter(attrgetter("score"), spans):
         if span.start >= done:
             parts += [text[done : span.start], mask]
         done = max(done, span.end)

@@ -45,6 +45,9 @@ def test_base_spans_match_the_plain_patterns():
     ("text", "wanted"),
     [
         ('db_pwd = "hunter2!"', ["hunter2!"]),
+        ('password = "Tr0ub4dor&3example"', ["Tr0ub4dor&3example"]),
+        ('passphrase = "correct-horse-battery"', ["correct-horse-battery"]),
+        ('pwd = "4929175530281946"', ["4929175530281946"]),
         ("const privateKey: string = 'Zq8#mmPx-41';", ["Zq8#mmPx-41"]),
         ('{"user": "ann", "clientSecret": "k9!Lm2#vv"}', ["k9!Lm2#vv"]),
         ("database:\n  host: db1.local\n  passphrase: tr0ub4dor\n", ["tr0ub4dor"]),
@@ -97,6 +100,9 @@ def test_literals_are_found_by_the_names_they_reach(text, wanted):
         'if pwd == "Zq8#mmPx41":',
         'pwd = "${UNSET_PWD_2}"',
         'pwd = "changeme123"',
+        'pwd = "my-example-pwd"',
+        'pwd = "sk-xxxxxxxx"',
+        'key = "user_profile_2020"',
         'rename("password", "password_hash2")',
         'x = os.getenv("DB_PWD", None)',
         '<add key="Theme" value="Zq8#mmPx41"/>',
@@ -132,6 +138,15 @@ def test_overlapping_spans_are_redacted_as_one(spark):
     ]
 
 
+def test_numbers_and_commit_ids_are_reported_but_not_redacted(spark):
+    texts = ["pi is 3.14159265358979323846", f"see commit {'9f3c' * 10}", f"use {'9f3c' * 10}"]
+    assert tuples(scan_secrets(documents(spark, texts)), "doc_id", "spans.kind", "redacted") == [
+        (0, ["hex"], texts[0]),
+        (1, ["hex"], texts[1]),
+        (2, ["hex"], "use [REDACTED]"),
+    ]
+
+
 def test_the_query_counts_and_digests_the_base_spans(spark, small_shop):
     wanted = []
     for row in pq.read_table(f"{small_shop}/documents.parquet").to_pylist():
