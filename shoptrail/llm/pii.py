@@ -112,6 +112,9 @@ def scan_personal_data(
 ) -> DataFrame:
     """Append each text's ``spans`` of personal data, and the text ``redacted`` of them.
 
+    Base spans all stay. Of proposals that overlap the likeliest wins, and ties go to the longest,
+    then to the first.
+
     Spans are ordered by start, then as in ``KINDS``, and may overlap. A null or empty text has none
     and stays as it is; a long one is scanned whole. Every row is scanned by itself, repeated or
     not. Other columns pass through, unless a result has their name. An empty table gives an empty

@@ -19,7 +19,8 @@ CUES = {
     "iban": "iban account bank transfer konto compte cuenta",
 }
 COUNTER_CUES = """order invoice serial version build release isbn sku part ref reference ticket
-tracking total price amount population timestamp date pages section commit batch"""
+tracking total price amount population timestamp date pages section commit batch score scores points
+result results values sizes dimensions votes"""
 
 # A run of name characters is consumed even without a domain, so that no run is searched twice.
 _BASE_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+(@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?")

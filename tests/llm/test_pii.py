@@ -130,3 +130,31 @@ def test_the_query_keeps_all_base_spans_and_leaves_clean_documents_alone(spark,
         assert found[:-1] == (row["doc_id"], *counts, digest)
         assert set(entries) <= set(found[-1].split(","))
         assert entries or "+1 (" in row["text"] or not found[-1]
+
+
+# Written by hand, unlike the examples that the detector learns from. Bars enclose personal data.
+SENTENCES = [
+    "You can reach the front desk at |(415) 555-0132| until six.",
+    "Call |212 345 6789| if the parcel is late.",
+    "Mein Telefon: |030/1234567|, am besten abends.",
+    "Joignable au |06 12 34 56 78| en semaine.",
+    "Write to |mara [at] example [dot] org| for a copy.",
+    "The form lists SSN |219-45-6781| under the signature.",
+    "Please pay into |DE89 3704 0044 0532 0130 00| by Friday.",
+    "The request came from |2001:db8::8a:7334| overnight.",
+    "Scores: 212 345 6789",
+    "The results were 310 452 8871 across three counts.",
+    "Order 415-555-0132 has shipped.",
+    "The city had a population of 8 336 817 in 2019.",
+    "Released on 2021-03-14 as version 10.2.33.4071.",
+    "ISBN 978-0-306-40615-7, pages 120-1450.",
+    "The file has 1048576000 bytes.",
+    "Seasons 1998-2004 were the best.",
+]
+
+
+@pytest.mark.parametrize("sentence", SENTENCES)
+def test_hand_written_sentences(sentence):
+    text = sentence.replace("|", "")
+    (spans,) = default_detector().find([text])
+    assert [text[span.start : span.end] for span in spans] == sentence.split("|")[1::2]
