@@ -238,8 +238,9 @@ def decode_ids(rows: DataFrame, vocabulary: Vocabulary, ids: str = "ids") -> Dat
 
     Bytes are joined before they are read, so a character that is split over tokens comes out whole.
     One that the list cuts short keeps its bytes, and is U+FFFD in the text. A null or unknown id
-    decodes as U+FFFD, and a null list is empty. Other columns pass through, unless a result has
-    their name.
+    decodes as U+FFFD, and a null list is empty. Every row is decoded by itself and whole, repeated
+    or not. Other columns pass through, unless a result has their name. An empty table gives an
+    empty result.
     """
 
     def decode(lists: pa.Array) -> list:

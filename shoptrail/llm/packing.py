@@ -92,6 +92,9 @@ def pack_documents(
     ``offset`` in sequence ``sequence_id`` and adds ``cost`` to it. Sequence ids are unique but not
     consecutive. A task sorts its rows first, so that it packs them alike if it has to run again.
 
+    Of equally long documents the first by key and text is placed first, and of equally cheap
+    sequences it takes the lowest.
+
     A null text is empty, and so just the separator. A text of any length is packed whole. Every row
     is a document, even if it is repeated or its ``key`` is null. Other columns are ignored, and an
     empty table has no pieces.

@@ -114,7 +114,8 @@ def count_tokens(
     As in SentencePiece, a text gets a space in front; nothing else is normalized. A pre-token
     starts at each run of spaces and at each line break, and no token spans two of them. Each task
     keeps a trie of its own, so nothing is shuffled. It starts afresh beyond ``max_nodes``, which
-    costs time but changes no result.
+    costs time but changes no result. Of equally likely segmentations, that with the longest last
+    piece is counted.
 
     A null or empty text has no tokens, and a long one is counted whole. Every row is counted by
     itself, repeated or not. Other columns pass through, unless a result has their name. An empty

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from shoptrail.llm import byte_bpe, queries
 from shoptrail.llm.byte_bpe import BatchEncoder, Vocabulary, decode_ids, encode_texts
 from shoptrail.llm.vocabularies import vocabulary_file
-from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.shops import frame, tuples
 
 TRICKY = st.text(st.sampled_from([*"   \n\n\t\rast'12.,é漢😀—", *" \u0085 　\x1c\x7f"]))
@@ -71,6 +71,16 @@ def test_offsets_match_the_library_and_ids_decode_to_the_text(spark, multilingua
         assert row.decoded_text == row.decoded_bytes.decode() == (row.text or "")
 
 
+def test_decoding_takes_repeats_clashing_columns_and_empty_tables(spark, multilingual, by_rank):
+    rows = frame(spark, "ids array<int>", [(by_rank.encode_ordinary("again"),)] * 2).coalesce(1)
+    table = with_clashing_columns(rows, ["decoded_text", "DECODED_BYTES"])
+    decoded = decode_ids(table, multilingual)
+    found = tuples(decoded, "key", "decoded_bytes", "decoded_text")
+    assert found == [("clash", b"again", "again")] * 2
+    nothing = decode_ids(table.limit(0), multilingual)
+    assert (nothing.columns, nothing.collect()) == (decoded.columns, [])
+
+
 def test_split_characters_and_unknown_ids_decode_safely(spark, multilingual, by_rank):
     face = [by_rank.encode_single_token(bytes([byte])) for byte in "😀".encode()]
     lists = [face, face[:2], [None, -1, 10**6], None]

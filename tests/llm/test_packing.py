@@ -108,3 +108,23 @@ def test_the_query_checksums_each_piece_and_pads_little(spark, tiny_shop, ids_of
     lengths = sequence_lengths(pieces)
     assert sum(lengths) == sum(map(len, ids.values())) > 0.99 * 1024 * len(lengths)
     assert max(lengths) == 1024
+
+
+def test_placement_equals_a_search_of_all_sequences_for_every_piece():
+    draw, packing = random.Random(1), Packing(capacity=32, attention_span=16, slack=0.25)
+    for size in range(1, 100):
+        lengths = [draw.choice([1, 8, 8, 32, draw.randint(1, 90)]) for _ in range(size)]
+        count = -(-sum(lengths) * 5 // (4 * packing.capacity))
+        used, costs, wanted = [0] * count, [0.0] * count, []
+        waiting = [(length, document, 0) for document, length in enumerate(lengths)]
+        while waiting:
+            waiting.sort(key=lambda piece: (piece[0], -piece[1]))
+            length, document, start = waiting.pop()
+            taken = min(length, packing.capacity - min(used))
+            roomy = [at for at in range(count) if used[at] + taken <= packing.capacity]
+            sequence = min(roomy, key=costs.__getitem__)
+            wanted.append((document, start, taken, sequence, used[sequence]))
+            used[sequence] += taken
+            costs[sequence] += packing.cost(taken)
+            waiting += [(length - taken, document, start + taken)] * (taken < length)
+        assert assign_pieces(lengths, packing) == wanted

@@ -1,5 +1,7 @@
 """The pipeline, stage by stage and as a whole. The credentials in here are made up."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
@@ -50,6 +52,16 @@ def test_each_stage_takes_odd_rows_and_returns_the_columns_of_documents(spark, n
     assert tuples(result) == tuples(frame(spark, SCHEMA, wanted))
 
 
+def test_the_packing_stage_packs_every_odd_row_whole(spark, vocabulary):
+    docs = with_clashing_columns(frame(spark, SCHEMA, ROWS).coalesce(2), ["ids", "start", "cost"])
+    pieces = corpus_pipeline.pack_sequences(spark, docs, "").collect()
+    encode = Tokenizer.from_str(vocabulary.definition).encode
+    sizes = [(key, len(encode(text or "", add_special_tokens=False)) + 1) for key, text, *_ in ROWS]
+    begun = [(row.doc_id, row.doc_tokens) for row in pieces if row.start == 0]
+    assert Counter(begun) == Counter(sizes)
+    assert sum(row.length for row in pieces) == sum(size for _, size in sizes)
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     frame(spark, SCHEMA, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
