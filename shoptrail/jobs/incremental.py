@@ -17,7 +17,7 @@ from shoptrail.operators.estimates import (
 from shoptrail.operators.sessions import ROLLUP_SCHEMA, merge_rollups, session_rollup
 from shoptrail.runtime import materialize, release
 from shoptrail.sources import sinks
-from shoptrail.sources.batch_tables import AppendTable, BatchId, UpsertTable
+from shoptrail.sources.batch_tables import AppendTable, BatchId, DailyTable
 
 
 def split_at_dates(log: DataFrame, cuts: list[str]) -> list[DataFrame]:
@@ -45,14 +45,14 @@ class SessionTable:
     """The session table, stored at ``path``, into which batches of the log are merged."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = UpsertTable(spark, path, ROLLUP_SCHEMA, ["session_id"])
+        self._table = DailyTable(spark, path, ROLLUP_SCHEMA, ["session_id"], "start_time")
 
     def merge(self, batch: BatchId, log: DataFrame) -> None:
         """Add new sessions and extend continued ones. A batch that was merged before is ignored."""
-        if self._table.has(batch):
+        if not self._table.awaits(batch):
             return
         arrived = materialize(session_rollup(normalize_actions(log)))
-        continued = self._table.read(near=arrived).join(arrived, "session_id", "left_semi")
+        continued = self._table.read().join(arrived, "session_id", "left_semi")
         self._table.upsert(batch, merge_rollups(arrived.unionByName(continued)))
         release(arrived)
 
@@ -89,7 +89,7 @@ class DailyCategoryTable:
             .agg(*sums(*EVENT_COUNTS))
             .withColumn("refreshed", F.lit(not self._ledger.is_new()))
         )
-        sinks.replace_partitions(touched_days, self.counts_path, "day")
+        sinks.replace_partitions(sinks.gathered(touched_days, "day"), self.counts_path, "day")
         self._ledger.append(batch, added)
         release(added)
 
@@ -105,14 +105,14 @@ class VisitorSketchTable:
 
     def __init__(self, spark: SparkSession, path: str):
         schema = "day date, views bigint, users binary, sessions binary"
-        self._days = UpsertTable(spark, path, schema, ["day"])
+        self._days = DailyTable(spark, path, schema, ["day"], "day")
 
     def merge(self, batch: BatchId, log: DataFrame) -> None:
         """Fold a batch into the summaries of its days. A batch merged before is ignored."""
-        if self._days.has(batch):
+        if not self._days.awaits(batch):
             return
         arrived = materialize(daily_visitor_sketches(normalize_actions(log)))
-        stored = self._days.read(near=arrived).join(arrived, "day", "left_semi")
+        stored = self._days.read_days_of(arrived)
         merged = arrived.unionByName(stored).groupBy("day").agg(*merged_visitor_sketches())
         self._days.upsert(batch, merged)
         release(arrived)

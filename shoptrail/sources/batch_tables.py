@@ -1,28 +1,27 @@
-"""Parquet tables that grow by named batches, each of which takes effect once and as a whole.
+"""Parquet tables that change by named batches, each of which takes effect once and as a whole.
 
-A batch is written to a new folder and then committed by creating an empty marker file. Readers see
-committed folders only, so a job that stops midway leaves nothing half applied. No file is ever
-changed. A table must have one writer at a time.
+A batch is written to a new folder and then committed by creating an empty marker file. A job that
+stops before that has changed nothing. A table must have one writer at a time.
 """
 
 import itertools
-import json
 import uuid
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shoptrail import filesystem
-from shoptrail.functions.columns import ColumnOrName, hash_below, sorted_set
+from shoptrail.functions.columns import all_of, sorted_set
+from shoptrail.functions.times import day_of
+from shoptrail.runtime import cached
+from shoptrail.sources import sinks
 
 BatchId = int | str
 
-DEFAULT_PARTS = 16
-
 
 class _Commit(NamedTuple):
     """A committed batch. All that is known of it is spelled out in the name of its folder."""
@@ -78,11 +77,8 @@ class _BatchTable:
     def _commit(self, folder: str) -> None:
         filesystem.touch(self.spark, f"{self.path}/_commits/{folder}")
 
-    def _folders_of(self, batch: BatchId) -> list[str]:
-        return [commit.folder for commit in self._commits() if commit.batch == str(batch)]
-
-    def _load(self, folders: Iterable[str]) -> DataFrame:
-        folders = [f"{self.path}/{folder}" for folder in folders]
+    def _load(self, folders: Iterable[str], parent: str | None = None) -> DataFrame:
+        folders = [f"{parent or self.path}/{folder}" for folder in folders]
         if folders:
             return self.spark.read.load(folders, format="parquet", schema=self._schema)
         if self._schema is None:
@@ -107,7 +103,7 @@ class AppendTable(_BatchTable):
 
     def read_batch(self, batch: BatchId) -> DataFrame:
         """The rows that one batch wrote."""
-        return self._load(self._folders_of(batch))
+        return self._load(commit.folder for commit in self._commits() if commit.batch == str(batch))
 
     def read_reaching(self, time: int) -> DataFrame:
         """The batches whose reach is ``time`` or later; the older ones aren't even listed."""
@@ -122,16 +118,13 @@ class AppendTable(_BatchTable):
         return self._load(commit.folder for commit in self._commits(before)[-1:])
 
 
-class UpsertTable(_BatchTable):
-    """A table in which a batch's rows replace all earlier rows with the same ``keys``.
-
-    A batch writes only its changes, and reading picks each key's last version. The table is cut
-    into parts by a hash of ``part_by``, which is the first key unless given and must follow from
-    the keys. A batch reads only the parts that it touches. A part that has gathered more than
-    ``snapshot_every`` layers of changes is written out as one, by itself. Snapshots that this
-    object wrote are removed once neither the table nor its state before the last batch needs them.
+class PartitionedTable(_BatchTable):
+    """An ordinary partitioned table at ``rows_path``, in which a batch replaces whole partitions.
 
-    The number of parts is ``spark.shoptrail.tableParts`` at the time of the first batch.
+    A row lies in the folder that ``column`` and its value of ``partition`` name. The new partitions
+    are made from the old ones, so a stop halfway through the overwrite could lose rows. They are
+    therefore staged under ``path`` and committed first, and :meth:`resume` can repeat the
+    overwrite.
     """
 
     def __init__(
@@ -139,82 +132,107 @@ class UpsertTable(_BatchTable):
         spark: SparkSession,
         path: str,
         schema: str,
-        keys: Sequence[str],
-        snapshot_every: int = 20,
-        part_by: ColumnOrName | None = None,
+        column: str,
+        partition: Column,
+        rows_path: str | None = None,
     ):
-        super().__init__(spark, path, f"{schema}, _version bigint, _deleted boolean")
+        super().__init__(spark, path, schema)
+        self.rows_path = rows_path or f"{path}/rows"
+        self._column = column
+        self._partition = partition.cast("string")
+        self._staging = f"{path}/staging"
+
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The whole table, or only the given partitions."""
+        listed = filesystem.list_names(self.spark, self.rows_path)
+        folders = {name for name in listed if name.startswith(f"{self._column}=")}
+        if partitions is not None:
+            folders &= {f"{self._column}={value}" for value in partitions}
+        return self._load(sorted(folders), self.rows_path)
+
+    def partitions_of(self, rows: DataFrame) -> list[str]:
+        """The partitions in which ``rows`` belong."""
+        return rows.select(self._partition.alias("name")).agg(sorted_set("name")).first()[0]
+
+    def replace(self, batch: BatchId, rows: DataFrame, partitions: Iterable[str]) -> None:
+        """Make ``rows`` all that ``partitions`` hold, unless ``batch`` is committed already."""
+        if not self.awaits(batch):
+            return
+        sinks.require_partitioned(self.spark, self.rows_path, self._column)
+        name = self._next_folder(batch)
+        staged = filesystem.OwnFolder(self.spark, self._staging, name)
+        try:
+            self._stage(rows, partitions, staged.path)
+            self._commit(name)
+            self.resume()
+        finally:
+            if self._unfinished() is None:
+                staged.remove()
+
+    def awaits(self, batch: BatchId) -> bool:
+        """After :meth:`resume`, whether ``batch`` is still to come. Ask before reading for it."""
+        self.resume()
+        return not self.has(batch)
+
+    def resume(self) -> None:
+        """Put the partitions of the last committed batch in place, unless that was finished."""
+        if (name := self._unfinished()) is None:
+            return
+        (staged,) = [one for one in self.leftovers() if one.startswith(f"{self._staging}/{name}")]
+        rows = self.spark.read.schema(self._schema).parquet(staged)
+        placed = rows.withColumn(self._column, self._partition)
+        sinks.replace_partitions(placed, self.rows_path, self._column)
+        for value in filesystem.read_line(self.spark, f"{staged}/_emptied").split():
+            sinks.replace_partition(self._load([]), self.rows_path, self._column, value)
+        filesystem.touch(self.spark, f"{self.path}/_finished/{name}")
+
+    def leftovers(self) -> list[str]:
+        """The folders that stopped runs staged. After :meth:`resume`, nothing needs them."""
+        listed = filesystem.list_names(self.spark, self._staging)
+        return [f"{self._staging}/{name}" for name in listed]
+
+    def _stage(self, rows: DataFrame, partitions: Iterable[str], folder: str) -> None:
+        placed = rows.to(self._schema).withColumn(self._column, self._partition)
+        sinks.gathered(placed, self._column).write.partitionBy(self._column).parquet(folder)
+        written = filesystem.list_names(self.spark, folder)
+        emptied = [value for value in partitions if f"{self._column}={value}" not in written]
+        filesystem.write_line(self.spark, f"{folder}/_emptied", " ".join(emptied))
+
+    def _unfinished(self) -> str | None:
+        finished = filesystem.list_names(self.spark, f"{self.path}/_finished")
+        last = [commit.folder for commit in self._commits()[-1:]]
+        return last[0] if last != finished[-1:] else None
+
+
+class DailyTable(PartitionedTable):
+    """A table with a partition for each day of its column ``time``, which is updated by ``keys``.
+
+    New and late rows fall on the last few days, so a batch rewrites only those.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], time: str):
+        super().__init__(spark, path, schema, "on_day", day_of(time))
         self._keys = list(keys)
-        self._snapshot_every = snapshot_every
-        self._part_by = self._keys[0] if part_by is None else part_by
-        self._own_snapshots: list[filesystem.OwnFolder] = []
+        self._time = time
 
     def upsert(self, batch: BatchId, rows: DataFrame, delete: DataFrame | None = None) -> None:
-        """Remove the keys of ``delete``, then put in ``rows``, unless ``batch`` is committed."""
-        if self.has(batch):
+        """Take out the keys of ``rows`` and ``delete``, and put in ``rows``, once per ``batch``."""
+        if not self.awaits(batch):
             return
-        changes = rows.withColumn("_deleted", F.lit(False))
-        if delete is not None:
-            removals = delete.select(*self._keys, F.lit(True).alias("_deleted"))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
-        changes = changes.withColumn("_version", F.lit(len(self._commits()))).to(self._schema)
-        earlier, folder = self._layers(), self._next_folder(batch)
-        added = self._write(changes, folder, len(earlier))
-        layers = self._compacted([old + new for old, new in zip(earlier, added)])
-        filesystem.write_line(self.spark, f"{self.path}/{folder}/_layers", json.dumps(layers))
-        self._commit(folder)
-        needed = {layer.partition("/")[0] for part in earlier + layers for layer in part}
-        for snapshot in [own for own in self._own_snapshots if own.name not in needed]:
-            snapshot.remove()
-            self._own_snapshots.remove(snapshot)
-
-    def read(self, before: BatchId | None = None, near: DataFrame | None = None) -> DataFrame:
-        """The table, or the table as it was until the batch ``before`` was committed.
-
-        With ``near``, only the parts are read in which those rows belong.
-        """
-        layers = self._layers(before)
-        if near is not None and any(layers):
-            types = {field.name: field.dataType for field in self._schema}
-            keys = [F.col(key).cast(types[key]) for key in self._keys if key in near.columns]
-            touched = near.select(keys).agg(sorted_set(hash_below(len(layers), self._part_by)))
-            layers = [layers[part] for part in touched.first()[0]]
-        return self._live_rows(layers).drop("_version", "_deleted")
-
-    def read_batch(self, batch: BatchId) -> DataFrame:
-        """The rows that one batch put in."""
-        written = self._load(self._folders_of(batch))
-        return written.where(~F.col("_deleted")).drop("_version", "_deleted", "_part")
-
-    def _layers(self, before: BatchId | None = None) -> list[list[str]]:
-        """For each part, the folders that make it up."""
-        for commit in self._commits(before)[-1:]:
-            listing = filesystem.read_line(self.spark, f"{self.path}/{commit.folder}/_layers")
-            return json.loads(listing)
-        return [[]] * int(self.spark.conf.get("spark.shoptrail.tableParts", str(DEFAULT_PARTS)))
-
-    def _write(self, rows: DataFrame, folder: str, parts: int) -> list[list[str]]:
-        """Write rows by part, and return each part's new layer, if it got one."""
-        parted = rows.withColumn("_part", hash_below(parts, self._part_by))
-        writer = parted.hint("rebalance", "_part").write.partitionBy("_part")
-        writer.parquet(f"{self.path}/{folder}")
-        written = set(filesystem.list_names(self.spark, f"{self.path}/{folder}"))
-        names = [f"_part={part}" for part in range(parts)]
-        return [[f"{folder}/{name}"] if name in written else [] for name in names]
-
-    def _compacted(self, layers: list[list[str]]) -> list[list[str]]:
-        limit = self._snapshot_every
-        crowded = [part for part in layers if len(part) > limit]
-        if not crowded:
-            return layers
-        snapshot = filesystem.OwnFolder(self.spark, self.path, "snapshot")
-        self._own_snapshots.append(snapshot)
-        merged = self._write(self._live_rows(crowded), snapshot.name, len(layers))
-        return [new if len(old) > limit else old for old, new in zip(layers, merged)]
-
-    def _live_rows(self, layers: list[list[str]]) -> DataFrame:
-        rows = self._load(itertools.chain(*layers))
-        if any(len(part) > 1 for part in layers):
-            age = F.rank().over(Window.partitionBy(*self._keys).orderBy(F.desc("_version")))
-            rows = rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")
-        return rows.where(~F.col("_deleted"))
+        with cached(rows.to(self._schema)) as added:
+            keys = added.select(self._keys)
+            if delete is not None:
+                keys = keys.union(delete.select(self._keys))
+            # A key that doesn't tell its day has to be looked up, which reads only two columns.
+            outdated = keys if self._time in self._keys else self._by_key(self.read(), keys, "semi")
+            days = self.partitions_of(added.select(self._time).union(outdated.select(self._time)))
+            unchanged = self._by_key(self.read(days), keys, "anti")
+            self.replace(batch, unchanged.unionByName(added), days)
+
+    def read_days_of(self, rows: DataFrame) -> DataFrame:
+        """What is stored for the days on which ``rows`` fall."""
+        return self.read(self.partitions_of(rows))
+
+    def _by_key(self, stored: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+        same = all_of(F.col(key).eqNullSafe(F.col(f"_{key}")) for key in self._keys)
+        return stored.join(keys.toDF(*[f"_{key}" for key in self._keys]), same, how)

@@ -1,6 +1,9 @@
 """Writing tables to partitioned folders."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoptrail import filesystem
 
@@ -19,16 +22,47 @@ def replace_partitioned(rows: DataFrame, path: str, column: str) -> None:
 
     A path that holds anything else is refused, so a mistyped one can't cost other data.
     """
-    require_table_or_nothing(rows.sparkSession, path, f"{column}=", f"partitioned by {column}")
-    _write_partitioned(rows, path, column, overwrite="static")
+    require_partitioned(rows.sparkSession, path, column)
+    _write_partitioned(gathered(rows, column), path, column, overwrite="static")
 
 
 def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
-    """Like :func:`replace_partitioned`, but partitions that ``rows`` has nothing for are kept."""
+    """Like :func:`replace_partitioned`, but partitions that ``rows`` has nothing for are kept.
+
+    Spark writes all new files aside, and swaps them in once every task has succeeded. So a failed
+    write changes nothing. The rows aren't shuffled; pass them :func:`gathered` if they are mixed.
+    """
+    require_partitioned(rows.sparkSession, path, column)
     _write_partitioned(rows, path, column, overwrite="dynamic")
 
 
+def replace_partition(rows: DataFrame, path: str, column: str, value: str) -> None:
+    """Make ``rows``, even if none, all of one partition. A failed write changes nothing."""
+    spark, folder = rows.sparkSession, partition_folder(path, column, value)
+    require_table_or_nothing(spark, folder, "part-", "that Spark wrote as a whole")
+    before = filesystem.list_names(spark, folder)
+    _write_partitioned(rows.withColumn(column, F.lit(value)), path, column, overwrite="dynamic")
+    if filesystem.list_names(spark, folder) == before:
+        rows.limit(0).write.mode("overwrite").parquet(folder)
+
+
+def partition_folder(path: str, column: str, value: str) -> str:
+    """Where a partition lies. Only plain values are taken, so it never lies outside the table."""
+    if not re.fullmatch(r"[\w-]+", value, re.ASCII):
+        raise ValueError(f"{value!r} must be made of letters, digits, dashes and underscores.")
+    return f"{path}/{column}={value}"
+
+
+def require_partitioned(spark: SparkSession, path: str, column: str) -> None:
+    """Fail if ``path`` holds anything but a table that is partitioned by ``column``."""
+    require_table_or_nothing(spark, path, f"{column}=", f"partitioned by {column}")
+
+
+def gathered(rows: DataFrame, column: str) -> DataFrame:
+    """The rows dealt out so that a small partition gets one file, and a large one many tasks."""
+    return rows.hint("rebalance", column)
+
+
 def _write_partitioned(rows: DataFrame, path: str, column: str, overwrite: str) -> None:
-    # Rebalancing gives a small partition one file and splits a large one over many tasks.
-    writer = rows.hint("rebalance", column).write.partitionBy(column)
-    writer.mode("overwrite").option("partitionOverwriteMode", overwrite).parquet(path)
+    writer = rows.write.partitionBy(column).mode("overwrite")
+    writer.option("partitionOverwriteMode", overwrite).parquet(path)

@@ -98,7 +98,8 @@ class MicroBatchJob(StreamJob):
     """A job that transforms the stream and applies each resulting batch to stored tables.
 
     After a failure Spark hands over the same batch again, so :meth:`apply` must write through
-    tables that commit a batch once, and read earlier state as it was *before* that batch.
+    tables that commit a batch once, and change a table only after storing all that it derives from
+    that table's earlier state.
     """
 
     # "update" or "complete" for a stream that aggregates, "append" for one that keeps no state.

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.times import HOUR, period_number
+from shoptrail.functions.times import HOUR, from_epoch_seconds, period_number
 from shoptrail.operators.actions import normalize_actions, session_rows
 from shoptrail.operators.conversion import Flow, HopCounter, conversion_rates
 from shoptrail.operators.timeline import collapse
 from shoptrail.runtime import cached
-from shoptrail.sources.batch_tables import AppendTable, UpsertTable
+from shoptrail.sources.batch_tables import AppendTable, DailyTable
 from shoptrail.streaming.base import MicroBatchJob
 
 _STRETCH = ["session_id", "slice"]
@@ -35,11 +35,13 @@ class PageConversion(MicroBatchJob):
             "session_id string, slice bigint, action_time timestamp_ntz, page_id bigint, "
             "copies bigint",
         )
-        self._stretches = UpsertTable(
+        self._stretches = DailyTable(
             spark,
             f"{folder}/stretches",
-            f"session_id string, slice bigint, first_page bigint, last_page bigint, {counts}",
-            _STRETCH,
+            "session_id string, slice bigint, hour_start timestamp_ntz, first_page bigint, "
+            f"last_page bigint, {counts}",
+            ["session_id", "hour_start"],
+            "hour_start",
         )
         self._totals = AppendTable(spark, f"{folder}/totals", counts)
 
@@ -56,18 +58,18 @@ class PageConversion(MicroBatchJob):
             self._views.append(batch, views, reach=latest)
         recent = self._views.read_reaching(earliest)
         touched = recent.join(self._views.read_batch(batch), _STRETCH, "left_semi")
-        self._stretches.upsert(batch, self._counter.count_within_stretches(touched))
-        self._correct_totals(batch)
+        hour_start = from_epoch_seconds(F.col("slice") * HOUR).alias("hour_start")
+        with cached(self._counter.count_within_stretches(touched, hour_start)) as stretches:
+            self._correct_totals(stretches, batch)
+            self._stretches.upsert(batch, stretches)
 
     def result(self) -> DataFrame:
         return conversion_rates(self._counter.totals(self._totals.read_latest()), self._flow)
 
-    def _correct_totals(self, batch: int) -> None:
+    def _correct_totals(self, touched: DataFrame, batch: int) -> None:
         """Take the batch's sessions out of the totals as they were, and add them as they are."""
         counter = self._counter
-        touched = self._stretches.read_batch(batch)
-        stored = self._stretches.read(before=batch, near=touched)
-        with cached(stored.join(touched, "session_id", "left_semi")) as earlier:
+        with cached(self._stretches.read().join(touched, "session_id", "left_semi")) as earlier:
             unchanged = earlier.join(touched, _STRETCH, "left_anti")
             current = counter.add_crossings(unchanged.unionByName(touched))
             outdated = counter.add_crossings(earlier)

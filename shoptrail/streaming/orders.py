@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.times import MINUTE, day_of, epoch_seconds, plus_seconds
+from shoptrail.functions.times import MINUTE, epoch_seconds, plus_seconds
 from shoptrail.operators.actions import normalize_actions, user_rows
 from shoptrail.operators.purchases import USER_AND_PRODUCT, match_payments, order_ledger
 from shoptrail.runtime import cached
-from shoptrail.sources.batch_tables import AppendTable, UpsertTable
+from shoptrail.sources.batch_tables import AppendTable, DailyTable
 from shoptrail.streaming.base import MicroBatchJob
 
 _LINE = ["user_id", "order_time", "product_id"]
@@ -32,12 +32,12 @@ class UnpaidOrders(MicroBatchJob):
             "user_id bigint, product_id bigint, action_time timestamp_ntz, ordered boolean, "
             "paid boolean, second bigint",
         )
-        self._alerts = UpsertTable(
+        self._alerts = DailyTable(
             spark,
             f"{folder}/alerts",
             "user_id bigint, order_time timestamp_ntz, product_id bigint, deadline timestamp_ntz",
             _LINE,
-            part_by=day_of("order_time"),
+            "order_time",
         )
 
     def transform(self, log: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ class UnpaidOrders(MicroBatchJob):
         )
         settled = lines.where(F.isnotnull("pay_time"))
         with cached(lines):
-            lifted = self._alerts.read(before=batch, near=settled).join(settled, _LINE, "left_semi")
+            lifted = self._alerts.read_days_of(settled).join(settled, _LINE, "left_semi")
             self._alerts.upsert(batch, overdue, delete=lifted)
 
     def _ledger_since(self, second: int) -> DataFrame:

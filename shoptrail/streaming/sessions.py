@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.buckets import ALL_BUCKETS
 from shoptrail.functions.columns import sums
-from shoptrail.functions.times import seconds_between
+from shoptrail.functions.times import plus_seconds, seconds_between
 from shoptrail.operators import activity
 from shoptrail.operators.actions import is_payment, logged_in_range, normalize_actions
 from shoptrail.operators.audience import fits_profile, shows_interest, with_profiles
@@ -13,16 +13,18 @@ from shoptrail.operators.distribution import bucket_counts, bucket_ratios
 from shoptrail.operators.sessions import ROLLUP_SCHEMA, session_rollup, summarize_sessions
 from shoptrail.params import Task
 from shoptrail.runtime import cached
-from shoptrail.sources.batch_tables import AppendTable, UpsertTable
+from shoptrail.sources.batch_tables import AppendTable, DailyTable
 from shoptrail.streaming.base import MicroBatchJob
 
 
 class SessionRollup(MicroBatchJob):
-    """Keep the session table current. Each batch writes only the sessions that it changes."""
+    """Keep the session table current. Each batch rewrites only the days that it changes."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._sessions = UpsertTable(spark, f"{folder}/sessions", ROLLUP_SCHEMA, ["session_id"])
+        self._sessions = DailyTable(
+            spark, f"{folder}/sessions", ROLLUP_SCHEMA, ["session_id"], "start_time"
+        )
 
     def transform(self, log: DataFrame) -> DataFrame:
         return session_rollup(normalize_actions(log))
@@ -47,11 +49,13 @@ class SessionStats(MicroBatchJob):
         super().__init__(spark, folder)
         self._task = task
         self._members = users.where(fits_profile(task.audience))
-        self._sessions = UpsertTable(
+        self._sessions = DailyTable(
             spark,
             f"{folder}/sessions",
-            "session_id string, user_id bigint, visit_length bigint, step_length bigint",
+            "session_id string, user_id bigint, start_time timestamp_ntz, visit_length bigint, "
+            "step_length bigint",
             ["session_id"],
+            "start_time",
         )
         self._counts = AppendTable(
             spark, f"{folder}/counts", ", ".join(f"{name} bigint" for name in self._COUNTS)
@@ -63,15 +67,13 @@ class SessionStats(MicroBatchJob):
         return summarize_sessions(actions, interested).where("interested")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self._sessions.upsert(batch, rows)
-        current = self._sessions.read_batch(batch)
-        stored = self._sessions.read(before=batch, near=current)
-        outdated = stored.join(current, "session_id", "left_semi")
-        added = bucket_counts(with_profiles(current, self._members))
+        outdated = self._sessions.read().join(rows, "session_id", "left_semi")
+        added = bucket_counts(with_profiles(rows, self._members))
         removed = bucket_counts(with_profiles(outdated, self._members))
         changes = added.union(removed.select(*[F.negative(name) for name in self._COUNTS]))
         counts = self._counts.read_latest(before=batch).union(changes).agg(*sums(*self._COUNTS))
         self._counts.append(batch, counts)
+        self._sessions.upsert(batch, rows)
 
     def result(self) -> DataFrame:
         return bucket_ratios(self._counts.read_latest().agg(*sums(*self._COUNTS)))
@@ -85,12 +87,13 @@ class InactivityVisits(MicroBatchJob):
     def __init__(self, spark: SparkSession, folder: str, pause: int = activity.DEFAULT_PAUSE):
         super().__init__(spark, folder)
         self._pause = pause
-        self._visits = UpsertTable(
+        self._visits = DailyTable(
             spark,
             f"{folder}/visits",
             "user_id bigint, start_time timestamp_ntz, end_time timestamp_ntz, actions bigint, "
             "paid boolean",
             ["user_id", "start_time"],
+            "start_time",
         )
 
     def transform(self, log: DataFrame) -> DataFrame:
@@ -105,8 +108,10 @@ class InactivityVisits(MicroBatchJob):
 
     def _merge(self, spans: DataFrame, batch: int) -> None:
         news_from = spans.groupBy("user_id").agg(F.min("start_time").alias("news_from"))
+        horizon = spans.agg(plus_seconds(F.min("start_time"), -self._pause)).scalar()
         reopened = (
-            self._visits.read(before=batch, near=spans)
+            self._visits.read()
+            .where(F.col("end_time") >= horizon)
             .join(spans, "user_id", "left_semi")
             .join(news_from, "user_id")
             .where(seconds_between("end_time", "news_from") <= self._pause)

@@ -15,7 +15,7 @@ from shoptrail.operators.actions import (
 )
 from shoptrail.operators.products import with_area
 from shoptrail.operators.ranking import top_per_group
-from shoptrail.sources.batch_tables import AppendTable, UpsertTable
+from shoptrail.sources.batch_tables import AppendTable, DailyTable
 from shoptrail.streaming.base import MicroBatchJob, aggregate_noting_new
 
 
@@ -62,12 +62,12 @@ class TrendingCategories(MicroBatchJob):
         super().__init__(spark, folder)
         self._k = k
         self._window = F.window("action_time", length, slide)
-        self._leaders = UpsertTable(
+        self._leaders = DailyTable(
             spark,
             f"{folder}/leaders",
             "window_start timestamp_ntz, rank int, category_id bigint, click_count bigint",
             ["window_start"],
-            part_by=day_of("window_start"),
+            "window_start",
         )
 
     def transform(self, log: DataFrame) -> DataFrame:
@@ -79,7 +79,7 @@ class TrendingCategories(MicroBatchJob):
         )
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        former = self._leaders.read(before=batch, near=rows).join(rows, "window_start", "left_semi")
+        former = self._leaders.read_days_of(rows).join(rows, "window_start", "left_semi")
         contenders = (
             former.drop("rank")
             .unionByName(rows)
@@ -108,9 +108,7 @@ class AreaTraffic(MicroBatchJob):
         self._cities = cities
         counts = ", ".join(f"{name} bigint" for name in (*self._TOTALS, "users"))
         schema = f"hour_start timestamp_ntz, area string, {counts}"
-        self._hours = UpsertTable(
-            spark, f"{folder}/hours", schema, self._CELL, part_by=day_of("hour_start")
-        )
+        self._hours = DailyTable(spark, f"{folder}/hours", schema, self._CELL, "hour_start")
 
     def transform(self, log: DataFrame) -> DataFrame:
         total_and_user = F.array_distinct(F.array(F.lit(None), "user_id"))
@@ -128,7 +126,7 @@ class AreaTraffic(MicroBatchJob):
             *[sum_if(is_total, name).alias(name) for name in self._TOTALS],
             F.count_if(~is_total & F.col("is_new")).alias("new_users"),
         )
-        known = self._hours.read(before=batch, near=rows).select(*self._CELL, "users")
+        known = self._hours.read_days_of(rows).select(*self._CELL, "users")
         cells = changed.join(known, self._CELL, "left")
         self._hours.upsert(batch, cells.withColumn("users", or_zero("users") + F.col("new_users")))
 
@@ -142,17 +140,19 @@ class ClickBlocklist(MicroBatchJob):
     def __init__(self, spark: SparkSession, folder: str, min_clicks: int = 100):
         super().__init__(spark, folder)
         self._min_clicks = min_clicks
-        self._offences = UpsertTable(
+        self._offences = DailyTable(
             spark,
             f"{folder}/offences",
             "user_id bigint, day date, click_product_id bigint, clicks bigint",
             ["user_id", "day", "click_product_id"],
+            "day",
         )
-        self._blocklist = UpsertTable(
+        self._blocklist = DailyTable(
             spark,
             f"{folder}/blocklist",
             "user_id bigint, first_day date, offences bigint, max_clicks bigint",
             ["user_id"],
+            "first_day",
         )
 
     def transform(self, log: DataFrame) -> DataFrame:
@@ -166,7 +166,7 @@ class ClickBlocklist(MicroBatchJob):
     def apply(self, rows: DataFrame, batch: int) -> None:
         self._offences.upsert(batch, rows)
         offenders = (
-            self._offences.read(near=rows)
+            self._offences.read()
             .join(rows, "user_id", "left_semi")
             .groupBy("user_id")
             .agg(

@@ -3,7 +3,6 @@
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from shoptrail import filesystem
 from shoptrail.functions.times import DAY
@@ -15,7 +14,8 @@ from shoptrail.jobs.incremental import (
 )
 from shoptrail.plans import sql
 from shoptrail.runtime import scratch_root
-from shoptrail.sources.batch_tables import AppendTable, UpsertTable
+from shoptrail.sources import sinks
+from shoptrail.sources.batch_tables import AppendTable, DailyTable
 from shoptrail.sources.tables import read_log
 from tests.comparison import assert_matches_sql
 from tests.shops import action, at, frame, log_of, tuples, write_odd_shop
@@ -44,53 +44,45 @@ def test_a_batch_counts_once_and_only_when_committed(spark, tmp_path, monkeypatc
     assert tuples(table.read_reaching(-1)) == [(1,)]
 
 
-def test_upserts_replace_and_delete_whole_keys_across_snapshots(spark, tmp_path):
-    schema = "key string, value int"
-    table = UpsertTable(spark, str(tmp_path), schema, ["key"], snapshot_every=2, part_by=F.lit(0))
+def test_upserts_replace_move_and_delete_whole_keys_in_a_plain_table(spark, tmp_path):
+    schema = "key string, value int, time timestamp_ntz"
+    table = DailyTable(spark, str(tmp_path), schema, ["key"], "time")
     batches = [
-        ([("a", 1), ("a", 2), ("b", 1), ("c", 1)], ""),
-        ([("a", 3)], "b"),
-        ([("c", 2)], "c"),
-        ([("b", 4)], "a"),
+        ([("a", 1), ("a", 2), ("b", 1), (None, 1)], []),
+        ([("a", 3)], ["b"]),
+        ([(None, 2)], [None]),
+        ([("b", 4)], ["a"]),
     ]
     for number, (rows, deleted) in enumerate(batches):
-        table.upsert(number, frame(spark, schema, rows), frame(spark, "key string", deleted))
-    assert tuples(table.read()) == [("b", 4), ("c", 2)]
-    assert tuples(table.read(before=2)) == [("a", 3), ("c", 1)]
-    assert tuples(table.read_batch(2)) == [("c", 2)]
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
-
-
-def test_only_crowded_parts_are_compacted_and_old_snapshots_go(spark, tmp_path):
-    schema = "key int, value int"
-    table = UpsertTable(spark, str(tmp_path), schema, ["key"], snapshot_every=1)
-    table.upsert("all", frame(spark, schema, [(key, 0) for key in range(200)]))
-    for value in range(1, 6):
-        table.upsert(value, frame(spark, schema, [(7, value)]))
-    snapshots = [str(folder) for folder in tmp_path.glob("snapshot-*")]
-    assert len(snapshots) == 2
-    assert spark.read.parquet(snapshots[0]).count() < 30
-    reopened = UpsertTable(spark, str(tmp_path), schema, ["key"])
-    assert tuples(reopened.read()) == [(key, 5 * (key == 7)) for key in range(200)]
-    assert tuples(reopened.read(before=5).where("value > 0")) == [(7, 4)]
-
-
-def test_a_batch_of_one_session_reads_a_small_part_of_the_table(spark, tmp_path, monkeypatch):
+        dated = frame(spark, schema, [(key, value, at(value * DAY)) for key, value in rows])
+        table.upsert(number, dated, frame(spark, "key string", zip(deleted)))
+    for rows in (table.read(), spark.read.parquet(table.rows_path)):
+        assert tuples(rows, "key", "value") == [(None, 2), ("b", 4)]
+    assert table.leftovers() == []
+
+
+def test_a_batch_of_many_sessions_rewrites_only_their_days(spark, tmp_path):
     table = SessionTable(spark, str(tmp_path))
-    table.merge(0, log_of(spark, [action(f"s{number}") for number in range(1600)]))
-    scratch, load, loaded = filesystem.list_names(spark, scratch_root(spark)), UpsertTable._load, []
-
-    def counting(self, folders):
-        rows = load(self, folders)
-        loaded.append(rows.count())
-        return rows
-
-    with monkeypatch.context() as patch:
-        patch.setattr(UpsertTable, "_load", counting)
-        table.merge(1, log_of(spark, [action("s5", 60)]))
-    assert 0 < sum(loaded) < 160
+    table.merge(0, log_of(spark, [action(f"s{n}", n % 8 * DAY) for n in range(1600)]))
+    scratch = filesystem.list_names(spark, scratch_root(spark))
+    before = set(tmp_path.rglob("part-*"))
+    table.merge(1, log_of(spark, [action(f"s{n}", 7 * DAY + 60) for n in range(7, 1600, 8)]))
+    changed = {file.parent.name for file in before ^ set(tmp_path.rglob("part-*"))}
+    assert changed == {f"on_day={at(7 * DAY).date()}"}
     assert filesystem.list_names(spark, scratch_root(spark)) == scratch
-    assert tuples(table.read().groupBy("visit_length").count()) == [(0, 1599), (60, 1)]
+    assert tuples(table.read().groupBy("visit_length").count()) == [(0, 1400), (60, 200)]
+
+
+def test_a_batch_that_was_committed_but_not_put_in_place_comes_first(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(sinks, "replace_partitions", stop)
+        SessionTable(spark, str(tmp_path)).merge(0, log_of(spark, [action(time=DAY)]))
+    table = SessionTable(spark, str(tmp_path))
+    table.merge(1, log_of(spark, [action(time=0)]))
+    assert tuples(table.read(), "visit_length", "step_length") == [(DAY, 2)]
 
 
 def test_the_session_table_survives_repeats_and_stops(spark, tmp_path, monkeypatch):
