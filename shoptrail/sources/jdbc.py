@@ -16,10 +16,13 @@ class JdbcTable:
     def __init__(self, connection, name: str):
         self._connection = connection
         self._name = name
-        self._quote = connection.getMetaData().getIdentifierQuoteString().strip()
+        self._metadata = connection.getMetaData()
+        self._quote = self._metadata.getIdentifierQuoteString().strip()
 
     def exists(self) -> bool:
         """Whether the database has the table."""
+        if self._name.isidentifier() and not self._is_in_any_schema():
+            return False
         try:
             self._prepare(f"SELECT 1 FROM {self._name} WHERE 1 = 0").executeQuery().close()
         except Py4JJavaError as error:
@@ -53,6 +56,16 @@ class JdbcTable:
         if self.count(equal_to):
             self._matching("DELETE", equal_to).executeUpdate()
 
+    def _is_in_any_schema(self) -> bool:
+        """Asking first spares most failed statements, whose errors are slow to reach Python."""
+        name = self._name
+        if self._metadata.storesUpperCaseIdentifiers():
+            name = name.upper()
+        elif self._metadata.storesLowerCaseIdentifiers():
+            name = name.lower()
+        with closing(self._metadata.getTables(None, None, name, None)) as tables:
+            return tables.next()
+
     def _select(self, expression: str, equal_to: Mapping[str, str]) -> list[str]:
         if not self.exists():
             return []
