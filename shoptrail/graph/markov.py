@@ -4,15 +4,18 @@ A paying session counts up to its first payment. What lies ahead of a page is wh
 plus what lies ahead of the pages it leads to, so all figures are solved as flows against the moves.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.columns import or_zero, sum_if, sums
+from shoptrail.functions.columns import hash_below, or_zero, sum_if, sums
 from shoptrail.graph.flow import solve_flow
+from shoptrail.graph.strong_components import strong_components
 from shoptrail.operators.actions import is_payment, session_rows
 from shoptrail.operators.joins import join_aggregate
 from shoptrail.operators.paths import page_moves, page_views, with_next_view
-from shoptrail.runtime import materialize
+from shoptrail.runtime import materialize, materialize_step, release, supersede
+
+PAGES_PER_BLOCK = 100
 
 _TOLERANCE = 1e-11
 _ROUNDING_NOISE = 1e-9
@@ -59,51 +62,69 @@ def _chain(actions: DataFrame) -> tuple[DataFrame, DataFrame]:
     return pages, links.toDF("src", "dst", "share")
 
 
-def _outlook(actions: DataFrame, counted_page: Column) -> DataFrame:
-    """Add to the pages their ``pay_probability`` and the ``visits`` to expect from there on.
-
-    ``counted_page`` is null to count visits to all pages, or ``node`` for those to the page itself.
-    The first takes one vector; the second takes one per page.
-    """
-    pages, links = _chain(actions)
+def _outlook(pages: DataFrame, links: DataFrame) -> DataFrame:
+    """Add to the pages their ``pay_probability`` and the ``expected_moves`` from there on."""
     paying = F.col("paying")
     supply = pages.withColumn("paying", F.explode(F.lit([True, False]))).select(
         "node",
         paying,
-        F.when(~paying, counted_page).cast("long").alias("counted"),
         (F.when(paying, F.col("paid")).otherwise(F.col("views")) / F.col("exits")).alias("amount"),
     )
-    solved = solve_flow(links, supply, _TOLERANCE)
     chance = F.greatest(F.lit(0.0), F.least(sum_if(paying, "amount"), F.lit(1.0)))
     figures = (
-        solved.where(F.coalesce("counted", "node") == F.col("node"))
+        solve_flow(links, supply, _TOLERANCE)
         .groupBy("node")
-        .agg(chance.alias("pay_probability"), sum_if(~paying, "amount").alias("visits"))
+        .agg(chance.alias("pay_probability"), sum_if(~paying, "amount").alias("expected_moves"))
     )
-    return pages.join(figures, "node").withColumnRenamed("node", "page_id")
+    return pages.join(figures, "node")
+
+
+def expected_stays(nodes: DataFrame, links: DataFrame, pages_per_block: int) -> DataFrame:
+    """The number of ``stays`` on each ``node`` that a visitor can expect who is on it now.
+
+    A visitor who leaves a page's strongly connected component never comes back. So each page needs
+    a flow over its own component only, and one that is alone needs none. About ``pages_per_block``
+    flows of each component are solved at a time, which bounds the state to so many rows per page.
+    """
+    members = strong_components(nodes, links)
+    block = hash_below(F.ceil(F.col("size") / pages_per_block), "node")
+    cyclic = materialize(members.where(F.col("size") > 1).withColumn("block", block))
+    component_of = cyclic.select("node", "component")
+    starts, ends = (component_of.withColumnRenamed("node", end) for end in ("src", "dst"))
+    within = materialize(links.join(starts, "src").join(ends, ["dst", "component"]))
+    stays = nodes.join(cyclic, "node", "anti").select("node", F.lit(1.0).alias("stays"))
+    for number in range(cyclic.agg(or_zero(F.max("block") + 1)).first()[0]):
+        chosen = cyclic.where(F.col("block") == number)
+        supply = chosen.select("node", F.col("node").alias("counted"), F.lit(1.0).alias("amount"))
+        solved = materialize_step(solve_flow, within, supply, _TOLERANCE)
+        stays = supersede(stays, stays.union(solved.where("node = counted").drop("counted")))
+        release(solved)
+    return stays
 
 
 def payment_probability(actions: DataFrame) -> DataFrame:
     """Per page: the chance that a visitor on it goes on to pay, and the moves they have left."""
-    moves_left = F.col("visits").alias("expected_moves")
-    return _outlook(actions, F.lit(None)).select("page_id", "views", "pay_probability", moves_left)
+    pages = _outlook(*_chain(actions)).withColumnRenamed("node", "page_id")
+    return pages.select("page_id", "views", "pay_probability", "expected_moves")
 
 
-def removal_effect(actions: DataFrame) -> DataFrame:
+def removal_effect(actions: DataFrame, pages_per_block: int = PAGES_PER_BLOCK) -> DataFrame:
     """Per page: the site's conversion, and what is left if reaching the page loses the visitor.
 
     What a page takes with it is the chance to reach it times the chance to pay from there, so the
     chain isn't rebuilt for each page.
     """
-    pages = materialize(_outlook(actions, F.col("node")))
+    pages, links = _chain(actions)
+    stays = expected_stays(pages.select("node"), links, pages_per_block)
+    pages = materialize(_outlook(pages, links).join(stays, "node"))
     pays, conversion = F.col("pay_probability"), F.col("conversion")
     journeys = pages.agg(F.sum("starts")).scalar()
-    # A chain that is fitted to journeys expects of each just the views that they had on average.
-    reach = F.col("views") / journeys / F.col("visits")
+    # A chain that is fitted to journeys expects of each just the stays that they had on average.
+    reach = F.col("exits") / journeys / F.col("stays")
     left = conversion - reach * pays
     without = F.when(left > conversion * _ROUNDING_NOISE, left).otherwise(0.0)
     return (
         pages.withColumn("conversion", pages.agg(F.sum(F.col("starts") * pays)).scalar() / journeys)
-        .select("page_id", conversion, without.alias("conversion_without"))
+        .select(F.col("node").alias("page_id"), conversion, without.alias("conversion_without"))
         .withColumn("kept_share", F.try_divide("conversion_without", conversion))
     )

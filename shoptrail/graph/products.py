@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from shoptrail.graph.communities import find_communities
 from shoptrail.graph.distances import nearest_sources
 from shoptrail.graph.pagerank import pagerank
+from shoptrail.graph.strong_components import strong_components
 from shoptrail.operators.actions import session_rows
+from shoptrail.operators.joins import join_aggregate
 from shoptrail.operators.timeline import timeline
 from shoptrail.runtime import materialize
 
@@ -74,3 +76,33 @@ def click_communities(actions: DataFrame) -> DataFrame:
     """Groups of products that visitors move between, found without looking at categories."""
     found = find_communities(*click_graph(actions))
     return found.toDF("product_id", "strength", "community_id", "community_size")
+
+
+def navigation_traps(actions: DataFrame) -> DataFrame:
+    """Each product's strongly connected component, and the edges that enter and leave that.
+
+    A ``trap`` is a component that clicks lead into and never out of.
+    """
+    nodes, edges = click_graph(actions)
+    members = materialize(strong_components(nodes, edges))
+    component_of = members.select("node", "component")
+    crossings = (
+        edges.join(component_of.toDF("src", "left"), "src")
+        .join(component_of.toDF("dst", "entered"), "dst")
+        .where(F.col("left") != F.col("entered"))
+        .select(F.posexplode(F.array("entered", "left")).alias("end", "component"))
+        .groupBy("component")
+        .agg(
+            F.count_if(F.col("end") == 0).alias("entries"),
+            F.count_if(F.col("end") == 1).alias("exits"),
+        )
+    )
+    counted = join_aggregate(members, crossings, "component", "left").fillna(0)
+    return counted.select(
+        F.col("node").alias("product_id"),
+        F.col("component").alias("component_id"),
+        F.col("size").alias("component_size"),
+        "entries",
+        "exits",
+        ((F.col("entries") > 0) & (F.col("exits") == 0)).alias("trap"),
+    )

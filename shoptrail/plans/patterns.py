@@ -27,6 +27,11 @@ def product_communities(spark: SparkSession, source: str) -> DataFrame:
     return products.click_communities(read_actions(spark, source))
 
 
+def navigation_traps(spark: SparkSession, source: str) -> DataFrame:
+    """The groups of products that clicks lead around in, and those that clicks never leave."""
+    return products.navigation_traps(read_actions(spark, source))
+
+
 def page_payment_probability(spark: SparkSession, source: str) -> DataFrame:
     """Each page valued by the chance that a visitor on it goes on to pay."""
     return markov.payment_probability(read_actions(spark, source))

@@ -159,3 +159,25 @@ def test_scratch_space_does_not_grow_with_the_iterations(spark):
         return len(set(filesystem.list_names(spark, scratch_root(spark))) - before)
 
     assert tables_left_by(2) == tables_left_by(7) == 2
+
+
+def test_returns_to_a_page_are_solved_in_blocks_and_within_components(spark, monkeypatch):
+    draw, size, shares, states = random.Random(1), 40, np.zeros((80, 80)), []
+    for page in range(size):
+        # Each page of the first half also leads to one of the second, from which nobody returns.
+        shares[[(page + 1) % size, size + page, *draw.sample(range(size), 4)], page] = 0.02
+    np.fill_diagonal(shares, 0)
+
+    def measured(*arguments):
+        solved = flow.solve_flow(*arguments)
+        states.append(solved.count())
+        return solved
+
+    monkeypatch.setattr(markov, "solve_flow", measured)
+    links = [(src, dst, shares[dst, src]) for dst, src in np.argwhere(shares).tolist()]
+    links = frame(spark, "src long, dst long, share double", links).coalesce(1)
+    stays = markov.expected_stays(spark.range(2 * size).toDF("node"), links, pages_per_block=20)
+    wanted = np.linalg.inv(np.eye(2 * size) - shares).diagonal()
+    assert [value for _, value in tuples(stays)] == pytest.approx(wanted.tolist(), rel=1e-9)
+    assert sum(states) == size * size
+    assert max(states) <= 25 * size
