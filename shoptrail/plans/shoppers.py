@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.operators import experiments, purchases, search, users
+from shoptrail.operators import experiments, purchases, search, spelling, users
 from shoptrail.plans.standard import SPLIT_TEST_DAYS, SPLIT_TEST_SALT, SPLIT_TEST_START
 from shoptrail.sources.tables import read_actions, read_products, read_users
 
@@ -17,6 +17,11 @@ def search_attribution(spark: SparkSession, source: str) -> DataFrame:
     return search.search_attribution(read_actions(spark, source))
 
 
+def misspelt_search_terms(spark: SparkSession, source: str) -> DataFrame:
+    """For each rarer term, a much more common one that is spelt almost the same."""
+    return spelling.misspelt_terms(read_actions(spark, source))
+
+
 def search_refinements(spark: SparkSession, source: str) -> DataFrame:
     """Related searches, from what visitors typed next."""
     return search.search_refinements(read_actions(spark, source))
