@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+_TALLY_CAPACITY = 1_000_000
+
 
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
@@ -56,6 +58,18 @@ def sorted_set(value: ColumnOrName) -> Column:
     return F.sort_array(F.collect_set(value))
 
 
+def tally(value: ColumnOrName) -> Column:
+    """Aggregate: each distinct ``item`` with its exact ``count``. Tasks count before the shuffle.
+
+    Spark's frequent-items summary is a plain hash table that grows on demand, and estimates nothing
+    until it is full. A group with a million distinct values fails rather than get there.
+    """
+    capacity = F.lit(_TALLY_CAPACITY)
+    entries = F.call_function("approx_top_k", as_column(value), capacity, capacity)
+    overflow = F.raise_error(f"A group has over {_TALLY_CAPACITY:,} distinct values to tally.")
+    return F.when(F.size(entries) < capacity, entries).otherwise(overflow)
+
+
 def hash_below(bound: int | Column, *values: ColumnOrName) -> Column:
     """A number from 0 to ``bound - 1`` that looks random but depends on ``values`` alone.
 

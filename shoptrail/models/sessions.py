@@ -107,7 +107,7 @@ def predict_next_page(actions: DataFrame, holdout: date) -> DataFrame:
         .limit(1)
     )
     begun = past.select("session_id").distinct()
-    later = paths.path_rows(actions).where(~is_past)
+    later = session_rows(actions).where(~is_past).select("session_id", "action_time", "page_id")
     fresh = materialize(join_aggregate(later, begun, "session_id", "left_anti"))
     guesses = likeliest.select("from_page", F.col("to_page").alias("guess"))
     return join_aggregate(paths.page_hops(fresh), guesses, "from_page", "left").select(

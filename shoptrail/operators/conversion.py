@@ -130,17 +130,17 @@ def flow_conversion(actions: DataFrame, flow: Flow) -> DataFrame:
     return conversion_rates(counter.totals(counter.count(session_rows(actions))), flow)
 
 
-def _per_session(actions: DataFrame, counter: HopCounter, smallest: str) -> DataFrame:
-    """Each session's counts, and its smallest value of one column."""
-    minimum = F.min(smallest).alias(smallest)
-    stretches = counter.count(session_rows(actions), minimum)
-    return stretches.groupBy("session_id").agg(minimum, *sums(*counter.names))
+def session_counts(actions: DataFrame, counter: HopCounter, *smallest: str) -> DataFrame:
+    """Each session's counts, and its ``smallest`` value of some columns."""
+    minima = [F.min(name).alias(name) for name in smallest]
+    stretches = counter.count(session_rows(actions), *minima)
+    return stretches.groupBy("session_id").agg(*minima, *sums(*counter.names))
 
 
 def daily_conversion(actions: DataFrame, flow: Flow) -> DataFrame:
     """Single-hop conversion per ``day``. A whole session belongs to the day it starts."""
     counter = HopCounter(flow)
-    sessions = _per_session(actions, counter, "action_time")
+    sessions = session_counts(actions, counter, "action_time")
     totals = counter.totals(sessions.withColumn("day", day_of("action_time")), ["day"])
     return conversion_rates(totals, flow, ["day"])
 
@@ -148,7 +148,8 @@ def daily_conversion(actions: DataFrame, flow: Flow) -> DataFrame:
 def segment_conversion(actions: DataFrame, users: DataFrame, flow: Flow) -> DataFrame:
     """Single-hop conversion per ``sex`` and ``age_band``, over the sessions of listed users."""
     counter, segment = HopCounter(flow), demographic_segment()
-    sessions = with_profiles(_per_session(actions, counter, "user_id"), users).withColumns(segment)
+    counts = session_counts(actions, counter, "user_id")
+    sessions = with_profiles(counts, users).withColumns(segment)
     return conversion_rates(counter.totals(sessions, list(segment)), flow, list(segment))
 
 

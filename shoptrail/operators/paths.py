@@ -5,17 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.columns import or_zero, sorted_set, sum_if, sums
-from shoptrail.functions.times import seconds_between
+from shoptrail.functions.columns import or_zero, sorted_set, sum_if, sums, tally
+from shoptrail.functions.times import epoch_seconds, from_epoch_seconds, seconds_between
 from shoptrail.operators.actions import is_order, is_payment, session_rows
 from shoptrail.operators.ranking import top
 from shoptrail.operators.sessions import summarize_sessions
-from shoptrail.operators.timeline import collapse, repeat_rows, time_slice, timeline
-from shoptrail.runtime import materialize
+from shoptrail.operators.timeline import collapse, time_slice, timeline
 
-MAX_UNFOLDED_ROWS = 200_000
+COPIES_PER_BLOCK = 1_000
 
-_ROWS_SAMPLED_AT_LIMIT = 50
+_SLICE_KEY = ["slice", "session_id"]
+# No time falls into a slice with a number this low.
+_SPARE_SLICES = -(2**62)
 
 
 def page_views(actions: DataFrame) -> DataFrame:
@@ -46,70 +47,97 @@ def page_moves(steps: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return moves.where(F.col("moves") > 0)
 
 
-def path_rows(actions: DataFrame, max_unfolded: int = MAX_UNFOLDED_ROWS) -> DataFrame:
-    """The views for :func:`page_hops`, in a form in which every slice of a session fits a task.
+def page_hops(actions: DataFrame, copies_per_block: int = COPIES_PER_BLOCK) -> DataFrame:
+    """Every pair of neighbours in a path, with its ``step`` from 1.
 
-    Folding copies costs a shuffle of the log. It is spent only if a sample shows a slice of over
-    about ``max_unfolded`` rows, and never changes the hops.
+    Each slice of a session crosses the shuffle once, as a tally of its distinct views, so copies of
+    a row are counted before they move. From the session's other slices it learns only how many rows
+    come before it and which view comes after.
     """
-    rate = min(1.0, _ROWS_SAMPLED_AT_LIMIT / max_unfolded)
-    slices = collapse(session_rows(actions.sample(rate, seed=0)), "session_id", time_slice())
-    if slices.where(F.col("copies") > rate * max_unfolded).isEmpty():
-        return session_rows(actions).select("session_id", "action_time", "page_id")
-    return page_views(actions)
+    views = F.concat_ws(" ", epoch_seconds("action_time"), "page_id")
+    # Spark would filter null keys from one side of the join, and then scan for each side.
+    sliced = session_rows(actions).withColumn("slice", or_zero(time_slice()))
+    slices = sliced.groupBy(_SLICE_KEY).agg(tally(views).alias("tally"))
+    in_order = Window.partitionBy(_SLICE_KEY).orderBy("second", "page")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    neighbours = {
+        f"next_{name}": F.coalesce(F.lead(name).over(in_order), F.col("after")[name])
+        for name in ("second", "page")
+    }
+    step, last = F.col("step"), F.col("last")
+    own_steps = F.sequence(last - F.least("count", F.lit(copies_per_block)) + 1, last)
+
+    def following(name: str) -> Column:
+        return F.when(step < last, F.col(name)).otherwise(F.col(f"next_{name}"))
 
-
-def page_hops(views: DataFrame) -> DataFrame:
-    """From :func:`path_rows`: every pair of neighbours in a path, with its ``step`` from 1.
-
-    Each slice of a session crosses the shuffle once, packed into one row. From the session's other
-    slices it learns only how many views come before it and which one comes after.
-    """
-    if "copies" in views.columns:
-        return _hops_of_folded_views(views)
-    stretches = views.groupBy("session_id", time_slice().alias("slice")).agg(
-        F.sort_array(F.collect_list(F.struct("action_time", "page_id"))).alias("views")
-    )
-    in_order = Window.partitionBy("session_id").orderBy("slice")
-    summaries = stretches.select(
-        "session_id", "slice", F.size("views").alias("size"), F.get("views", 0).alias("first")
-    )
-    context = summaries.select(
-        "session_id",
-        "slice",
-        (F.sum("size").over(in_order) - F.col("size")).alias("before"),
-        F.lead("first").over(in_order).alias("after"),
-    ).where((F.col("before") > 0) | F.isnotnull("after"))
-    following = F.coalesce(F.get("views", F.col("at") + 1), "after")
     return (
-        stretches.join(context, ["session_id", "slice"], "left")
-        .select("*", F.posexplode("views").alias("at", "view"))
-        .where(following.isNotNull())
-        .select(_hop(or_zero("before") + F.col("at") + 1, F.col("view"), following))
+        slices.join(_surroundings(slices, copies_per_block), _SLICE_KEY, "right")
+        .select(*_SLICE_KEY, "before", "after", F.inline(F.coalesce("tally", "block")))
+        .withColumns({name: _view(F.col("item"))[name] for name in ("second", "page")})
+        .withColumns({"last": F.col("before") + F.sum("count").over(so_far), **neighbours})
+        .withColumn("step", F.explode(own_steps))
+        .where(following("second").isNotNull())
+        .select(
+            "session_id",
+            "step",
+            F.col("page").alias("from_page"),
+            following("page").alias("to_page"),
+            from_epoch_seconds("second").alias("from_time"),
+            (following("second") - F.col("second")).alias("seconds"),
+        )
     )
 
 
-def _hop(step: Column, view: Column, following: Column) -> list[Column]:
-    return [
-        F.col("session_id"),
-        step.alias("step"),
-        view["page_id"].alias("from_page"),
-        following["page_id"].alias("to_page"),
-        view["action_time"].alias("from_time"),
-        seconds_between(view["action_time"], following["action_time"]).alias("seconds"),
-    ]
+def _view(item: Column) -> Column:
+    second, page = (F.substring_index(item, " ", end).cast("long") for end in (1, -1))
+    return F.struct(second.alias("second"), page.alias("page"))
 
 
-def _hops_of_folded_views(views: DataFrame) -> DataFrame:
-    """The hops from view to view, and those between copies, which many tasks unfold."""
-    path = timeline(["session_id"], "page_id")
-    placed = materialize(path.sum_before(views, "copies", "before"))
-    placed = placed.withColumn("view", F.struct("action_time", "page_id"))
-    before, view = F.col("before"), F.col("view")
-    onward = path.lead(placed, following="view").where(F.isnotnull("following"))
-    in_place = repeat_rows(placed.withColumn("stays", F.col("copies") - 1), "stays", "copy")
-    return onward.select(_hop(before + F.col("copies"), view, F.col("following"))).union(
-        in_place.select(_hop(before + F.col("copy"), view, view))
+def _surroundings(slices: DataFrame, copies_per_block: int) -> DataFrame:
+    """For each slice, the number of rows ``before`` it and the view ``after`` it.
+
+    A slice unfolds only the last block of a view's copies. Each earlier ``block`` is listed here as
+    a slice of its own, so that a flood of copies is unfolded by many tasks.
+    """
+
+    def rows_in(entries: Column) -> Column:
+        return F.aggregate(entries["count"], F.lit(0).cast("long"), lambda a, b: a + b)
+
+    def placed(flood: Column) -> Column:
+        earlier = F.filter("tally", lambda entry: _view(entry["item"]) < _view(flood["item"]))
+        return flood.withField("within", rows_in(earlier))
+
+    floods = F.filter("tally", lambda entry: entry["count"] > copies_per_block)
+    summaries = slices.select(
+        *_SLICE_KEY,
+        rows_in(F.col("tally")).alias("size"),
+        F.array_min(F.transform("tally.item", _view)).alias("first"),
+        F.transform(floods, placed).alias("floods"),
+    )
+    in_order = Window.partitionBy("session_id").orderBy("slice")
+    flood, skipped = F.col("flood"), F.col("skipped")
+    surplus = flood["count"] - copies_per_block
+    before_block = F.col("before") + flood["within"] + skipped
+    copies = F.least(surplus - skipped, F.lit(copies_per_block))
+    block = F.array(F.struct(flood["item"].alias("item"), copies.alias("count")))
+    return (
+        summaries.select(
+            *_SLICE_KEY,
+            "floods",
+            (F.sum("size").over(in_order) - F.col("size")).alias("before"),
+            F.lead("first").over(in_order).alias("after"),
+        )
+        .withColumn("flood", F.explode(F.concat(F.array(F.lit(None)), "floods")))
+        .withColumn(
+            "skipped", F.explode_outer(F.sequence(F.lit(0), surplus - 1, F.lit(copies_per_block)))
+        )
+        .select(
+            F.coalesce(_SPARE_SLICES + before_block, "slice").alias("slice"),
+            "session_id",
+            F.coalesce(before_block, "before").alias("before"),
+            F.when(flood.isNull(), F.col("after")).otherwise(_view(flood["item"])).alias("after"),
+            F.when(flood.isNotNull(), block).alias("block"),
+        )
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.operators import conversion, export, paths
+from shoptrail.operators import bootstrap, conversion, export, level_shifts, paths
 from shoptrail.operators.actions import session_rows
 from shoptrail.plans.standard import DATES, PAGE_FLOW
 from shoptrail.sources.tables import read_actions, read_users
@@ -11,12 +11,12 @@ from shoptrail.sources.tables import read_actions, read_users
 
 def page_hops(spark: SparkSession, source: str) -> DataFrame:
     """Every page view paired with the next one in its session."""
-    return paths.page_hops(paths.path_rows(read_actions(spark, source)))
+    return paths.page_hops(read_actions(spark, source))
 
 
 def hops_in_flow(spark: SparkSession, source: str) -> DataFrame:
     """The hops within the standard dates that are a leg of the page flow."""
-    hops = paths.page_hops(paths.path_rows(read_actions(spark, source, DATES)))
+    hops = paths.page_hops(read_actions(spark, source, DATES))
     return conversion.hops_in_flow(hops, PAGE_FLOW)
 
 
@@ -25,6 +25,11 @@ def flow_conversion_rates(spark: SparkSession, source: str) -> DataFrame:
     return conversion.flow_conversion(read_actions(spark, source, DATES), PAGE_FLOW)
 
 
+def conversion_rate_intervals(spark: SparkSession, source: str) -> DataFrame:
+    """Each step's conversion within the standard dates, with a 95% interval over whole sessions."""
+    return bootstrap.conversion_intervals(read_actions(spark, source, DATES), PAGE_FLOW)
+
+
 def flow_hop_counts(spark: SparkSession, source: str) -> DataFrame:
     """How often each leg of the page flow is taken within the standard dates."""
     return flow_conversion_rates(spark, source).select("step", "from_page", "to_page", "hop_count")
@@ -80,3 +85,8 @@ def top_page_paths(spark: SparkSession, source: str) -> DataFrame:
 def landing_page_conversion(spark: SparkSession, source: str) -> DataFrame:
     """How often and how fast each landing page's sessions reach an order."""
     return paths.landing_page_conversion(read_actions(spark, source))
+
+
+def traffic_level_shifts(spark: SparkSession, source: str) -> DataFrame:
+    """The days on which each page's traffic moved to a level that lasted a week or more."""
+    return level_shifts.traffic_level_shifts(read_actions(spark, source))

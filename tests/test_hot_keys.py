@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptrail import Audience, DateRange, Task
 from shoptrail.graph.markov import journey_moves
-from shoptrail.operators import multitask, paths
+from shoptrail.operators import conversion, multitask, paths
 from shoptrail.operators.actions import normalize_actions
 from shoptrail.operators.purchases import USER_AND_PRODUCT, match_payments, order_ledger
 from shoptrail.plans import sql
@@ -67,7 +67,7 @@ def test_payments_are_matched_in_slices_after_a_join_on_their_key(log):
 
 
 def test_page_hops_shuffle_the_log_once_and_split_the_crawler(log):
-    hops = paths.page_hops(paths.path_rows(normalize_actions(log)))
+    hops = paths.page_hops(normalize_actions(log))
     *others, largest = shuffled_bytes(hops)
     assert sum(others) < largest / 10
     per_task = [row["count"] for row in hops.groupBy(F.spark_partition_id()).count().collect()]
@@ -85,9 +85,27 @@ def test_task_conversion_shuffles_the_log_once_for_any_number_of_date_ranges(log
     assert sum(others) < largest / 10
 
 
-def test_copies_are_folded_once_a_slice_is_too_large_and_give_the_same_hops(spark, tmp_path):
+def test_hops_in_a_flow_take_one_scan_and_one_shuffle_of_the_log(log):
+    hops = conversion.hops_in_flow(paths.page_hops(normalize_actions(log)), (1, 2, 3))
+    *others, largest = shuffled_bytes(hops)
+    assert sum(others) < largest / 10
+    assert sum(node.nodeName().startswith("Scan") for node in executed_nodes(hops)) == 1
+
+
+def test_a_flood_of_copies_is_counted_before_the_shuffle_and_unfolded_by_many_tasks(log):
+    flood = log.limit(1).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(5 * ROWS))))
+    calm, flooded = (
+        paths.page_hops(normalize_actions(rows)) for rows in (log, log.union(flood.drop("copy")))
+    )
+    per_task = flooded.groupBy(F.spark_partition_id()).agg(F.count("to_page").alias("hops"))
+    assert shuffled_bytes(per_task)[-1] < 1.01 * shuffled_bytes(calm)[-1]
+    hops = [row.hops for row in per_task.collect()]
+    assert sum(hops) == calm.count() + 5 * ROWS
+    assert max(hops) < 0.2 * sum(hops)
+
+
+@pytest.mark.parametrize("copies_per_block", [1, 2])
+def test_copies_that_are_unfolded_in_blocks_give_the_same_hops(spark, tmp_path, copies_per_block):
     source = write_odd_shop(tmp_path, seed=9)
-    assert "copies" not in paths.path_rows(read_actions(spark, source)).columns
-    folded = paths.path_rows(read_actions(spark, source), max_unfolded=20)
-    assert "copies" in folded.columns
-    assert_matches_sql(paths.page_hops(folded), sql.statement("page_hops"), source)
+    hops = paths.page_hops(read_actions(spark, source), copies_per_block)
+    assert_matches_sql(hops, sql.statement("page_hops"), source)

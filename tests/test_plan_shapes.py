@@ -56,7 +56,9 @@ def test_groups_are_trimmed_before_they_are_ranked(final_plan, name):
     "name",
     [
         "flow_conversion_rates",
+        "conversion_rate_intervals",
         "page_hops",
+        "hops_in_flow",
         "top_page_paths",
         "landing_page_conversion",
         "search_attribution",
