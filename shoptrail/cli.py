@@ -9,14 +9,15 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.jobs import incremental, ingest, reports, task_reports
-from shoptrail.operators import categories, sampling
+from shoptrail.jobs import deliveries, incremental, ingest, reports, session_mart, task_reports
+from shoptrail.jobs.erasure import StoredLog
+from shoptrail.operators import anonymity, categories, distribution, sampling
 from shoptrail.operators.requests import parse_task
 from shoptrail.params import Task
 from shoptrail.plans.index import analyses
 from shoptrail.runtime import build_session
 from shoptrail.sources.report_store import ReportStore, open_store
-from shoptrail.sources.tables import read_cities, read_log, read_users
+from shoptrail.sources.tables import read_actions, read_cities, read_log, read_users
 from shoptrail.streaming import conversion, orders, sessions, traffic
 from shoptrail.streaming import ingest as stream_ingest
 from shoptrail.streaming.base import read_log_stream
@@ -76,6 +77,11 @@ _OPTIONS = {
     "database": {"help": "catalog database of the warehouse"},
     "output": {"help": "where to write the result"},
     "quarantine": {"help": "where to write the faulty rows"},
+    "max-faulty": _number(deliveries.MAX_FAULTY_PERCENT, "percent of rows that may be faulty"),
+    "log": {"help": "folder of the raw log, stored by date"},
+    "records": {"help": "folder for the receipts and the progress of that log's erasures"},
+    "buckets": {"type": int, "help": "number of buckets (default: the shuffle partitions)"},
+    "min-users": _number(anonymity.MIN_USERS, "fewest users who must share a released profile"),
     "table": {"choices": _INCREMENTAL_TABLES, "help": "which table to keep current"},
     "batch": {"help": "id of this batch of the log; a batch is merged only once"},
     "job": {"choices": _STREAMS, "help": "which streaming job to run"},
@@ -196,6 +202,48 @@ def load_warehouse(spark: SparkSession, args: Arguments) -> DataFrame:
     return ingest.load_warehouse(spark, args.source, args.database)
 
 
+@_command(["source", "database"], ["max-faulty"])
+def publish_deliveries(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Audit each date of the log, and publish those that pass in place of earlier deliveries."""
+    deliveries.publish_deliveries(read_log(spark, args.source), args.database, args.max_faulty)
+    return deliveries.delivery_report(spark, args.database).orderBy("published", "date")
+
+
+@_command(["source", "log", "records"])
+def store_log(spark: SparkSession, args: Arguments) -> None:
+    """Store the raw log by date, so that accounts can be erased from it."""
+    StoredLog(spark, args.log, args.records).store(read_log(spark, args.source))
+
+
+@_command(["source", "log", "records"])
+def erase_closed_accounts(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Erase from a stored log all accounts that the user table lacks; run it again after a stop."""
+    stored = StoredLog(spark, args.log, args.records)
+    return stored.erase_closed_accounts(read_users(spark, args.source)).orderBy("date")
+
+
+@_command(["source", "database"], ["min-users"])
+def release_sessions(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Store the sessions without ids, hiding as much of each profile as anonymity takes."""
+    released = ingest.release_sessions(spark, args.source, args.database, args.min_users)
+    return released.groupBy("hidden").count().orderBy("hidden")
+
+
+@_command(["source", "database"], ["buckets"])
+def build_mart(spark: SparkSession, args: Arguments) -> None:
+    """Store sessions and users in matching buckets, in a database that has no mart yet."""
+    actions, users = read_actions(spark, args.source), read_users(spark, args.source)
+    session_mart.build_mart(actions, users, args.database, args.buckets)
+
+
+@_command(["database", "task"])
+def mart_session_stats(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show from a mart the length and depth of the sessions that an audience starts in a range."""
+    task = _task(spark, args)
+    members = session_mart.mart_sessions(spark, args.database, task.audience, task.dates)
+    return distribution.bucket_ratios(distribution.bucket_counts(members))
+
+
 @_command(["database"])
 def describe_warehouse(spark: SparkSession, args: Arguments) -> DataFrame:
     """Show, date by date, what a warehouse holds that any earlier program loaded."""

@@ -76,3 +76,9 @@ def day_of(time: ColumnOrName) -> Column:
 def week_of(time: ColumnOrName) -> Column:
     """The Monday that starts the week of a time or day."""
     return F.trunc(day_of(time), "week")
+
+
+def date_key(column: str = "date") -> Column:
+    """A name for each date text that is safe for a folder. Null and the empty text stay apart."""
+    day, other = F.concat(F.lit("day-"), column), F.concat(F.lit("text-"), F.sha2(column, 256))
+    return F.coalesce(F.when(parse_day(column).isNotNull(), day), other, F.lit("none"))

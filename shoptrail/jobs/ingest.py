@@ -3,35 +3,68 @@
 import functools
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail import schemas
-from shoptrail.operators import quality
+from shoptrail.functions.columns import constant
+from shoptrail.functions.text import product_status
+from shoptrail.operators import anonymity, quality
 from shoptrail.sources import catalog, sinks
-from shoptrail.sources.tables import CATALOG_PREFIX, read_actions, read_log, read_table
+from shoptrail.sources.tables import CATALOG_PREFIX, read_actions, read_log, read_table, read_users
 
 logger = logging.getLogger(__name__)
 
 WAREHOUSE_TABLES = (schemas.LOG, schemas.USERS, schemas.PRODUCTS)
+METRICS_TABLE = "load_metrics"
+RELEASE_TABLE = "anonymous_sessions"
 
 
-def load_warehouse(spark: SparkSession, source: str, database: str) -> DataFrame:
-    """Load the log, users and products into ``database``, and profile the tables as read back.
+def load_table(rows: DataFrame, database: str, table: str) -> dict[str, int]:
+    """Replace one of the ``WAREHOUSE_TABLES``, and return its numbers of rows and of faults.
+
+    They are observed as the rows pass on their way into the files, so they cost no further scan.
+    With no shuffle in between, a task that is run again counts once.
+    """
+    if table == schemas.LOG:
+        checked, faults = quality.with_faults(rows), quality.fault_counts()
+    elif table == schemas.USERS:
+        checked, faults = rows, [F.count_if(F.expr("age IS NULL OR age < 0")).alias("age_faults")]
+    else:
+        unreadable = product_status("extend_info").isNull()
+        checked, faults = rows, [F.count_if(unreadable).alias("status_faults")]
+    observation = Observation()
+    observed = checked.observe(observation, F.count("*").alias("rows"), *faults)
+    catalog.replace_table(observed.select(rows.columns), database, table)
+    return observation.get
 
-    All three inputs are checked before any table is replaced. The log isn't partitioned by date,
-    which would turn an empty date into null; it keeps its order of arrival, so date filters skip
-    files by their statistics.
+
+def load_tables(spark: SparkSession, source: str, database: str) -> DataFrame:
+    """Load the log, users and products into ``database``, and store and return the load's metrics.
+
+    All three inputs are checked before any table is replaced, and a table whose write fails stays
+    as it was. The log keeps its order of arrival, so date filters skip files by their statistics.
     """
     inputs = {name: read_table(spark, source, name) for name in WAREHOUSE_TABLES}
-    for name, rows in inputs.items():
-        catalog.replace_table(rows, database, name)
+    metrics = [
+        {"table_name": name, "metric": metric, "value": value}
+        for name, rows in inputs.items()
+        for metric, value in load_table(rows, database, name).items()
+    ]
+    listed = constant(metrics, "array<struct<table_name: string, metric: string, value: bigint>>")
+    catalog.replace_table(spark.range(0, 1, 1, 1).select(F.inline(listed)), database, METRICS_TABLE)
     if not catalog.has_metastore(spark):
         logger.warning(
             "Spark's catalog ends with this process. Later jobs find the tables again in %s if "
             "they have the same spark.sql.warehouse.dir; other tools need a metastore.",
             catalog.database_folder(spark, database),
         )
+    return catalog.open_table(spark, database, METRICS_TABLE)
+
+
+def load_warehouse(spark: SparkSession, source: str, database: str) -> DataFrame:
+    """Run :func:`load_tables`, and profile the tables as read back."""
+    load_tables(spark, source, database)
     profiles = [
         quality.column_profile(read_table(spark, CATALOG_PREFIX + database, name)).select(
             F.lit(name).alias("table_name"), "*"
@@ -62,3 +95,13 @@ def quarantine(
     clean.write.parquet(clean_path)
     faulty.write.parquet(quarantine_path)
     return spark.read.schema(faulty.schema).parquet(quarantine_path)
+
+
+def release_sessions(
+    spark: SparkSession, source: str, database: str, min_users: int = anonymity.MIN_USERS
+) -> DataFrame:
+    """Replace the table of anonymous sessions in ``database``, and return it as read back."""
+    actions, users = read_actions(spark, source), read_users(spark, source)
+    released = anonymity.anonymous_sessions(actions, users, min_users)
+    catalog.replace_table(released, database, RELEASE_TABLE)
+    return catalog.open_table(spark, database, RELEASE_TABLE)

@@ -52,6 +52,14 @@ def shows_interest(audience: Audience) -> Column:
     return all_of(F.bool_or(wanted) for wanted in wanted_actions(audience).values())
 
 
+def fits_interests(audience: Audience) -> Column:
+    """Like :func:`shows_interest`, for a row of the session table."""
+    wanted = {"search_keywords": audience.keywords, "click_category_ids": audience.category_ids}
+    return all_of(
+        F.arrays_overlap(name, F.lit(list(values))) for name, values in wanted.items() if values
+    )
+
+
 def audience_sessions(
     actions: DataFrame, users: DataFrame, audience: Audience, *extra: Column
 ) -> DataFrame:

@@ -12,18 +12,30 @@ from shoptrail.operators.actions import has_session, timed_rows
 from shoptrail.schemas import ACTION_IDENTITY, ID_LIST_COLUMNS, NO_ID
 
 
-def with_faults(log: DataFrame) -> DataFrame:
-    """Add ``faults``: which of 'date', 'session', 'time' and 'list' are unusable in each row."""
-    checks = {
+def _fault_checks() -> dict[str, Column]:
+    return {
         "date": parse_day("date").isNull(),
         "session": ~has_session(),
         "time": parse_time("action_time").isNull(),
         "list": has_malformed_id(F.concat_ws(",", *ID_LIST_COLUMNS)),
     }
-    found = [F.when(failed, name).otherwise("") for name, failed in checks.items()]
+
+
+def with_faults(log: DataFrame) -> DataFrame:
+    """Add ``faults``: which of 'date', 'session', 'time' and 'list' are unusable in each row."""
+    found = [F.when(failed, name).otherwise("") for name, failed in _fault_checks().items()]
     return log.withColumn("faults", F.array_remove(F.array(*found), ""))
 
 
+def fault_counts() -> list[Column]:
+    """Aggregates over :func:`with_faults`: the rows with each fault, and those with any."""
+    each = [
+        F.count_if(F.array_contains("faults", name)).alias(f"{name}_faults")
+        for name in _fault_checks()
+    ]
+    return [*each, F.count_if(F.size("faults") > 0).alias("faulty_actions")]
+
+
 def split_faulty(log: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The clean rows, and the other rows with their ``faults``. Together they are the log."""
     checked = with_faults(log)

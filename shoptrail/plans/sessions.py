@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.functions.buckets import STEP_LENGTH_BUCKETS, VISIT_LENGTH_BUCKETS
 from shoptrail.functions.times import day_of
+from shoptrail.jobs import ingest, session_mart
 from shoptrail.jobs.reports import draw_sample
 from shoptrail.operators import activity, audience, distribution, export, sampling, sessions
 from shoptrail.params import Audience
 from shoptrail.plans import standard
 from shoptrail.plans.standard import AUDIENCE, DATES, SAMPLE_SEED, SAMPLE_SIZE, TASK
+from shoptrail.sources.catalog import scratch_database
 from shoptrail.sources.tables import read_actions, read_users
 
 _BY_PROFILE = dataclasses.replace(
@@ -43,6 +45,18 @@ def session_user_join(spark: SparkSession, source: str) -> DataFrame:
     return _sessions_of(spark, source, Audience())
 
 
+def bucketed_session_profiles(spark: SparkSession, source: str) -> DataFrame:
+    """All sessions of listed users with their profiles, joined from bucketed tables."""
+    database = scratch_database(spark)
+    session_mart.build_mart(read_actions(spark, source), read_users(spark, source), database)
+    return session_mart.mart_sessions(spark, database)
+
+
+def release_anonymous_sessions(spark: SparkSession, source: str) -> DataFrame:
+    """The sessions without ids, and with profiles that five or more users share, as released."""
+    return ingest.release_sessions(spark, source, scratch_database(spark))
+
+
 def filter_age(spark: SparkSession, source: str) -> DataFrame:
     """The sessions of users aged 20 to 50."""
     return _sessions_of(spark, source, AUDIENCE)

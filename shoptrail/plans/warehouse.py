@@ -1,16 +1,16 @@
 """Reading, loading and checking the shop's tables."""
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail import schemas
-from shoptrail.jobs import ingest
+from shoptrail.jobs import deliveries, ingest
+from shoptrail.jobs.erasure import StoredLog
 from shoptrail.jobs.incremental import DailyCategoryTable, split_at_dates
 from shoptrail.operators import drift, quality
 from shoptrail.plans.standard import DATES, SECOND_LOAD_FROM
 from shoptrail.runtime import scratch_path
 from shoptrail.sources import catalog
+from shoptrail.sources.catalog import scratch_database
 from shoptrail.sources.tables import (
     CATALOG_PREFIX,
     read_actions,
@@ -36,27 +36,50 @@ def scan_users(spark: SparkSession, source: str) -> DataFrame:
     return read_users(spark, source)
 
 
-def _scratch_database(spark: SparkSession, folder: str | None = None) -> str:
-    database = f"shoptrail_scratch_{uuid.uuid4().hex}"
-    catalog.create_database(spark, database, folder or scratch_path(spark, "database"))
-    return database
-
-
 def load_warehouse_tables(spark: SparkSession, source: str) -> DataFrame:
     """Rows, nulls and distinct values of every column, after a load into catalog tables."""
-    return ingest.load_warehouse(spark, source, _scratch_database(spark))
+    return ingest.load_warehouse(spark, source, scratch_database(spark))
+
+
+def warehouse_load_metrics(spark: SparkSession, source: str) -> DataFrame:
+    """The rows and faults of each table, as a load counted them while it wrote."""
+    return ingest.load_tables(spark, source, scratch_database(spark))
+
+
+def publish_deliveries(spark: SparkSession, source: str) -> DataFrame:
+    """Every delivery's audit, and the rows that readers see once the good ones are published."""
+    database = scratch_database(spark)
+    deliveries.publish_deliveries(read_log(spark, source), database)
+    return deliveries.delivery_report(spark, database)
+
+
+def _erased_copy(spark: SparkSession, source: str) -> StoredLog:
+    stored = StoredLog(spark, scratch_path(spark, "log"), scratch_path(spark, "erasures"))
+    stored.store(read_log(spark, source))
+    stored.erase_closed_accounts(read_users(spark, source))
+    return stored
+
+
+def erase_closed_accounts(spark: SparkSession, source: str) -> DataFrame:
+    """A stored copy of the log, after closed accounts and their guest rows were erased from it."""
+    return _erased_copy(spark, source).read()
+
+
+def erasure_receipt(spark: SparkSession, source: str) -> DataFrame:
+    """How many rows of closed accounts and of their guest sessions each date loses by erasure."""
+    return _erased_copy(spark, source).receipts().drop("erasure")
 
 
 def reopen_warehouse(spark: SparkSession, source: str) -> DataFrame:
     """What a loaded warehouse covers per date, as found by a reader that knows only its folder."""
     folder = scratch_path(spark, "database")
-    ingest.load_warehouse(spark, source, _scratch_database(spark, folder))
-    return ingest.warehouse_coverage(spark, _scratch_database(spark, folder))
+    ingest.load_warehouse(spark, source, scratch_database(spark, folder))
+    return ingest.warehouse_coverage(spark, scratch_database(spark, folder))
 
 
 def table_replace(spark: SparkSession, source: str) -> DataFrame:
     """The user table, read back from the catalog table that it was stored as."""
-    database = _scratch_database(spark)
+    database = scratch_database(spark)
     catalog.replace_table(read_users(spark, source), database, schemas.USERS)
     return read_users(spark, CATALOG_PREFIX + database)
 

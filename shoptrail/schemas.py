@@ -11,6 +11,9 @@ TASKS = "analysis_task"
 # What the log writes in an id column that has no value: a guest, no click, an unknown city.
 NO_ID = -1
 
+# The partition column of a raw log that is stored by date. The date itself stays in the files.
+DATE_KEY = "date_key"
+
 
 def _schema(**columns: DataType) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in columns.items()])

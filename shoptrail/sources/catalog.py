@@ -1,14 +1,23 @@
 """Catalog tables that outlive the program which stored them, with or without a metastore.
 
-A table lies in the folder of its name, inside its database's folder. Spark's default catalog
-forgets that when the program ends, so a later one enters the table again from the folder when it is
-first asked for. All that the programs must share is ``spark.sql.warehouse.dir``.
+A table lies in the folder ``table=<name>`` of its database, and so is replaced as Spark replaces a
+partition: only once the new rows are all written. Spark's default catalog forgets its tables when
+the program ends, so a later one enters a table again from the folder when it is first asked for.
+All that the programs must share is ``spark.sql.warehouse.dir``.
 """
 
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from shoptrail import filesystem
-from shoptrail.sources.sinks import require_table_or_nothing
+from shoptrail.runtime import scratch_path
+from shoptrail.sources import sinks
+
+_TABLE = "table"
+_BUCKETING = "_bucketing"
 
 
 class MissingTable(ValueError):
@@ -29,6 +38,13 @@ def create_database(spark: SparkSession, database: str, location: str | None = N
         spark.sql(f"{statement} LOCATION :location", {"database": database, "location": location})
 
 
+def scratch_database(spark: SparkSession, folder: str | None = None) -> str:
+    """Create a database with an unused name, in ``folder`` or in the scratch space."""
+    database = f"shoptrail_scratch_{uuid.uuid4().hex}"
+    create_database(spark, database, folder or scratch_path(spark, "database"))
+    return database
+
+
 def database_folder(spark: SparkSession, database: str) -> str:
     """Where a database keeps its tables, or would if it were created now."""
     if not spark.catalog.databaseExists(database):
@@ -37,25 +53,106 @@ def database_folder(spark: SparkSession, database: str) -> str:
     return dict(details.collect())["Location"]
 
 
+def table_folder(spark: SparkSession, database: str, table: str) -> str:
+    """Where a table lies, or would if it were stored now."""
+    return sinks.partition_folder(database_folder(spark, database), _TABLE, table.lower())
+
+
 def replace_table(rows: DataFrame, database: str, table: str) -> None:
-    """Store ``rows`` as a table, in place of one that this or an earlier program stored.
+    """Store ``rows`` as a table, in place of any of that name. If the write fails, that one stays.
 
-    A folder that holds anything else is refused.
+    A folder that holds anything but such a table is refused.
     """
     spark = rows.sparkSession
     create_database(spark, database)
-    path = f"{database_folder(spark, database)}/{table}"
-    require_table_or_nothing(spark, path, "part-", "that Spark wrote")
-    rows.write.saveAsTable(f"{database}.{table}", format="parquet", mode="overwrite", path=path)
+    sinks.replace_partition(rows, database_folder(spark, database), _TABLE, table.lower())
+    _enter(spark, database, table, rows.schema)
+
+
+def replace_table_partitions(rows: DataFrame, database: str, table: str, column: str) -> None:
+    """Like :func:`replace_table`, but only for the values of ``column`` that ``rows`` has."""
+    spark = rows.sparkSession
+    create_database(spark, database)
+    folder = table_folder(spark, database, table)
+    sinks.replace_partitions(rows, folder, column)
+    if not _contents(spark, folder):
+        # A later program learns the columns from the files, so even an empty table needs one.
+        sinks.replace_partition(rows.drop(column).limit(0), folder, column, "none")
+    _enter(spark, database, table, rows.schema)
+
+
+def create_bucketed_table(
+    rows: DataFrame, database: str, table: str, keys: Sequence[str], buckets: int
+) -> None:
+    """Store ``rows`` as a new table in ``buckets`` sorted files, by the hash of ``keys``.
+
+    Tables that are bucketed alike join on their keys without a shuffle.
+    """
+    spark = rows.sparkSession
+    if has_table(spark, database, table):
+        raise ValueError(f"{database}.{table} exists already, and bucketed tables aren't replaced.")
+    create_database(spark, database)
+    folder = table_folder(spark, database, table)
+    writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys)
+    writer.saveAsTable(f"{database}.{table}", format="parquet", path=folder)
+    filesystem.write_line(spark, f"{folder}/{_BUCKETING}", " ".join([str(buckets), *keys]))
+
+
+def has_table(spark: SparkSession, database: str, table: str) -> bool:
+    """Whether the catalog or the warehouse folder has a table whose writing was finished."""
+    if spark.catalog.tableExists(f"{database}.{table}"):
+        return True
+    return bool(_contents(spark, table_folder(spark, database, table)))
 
 
 def open_table(spark: SparkSession, database: str, table: str) -> DataFrame:
     """A table by name. One whose writing never finished counts as missing."""
     name = f"{database}.{table}"
     if not spark.catalog.tableExists(name):
-        path = f"{database_folder(spark, database)}/{table}"
-        if "_SUCCESS" not in filesystem.list_names(spark, path):
-            raise MissingTable(f"The warehouse has no table {name}; it would be at {path}.")
+        folder = table_folder(spark, database, table)
+        if not _contents(spark, folder):
+            raise MissingTable(f"The warehouse has no table {name}; it would be at {folder}.")
         create_database(spark, database)
-        spark.catalog.createTable(name, path, "parquet")
+        _enter(spark, database, table, spark.read.parquet(folder).schema)
     return spark.table(name)
+
+
+def _contents(spark: SparkSession, folder: str) -> list[str]:
+    return [name for name in filesystem.list_names(spark, folder) if name[0] not in "._"]
+
+
+def _enter(spark: SparkSession, database: str, table: str, schema: StructType) -> None:
+    """Make the catalog show what a table's folder holds now."""
+    name, folder = f"{database}.{table}", table_folder(spark, database, table)
+    column, parted, _ = _contents(spark, folder)[0].partition("=")
+    if not _is_entered(spark, name, folder, schema):
+        layout = f"PARTITIONED BY ({_quoted(column)})" if parted else _buckets(spark, folder)
+        columns = ", ".join(f"{_quoted(one.name)} {one.dataType.simpleString()}" for one in schema)
+        spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": name})
+        spark.sql(
+            f"CREATE TABLE IDENTIFIER(:name) ({columns}) USING parquet {layout} LOCATION :folder",
+            {"name": name, "folder": folder},
+        )
+    if parted:
+        spark.catalog.recoverPartitions(name)
+    spark.catalog.refreshTable(name)
+
+
+def _is_entered(spark: SparkSession, name: str, folder: str, schema: StructType) -> bool:
+    if not spark.catalog.tableExists(name):
+        return False
+    details = spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name)", {"name": name}).collect()
+    is_there = ("Location", folder) in [row[:2] for row in details]
+    return is_there and spark.table(name).schema.simpleString() == schema.simpleString()
+
+
+def _buckets(spark: SparkSession, folder: str) -> str:
+    if _BUCKETING not in filesystem.list_names(spark, folder):
+        return ""
+    buckets, *keys = filesystem.read_line(spark, f"{folder}/{_BUCKETING}").split()
+    listed = ", ".join(map(_quoted, keys))
+    return f"CLUSTERED BY ({listed}) SORTED BY ({listed}) INTO {int(buckets)} BUCKETS"
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"

@@ -89,6 +89,22 @@ def test_the_log_is_typed_checked_and_merged(spark, shop, tmp_path):
     assert tuples(SessionTable(spark, table).read()) == tuples(session_rollup(actions))
 
 
+def test_a_log_is_published_stored_erased_released_and_bucketed(spark, shop, tmp_path, capsys):
+    for command in ("publish-deliveries", "release-sessions", "build-mart"):
+        run(command, source=shop, database="served")
+    assert spark.table("served.user_visit_action").count() == 123
+    assert spark.table("served.anonymous_sessions").count() == 50
+    capsys.readouterr()
+    run("mart-session-stats", database="served", task=TASK)
+    assert " 50|" in capsys.readouterr().out
+
+    folders = {"log": tmp_path / "log", "records": tmp_path / "records"}
+    run("store-log", source=shop, **folders)
+    one_user = write_shop(tmp_path / "later", user_info=[{"user_id": 0}])
+    run("erase-closed-accounts", source=one_user, **folders)
+    assert tuples(spark.read.parquet(str(folders["log"])).select("user_id").distinct()) == [(0,)]
+
+
 def test_requests_are_answered_into_a_folder(spark, tiny_shop, tmp_path):
     run("task-session-stats", source=tiny_shop, store=tmp_path, run_id="monday")
     stored = open_store(spark, str(tmp_path)).read_run(task_reports.SESSION_STATS_TABLE, "monday")

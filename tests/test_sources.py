@@ -61,8 +61,8 @@ def test_tables_that_the_catalog_has_forgotten_are_found_and_replaced(spark, tmp
 
 
 def test_a_table_never_replaces_other_files(spark, tmp_path):
-    (tmp_path / "numbers").mkdir()
-    (tmp_path / "numbers" / "notes.txt").touch()
+    (tmp_path / "table=numbers").mkdir()
+    (tmp_path / "table=numbers" / "notes.txt").touch()
     create_database(spark, "occupied", str(tmp_path))
     with pytest.raises(ValueError, match="notes.txt"):
         replace_table(spark.range(1), "occupied", "numbers")
