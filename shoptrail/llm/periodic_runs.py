@@ -59,10 +59,10 @@ def find_periodic_runs(
 
     def search(batch: pa.Array) -> list:
         words, found = Words(batch), [[] for _ in range(len(batch))]
-        dropped = np.zeros(len(words), bool)
-        for first, last in _repetitive_stretches(words, limits):
+        (_, ids), dropped = words.numbered(), np.zeros(len(words), bool)
+        for first, last in _repetitive_stretches(ids, words.owners, limits):
             owner = words.owners[first]
-            for start, length, period in runs_of(words.ids[first:last].tolist(), limits):
+            for start, length, period in runs_of(ids[first:last].tolist(), limits):
                 dropped[first + start + period : first + start + length] = True
                 found[owner].append(Run(first + start - words.offsets[owner], length, period))
         collapsed = words.texts_without(dropped)
@@ -71,17 +71,19 @@ def find_periodic_runs(
     return with_fields(documents, map_batches(text_or_empty(text), _FIELDS, lambda: search))
 
 
-def _repetitive_stretches(words: Words, limits: RunLimits) -> Iterator[tuple[int, int]]:
+def _repetitive_stretches(
+    ids: np.ndarray, owners: np.ndarray, limits: RunLimits
+) -> Iterator[tuple[int, int]]:
     """Cut the texts wherever no run can cross, and give the pieces that are long enough for one.
 
     Two neighbours in a run are neighbours in all its periods but perhaps one. So no run crosses
     between two words that follow each other less often than that in their text.
     """
-    kinds = len(words.distinct)
-    pairs = (words.owners[:-1] * kinds + words.ids[:-1]) * kinds + words.ids[1:]
+    kinds = ids.max(initial=0) + 1
+    pairs = (owners[:-1] * kinds + ids[:-1]) * kinds + ids[1:]
     _, classes, counts = np.unique(pairs, return_inverse=True, return_counts=True)
-    crossable = (counts[classes] >= limits.min_repeats - 1) & (np.diff(words.owners) == 0)
-    cuts = np.concatenate([[0], np.flatnonzero(~crossable) + 1, [len(words)]])
+    crossable = (counts[classes] >= limits.min_repeats - 1) & (np.diff(owners) == 0)
+    cuts = np.concatenate([[0], np.flatnonzero(~crossable) + 1, [len(ids)]])
     at = np.flatnonzero(np.diff(cuts) >= max(limits.min_words, limits.min_repeats))
     return zip(cuts[at].tolist(), cuts[at + 1].tolist())
 

@@ -119,9 +119,10 @@ def merged_stripes(documents: DataFrame, audit: Audit = Audit()) -> DataFrame:
 def _count_terms(batch: pa.RecordBatch) -> pa.Table:
     """The ``count`` and the ``documents`` of each term in each language and source of a batch."""
     words = Words(pc.ascii_lower(batch["text"]), _LETTERS)
-    terms = pa.concat_arrays([words.distinct.cast(pa.string()), pa.array([_ROLL_CALL])])
+    distinct, ids = words.numbered()
+    terms = pa.concat_arrays([distinct.cast(pa.string()), pa.array([_ROLL_CALL])])
     size = len(batch)
-    ids = np.append(words.ids, np.full(size, len(terms) - 1))
+    ids = np.append(ids, np.full(size, len(terms) - 1))
     owners = np.append(words.owners, np.arange(size))
     lang, source = (batch[name].dictionary_encode().indices for name in ("lang", "source"))
     names = lang.to_numpy().astype(np.int64) * size + source.to_numpy()

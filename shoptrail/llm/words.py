@@ -1,7 +1,5 @@
 """The words of a batch of texts as flat arrays, and the texts with some of their words cut out."""
 
-from functools import cached_property
-
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -34,21 +32,12 @@ class Words:
     def __len__(self) -> int:
         return len(self._starts)
 
-    @cached_property
-    def _encoded(self) -> pa.DictionaryArray:
+    def numbered(self) -> tuple[pa.Array, np.ndarray]:
+        """The distinct words, and each word's place among them."""
         bounds = np.append(np.stack([self._starts, self._ends], axis=1), len(self._data))
         words = binary_array(self._data, bounds).take(np.arange(0, 2 * len(self), 2))
-        return words.dictionary_encode()
-
-    @property
-    def distinct(self) -> pa.Array:
-        """The different words."""
-        return self._encoded.dictionary
-
-    @cached_property
-    def ids(self) -> np.ndarray:
-        """Each word's place in ``distinct``."""
-        return self._encoded.indices.to_numpy()
+        encoded = words.dictionary_encode()
+        return encoded.dictionary, encoded.indices.to_numpy()
 
     def rough_hashes(self) -> np.ndarray:
         """A quick number for each word, from its length and its first and last eight bytes."""

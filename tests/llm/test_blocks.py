@@ -4,10 +4,10 @@ import itertools
 from collections import Counter, defaultdict
 
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from shoptrail.llm.batches import slices, whole_groups
-from shoptrail.llm.blocks import map_blocks, open_tiles
+from shoptrail.llm.blocks import map_blocks, open_tiles, possibly_among
 from tests.shops import frame
 
 
@@ -18,16 +18,12 @@ def test_slices_cover_every_value_once():
     assert list(slices(texts[:0])) == []
 
 
-def test_groups_stay_whole_across_batches_unless_capped():
+def test_groups_stay_whole_across_batches():
     sorted_keys = [[1, 2], [], [2], [2, 3]]
     batches = [pa.record_batch({"key": pa.array(keys, pa.int64())}) for keys in sorted_keys]
-
-    def groups(max_rows: int | None) -> list:
-        recut = whole_groups(batches, "key", max_rows)
-        return [batch["key"][group].to_pylist() for batch, groups in recut for group in groups]
-
-    assert groups(None) == [[1], [2, 2, 2], [3]]
-    assert groups(2) == [[1], [2, 2], [2], [3]]
+    recut = whole_groups(batches, "key")
+    found = [batch["key"][group].to_pylist() for batch, groups in recut for group in groups]
+    assert found == [[1], [2, 2, 2], [3]]
 
 
 def test_every_pair_with_an_unsettled_member_meets_in_exactly_one_small_tile(spark):
@@ -46,17 +42,18 @@ def test_every_pair_with_an_unsettled_member_meets_in_exactly_one_small_tile(spa
     assert max(map(len, tiles.values())) <= 10
 
 
-def test_small_blocks_stay_whole_in_large_partitions_and_a_hot_one_is_shared(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
-    rows = session.range(30_000, numPartitions=6)
-    rows = rows.selectExpr("id", "if(id < 1e4, -1, id % 4000) AS block")
+def test_small_blocks_stay_whole_in_large_partitions(spark):
+    rows = spark.range(100_000, numPartitions=6).selectExpr("id", "id % 4000 AS block")
 
     def sizes(batch, parts):
-        task, blocks = TaskContext.get().partitionId(), batch["block"].to_numpy()
-        return [(blocks[part][:1], [len(blocks[part])], [task]) for part in parts]
+        return [([len(batch[part])],) for part in parts]
+
+    found = map_blocks(rows, sizes, "size long", ["id"]).collect()
+    assert [row.size for row in found] == [25] * 4_000
+
 
-    found = map_blocks(rows, sizes, "block long, size long, task long", ["id"], 100).collect()
-    assert [row.size for row in found if row.block >= 0] == [5] * 4_000
-    assert max(row.size for row in found) == 100
-    assert len({row.task for row in found if row.block < 0}) > 1
+def test_the_bit_table_passes_every_listed_id_and_few_others(spark):
+    ids = spark.range(0, 20_000, 20).selectExpr("id", "id + 10")
+    passed = spark.range(20_000).where(possibly_among(F.col("id"), ids)).collect()
+    assert {row.id for row in passed} >= set(range(0, 20_000, 10))
+    assert len(passed) < 4_000
