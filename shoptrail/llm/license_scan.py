@@ -45,6 +45,7 @@ _HOLDER_NAME = (
     "(neitherthenameof|thissoftwareisprovidedby|innoeventshall).{1,80}?"
     f"(northenamesof|asisandany|{_LIABILITY})"
 )
+_OR_LATER = {f"{last_digit}+": f"{last_digit} or later" for last_digit in range(4)}
 _SPDX_TAG = "spdx-license-identifier:"
 _UP_TO_OPERATOR = rf"((?:{_SPDX_TAG}|\G(?<!\A))[ (]*+[\w.+-]++\)*+) ++(?:or|and|with) "
 
@@ -52,7 +53,7 @@ _UP_TO_OPERATOR = rf"((?:{_SPDX_TAG}|\G(?<!\A))[ (]*+[\w.+-]++\)*+) ++(?:or|and|
 def canonical_lines(text: Column) -> Column:
     """A text in lower case, without copyright statements, and with only letters, digits and breaks.
 
-    Each licence of an SPDX expression gets a line of its own, and a + is spelled out.
+    Each licence of an SPDX expression gets a line of its own, and a version's + is spelled out.
     """
 
     def expressions_split(lines: Column) -> Column:
@@ -61,7 +62,7 @@ def canonical_lines(text: Column) -> Column:
 
     lines = _replaced(F.lower(text), {"\r\n": "\n", "\r": "\n"})
     body = F.regexp_replace(let(lines, expressions_split), _LINE_OPENING, "")
-    body = _replaced(body, {"&": "and", "+": "orlater", "rights reserved. ": "rights reserved\n"})
+    body = _replaced(body, {"&": "and", "rights reserved. ": "rights reserved\n", **_OR_LATER})
     return F.regexp_replace(body, r"[^a-z\n\p{L}\p{N}]+", "")
 
 
