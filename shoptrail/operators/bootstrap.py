@@ -40,14 +40,12 @@ def conversion_intervals(
     sessions = session_counts(actions, counter).select(counter.names).union(idle)
     patterns = conversion_rates(sessions, flow).groupBy(_PATTERN).count()
 
-    resample, mean = F.col("resample"), F.col("count")
-    drawn = poisson(mean, F.col("table"), F.lit(seed), resample, *_PATTERN)
-    weight = F.col("weight")
+    spread = patterns.repartition(shuffle_partitions(actions.sparkSession), *_PATTERN)
+    resample = F.col("resample")
+    # The resample numbered 0 is the log itself.
+    weight = F.when(resample == 0, F.col("count")).otherwise(F.col("drawn"))
     rates = (
-        patterns.repartition(shuffle_partitions(actions.sparkSession), *_PATTERN)
-        .withColumn("table", poisson_table(mean))
-        .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
-        .withColumn("weight", F.when(resample == 0, mean).otherwise(drawn))
+        with_poisson_draws(spread, "count", resamples + 1, seed)
         .groupBy("step", "from_page", "to_page", "resample")
         .agg(F.try_divide(*[F.sum(weight * F.col(name)) for name in _PATTERN[-2:]]).alias("rate"))
     )
@@ -60,7 +58,31 @@ def conversion_intervals(
     )
 
 
-def poisson_table(mean: Column) -> Column:
+def with_poisson_draws(rows: DataFrame, mean: str, draws: int, seed: int) -> DataFrame:
+    """Repeat each row ``draws`` times, as ``resample`` 0 and on, with a number ``drawn`` for each.
+
+    The draws follow from the row's values and ``seed``. A whole ``mean`` up to 100 reads them off
+    its distribution function. A larger one takes normal draws that are corrected for skew, whose
+    distribution function is within 0.0002 of the true one.
+    """
+    mean, table, first = F.col(mean), F.col("table"), F.col("first")
+    uniforms = {
+        name: hash_fraction(F.lit(seed), F.lit(name), "resample", *rows.columns)
+        for name in ("first", "second")
+    }
+    normal = F.sqrt(-2 * F.log(1 - first)) * F.cos(2 * F.pi() * F.col("second"))
+    skewed = F.floor(mean + F.sqrt(mean) * normal + (F.pow(normal, 2) - 1) / 6 + 0.5)
+    looked_up = F.size(F.filter(table, lambda chance: chance <= first))
+    return (
+        rows.withColumn("table", _distribution_function(mean))
+        .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(draws - 1))))
+        .withColumns(uniforms)
+        .withColumn("drawn", F.when(table.isNull(), skewed).otherwise(looked_up))
+        .drop("table", *uniforms)
+    )
+
+
+def _distribution_function(mean: Column) -> Column:
     """For a whole ``mean`` up to 100, the chances of drawing at most 0, 1, 2 and so on."""
 
     def extended(state: Column, value: Column) -> Column:
@@ -72,16 +94,3 @@ def poisson_table(mean: Column) -> Column:
     start = F.struct(of_none.alias("chance"), F.array(of_none).alias("table"))
     values = F.sequence(F.lit(1), 2 * mean + 15)
     return F.when(mean <= _LARGE_MEAN, F.aggregate(values, start, extended)["table"])
-
-
-def poisson(mean: Column, table: Column, *seeds: Column | str) -> Column:
-    """A Poisson draw that follows from ``seeds``, read off the mean's :func:`poisson_table`.
-
-    A larger mean takes a normal draw that is corrected for skew, whose distribution function is
-    within 0.0002 of the true one.
-    """
-    first, second = (hash_fraction(*seeds, F.lit(number)) for number in range(2))
-    normal = F.sqrt(-2 * F.log(1 - first)) * F.cos(2 * F.pi() * second)
-    skewed = F.floor(mean + F.sqrt(mean) * normal + (F.pow(normal, 2) - 1) / 6 + 0.5)
-    looked_up = F.size(F.filter(table, lambda chance: chance <= first))
-    return F.when(table.isNull(), skewed).otherwise(looked_up)

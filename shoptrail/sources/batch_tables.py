@@ -207,7 +207,8 @@ class PartitionedTable(_BatchTable):
 class DailyTable(PartitionedTable):
     """A table with a partition for each day of its column ``time``, which is updated by ``keys``.
 
-    New and late rows fall on the last few days, so a batch rewrites only those.
+    New and late rows fall on the last few days, so a batch rewrites only those. Keys may be null,
+    but ``time`` may not.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], time: str):

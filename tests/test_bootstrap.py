@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shoptrail.operators.bootstrap import conversion_intervals, poisson, poisson_table
+from shoptrail.operators.bootstrap import conversion_intervals, with_poisson_draws
 from tests.shops import action, actions_of, tuples
 
 
@@ -20,9 +20,8 @@ def views(paths: list[list[int]]) -> list[dict]:
 
 @pytest.mark.parametrize("mean", [1, 100, 101, 10**6])
 def test_draws_follow_the_poisson_distribution(spark, mean):
-    means = spark.range(mean, mean + 1).withColumn("table", poisson_table(F.col("id")))
-    numbered = means.withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(20_000))))
-    drawn = numbered.select(poisson(F.col("id"), F.col("table"), "number")).toArrow()[0].to_numpy()
+    draws = with_poisson_draws(spark.range(mean, mean + 1), "id", 20_000, seed=1)
+    drawn = draws.toArrow()["drawn"].to_numpy()
     values = np.arange(max(0, mean - 6_000), mean + 6_000)
     chances = np.exp([n * math.log(mean) - mean - math.lgamma(n + 1) for n in values])
     seen = np.searchsorted(np.sort(drawn), values, side="right") / len(drawn)
