@@ -35,6 +35,11 @@ _WEAK_FURNITURE_WORDS = _names(
     notice pager pagination popup promo share sharing side sidebar signup social sponsor sponsored
     subscribe toolbar topbar widget"""
 )
+# Those of the above that a heading or a topic may well have.
+_EVERYDAY_WORDS = _names(
+    """alert complementary cookies copyright foot menu modal navigation notice related reply share
+    sharing side social"""
+)
 _CONTENT_WORDS = _names("article content entry main post story")
 # Words that only place or shape a part. Any other word may make a name mean something else.
 _LAYOUT_WORDS = _names(
@@ -64,7 +69,7 @@ _LETTERS_PER_UNSPACED_WORD = 2
 _OUTER_CLAIMS = 7
 
 UNMARKED, CONTENT, ARTICLE = range(3)
-# A furniture word in a longer name, a name that says no more than that, and one that can't mislead.
+# An everyday word in a longer name, a name that a wrapper may have too, and one that can't mislead.
 UNCLAIMED, HINTED, NAMED, DECLARED = range(4)
 
 
@@ -179,6 +184,8 @@ def _entered(outer: Setting, name: str, attribute_text: str, number: int) -> Set
         strength = DECLARED
     elif name == "form" or is_header and not in_content:
         strength = max(strength, NAMED)
+    elif name in ("article", "main") and strength == NAMED:
+        strength = HINTED
     is_content = any(words & _CONTENT_WORDS and not _claim_of(words) for words in labels)
     if is_content or name in ("article", "main"):
         innermost, level = number, ARTICLE if name == "article" else CONTENT
@@ -197,7 +204,7 @@ def _claim_of(words: frozenset[str]) -> int:
     if not words & _ALL_FURNITURE_WORDS:
         return UNCLAIMED
     if not words <= _KNOWN_WORDS:
-        return HINTED
+        return HINTED if words & _ALL_FURNITURE_WORDS <= _EVERYDAY_WORDS else NAMED
     return DECLARED if words & _FURNITURE_WORDS else NAMED
 
 

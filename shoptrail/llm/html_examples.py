@@ -65,7 +65,9 @@ class _Page:
         if self._random.random() < 0.3 and len(" ".join(self.main_blocks).split()) > 150:
             headline = self._line(2, 9, pick(["h2", "h3"]), linked=pick([0, 1]))
             bottom.insert(0, f"<article>{headline}{self._line(4, 45, 'p')}</article>")
-        return pick(_WRAPPERS) + self._some(top) + article + self._some(bottom)
+        # Wrapped, a story with neither a title nor a container would be just like a long sidebar.
+        wrapper = pick(_WRAPPERS) if self._article_marked or "<h1>" in article else ""
+        return wrapper + self._some(top) + article + self._some(bottom)
 
     def _article(self) -> str:
         marked, chance, pick = self._article_marked, self._random.random, self._random.choice
@@ -74,6 +76,10 @@ class _Page:
             body = self._part("byline", body + self._line(2, 9, pick(["p", "div"])))
         elif chance() < 0.15:
             above, body = body, ""
+        if marked and chance() < 0.25:
+            # A brief note.
+            body += "".join(self._line(1, 25, "p", main=True) for _ in range(pick([1, 1, 2, 3])))
+            return above + self._part("article", body)
         body += self._line(1 if marked else 20, 200, "p", main=True)
         for _ in range(self._random.randrange(9)):
             if chance() < 0.2:
@@ -126,7 +132,7 @@ class _Page:
         return f'<{tag}><a href="/">{" ".join(words[:cut])}</a> {" ".join(words[cut:])}</{tag}>'
 
 
-def labelled_pages(seeds: range = range(900)) -> list[tuple[str, str]]:
+def labelled_pages(seeds: range = range(1_200)) -> list[tuple[str, str]]:
     """One made-up page per seed, as its HTML and its main text."""
     pages = [_Page(seed) for seed in seeds]
     return [(page.html(), "\n\n".join(page.main_blocks)) for page in pages]

@@ -3,7 +3,7 @@
 import functools
 from collections import Counter, defaultdict
 from collections.abc import Iterable
-from itertools import compress
+from itertools import compress, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -50,7 +50,7 @@ FEATURES = (
 
 _RUNNING_TEXT = frozenset("blockquote dd dt h1 h2 h3 h4 h5 h6 li p pre".split())
 _TREE_DEPTH = 12
-_MIN_LEAF = 4
+_MIN_LEAF = 8
 
 # What the words of a part count for in the search for the story, by the claim that it lies under.
 _TRUST = {UNCLAIMED: 1.0, HINTED: 0.7, NAMED: 0.15, DECLARED: 0.0}
@@ -108,17 +108,26 @@ def _prose(block: Block) -> int:
 
 def _story(blocks: list[Block]) -> tuple[Setting, int]:
     """The setting and the words of the part of a page that has the weightiest prose."""
+
+    def part_of(block: Block) -> tuple:
+        return block.setting.claims, block.setting.container
+
     parts = defaultdict(list)
     for block in blocks:
-        parts[block.setting.claims, block.setting.container].append(block)
+        parts[part_of(block)].append(block)
+    under_a_title = {
+        part_of(block)
+        for above, block in pairwise(blocks)
+        if above.setting.tag == "h1" and above.setting.claims == block.setting.claims
+    }
 
     def weight(part: list[Block]) -> float:
         words, claim = sum(map(_prose, part)), max(part[0].setting.claims, default=Mark())
-        titled = len(part) > 1 and any(block.setting.tag == "h1" for block in part)
+        titled = part_of(part[0]) in under_a_title
         contained = any(block.setting.innermost >= max(claim.element, 0) for block in part)
-        if claim.strength >= NAMED and (words < _MIN_CLAIMED_STORY or not (titled or contained)):
-            return 0.0
         worth = words + _WORTH_OF_A_TITLE * (titled and contained)
+        if claim.strength >= NAMED and (worth < _MIN_CLAIMED_STORY or not (titled or contained)):
+            return 0.0
         return worth * (4 if titled else 1) * (2 if contained else 1) * _TRUST[claim.strength]
 
     best = max((part for part in parts.values() if weight(part)), key=weight, default=[])

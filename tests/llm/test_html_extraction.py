@@ -1,6 +1,7 @@
 """Main-text extraction on hand-written pages, held-out layouts and the sample pages."""
 
 import html
+import random
 import re
 import time
 
@@ -84,6 +85,25 @@ def test_words_and_links_decide_between_parts_of_the_same_name(name):
     assert main_texts(pages, default_classifier()) == wanted
 
 
+@pytest.mark.parametrize("name", ["js-comments-holder", "newsletter-cta", "cookie-law-info"])
+def test_furniture_with_an_unusual_name_is_still_left_out(name):
+    page = f'<main>{STORY}<div class="{name}"><h3>Hello</h3><p>{CHATTER}</div></main>'
+    assert main_texts([page], default_classifier()) == [STORY_TEXT]
+
+
+def test_articles_of_any_shape_come_out_whole():
+    draw, pages, wanted = random.Random(1), [], []
+    for _ in range(3_000):
+        sizes = [round(300 ** draw.random() ** 2) for _ in range(draw.choice([1, 1, 2, 3, 9]))]
+        title, *texts = (" ".join(["word"] * size) for size in [draw.randint(1, 9), *sizes])
+        advert, footer = ("word " * draw.randint(1, 15) for _ in range(2))
+        story = f"<article><h1>{title}</h1><p>{'<p>'.join(texts)}</article>"
+        pages.append(f'<nav>{LINKS}</nav><div class="ad">{advert}</div>{story}<footer>{footer}')
+        wanted.append("\n\n".join([title, *texts]))
+    found = main_texts(pages, default_classifier())
+    assert [page for page, one, other in zip(pages, found, wanted) if one != other] == []
+
+
 def test_scripts_without_spaces_have_words_too():
     first, second = "山水天地人日月星" * 31, "春夏秋冬东南西北" * 31
     page = f"<ul>{LINKS}</ul><div>{first}</div><div>{second}</div><ul>{LINKS}</ul>"
