@@ -14,7 +14,6 @@ from shoptrail.operators.timeline import collapse, time_slice, timeline
 
 COPIES_PER_BLOCK = 1_000
 
-_SLICE_KEY = ["slice", "session_id"]
 # No time falls into a slice with a number this low.
 _SPARE_SLICES = -(2**62)
 
@@ -54,43 +53,41 @@ def page_hops(actions: DataFrame, copies_per_block: int = COPIES_PER_BLOCK) -> D
     a row are counted before they move. From the session's other slices it learns only how many rows
     come before it and which view comes after.
     """
-    views = F.concat_ws(" ", epoch_seconds("action_time"), "page_id")
     # Spark would filter null keys from one side of the join, and then scan for each side.
-    sliced = session_rows(actions).withColumn("slice", or_zero(time_slice()))
-    slices = sliced.groupBy(_SLICE_KEY).agg(tally(views).alias("tally"))
-    in_order = Window.partitionBy(_SLICE_KEY).orderBy("second", "page")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    neighbours = {
-        f"next_{name}": F.coalesce(F.lead(name).over(in_order), F.col("after")[name])
-        for name in ("second", "page")
-    }
-    step, last = F.col("step"), F.col("last")
-    own_steps = F.sequence(last - F.least("count", F.lit(copies_per_block)) + 1, last)
-
-    def following(name: str) -> Column:
-        return F.when(step < last, F.col(name)).otherwise(F.col(f"next_{name}"))
-
+    key = [or_zero(time_slice()).alias("slice"), "session_id"]
+    views = F.concat_ws(" ", epoch_seconds("action_time"), "page_id")
+    slices = session_rows(actions).groupBy(key).agg(tally(views).alias("tally"))
+    surroundings = _surroundings(slices, copies_per_block).hint("shuffle_hash")
+    in_order = "PARTITION BY slice, session_id ORDER BY second, page"
     return (
-        slices.join(_surroundings(slices, copies_per_block), _SLICE_KEY, "right")
-        .select(*_SLICE_KEY, "before", "after", F.inline(F.coalesce("tally", "block")))
-        .withColumns({name: _view(F.col("item"))[name] for name in ("second", "page")})
-        .withColumns({"last": F.col("before") + F.sum("count").over(so_far), **neighbours})
-        .withColumn("step", F.explode(own_steps))
-        .where(following("second").isNotNull())
+        slices.join(surroundings, ["slice", "session_id"], "right")
+        .selectExpr("slice", "session_id", "before", "after", "inline(coalesce(tally, block))")
+        .selectExpr("*", f"{_view('item')}.second AS second", f"{_view('item')}.page AS page")
+        .selectExpr(
+            "*",
+            f"before + sum(count) OVER ({in_order} ROWS UNBOUNDED PRECEDING) AS last",
+            f"coalesce(lead(second) OVER ({in_order}), after.second) AS next_second",
+            f"coalesce(lead(page) OVER ({in_order}), after.page) AS next_page",
+        )
+        .selectExpr(
+            "*", f"explode(sequence(last - least(count, {copies_per_block:d}) + 1, last)) AS step"
+        )
+        .where("step < last OR next_page IS NOT NULL")
         .select(
             "session_id",
             "step",
             F.col("page").alias("from_page"),
-            following("page").alias("to_page"),
+            F.expr("if(step < last, page, next_page) AS to_page"),
             from_epoch_seconds("second").alias("from_time"),
-            (following("second") - F.col("second")).alias("seconds"),
+            F.expr("if(step < last, 0, next_second - second) AS seconds"),
         )
     )
 
 
-def _view(item: Column) -> Column:
-    second, page = (F.substring_index(item, " ", end).cast("long") for end in (1, -1))
-    return F.struct(second.alias("second"), page.alias("page"))
+def _view(item: str) -> str:
+    """The SQL for the ``second`` and the ``page`` that an item of a tally stands for."""
+    second, page = (f"bigint(substring_index({item}, ' ', {end}))" for end in (1, -1))
+    return f"named_struct('second', {second}, 'page', {page})"
 
 
 def _surroundings(slices: DataFrame, copies_per_block: int) -> DataFrame:
@@ -100,43 +97,36 @@ def _surroundings(slices: DataFrame, copies_per_block: int) -> DataFrame:
     a slice of its own, so that a flood of copies is unfolded by many tasks.
     """
 
-    def rows_in(entries: Column) -> Column:
-        return F.aggregate(entries["count"], F.lit(0).cast("long"), lambda a, b: a + b)
+    def rows_in(entries: str) -> str:
+        return f"aggregate({entries}.count, 0L, (total, more) -> total + more)"
 
-    def placed(flood: Column) -> Column:
-        earlier = F.filter("tally", lambda entry: _view(entry["item"]) < _view(flood["item"]))
-        return flood.withField("within", rows_in(earlier))
-
-    floods = F.filter("tally", lambda entry: entry["count"] > copies_per_block)
-    summaries = slices.select(
-        *_SLICE_KEY,
-        rows_in(F.col("tally")).alias("size"),
-        F.array_min(F.transform("tally.item", _view)).alias("first"),
-        F.transform(floods, placed).alias("floods"),
-    )
-    in_order = Window.partitionBy("session_id").orderBy("slice")
-    flood, skipped = F.col("flood"), F.col("skipped")
-    surplus = flood["count"] - copies_per_block
-    before_block = F.col("before") + flood["within"] + skipped
-    copies = F.least(surplus - skipped, F.lit(copies_per_block))
-    block = F.array(F.struct(flood["item"].alias("item"), copies.alias("count")))
+    size = f"{copies_per_block:d}"
+    earlier = rows_in(f"filter(tally, one -> {_view('one.item')} < {_view('flood.item')})")
+    placed = f"named_struct('item', flood.item, 'spare', flood.count - {size}, 'within', {earlier})"
+    in_order = "PARTITION BY session_id ORDER BY slice"
+    before_block = "before + flood.within + skipped"
+    block = f"named_struct('item', flood.item, 'count', least(flood.spare - skipped, {size}))"
     return (
-        summaries.select(
-            *_SLICE_KEY,
-            "floods",
-            (F.sum("size").over(in_order) - F.col("size")).alias("before"),
-            F.lead("first").over(in_order).alias("after"),
+        slices.selectExpr(
+            "slice",
+            "session_id",
+            f"{rows_in('tally')} AS size",
+            f"array_min(transform(tally.item, item -> {_view('item')})) AS first",
+            f"transform(filter(tally, one -> one.count > {size}), flood -> {placed}) AS floods",
         )
-        .withColumn("flood", F.explode(F.concat(F.array(F.lit(None)), "floods")))
-        .withColumn(
-            "skipped", F.explode_outer(F.sequence(F.lit(0), surplus - 1, F.lit(copies_per_block)))
+        .selectExpr(
+            "*",
+            f"sum(size) OVER ({in_order} ROWS UNBOUNDED PRECEDING) - size AS before",
+            f"lead(first) OVER ({in_order}) AS after",
         )
-        .select(
-            F.coalesce(_SPARE_SLICES + before_block, "slice").alias("slice"),
+        .selectExpr("*", "explode(concat(array(NULL), floods)) AS flood")
+        .selectExpr("*", f"explode_outer(sequence(0, flood.spare - 1, {size})) AS skipped")
+        .selectExpr(
+            f"coalesce({_SPARE_SLICES} + {before_block}, slice) AS slice",
             "session_id",
-            F.coalesce(before_block, "before").alias("before"),
-            F.when(flood.isNull(), F.col("after")).otherwise(_view(flood["item"])).alias("after"),
-            F.when(flood.isNotNull(), block).alias("block"),
+            f"coalesce({before_block}, before) AS before",
+            f"if(flood IS NULL, after, {_view('flood.item')}) AS after",
+            f"if(flood IS NULL, NULL, array({block})) AS block",
         )
     )
 
