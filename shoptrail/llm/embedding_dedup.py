@@ -86,6 +86,7 @@ def near_duplicate_vectors(
     component is the smallest key that links lead to, and its own vector is the one kept.
     ``audited_recall`` is the mean share of their links that the audited vectors were given. It is
     null if none of them links with anything but its exact copies, as nothing was then measured.
+    There is no limit on rounds. Should the audit fail beyond any bad luck, this raises an error.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing;
     nor do vectors of different lengths link. Rows that share a key are one vector, the smallest

@@ -32,7 +32,12 @@ def on_the_rim(member: list, centre: np.ndarray) -> list:
     return (own * math.cos(0.31) + outward / np.linalg.norm(outward) * math.sin(0.31)).tolist()
 
 
-def test_links_and_components_equal_those_of_all_pairs(spark, tmp_path):
+@pytest.mark.parametrize(
+    "descent",
+    [Descent(), Descent(neighbours=4, max_neighbours=16, window=60, block_size=80)],
+    ids=["default", "short lists and small tiles"],
+)
+def test_links_and_components_equal_those_of_all_pairs(spark, tmp_path, descent):
     draw, axes = np.random.default_rng(1), np.eye(24)
     vectors = draw.normal(size=(400, 24)).tolist()
     for centre in draw.normal(size=(60, 24)):
@@ -47,7 +52,6 @@ def test_links_and_components_equal_those_of_all_pairs(spark, tmp_path):
     table = frame(spark, SCHEMA, zip(draw.permutation(len(vectors)).tolist(), vectors))
     pq.write_table(table.toArrow(), path := str(tmp_path / "embeddings.parquet"))
 
-    descent = Descent(neighbours=4, max_neighbours=16, window=60, block_size=80)
     found = near_duplicate_vectors(with_clashing_columns(table, ["vector", "id", "kept"]), descent)
     assert_matches_sql(found, sql.EMBEDDING_DUPLICATES_SQL, "embeddings", path)
 
