@@ -3,11 +3,11 @@
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.columns import or_zero
+from shoptrail.functions.columns import add_up, or_zero
 
 
 def profile_features() -> list[Column]:
@@ -24,11 +24,14 @@ def fit_and_score(
 
     Null features count as 0. Training rows of one class only, or none, give a smoothed base rate.
     """
-    vector = array_to_vector(F.array(*[or_zero(value.cast("double")) for value in features]))
+    values = [or_zero(value.cast("double")) for value in features]
+    vector = array_to_vector(F.array(*values))
     examples = training.select(vector.alias("features"), label.cast("double").alias("label"))
     total, positive = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if positive in (0, total):
         return scoring.withColumn("score", F.lit((positive + 1) / (total + 2)))
     model = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(examples)
-    scored = model.transform(scoring.withColumn("features", vector))
-    return scored.select(*scoring.columns, vector_to_array("probability")[1].alias("score"))
+    # The model's own transform ships its training summary and with it the Spark session, which
+    # can't be serialized once any query has observed metrics.
+    terms = [value * weight for value, weight in zip(values, model.coefficients.toArray().tolist())]
+    return scoring.withColumn("score", 1 / (1 + F.exp(-(add_up(terms) + model.intercept))))
