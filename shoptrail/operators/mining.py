@@ -1,24 +1,29 @@
 """Frequent patterns: sets of categories in orders, and sequences of pages in sessions."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth, PrefixSpan
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.times import DAY, WEEK, period_number
+from shoptrail.functions.columns import or_zero, sums
+from shoptrail.functions.times import DAY, HOUR, WEEK, period_number
+from shoptrail.operators.actions import has_session, session_rows
 from shoptrail.operators.affinity import order_baskets
 from shoptrail.operators.paths import page_views
-from shoptrail.runtime import materialize, shuffle_partitions
+from shoptrail.runtime import materialize, partitions_for, release, shuffle_partitions
 
 LONG_PATH = 256
 
 _PATH_ORDER = ("action_time", "page_id", "copy")
 
 # A long path is thinned in ever longer stretches, so no task sees much of it unthinned.
-_THINNING_STRETCHES = (DAY, WEEK)
+_THINNING_STRETCHES = (HOUR, DAY, WEEK)
 
 
 def _needed(total: int, min_count: int, min_share: float) -> int:
@@ -74,23 +79,75 @@ def _essential_views(views: DataFrame, stretch: Sequence[str], length: int) -> D
     return marked.where("needed").select(*views.columns)
 
 
-def _page_sequences(views: DataFrame, long_sessions: DataFrame, length: int) -> DataFrame:
-    """Per session, a ``sequence`` with the same subsequences of up to ``length`` as its path."""
+def _paths(views: DataFrame) -> DataFrame:
+    """Each session's ``path``, as an array of pages."""
+    in_order = F.sort_array(F.collect_list(F.struct("action_time", "page_id")))
+    paths = views.groupBy("session_id").agg(F.array_compact(in_order["page_id"]).alias("path"))
+    return paths.select("path")
+
+
+def _thinned(views: DataFrame, length: int, partitions: int) -> DataFrame:
+    """Of :func:`page_views`, just enough rows to keep all subsequences of up to ``length``."""
     copy = F.explode(F.sequence(F.lit(1), F.least("copies", F.lit(length))))
-    steps = views.select("session_id", "action_time", "page_id", copy.alias("copy"))
-    thinned = steps.join(long_sessions, "session_id", "left_semi")
+    thinned = views.select("session_id", "action_time", "page_id", copy.alias("copy"))
+    stretch = ["session_id", "stretch"]
     for seconds in _THINNING_STRETCHES:
         stretches = thinned.withColumn("stretch", period_number("action_time", seconds))
-        thinned = _essential_views(stretches, ["session_id", "stretch"], length).drop("stretch")
-    path = F.sort_array(F.collect_list(F.struct(*_PATH_ORDER)))
-    return (
-        steps.join(long_sessions, "session_id", "left_anti")
-        .unionByName(_essential_views(thinned, ["session_id"], length))
-        .repartition(shuffle_partitions(views.sparkSession), "session_id")
-        .groupBy("session_id")
-        .agg(F.transform(path, lambda view: F.array(view["page_id"])).alias("sequence"))
-        .select("sequence")
-    )
+        thinned = _essential_views(stretches.repartition(partitions, *stretch), stretch, length)
+    return _essential_views(thinned.repartition(partitions, "session_id"), ["session_id"], length)
+
+
+def _count_extensions(paths: DataFrame, frequent: list[tuple[int, ...]]) -> DataFrame:
+    """How many ``sessions`` hold the ``pages`` of each sequence one longer than the ``frequent``.
+
+    Only one that is frequent without its first page and without its last can be frequent itself.
+    A task matches these against a batch of paths at a time, and only the counts are shuffled.
+    """
+    length = len(frequent[0])
+    followers = defaultdict(set)
+    for pages in frequent:
+        for place, page in enumerate(pages):
+            followers[pages[:place]].add(page)
+
+    def count(batch: pa.ListArray) -> Iterator[dict]:
+        views, sizes = batch.flatten().to_numpy(), batch.value_lengths().to_numpy()
+        by_page = np.argsort(views, kind="stable")
+        seen, firsts = np.unique(views[by_page], return_index=True)
+        groups = zip(seen.tolist(), np.split(by_page, firsts[1:]))
+        places = {page: np.append(found, len(views)) for page, found in groups}
+        # A prefix goes with what is left of each path after its earliest match.
+        pending = [((), sizes.cumsum() - sizes, sizes.cumsum())]
+        while pending:
+            prefix, starts, ends = pending.pop()
+            is_whole = len(prefix) == length
+            for page in places.keys() & followers.get(prefix[1:] if is_whole else prefix, ()):
+                matches = places[page][np.searchsorted(places[page], starts)]
+                held = matches < ends
+                if is_whole:
+                    yield {"pages": [*prefix, page], "sessions": int(held.sum())}
+                elif held.any():
+                    pending.append(((*prefix, page), matches[held] + 1, ends[held]))
+
+    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if counts := list(count(batch["path"])):
+                yield pa.RecordBatch.from_pylist(counts)
+
+    long_enough = paths.where(F.size("path") > length)
+    counted = long_enough.mapInArrow(count_batches, "pages array<bigint>, sessions bigint")
+    return counted.groupBy("pages").agg(*sums("sessions"))
+
+
+def _grow_sequences(paths: DataFrame, pages: DataFrame, needed: int, max_length: int) -> DataFrame:
+    """The sequences of ``pages`` that ``needed`` paths hold, in one pass for each length from 2."""
+    level = pages.select(F.array("page_id").alias("pages"), "sessions")
+    found = level.limit(0)
+    for _ in range(max_length - 1):
+        if not (frequent := [tuple(row.pages) for row in level.collect()]):
+            break
+        level = materialize(_count_extensions(paths, frequent).where(F.col("sessions") >= needed))
+        found = found.union(level)
+    return found
 
 
 def frequent_page_sequences(
@@ -105,23 +162,26 @@ def frequent_page_sequences(
     Every path counts in full. Those of over ``long_path`` views are first replaced by a short one
     that holds exactly the same sequences.
     """
-    views = materialize(page_views(actions))
-    path_lengths = materialize(views.groupBy("session_id").count())
-    total = path_lengths.count()
+    if max_length < 1:
+        raise ValueError(f"The greatest length must be at least 1, not {max_length}.")
+    sizes = materialize(actions.where(has_session()).groupBy("session_id").count())
+    partitions = partitions_for(actions.sparkSession, sizes.agg(or_zero(F.sum("count"))).first()[0])
+    long_sessions = materialize(sizes.where(F.col("count") > long_path))
+    long_views = materialize(page_views(actions.join(long_sessions, "session_id", "left_semi")))
+    short_views = session_rows(actions.join(long_sessions, "session_id", "left_anti"))
+    short_paths = materialize(_paths(short_views.repartition(partitions, "session_id")))
+    total = short_paths.count() + long_views.select("session_id").distinct().count()
     needed = _needed(total, min_sessions, min_share)
-    reach = views.groupBy("page_id").agg(F.count_distinct("session_id").alias("sessions"))
-    frequent_pages = materialize(reach.where(F.col("sessions") >= needed))
-    long_sessions = materialize(path_lengths.where(F.col("count") > long_path))
-    relevant = views.join(frequent_pages, "page_id", "left_semi")
-    sequences = materialize(_page_sequences(relevant, long_sessions, max_length))
-    miner = PrefixSpan(maxPatternLength=max_length)
-    found = _mine(
-        sequences,
-        needed,
-        lambda support: miner.setMinSupport(support).findFrequentSequentialPatterns(sequences),
-    )
-    return found.where(F.size("sequence") > 1).select(
-        F.flatten("sequence").alias("pages"),
-        F.col("freq").alias("sessions"),
-        F.try_divide("freq", F.lit(total)).alias("support"),
+    reach = (
+        short_paths.select(F.explode(F.array_distinct("path")).alias("page_id"))
+        .union(long_views.select("session_id", "page_id").dropna().distinct().select("page_id"))
+        .groupBy("page_id")
+        .agg(F.count("*").alias("sessions"))
     )
+    frequent_pages = materialize(reach.where(F.col("sessions") >= needed))
+    relevant = long_views.join(frequent_pages, "page_id", "left_semi")
+    thinning_partitions = partitions_for(actions.sparkSession, long_views.count())
+    long_paths = materialize(_paths(_thinned(relevant, max_length, thinning_partitions)))
+    found = _grow_sequences(short_paths.union(long_paths), frequent_pages, needed, max_length)
+    release(sizes, long_sessions, long_views, short_paths, long_paths)
+    return found.withColumn("support", F.try_divide("sessions", F.lit(total)))

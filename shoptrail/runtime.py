@@ -1,6 +1,7 @@
 """The Spark session, and the shared scratch space that multi-pass jobs work in."""
 
 import functools
+import math
 import re
 import tempfile
 import uuid
@@ -24,6 +25,8 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+ROWS_PER_TASK = 500_000
+
 _SCRATCH_TABLES: WeakKeyDictionary[DataFrame, filesystem.OwnFolder] = WeakKeyDictionary()
 _ON_THE_WAY: ContextVar[list[DataFrame]] = ContextVar("scratch tables of the current step")
 
@@ -46,6 +49,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(spark: SparkSession, rows: int) -> int:
+    """The session's number of shuffle partitions, or more if those would be too large."""
+    return max(shuffle_partitions(spark), math.ceil(rows / ROWS_PER_TASK))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach: ``spark.checkpoint.dir``.
 
