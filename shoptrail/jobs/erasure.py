@@ -21,6 +21,8 @@ from shoptrail.sources.batch_tables import AppendTable, PartitionedTable
 
 logger = logging.getLogger(__name__)
 
+MAX_BROADCAST_TRACES = 1_000_000
+
 _RECEIPT = "erasure string, date string, erased_rows bigint, account_rows bigint, guest_rows bigint"
 
 
@@ -40,8 +42,8 @@ class StoredLog:
     def store(self, log: DataFrame) -> None:
         """Store a copy of raw ``log`` rows, unchanged, in place of those with the same dates."""
         self._log.resume()
-        keyed = log.withColumn(DATE_KEY, date_key())
-        sinks.replace_partitions(keyed, self._log.rows_path, DATE_KEY)
+        with sinks.unsorted(log.withColumn(DATE_KEY, date_key())) as keyed:
+            sinks.replace_partitions(keyed, self._log.rows_path, DATE_KEY)
 
     def read(self) -> DataFrame:
         """The rows that are stored now."""
@@ -55,6 +57,7 @@ class StoredLog:
         """Erase all accounts but those of ``users``, and return the receipt of this erasure.
 
         One scan of three columns finds what has to go. Only the dates that lose rows are rewritten.
+        Their rows are shuffled only if there are too many accounts and sessions to broadcast.
         """
         self._log.resume()
         erasure = uuid.uuid4().hex
@@ -63,7 +66,9 @@ class StoredLog:
         self._receipts.append(erasure, _receipt(_traced(visits, traces, "semi"), erasure))
         receipt = self._receipts.read_batch(erasure)
         if dates := self._log.partitions_of(receipt):
-            self._log.replace(erasure, _traced(self._log.read(dates), traces, "anti"), dates)
+            few = traces.count() <= MAX_BROADCAST_TRACES
+            kept = _traced(self._log.read(dates), F.broadcast(traces) if few else traces, "anti")
+            self._log.replace(erasure, kept, dates, mixed=not few)
         release(visits, traces)
         for folder in self._log.leftovers():
             logger.warning("A stopped erasure left copies of log rows in %s. Remove it.", folder)

@@ -7,6 +7,7 @@ stops before that has changed nothing. A table must have one writer at a time.
 import itertools
 import uuid
 from collections.abc import Iterable, Sequence
+from contextlib import nullcontext
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 
@@ -154,15 +155,20 @@ class PartitionedTable(_BatchTable):
         """The partitions in which ``rows`` belong."""
         return rows.select(self._partition.alias("name")).agg(sorted_set("name")).first()[0]
 
-    def replace(self, batch: BatchId, rows: DataFrame, partitions: Iterable[str]) -> None:
-        """Make ``rows`` all that ``partitions`` hold, unless ``batch`` is committed already."""
+    def replace(
+        self, batch: BatchId, rows: DataFrame, partitions: Iterable[str], mixed: bool = True
+    ) -> None:
+        """Make ``rows`` all that ``partitions`` hold, unless ``batch`` is committed already.
+
+        Rows that still lie as they were read from the table aren't ``mixed``, and need no shuffle.
+        """
         if not self.awaits(batch):
             return
         sinks.require_partitioned(self.spark, self.rows_path, self._column)
         name = self._next_folder(batch)
         staged = filesystem.OwnFolder(self.spark, self._staging, name)
         try:
-            self._stage(rows, partitions, staged.path)
+            self._stage(rows, partitions, staged.path, mixed)
             self._commit(name)
             self.resume()
         finally:
@@ -180,8 +186,8 @@ class PartitionedTable(_BatchTable):
             return
         (staged,) = [one for one in self.leftovers() if one.startswith(f"{self._staging}/{name}")]
         rows = self.spark.read.schema(self._schema).parquet(staged)
-        placed = rows.withColumn(self._column, self._partition)
-        sinks.replace_partitions(placed, self.rows_path, self._column)
+        with sinks.unsorted(rows.withColumn(self._column, self._partition)) as placed:
+            sinks.replace_partitions(placed, self.rows_path, self._column)
         for value in filesystem.read_line(self.spark, f"{staged}/_emptied").split():
             sinks.replace_partition(self._load([]), self.rows_path, self._column, value)
         filesystem.touch(self.spark, f"{self.path}/_finished/{name}")
@@ -191,9 +197,11 @@ class PartitionedTable(_BatchTable):
         listed = filesystem.list_names(self.spark, self._staging)
         return [f"{self._staging}/{name}" for name in listed]
 
-    def _stage(self, rows: DataFrame, partitions: Iterable[str], folder: str) -> None:
+    def _stage(self, rows: DataFrame, partitions: Iterable[str], folder: str, mixed: bool) -> None:
         placed = rows.to(self._schema).withColumn(self._column, self._partition)
-        sinks.gathered(placed, self._column).write.partitionBy(self._column).parquet(folder)
+        gathered = nullcontext(sinks.gathered(placed, self._column))
+        with gathered if mixed else sinks.unsorted(placed) as dealt_out:
+            dealt_out.write.partitionBy(self._column).parquet(folder)
         written = filesystem.list_names(self.spark, folder)
         emptied = [value for value in partitions if f"{self._column}={value}" not in written]
         filesystem.write_line(self.spark, f"{folder}/_emptied", " ".join(emptied))

@@ -1,12 +1,17 @@
 """Writing tables to partitioned folders."""
 
 import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail import filesystem
 
+MAX_OPEN_FILES = 32
+
 _WRITER_FILES = ("_SUCCESS", "._SUCCESS", "_temporary", ".spark-staging")
 
 
@@ -63,6 +68,27 @@ def gathered(rows: DataFrame, column: str) -> DataFrame:
     return rows.hint("rebalance", column)
 
 
+@contextmanager
+def unsorted(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows, to be written to their partitions as they come, if each task holds few of those.
+
+    Spark would sort a task's rows by partition first, spilling them to disk. Here a task keeps a
+    file open for each partition, and sorts only what is left once it has ``MAX_OPEN_FILES``. That
+    takes a setting which must not change under other writes, so the rows move to a session of their
+    own. Observed metrics don't follow them there.
+    """
+    spark, view = rows.sparkSession, f"shoptrail_{uuid.uuid4().hex}"
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    session.conf.set("spark.sql.maxConcurrentOutputFileWriters", MAX_OPEN_FILES)
+    rows.createGlobalTempView(view)
+    try:
+        yield session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def _write_partitioned(rows: DataFrame, path: str, column: str, overwrite: str) -> None:
     writer = rows.write.partitionBy(column).mode("overwrite")
     writer.option("partitionOverwriteMode", overwrite).parquet(path)

@@ -4,8 +4,10 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shoptrail import filesystem, schemas
+from shoptrail.jobs import erasure
 from shoptrail.jobs.erasure import StoredLog
 from shoptrail.sources import sinks
 from tests.shops import action, log_of, table_of, tuples
@@ -95,3 +97,32 @@ def test_a_folder_with_other_files_is_refused(spark, tmp_path):
         reopened(spark, tmp_path).store(log_of(spark, STAYING))
     with pytest.raises(ValueError, match="notes.txt"):
         erase(spark, tmp_path)
+
+
+def test_whole_rows_are_neither_shuffled_nor_sorted(spark, tmp_path, monkeypatch):
+    write, plans = DataFrameWriter.parquet, []
+
+    def explained(writer, path):
+        rows = writer._df
+        if schemas.DATE_KEY in rows.columns and not rows.isEmpty():
+            most_files = rows.sparkSession.conf.get("spark.sql.maxConcurrentOutputFileWriters")
+            plans.append((int(most_files), rows._jdf.queryExecution().executedPlan().toString()))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", explained)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    settings = session.conf.getAll
+    reopened(session, tmp_path).store(log_of(session, STAYING + GOING))
+    erase(session, tmp_path)
+    assert [(files, "- Exchange" in plan) for files, plan in plans] == [(32, False)] * 3
+    assert session.conf.getAll == settings
+    assert_erased(session, tmp_path)
+
+
+def test_too_many_traces_to_broadcast_and_dates_to_keep_open(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(erasure, "MAX_BROADCAST_TRACES", 1)
+    monkeypatch.setattr(sinks, "MAX_OPEN_FILES", 2)
+    reopened(spark, tmp_path).store(log_of(spark, STAYING + GOING).coalesce(1))
+    erase(spark, tmp_path)
+    assert_erased(spark, tmp_path)
