@@ -85,8 +85,9 @@ def _traces(visits: DataFrame, users: DataFrame) -> DataFrame:
     """The ``user_id`` and ``trace`` of all rows that have to go."""
     closed = visits.where(F.col("user_id") != NO_ID).join(users, "user_id", "anti")
     accounts = closed.select("user_id", F.lit("").alias("trace"))
-    guests = closed.where(has_session()).select(F.lit(NO_ID), "session_id")
-    return accounts.union(guests).distinct()
+    guests = visits.where((F.col("user_id") == NO_ID) & has_session())
+    traceable = guests.join(closed.select("session_id"), "session_id", "semi")
+    return accounts.union(traceable.select("user_id", "session_id")).distinct()
 
 
 def _traced(rows: DataFrame, traces: DataFrame, how: str) -> DataFrame:

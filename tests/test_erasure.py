@@ -126,3 +126,9 @@ def test_too_many_traces_to_broadcast_and_dates_to_keep_open(spark, tmp_path, mo
     reopened(spark, tmp_path).store(log_of(spark, STAYING + GOING).coalesce(1))
     erase(spark, tmp_path)
     assert_erased(spark, tmp_path)
+
+
+def test_only_sessions_with_guest_rows_are_traced(spark):
+    log = STAYING + GOING + [action(f"s{number}", user_id=CLOSED) for number in range(50)]
+    users = table_of(spark, schemas.USERS, [{"user_id": LISTED}])
+    assert tuples(erasure._traces(log_of(spark, log), users)) == [(GUEST, "shared"), (CLOSED, "")]
