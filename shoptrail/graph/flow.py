@@ -138,15 +138,21 @@ def _doubled(links: DataFrame, affordable_steps: int) -> DataFrame | None:
 
 
 def _best_mix(steps: DataFrame) -> tuple[list[float], float]:
-    """The weights of the steps that leave the least residual, and the share left of its square.
-
-    Where even those barely lessen it, as along a chain, the plain sum at least moves it on.
-    """
+    """:func:`mix_weights` for a table with a column for each step."""
     count = len(_RESIDUALS)
     pairs = itertools.combinations_with_replacement(_RESIDUALS, 2)
     gram = np.zeros((count, count))
     gram[np.triu_indices(count)] = steps.selectExpr(*[f"sum({a} * {b})" for a, b in pairs]).first()
-    gram += np.triu(gram, 1).T
+    return mix_weights(gram + np.triu(gram, 1).T)
+
+
+def mix_weights(gram: np.ndarray) -> tuple[list[float], float]:
+    """The weights of the steps that leave the least residual, and the share left of its square.
+
+    ``gram`` has the inner products of a pass's residuals. Where even the best weights barely lessen
+    the residual, as along a chain, the plain sum at least moves it on.
+    """
+    count = len(gram)
     # Adding a step to the amount takes that step off the residual and puts the next one on.
     effect = np.eye(count, count - 1) - np.eye(count, count - 1, k=-1)
     # Starting from the plain sum, with all steps scaled alike, keeps the small late ones in sight.

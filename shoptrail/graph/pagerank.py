@@ -8,6 +8,7 @@ global sum between steps.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.graph.damped_flow import solve_damped_flow
 from shoptrail.graph.flow import MAX_LINKS_PER_SHARD, solve_flow
 from shoptrail.operators.joins import join_aggregate
 
@@ -29,6 +30,8 @@ def pagerank(
     share = (F.col("weight") / F.col("out_weight") * damping).alias("share")
     links = join_aggregate(edges, outgoing, "src").select("src", "dst", share)
     jumps = nodes.select("node", F.lit(1.0).alias("amount"))
-    ranks = solve_flow(links, jumps, tolerance, max_links_per_shard)
+    # Only numeric ids can be packed into arrays.
+    solve = solve_damped_flow if dict(jumps.dtypes)["node"] == "bigint" else solve_flow
+    ranks = solve(links, jumps, tolerance, max_links_per_shard)
     total = ranks.agg(F.sum("amount")).scalar()
     return ranks.select("node", (F.col("amount") / total).alias("score"))
