@@ -9,8 +9,13 @@ from shoptrail.functions.columns import sum_if
 from shoptrail.functions.text import has_malformed_id, null_if_empty
 from shoptrail.functions.times import day_of, parse_day, parse_time
 from shoptrail.operators.actions import has_session, timed_rows
+from shoptrail.runtime import partitions_for
 from shoptrail.schemas import ACTION_IDENTITY, ID_LIST_COLUMNS, NO_ID
 
+_VIEW = ("user_id", "session_id", "page_id", "action_time")
+# Spark looks for no frequent items that are rarer than this.
+_LEAST_FLOOD_SHARE = 1e-4
+
 
 def _fault_checks() -> dict[str, Column]:
     return {
@@ -46,13 +51,24 @@ def split_faulty(log: DataFrame) -> tuple[DataFrame, DataFrame]:
 def dedupe(log: DataFrame) -> DataFrame:
     """One row per action, with the earliest date it was logged under and its number of ``copies``.
 
-    Rows are the same action if all their raw values other than the date are equal.
+    Rows are the same action if all their raw values other than the date are equal. Few rows have a
+    copy, so they are sorted only after the shuffle, in tasks of a bounded size. A first pass finds
+    the floods of copies that would swell such a task, and those are folded before they move.
     """
+    partitions = partitions_for(log.sparkSession, log.count())
+    view = F.xxhash64(*_VIEW)
+    flood_share = max(0.5 / partitions, _LEAST_FLOOD_SHARE)
+    in_flood = view.isin(log.select(view.alias("view")).freqItems(["view"], flood_share).first()[0])
     # Spark sorts for this aggregate, and the session id is what best tells rows apart.
     identity = sorted(ACTION_IDENTITY, key=lambda name: name != "session_id")
-    actions = log.groupBy(*identity).agg(
-        F.min(null_if_empty("date")).alias("date"), F.count("*").alias("copies")
-    )
+
+    def fold(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*identity).agg(
+            F.min(null_if_empty("date")).alias("date"), F.count("*").alias("copies")
+        )
+
+    spread = log.where(~in_flood).repartition(partitions, *_VIEW)
+    actions = fold(spread).union(fold(log.where(in_flood)))
     return actions.select("date", *ACTION_IDENTITY, "copies")
 
 
