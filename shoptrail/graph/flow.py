@@ -9,6 +9,7 @@ gains little, two steps are made one, provided that this adds few links.
 
 import functools
 import itertools
+import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -21,6 +22,7 @@ from shoptrail.runtime import cached, materialize, release, shuffle_partitions,
 
 STEPS_PER_PASS = 10
 MAX_LINKS_PER_SHARD = 100_000
+FLOWS_PER_TASK = 100_000
 
 _RESIDUALS = [f"residual_{step}" for step in range(STEPS_PER_PASS + 1)]
 # The steps of one table share their shuffles, but its plan grows with the square of their number.
@@ -51,8 +53,9 @@ def solve_flow(
     state = steps = materialize(
         supply.withColumns({"residual_0": F.col("amount").cast("double"), "amount": F.lit(0.0)})
     )
+    systems = state.select(keys[1:]).distinct().count()
     while True:
-        with _laid_out(links, keys, max_links_per_shard) as push:
+        with _laid_out(links, keys, max_links_per_shard, systems) as push:
             for passes in itertools.count(1):
                 if state.where(unsettled).isEmpty():
                     release(links)
@@ -72,8 +75,13 @@ def solve_flow(
 
 
 @contextmanager
-def _laid_out(links: DataFrame, keys: list[str], shard_size: int) -> Iterator[_Push]:
-    """Keep the links partitioned, a hub's in several shards, and give a step along them."""
+def _laid_out(links: DataFrame, keys: list[str], shard_size: int, systems: int) -> Iterator[_Push]:
+    """Keep the links partitioned, a hub's in several shards, and give a step along them.
+
+    A large log can make a small graph, so the number of tasks follows the work of a step.
+    """
+    # Spark would shuffle a single partition anew for every join.
+    tasks = max(math.ceil(links.count() * systems / FLOWS_PER_TASK), 2)
     shards = F.ceil(F.count("*") / shard_size).alias("shards")
     hubs = materialize(links.groupBy(F.col("src").alias("node")).agg(shards).where("shards > 1"))
     on = ["node"] if hubs.isEmpty() else ["node", "shard"]
@@ -82,7 +90,7 @@ def _laid_out(links: DataFrame, keys: list[str], shard_size: int) -> Iterator[_P
         .join(hubs, "node", "left")
         .withColumn("shard", or_zero(hash_below(F.col("shards"), "dst")))
         .select(*on, "dst", "share")
-        .repartition(shuffle_partitions(links.sparkSession), *on)
+        .repartition(min(tasks, shuffle_partitions(links.sparkSession)), *on)
     )
 
     def push(values: DataFrame) -> DataFrame:

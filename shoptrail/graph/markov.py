@@ -4,6 +4,8 @@ A paying session counts up to its first payment. What lies ahead of a page is wh
 plus what lies ahead of the pages it leads to, so all figures are solved as flows against the moves.
 """
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -79,24 +81,40 @@ def _outlook(pages: DataFrame, links: DataFrame) -> DataFrame:
     return pages.join(figures, "node")
 
 
+def _stays_by_inversion(links: DataFrame) -> DataFrame:
+    """The ``stays`` on each ``node``, from the ``links`` within each small ``component``."""
+
+    def invert(component: pa.Table) -> pa.Table:
+        src, dst, share = (component[name].to_numpy() for name in ("src", "dst", "share"))
+        nodes = np.unique(src)
+        system = np.eye(len(nodes))
+        np.subtract.at(system, (nodes.searchsorted(dst), nodes.searchsorted(src)), share)
+        return pa.table({"node": nodes.astype(np.int64), "stays": np.linalg.inv(system).diagonal()})
+
+    return links.groupBy("component").applyInArrow(invert, "node bigint, stays double")
+
+
 def expected_stays(nodes: DataFrame, links: DataFrame, pages_per_block: int) -> DataFrame:
     """The number of ``stays`` on each ``node`` that a visitor can expect who is on it now.
 
     A visitor who leaves a page's strongly connected component never comes back. So each page needs
     a flow over its own component only, and one that is alone needs none. About ``pages_per_block``
     flows of each component are solved at a time, which bounds the state to so many rows per page.
+    A component of no more pages than that is solved in one go, by the task that gets its links.
     """
     members = strong_components(nodes, links)
     block = hash_below(F.ceil(F.col("size") / pages_per_block), "node")
     cyclic = materialize(members.where(F.col("size") > 1).withColumn("block", block))
-    component_of = cyclic.select("node", "component")
+    component_of = cyclic.select("node", "component", "size")
     starts, ends = (component_of.withColumnRenamed("node", end) for end in ("src", "dst"))
-    within = materialize(links.join(starts, "src").join(ends, ["dst", "component"]))
-    stays = nodes.join(cyclic, "node", "anti").select("node", F.lit(1.0).alias("stays"))
-    for number in range(cyclic.agg(or_zero(F.max("block") + 1)).first()[0]):
-        chosen = cyclic.where(F.col("block") == number)
+    within = materialize(links.join(starts, "src").join(ends, ["dst", "component", "size"]))
+    is_large = F.col("size") > pages_per_block
+    alone = nodes.join(cyclic, "node", "anti").select("node", F.lit(1.0).alias("stays"))
+    stays = alone.union(_stays_by_inversion(within.where(~is_large)))
+    for number in range(cyclic.where(is_large).agg(or_zero(F.max("block") + 1)).first()[0]):
+        chosen = cyclic.where(is_large & (F.col("block") == number))
         supply = chosen.select("node", F.col("node").alias("counted"), F.lit(1.0).alias("amount"))
-        solved = materialize_step(solve_flow, within, supply, _TOLERANCE)
+        solved = materialize_step(solve_flow, within.where(is_large), supply, _TOLERANCE)
         stays = supersede(stays, stays.union(solved.where("node = counted").drop("counted")))
         release(solved)
     return stays

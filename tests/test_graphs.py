@@ -181,3 +181,31 @@ def test_returns_to_a_page_are_solved_in_blocks_and_within_components(spark, mon
     assert [value for _, value in tuples(stays)] == pytest.approx(wanted.tolist(), rel=1e-9)
     assert sum(states) == size * size
     assert max(states) <= 25 * size
+
+
+def test_small_components_are_solved_without_iterating(spark, monkeypatch):
+    monkeypatch.setattr(markov, "solve_flow", lambda *_: pytest.fail("It iterated."))
+    links = [(0, 1, 0.5), (1, 0, 0.999), (1, 2, 0.1), (2, 3, 0.9), (3, 4, 0.8), (4, 2, 0.7)]
+    links += [(4, 3, 0.05), (4, 5, 0.2)]
+    system = np.eye(6)
+    for src, dst, share in links:
+        system[dst, src] -= share
+    links = frame(spark, "src long, dst long, share double", links)
+    stays = markov.expected_stays(spark.range(6).toDF("node"), links, pages_per_block=3)
+    wanted = np.linalg.inv(system).diagonal()
+    assert [value for _, value in tuples(stays)] == pytest.approx(wanted.tolist(), rel=1e-12)
+
+
+def test_a_small_graph_takes_few_tasks_in_a_session_that_is_set_up_for_much(spark, monkeypatch):
+    cached, tasks, session = flow.cached, [], spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 64)
+
+    def measured(links):
+        tasks.append(links.select("*").rdd.getNumPartitions())
+        return cached(links)
+
+    monkeypatch.setattr(flow, "cached", measured)
+    links = frame(session, "src long, dst long, share double", [(0, 1, 0.5), (1, 2, 0.5)])
+    found = flow.solve_flow(links, frame(session, "node long, amount double", [(0, 1.0)]), 1e-11)
+    assert [amount for _, amount in tuples(found)] == pytest.approx([1, 0.5, 0.25])
+    assert tasks == [2]
