stream_click_blocklist: update the click counts once per batch

Symptom: The blocklist stream spent most of its CPU in the state store, far more than counting clicks takes.
Evidence: On 4.8M log rows the stage that reloads and updates the counts ran 17 times for 3 batches. Spark finds a cached stream batch only at its first mention in a plan, and the upserts mention it several times.
Fix: Store the batch's offences, which are few, in a scratch table, and update both tables from that.
Effect: at 1 GB of input CPU 2276 -> 962 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 1.63 -> 1.63 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 107 -> 107 MB; at 6 GB of input CPU 11142 -> 3497 s, shuffle 0.84 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 9.79 -> 9.80 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 2000 -> 817 s, shuffle 0.13 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 1.61 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 107 -> 107 MB.

@@ -15,6 +15,7 @@ from shoptrail.operators.actions import (
 )
 from shoptrail.operators.products import with_area
 from shoptrail.operators.ranking import top_per_group
+from shoptrail.runtime import materialize, release
 from shoptrail.sources.batch_tables import AppendTable, DailyTable
 from shoptrail.streaming.base import MicroBatchJob, aggregate_noting_new
 
@@ -164,10 +165,22 @@ class ClickBlocklist(MicroBatchJob):
         )
 
     def apply(self, rows: DataFrame, batch: int) -> None:
-        self._offences.upsert(batch, rows)
+        # A plan that names the batch twice finds it in the cache only once, and for the other
+        # would update the state of all the batch's clicks again. The offences are few: store them.
+        changed = materialize(rows)
+        try:
+            self._record(changed, batch)
+        finally:
+            release(changed)
+
+    def result(self) -> DataFrame:
+        return self._blocklist.read()
+
+    def _record(self, changed: DataFrame, batch: int) -> None:
+        self._offences.upsert(batch, changed)
         offenders = (
             self._offences.read()
-            .join(rows, "user_id", "left_semi")
+            .join(changed, "user_id", "left_semi")
             .groupBy("user_id")
             .agg(
                 F.min("day").alias("first_day"),
@@ -176,6 +189,3 @@ class ClickBlocklist(MicroBatchJob):
             )
         )
         self._blocklist.upsert(batch, offenders)
-
-    def result(self) -> DataFrame:
-        return self._blocklist.read()

@@ -5,8 +5,10 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail import filesystem
+from shoptrail.functions.times import DAY
 from shoptrail.plans import sql, standard
 from shoptrail.sources.tables import read_cities, read_users
 from shoptrail.streaming import conversion, ingest, orders, sessions, traffic
@@ -45,6 +47,15 @@ def deliver(job: StreamJob, rows: list[dict]) -> int:
     raise AssertionError("The job never caught up.")
 
 
+def one_batch(job: StreamJob, rows: list[dict]) -> StreamingQuery:
+    """Hand rows to a job with one query, and return that query once it has taken them in."""
+    inbox = f"{job.folder}/inbox"
+    log_of(job.spark, rows).coalesce(1).write.mode("append").parquet(inbox)
+    (query,) = job.start(read_log_stream(job.spark, inbox))
+    query.awaitTermination()
+    return query
+
+
 @pytest.fixture(scope="module")
 def crash_runs(spark, tmp_path_factory):
     """Each job's result after three random deliveries, of which the second crashes repeatedly."""
@@ -129,3 +140,24 @@ def test_an_alert_is_raised_at_the_deadline_and_lifted_by_a_late_payment(spark,
     assert tuples(job.result(), "product_id") == [(5,), (6,)]
     deliver(job, [action(time=1800, pay_product_ids="5"), action(time=1801, pay_product_ids="6")])
     assert tuples(job.result()) == [(1, at(0), 6, at(1800))]
+
+
+def test_the_blocklist_updates_each_count_once_in_a_batch(spark, tmp_path):
+    job = traffic.ClickBlocklist(spark, str(tmp_path), min_clicks=2)
+    clicks = [action(user_id=user, click_product_id=5) for user in (1, 1, 2)]
+    for blocked in ([(1, 2)], [(1, 4), (2, 2)]):
+        (state,) = one_batch(job, clicks).lastProgress.stateOperators
+        assert state.numRowsUpdated == 2
+        assert tuples(job.result(), "user_id", "max_clicks") == blocked
+
+
+def test_the_blocklist_counts_copies_and_late_clicks_but_no_incomplete_ones(spark, tmp_path):
+    job = traffic.ClickBlocklist(spark, str(tmp_path), min_clicks=2)
+    gaps = [{"user_id": None}, {"user_id": -1}, {"click_product_id": None}, {"action_time": None}]
+    deliver(job, [action(click_product_id=5) | gap for gap in gaps] * 2)
+    assert tuples(job.result()) == []
+    deliver(job, [action(None, DAY, click_product_id=5)] * 3 + [action(click_product_id=5)])
+    deliver(job, [])
+    assert tuples(job.result()) == [(1, at(DAY).date(), 1, 3)]
+    deliver(job, [action("", click_product_id=5)])
+    assert tuples(job.result()) == [(1, at(0).date(), 2, 3)]
