@@ -1,17 +1,33 @@
 """A stream that keeps page-flow conversion current while late rows land inside paths."""
 
-from pyspark.sql import DataFrame, SparkSession
+import itertools
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoptrail.functions.columns import any_of, sorted_set
 from shoptrail.functions.times import HOUR, from_epoch_seconds, period_number
 from shoptrail.operators.actions import normalize_actions, session_rows
 from shoptrail.operators.conversion import Flow, HopCounter, conversion_rates
 from shoptrail.operators.timeline import collapse
-from shoptrail.runtime import cached
+from shoptrail.runtime import cached, materialize, release
 from shoptrail.sources.batch_tables import AppendTable, DailyTable
 from shoptrail.streaming.base import MicroBatchJob
 
 _STRETCH = ["session_id", "slice"]
+_MARKS = ["stored", "reopened"]
+_MAX_FILTER_TERMS = 16
+
+
+def _in_hours(hours: list[int]) -> Column:
+    """Whether a view lies in one of the ascending ``hours``.
+
+    Parquet skips pages by the two ends of a list, so one time from a wrong clock would have it read
+    all that lies between. The list is therefore cut at its widest gaps.
+    """
+    widest_first = sorted(range(1, len(hours)), key=lambda at: hours[at - 1] - hours[at])
+    cuts = sorted([0, *widest_first[: _MAX_FILTER_TERMS - 1], len(hours)])
+    return any_of(F.col("slice").isin(hours[start:end]) for start, end in itertools.pairwise(cuts))
 
 
 class PageConversion(MicroBatchJob):
@@ -19,7 +35,8 @@ class PageConversion(MicroBatchJob):
 
     A late row breaks one hop and makes two, so all views are kept. Each hour of a session, a
     *stretch*, is summarized by its first page, its last page and the hops inside it. A batch
-    recounts only the stretches it touches, and corrects the totals by what that changed.
+    counts its own views, goes back to older ones only for the stored stretches that it reopens,
+    and corrects the totals by what that changed.
     """
 
     output_mode = "append"
@@ -51,31 +68,75 @@ class PageConversion(MicroBatchJob):
         return rows.select("session_id", hour, "action_time", "page_id")
 
     def apply(self, rows: DataFrame, batch: int) -> None:
+        if not self._stretches.awaits(batch):
+            return
         with cached(collapse(rows, *rows.columns)) as views:
-            earliest, latest = views.agg(F.min("slice"), F.max("slice")).first()
-            if earliest is None:
+            (latest,) = views.agg(F.max("slice")).first()
+            if latest is None:
                 return
-            self._views.append(batch, views, reach=latest)
-        recent = self._views.read_reaching(earliest)
-        touched = recent.join(self._views.read_batch(batch), _STRETCH, "left_semi")
-        hour_start = from_epoch_seconds(F.col("slice") * HOUR).alias("hour_start")
-        with cached(self._counter.count_within_stretches(touched, hour_start)) as stretches:
-            self._correct_totals(stretches, batch)
-            self._stretches.upsert(batch, stretches)
+            # Sorted, so that Parquet can skip the hours that a recount doesn't ask for.
+            self._views.append(batch, views.sortWithinPartitions("slice"), reach=latest)
+        with cached(self._with_stored(self._count(self._views.read_batch(batch)))) as stretches:
+            recounted = self._recount(stretches.where("stored AND reopened").drop(*_MARKS))
+            try:
+                self._record(stretches, recounted, batch)
+            finally:
+                release(recounted)
 
     def result(self) -> DataFrame:
         return conversion_rates(self._counter.totals(self._totals.read_latest()), self._flow)
 
-    def _correct_totals(self, touched: DataFrame, batch: int) -> None:
+    def _count(self, views: DataFrame) -> DataFrame:
+        # A stretch's views are scattered over the files; grouping before the shuffle saves nothing.
+        hour_start = from_epoch_seconds(F.col("slice") * HOUR).alias("hour_start")
+        return self._counter.count_within_stretches(views.repartition(*_STRETCH), hour_start)
+
+    def _with_stored(self, arrived: DataFrame) -> DataFrame:
+        """The stretches that arrived, and the ``stored`` ones of their sessions.
+
+        A stretch that is among both is ``reopened``, and neither of its two rows has it whole.
+        """
+        in_order = Window.partitionBy("session_id").orderBy("slice")
+        session = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        stretch = in_order.rangeBetween(Window.currentRow, Window.currentRow)
+        marks = {
+            "untouched": F.bool_and("stored").over(session),
+            "reopened": F.count("*").over(stretch) > 1,
+        }
+        return (
+            arrived.withColumn("stored", F.lit(False))
+            .unionByName(self._stretches.read().withColumn("stored", F.lit(True)))
+            .withColumns(marks)
+            .where("NOT untouched")
+            .drop("untouched")
+        )
+
+    def _recount(self, reopened: DataFrame) -> DataFrame:
+        """The ``reopened`` stretches, counted over their old and new views together."""
+        (hours,) = reopened.agg(sorted_set("slice")).first()
+        if not hours:
+            return reopened.limit(0)
+        views = self._views.read_reaching(hours[0]).where(_in_hours(hours))
+        # Once Spark knows their true size, it can match few keys without shuffling the views.
+        keys = materialize(reopened.select(_STRETCH))
+        try:
+            return materialize(self._count(views.join(keys, _STRETCH, "left_semi")))
+        finally:
+            release(keys)
+
+    def _record(self, stretches: DataFrame, recounted: DataFrame, batch: int) -> None:
+        earlier = stretches.where("stored").drop(*_MARKS)
+        current = stretches.where("NOT reopened").drop(*_MARKS).unionByName(recounted)
+        changed = stretches.where("NOT (reopened OR stored)").drop(*_MARKS).unionByName(recounted)
+        self._correct_totals(earlier, current, batch)
+        self._stretches.upsert(batch, changed)
+
+    def _correct_totals(self, earlier: DataFrame, current: DataFrame, batch: int) -> None:
         """Take the batch's sessions out of the totals as they were, and add them as they are."""
         counter = self._counter
-        with cached(self._stretches.read().join(touched, "session_id", "left_semi")) as earlier:
-            unchanged = earlier.join(touched, _STRETCH, "left_anti")
-            current = counter.add_crossings(unchanged.unionByName(touched))
-            outdated = counter.add_crossings(earlier)
-            corrected = (
-                self._totals.read_latest(before=batch)
-                .union(current.select(*counter.names))
-                .union(outdated.select(*map(F.negative, counter.names)))
-            )
-            self._totals.append(batch, counter.totals(corrected))
+        corrected = (
+            self._totals.read_latest(before=batch)
+            .union(counter.add_crossings(current).select(*counter.names))
+            .union(counter.add_crossings(earlier).select(*map(F.negative, counter.names)))
+        )
+        self._totals.append(batch, counter.totals(corrected))

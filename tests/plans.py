@@ -2,7 +2,8 @@
 
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 
 def executed_nodes(rows: DataFrame) -> Iterator:
@@ -22,3 +23,12 @@ def executed_nodes(rows: DataFrame) -> Iterator:
 
 def metric(node, name: str) -> int:
     return node.metrics().apply(name).value()
+
+
+def executed_stages(spark: SparkSession, query: StreamingQuery) -> list:
+    """Spark's own records of the stages that a streaming query has run."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    context.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(query.runId))
+    stages = map(context.statusStore().lastStageAttempt, {n for job in jobs for n in job.stageIds})
+    return [stage for stage in stages if stage.numCompleteTasks()]

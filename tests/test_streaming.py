@@ -8,12 +8,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail import filesystem
-from shoptrail.functions.times import DAY
+from shoptrail.functions.times import DAY, HOUR
 from shoptrail.plans import sql, standard
 from shoptrail.sources.tables import read_cities, read_users
 from shoptrail.streaming import conversion, ingest, orders, sessions, traffic
 from shoptrail.streaming.base import STREAM_SETTINGS, StreamJob, read_log_stream
 from tests.comparison import assert_matches_sql
+from tests.plans import executed_stages
 from tests.shops import action, at, log_of, odd_log, tuples, write_odd_shop
 
 SEED = 6
@@ -161,3 +162,30 @@ def test_the_blocklist_counts_copies_and_late_clicks_but_no_incomplete_ones(spar
     assert tuples(job.result()) == [(1, at(DAY).date(), 1, 3)]
     deliver(job, [action("", click_product_id=5)])
     assert tuples(job.result()) == [(1, at(0).date(), 2, 3)]
+
+
+def test_conversion_does_not_reread_old_views_that_no_late_row_concerns(spark, tmp_path):
+    job = conversion.PageConversion(spark, str(tmp_path), [1, 2])
+    history = [action("old", time, page_id=page) for time in range(HOUR) for page in (1, 2, 3)]
+    deliver(job, history)
+    deliver(job, [action("open", DAY)])
+    query = one_batch(job, [action("open", DAY + 1, page_id=2), action("slow clock", -400 * DAY)])
+    rows_read = sum(stage.inputRecords() for stage in executed_stages(spark, query))
+    assert 0 < rows_read < len(history) / 10
+    assert tuples(job.result(), "hop_count", "base_count") == [(HOUR + 1, HOUR + 2)]
+
+
+def test_conversion_follows_late_rows_copies_and_incomplete_rows(spark, tmp_path):
+    job = conversion.PageConversion(spark, str(tmp_path), [1, 1, 2])
+    incomplete = [action(None), action(""), action(time=None), action(time="no time")]
+    path = [action(time=time, page_id=page) for time, page in [(0, 1), (10, 2), (20, 1), (DAY, 2)]]
+    for rows, counts in [
+        (incomplete, [(0, 0), (0, 0)]),
+        (path, [(0, 2), (2, 0)]),
+        ([action(time=0), action(time=5, page_id=None), action("other")], [(1, 4), (1, 1)]),
+        ([], [(1, 4), (1, 1)]),
+        ([action(time=0), action(time=HOUR, page_id=3)], [(2, 5), (0, 2)]),
+    ]:
+        deliver(job, rows)
+        steps = tuples(job.result(), "step", "hop_count", "base_count")
+        assert [step[1:] for step in steps] == counts
