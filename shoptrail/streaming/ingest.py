@@ -52,3 +52,11 @@ class DedupeActions(MicroBatchJob):
 
     def result(self) -> DataFrame:
         return self._actions.read()
+
+    def _apply_stateful(self, rows: DataFrame, batch: int) -> None:
+        # The append computes the whole batch once, which advances the state with no cached copy.
+        # Only a batch that was stored just before a stop needs a pass of its own for that.
+        if self._actions.has(batch):
+            super()._apply_stateful(rows, batch)
+        else:
+            self.apply(rows, batch)

@@ -189,3 +189,28 @@ def test_conversion_follows_late_rows_copies_and_incomplete_rows(spark, tmp_path
         deliver(job, rows)
         steps = tuples(job.result(), "step", "hop_count", "base_count")
         assert [step[1:] for step in steps] == counts
+
+
+def test_dedupe_passes_over_a_batch_once(spark, tmp_path):
+    job = ingest.DedupeActions(spark, str(tmp_path))
+    stages = executed_stages(spark, one_batch(job, [action("a"), action("a"), action("b")]))
+    read_and_written = sorted((stage.inputRecords(), stage.outputRecords()) for stage in stages)
+    assert read_and_written == [(0, 2), (3, 0)]
+
+
+def test_dedupe_remembers_incomplete_rows_and_a_batch_that_is_run_again(spark, tmp_path):
+    job = ingest.DedupeActions(spark, str(tmp_path))
+    rows = [{}, action(None, None), action("", None), action("a", "no time")]
+    deliver(job, rows * 2)
+    # As if the job had died after writing its output, but before noting that in its checkpoints.
+    for note in tmp_path.glob("_checkpoints/main/commits/*0*"):
+        note.unlink()
+    deliver(job, [])
+    deliver(job, [row | {"date": "2019-12-31"} for row in rows] + [action("b", None)])
+    assert tuples(job.result(), "user_id", "session_id", "action_time") == [
+        (None, None, None),
+        (1, None, None),
+        (1, "", None),
+        (1, "a", "no time"),
+        (1, "b", None),
+    ]
